@@ -87,7 +87,14 @@ def _pattern(data_type: T.DataType) -> str:
 
 def cell_kind(text: Column) -> Column:
     """``bigint``, ``double``, ``boolean`` or ``text``, the first that fits; null for null."""
-    kind = F.when(text.isNull(), None)
-    for data_type in (T.LongType(), T.DoubleType(), T.BooleanType()):
-        kind = kind.when(read_as(text, data_type).isNotNull(), data_type.simpleString())
-    return kind.otherwise("text")
+
+    def fits(data_type: T.DataType) -> Column:
+        return F.when(F.isnotnull(read_as(text, data_type)), data_type.simpleString())
+
+    # Most text is recognised by its first character or its length, without trying any pattern.
+    may_be_number = F.ascii(text) <= ord("9")
+    return F.coalesce(
+        F.when(may_be_number, F.coalesce(fits(T.LongType()), fits(T.DoubleType()))),
+        F.when(F.octet_length(text) <= len("false"), fits(T.BooleanType())),
+        F.when(F.isnotnull(text), "text"),
+    )

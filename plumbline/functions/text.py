@@ -70,7 +70,9 @@ def _canonical_sql(value: str, data_type: T.DataType, depth: int = 0) -> str:
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower the ASCII capitals and leave every other character alone."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    is_ascii = F.equal_null(F.length(text), F.octet_length(text))
+    by_character = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.coalesce(F.when(is_ascii, F.lower(text)), by_character)
 
 
 def folded(text: Column | str) -> Column:

@@ -216,7 +216,7 @@ def column_meaning_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         feed_cells(delivered).selectExpr("'feed ' || feed", "column", "text")
     )
     return meanings.propose_rules(
-        cells.groupBy("source_name", "column", "value").count(),
+        cells,
         meanings.find_donors(known, configured),
         ruled={(table, rule.column) for table, rule in configured},
     )

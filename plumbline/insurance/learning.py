@@ -6,47 +6,55 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.config import RuleSet
-from plumbline.functions.rules import breaks_any, broken_count, undecided_count
+from plumbline.functions.rules import breaks_any
 from plumbline.functions.text import folded
 from plumbline.insurance.tables import Tables
 from plumbline.operators import models
 from plumbline.operators.joins import lookup_join
+from plumbline.operators.ranking import top_per_group
 from plumbline.operators.unusual import unusual_records
 from plumbline.plans.exports import store
+from plumbline.runtime import checkpointed
 from plumbline.sources.storage import scratch_folder
 
+CLAIM_CODES = ("broker_code", "channel", "status", "currency")
+
 
 def claim_traits(rules: RuleSet) -> dict[str, Column]:
-    """What the reject model knows of a claim: its codes, sizes and delays, and its rule outcomes."""
-    traits = {name: F.col(name) for name in ("broker_code", "channel", "status", "currency")}
+    """What the reject model knows of a claim, given the ``outcomes`` of its rules as an array."""
     sizes = {
         "claimed": "claimed_amount",
         "days to report": "datediff(reported_at, loss_date)",
         "days to load": "datediff(loaded_at, reported_at)",
     }
     return {
-        **traits,
-        **{name: models.magnitude(F.expr(size).cast("double"), 3) for name, size in sizes.items()},
-        **{f"rule {rule.rule_id}": rule.holds for rule in rules.rules},
+        **{name: F.col(name) for name in CLAIM_CODES},
+        **{name: models.magnitude(F.expr(f"double({size})"), 3) for name, size in sizes.items()},
+        **{f"rule {rule.rule_id}": F.get("outcomes", i) for i, rule in enumerate(rules.rules)},
         "no claimant": F.isnull("contact_id"),
-        "broken rules": broken_count(rules.rules),
-        "undecided rules": undecided_count(rules.rules),
+        "broken rules": F.expr("size(outcomes) - size(array_remove(outcomes, false))"),
     }
 
 
 def review_reject_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from reviewed claims first loaded before May 2024, and score all newer ones."""
+    """Learn from reviewed claims first loaded before May 2024, and score all newer ones.
+
+    A claim that was sent several times is judged by its first record.
+    """
     tables = Tables(spark, data_dir)
     claims, rules = tables.with_rules("claims", "CLAIM")
     order = ["reviewed_at", "review_id"]
     labels = models.latest_labels(tables["steward_reviews"], "claim_id", "rejected", order)
-    record = F.struct("loaded_at", models.trait_tokens(claim_traits(rules)).alias("tokens"))
-    first_records = claims.groupBy("claim_id").agg(F.min(record).alias("first"))
-    examples = first_records.select("claim_id", "first.*").join(labels, "claim_id", "left")
+    outcomes = F.array(*[rule.holds for rule in rules.rules]).cast("array<boolean>")
+    facts = ("loaded_at", "reported_at", "loss_date", "claimed_amount", "contact_id", *CLAIM_CODES)
+    records = claims.select("claim_id", *facts, outcomes.alias("outcomes"))
+    first = top_per_group(records, ["claim_id"], [F.col(name) for name in (*facts, "outcomes")], 1)
 
     is_old = F.expr("loaded_at < TIMESTAMP_NTZ '2024-05-01'")
+    needed = first.join(labels, "claim_id", "left").where(~is_old | F.isnotnull("label"))
+    examples = checkpointed(needed).withColumn("tokens", models.trait_tokens(claim_traits(rules)))
     model = scratch_folder(spark, "reject-model")
-    models.train_classifier(examples.where(is_old & F.isnotnull("label")), model)
+    models.train_classifier(examples.where(is_old), model)
     return models.classify(examples.where(~is_old), model).select("claim_id", "label", "score")
 
 
@@ -82,17 +90,33 @@ def impute_missing_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_record_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the claims that break no rule by how oddly they fit together and fit their policy."""
+    """Rank the claims that break no rule by how oddly they fit together and fit their policy.
+
+    A policy that breaks a rule of its own is a known fault, so claims are not compared with it.
+    """
     tables = Tables(spark, data_dir)
     claims, rules = tables.with_rules("claims", "CLAIM")
-    policies = tables["policies"].selectExpr("policy_id", "product", "currency AS policy_currency")
-    covered = lookup_join(claims.where(~breaks_any(rules.rules)), policies, ["policy_id"], "left")
-    codes = ("product", "cause_code", "cause_group", "status", "currency", "policy_currency")
-    traits = {name: F.col(name) for name in codes} | {
-        "claimed size": models.magnitude(F.col("claimed_amount").cast("double"), 4),
+    policies, policy_rules = tables.with_rules("policies", "POLICY")
+    sound_policies = policies.where(~breaks_any(policy_rules.rules)).selectExpr(
+        "policy_id",
+        "product",
+        "sum_insured",
+        "start_date",
+        "end_date",
+        "currency AS policy_currency",
+        "broker_code AS policy_broker",
+    )
+    passing = claims.where(~breaks_any(rules.rules))
+    traits = {name: F.col(name) for name in ("product", "cause_code", "cause_group", "status")} | {
+        "claimed size": models.magnitude(F.expr("double(claimed_amount)"), 4),
         "payment": F.expr(
             "CASE WHEN paid_amount IS NULL THEN 'absent' WHEN paid_amount <= 0 THEN 'nothing'"
             " WHEN paid_amount * 20 < claimed_amount THEN 'a sliver' ELSE 'substantial' END"
         ),
+        "within the sum insured": F.expr("claimed_amount <= sum_insured"),
+        "within the cover period": F.expr("loss_date BETWEEN start_date AND end_date"),
+        "currency as on the policy": F.expr("currency = policy_currency"),
+        "broker as on the policy": F.expr("broker_code = policy_broker"),
     }
+    covered = lookup_join(passing, sound_policies, ["policy_id"], "left")
     return unusual_records(covered, traits, keep=["claim_id", "loaded_at"])

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.config import Rule, RuleSet
+from plumbline.config import Rule, RuleSet, Source
 from plumbline.insurance import sql
 from plumbline.insurance.tables import Tables
 from plumbline.operators.invalid import invalid_values
@@ -187,11 +187,14 @@ def config_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         config_files.write_table(kind, table, f"{folder}/{kind.file_name}")
         return kind.read(spark, f"{folder}/{kind.file_name}")
 
-    return validate_config(
-        tables,
-        config_files.sources_by_use_case(as_edited(config_files.SOURCES_FILE, tables.source_registry)),
-        config_files.rules_by_use_case(as_edited(config_files.RULES_FILE, tables.rule_table)),
-    )
+    def sources() -> dict[str, Source]:
+        registry = as_edited(config_files.SOURCES_FILE, tables.source_registry)
+        return config_files.sources_by_use_case(registry)
+
+    def rules() -> dict[str, RuleSet]:
+        return config_files.rules_by_use_case(as_edited(config_files.RULES_FILE, tables.rule_table))
+
+    return validate_config(tables, *in_parallel(spark, [sources, rules]))
 
 
 def compare_executions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,8 +207,9 @@ def compare_executions(spark: SparkSession, data_dir: str) -> DataFrame:
     }
 
     def store(moment: datetime) -> None:
-        summary = summarize(runs[moment], claims.rules)
-        Execution(spark, root, "CLAIM", new_stamp(moment)).write_summary(summary, claims.source)
+        execution = Execution(spark, root, "CLAIM", new_stamp(moment))
+        execution.write_summary(summarize(runs[moment], claims.rules), claims.source)
+        execution.mark_finished()
 
     in_parallel(spark, [partial(store, moment) for moment in runs])
     return compare_latest(spark, root, "CLAIM")

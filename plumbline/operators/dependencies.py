@@ -1,14 +1,13 @@
 """Finding columns that nearly determine another column.
 
 A dependency's violations are the rows outside the most frequent dependent value of their
-determinant's group (the g3 error of Kivinen and Mannila, 1995). Determinants grow one column at a
-time, and one that holds is not extended.
-
-Hundreds of candidates would mean hundreds of shuffles of the table. Instead, rows are sent once to
-the *home* of each many-valued column, a task chosen by that column's value, where every
-determinant containing the column can be counted without a further shuffle. Only determinants of
-few-valued columns and the rows of very frequent values are shuffled per candidate, and those form
-few groups, which shrink before the shuffle.
+determinant's group (the g3 error of Kivinen and Mannila, 1995).
+
+Hundreds of candidates must not mean hundreds of shuffles. A determinant's *home* is its column
+with the most values. Rows are sent once per home column to a bucket chosen by their value there,
+and in that bucket every group of every determinant with this home is whole and is counted on the
+spot. A value with too many rows for one bucket is not sent: its rows are counted by ordinary
+aggregations, which shrink them before the shuffle.
 """
 
 from __future__ import annotations
@@ -17,19 +16,22 @@ from collections import defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations
-from math import prod
+from math import ceil, prod
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import constant, total
+from plumbline.operators.joins import lookup_join, measured
 from plumbline.operators.keys import comparable
-from plumbline.runtime import checkpointed_with, small_table, spread, tasks_for
+from plumbline.runtime import cached, checkpointed_with, small_table
 
+ROWS_PER_BUCKET = 200_000
 MANY_VALUES = 1_000
-# A value is frequent if it is in more than one of this many combinations, so few values can be.
-FREQUENT_ONE_IN = 1_000
 SCHEMA = (
     "determinant string, dependent string, group_count bigint, violations bigint,"
     " violation_share double"
@@ -37,29 +39,27 @@ SCHEMA = (
 
 
 class Candidate(NamedTuple):
-    """A possible dependency, as positions in the column list."""
+    """A possible dependency. Columns are positions in the column list."""
 
+    number: int
     determinant: tuple[int, ...]
     dependent: int
+    home: int
 
     def extends(self, other: Candidate) -> bool:
         return self.dependent == other.dependent and set(other.determinant) < set(self.determinant)
 
 
-class ColumnFacts(NamedTuple):
-    values: int
-    frequent_hashes: list[int]
-
-
 def near_dependencies(
     rows: DataFrame,
     columns: Sequence[str],
     max_determinant: int = 3,
     tolerated: Fraction = Fraction(1, 20),
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """The minimal dependencies that at most the tolerated share of rows violates.
 
-    Null is a value equal to itself.
+    Null is a value equal to itself. ``rows_per_bucket`` sizes tasks and never changes the result.
     """
     names = sorted(columns)
     parts = comparable(rows, names)
@@ -72,93 +72,126 @@ def near_dependencies(
     )
     if not size["rows"]:
         return small_table(rows.sparkSession, [], SCHEMA)
-    facts, allowed = _column_facts(combos, size["combos"]), tolerated * size["rows"]
-
-    def can_hold(candidate: Candidate) -> bool:
-        """Each group keeps one dependent value, so all further values are violations."""
-        most_groups = prod(facts[column].values for column in candidate.determinant)
-        return facts[candidate.dependent].values - most_groups <= allowed
-
-    holding: dict[Candidate, tuple[int, int]] = {}
-    for width in range(1, max_determinant + 1):
-        level = [
-            Candidate(determinant, dependent)
-            for determinant in combinations(range(len(names)), width)
-            for dependent in range(len(names))
-            if dependent not in determinant
-        ]
-        level = [c for c in level if can_hold(c) and not any(map(c.extends, holding))]
-        for index, groups, kept in _measure(combos, size["combos"], level, facts) if level else ():
-            if size["rows"] - kept <= allowed:
-                holding[level[index]] = groups, size["rows"] - kept
-
-    found = [
-        (",".join(names[c] for c in left), names[right], groups, wrong, wrong / size["rows"])
-        for (left, right), (groups, wrong) in holding.items()
+
+    allowed = tolerated * size["rows"]
+    homed = combos.select("*", F.posexplode("cells").alias("home", "value"))
+    address = F.xxhash64("home", "value").alias("address")
+    with cached(homed.groupBy("home", "value").count()) as per_value:
+        values = dict(per_value.groupBy("home").count().collect())
+        too_many = per_value.where(F.col("count") > rows_per_bucket)
+        crowded, crowded_bytes = measured(too_many.select(address))
+    candidates = _candidates(values, max_determinant, allowed)
+
+    def part(how: str) -> DataFrame:
+        addressed = homed.select("home", "cells", "count", address)
+        return lookup_join(addressed, crowded, ["address"], how, lookup_bytes=crowded_bytes)
+
+    buckets = ceil(2 * size["combos"] / rows_per_bucket)
+    groups = _count_in_buckets(part("left_anti"), candidates, buckets)
+    if crowded_bytes:
+        many_valued = {column for column, count in values.items() if count >= MANY_VALUES}
+        crowded_groups = _count_by_aggregation(part("left_semi"), candidates, len(names), many_valued)
+        groups = groups.union(crowded_groups)
+    totals = groups.groupBy("candidate").agg(F.sum("groups"), F.sum("kept")).collect()
+
+    holding = {
+        candidates[number]: (group_count, size["rows"] - kept)
+        for number, group_count, kept in totals
+        if size["rows"] - kept <= allowed
+    }
+    minimal = [
+        (
+            ",".join(names[column] for column in candidate.determinant),
+            names[candidate.dependent],
+            group_count,
+            violations,
+            violations / size["rows"],
+        )
+        for candidate, (group_count, violations) in holding.items()
+        if not any(map(candidate.extends, holding))
     ]
-    return small_table(rows.sparkSession, found, SCHEMA)
+    return small_table(rows.sparkSession, minimal, SCHEMA)
 
 
-def _column_facts(combos: DataFrame, combo_count: int) -> list[ColumnFacts]:
-    is_frequent = F.col("count") * FREQUENT_ONE_IN > combo_count
-    per_column = (
-        combos.select(F.posexplode("cells").alias("position", "value"))
-        .groupBy("position", "value")
-        .count()
-        .groupBy("position")
-        .agg(F.count("*"), F.collect_list(F.when(is_frequent, F.xxhash64("value"))))
+def _candidates(values: dict[int, int], max_determinant: int, allowed: Fraction) -> list[Candidate]:
+    """Those that can hold: a group keeps one dependent value, and each other one is a violation."""
+    possible = [
+        (determinant, dependent, max(determinant, key=values.get))
+        for width in range(1, max_determinant + 1)
+        for determinant in combinations(sorted(values), width)
+        for dependent in sorted(values.keys() - determinant)
+        if values[dependent] - prod(map(values.get, determinant)) <= allowed
+    ]
+    return [Candidate(number, *candidate) for number, candidate in enumerate(possible)]
+
+
+def _count_in_buckets(homed: DataFrame, candidates: list[Candidate], buckets: int) -> DataFrame:
+    """Per bucket and ``candidate``: its ``groups``, and the rows ``kept`` without violation."""
+    work: dict[int, dict[tuple, list]] = {}
+    for number, determinant, dependent, home in candidates:
+        work.setdefault(home, {}).setdefault(determinant, []).append((number, dependent))
+
+    # Nested, so that it ships whole and executors need not import this package.
+    def count(key: tuple, bucket: pa.Table) -> pa.Table:
+        weights = bucket["count"].to_numpy()
+        cells = bucket["cells"].combine_chunks().flatten().dictionary_encode(null_encoding="encode")
+        codes = cells.indices.to_numpy().reshape(len(weights), -1).T.astype(np.int64, order="C")
+
+        def refined(groups: np.ndarray, column: int) -> tuple[np.ndarray, np.ndarray]:
+            """Split groups by a column: each row's new group, and each new group's old one."""
+            finer, pairs = pd.factorize(groups * len(cells.dictionary) + codes[column])
+            return finer, pairs // len(cells.dictionary)
+
+        counts = []
+        for determinant, dependents in work[key[0].as_py()].items():
+            groups = np.zeros(len(weights), np.int64)
+            for column in determinant:
+                groups, _ = refined(groups, column)
+            for number, dependent in dependents:
+                finer, parents = refined(groups, dependent)
+                largest = np.zeros(groups.max() + 1)
+                np.maximum.at(largest, parents, np.bincount(finer, weights))
+                counts.append((number, len(largest), int(largest.sum())))
+        return pa.table(list(zip(*counts)), names=["candidate", "groups", "kept"])
+
+    return (
+        homed.where(F.col("home").isin(*work))
+        .withColumn("bucket", F.pmod("address", F.lit(buckets)))
+        .drop("address")
+        .groupBy("home", "bucket")
+        .applyInArrow(count, "candidate bigint, groups bigint, kept bigint")
     )
-    return [ColumnFacts(*facts) for _, *facts in sorted(per_column.collect())]
 
 
-def _measure(
-    combos: DataFrame, combo_count: int, level: list[Candidate], facts: list[ColumnFacts]
-) -> list[tuple[int, int, int]]:
-    """Per index into ``level``: the determinant's groups, and the rows that do not violate it.
+def _count_by_aggregation(
+    homed: DataFrame, candidates: list[Candidate], width: int, many_valued: set[int]
+) -> DataFrame:
+    """The same counts for crowded values, with one row per group.
 
-    A *route* is a home column, or none. Candidates of a route that involve the same columns share
-    one count of those columns' combinations.
+    Candidates form a *family* if they have the same home and involve the same many-valued
+    columns; its rows are first added up without the other many-valued columns. Within a family,
+    candidates that involve the same *set* of columns share one count of its combinations.
     """
-    routes = defaultdict(lambda: defaultdict(list))
-    for index, (determinant, dependent) in enumerate(level):
-        home = max(determinant, key=lambda column: facts[column].values)
+    families = defaultdict(lambda: defaultdict(list))
+    for number, determinant, dependent, home in candidates:
         involved = tuple(sorted((*determinant, dependent)))
+        needed = tuple(c if c in involved or c not in many_valued else None for c in range(width))
         picks = [involved.index(column) for column in determinant]
-        route = home if facts[home].values >= MANY_VALUES else None
-        routes[route][involved].append({"candidate": index, "picks": picks})
-
-    uses, described = [], []
-    for home, column_sets in routes.items():
-        sets = [{"set": len(uses) + i, "picks": picks} for i, picks in enumerate(column_sets)]
-        frequent = [] if home is None else facts[home].frequent_hashes
-        described.append({"column": home, "frequent": frequent, "sets": sets})
-        uses += column_sets.values()
-    route_type = "struct<column:int,frequent:array<bigint>,sets:array<struct<set:int,picks:array<int>>>>"
-    route = F.get(constant(described, f"array<{route_type}>"), "route")
-    uses_of_set = F.get(constant(uses, "array<array<struct<candidate:int,picks:array<int>>>>"), "set")
-    width = len(level[0].determinant)
-
-    def largest_per_group(routed: DataFrame) -> DataFrame:
-        picked = [F.expr(f"cells[picks[{i}]] AS v{i}") for i in range(width + 1)]
-        return (
-            routed.select("home", "cells", "count", F.inline(route["sets"]))
-            .groupBy("home", "set", *picked)
-            .agg(F.sum("count").alias("count"))
-            .withColumn("cells", F.array(*[f"v{i}" for i in range(width + 1)]))
-            .select("home", "cells", "count", F.inline(uses_of_set))
-            .groupBy("home", "candidate", *picked[:width])
-            .agg(F.max("count").alias("kept"))
-            .select("candidate", "kept")
+        families[home, needed][involved].append({"id": number, "picks": picks})
+    of_home, of_family, of_set = [[] for _ in range(width)], [], []
+    for (home, needed), sets in families.items():
+        of_home[home].append({"id": len(of_family), "picks": needed})
+        of_family.append([{"id": len(of_set) + i, "picks": picks} for i, picks in enumerate(sets)])
+        of_set += sets.values()
+
+    counts = homed.selectExpr("home AS id", "cells", "count")
+    for children, combine in ((of_home, F.sum), (of_family, F.sum), (of_set, F.max)):
+        slots = range(max((len(child["picks"]) for own in children for child in own), default=1))
+        own = F.get(constant(children, "array<array<struct<id:int,picks:array<int>>>>"), "id")
+        counts = (
+            counts.select("cells", "count", F.inline(own))
+            .groupBy("id", *[F.expr(f"get(cells, get(picks, {i})) AS v{i}") for i in slots])
+            .agg(combine("count").alias("count"))
+            .select("id", F.array(*[f"v{i}" for i in slots]).alias("cells"), "count")
         )
-
-    work = combo_count * len(uses)
-    hashed = F.xxhash64(F.get("cells", route["column"]))
-    has_home = route["column"].isNotNull() & ~F.array_contains(route["frequent"], hashed)
-    routed = (
-        spread(combos, work)
-        .withColumn("route", F.explode(constant(list(range(len(routes))), "array<int>")))
-        .withColumn("home", F.when(has_home, hashed))
-    )
-    at_home = routed.where("home IS NOT NULL").repartition(tasks_for(combos.sparkSession, work), "home")
-    groups = largest_per_group(at_home).union(largest_per_group(routed.where("home IS NULL")))
-    return groups.groupBy("candidate").agg(F.count("*"), F.sum("kept")).collect()
+    return counts.selectExpr("id AS candidate", "1 AS groups", "count AS kept")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import named
 from plumbline.operators.cells import union_all
-from plumbline.operators.joins import lookup_join, measured, size_of
+from plumbline.operators.joins import lookup_join, measured
 from plumbline.runtime import checkpointed_with
 
 
@@ -49,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def follow_pointers(rows: DataFrame, key: str, pointer: str) -> DataFrame:
-    """Follow a self-reference from every key that has one, however long the chain.
+    """Follow a column that points to other rows of its table, however long the chain.
 
     The ``outcome`` is ``resolved`` if the chain ends at a known key, ``dangling`` if at an unknown
     one, both with ``end_id`` and ``hops``, or ``loop``. Of a key's pointers the greatest counts.

@@ -52,7 +52,8 @@ def lookup_join(
     """Join rows to a table that has few rows per key: inner, left, left_semi or left_anti.
 
     The lookup is measured first, unless its size is given. A small one is broadcast. Otherwise
-    the rows of busy keys are spread over several tasks, and only their partners are repeated.
+    the rows of busy keys are spread over several tasks, and only their partners are repeated;
+    finding those keys takes one more pass over the key columns of ``rows``.
     """
     if lookup_bytes is None:
         lookup, lookup_bytes = measured(lookup)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import constant
+from plumbline.functions.text import text_sql
 from plumbline.operators.keys import comparable
 from plumbline.runtime import checkpointed_with, small_table, spread
 
@@ -33,9 +34,8 @@ def near_keys(
         raise ValueError(f"keys can be searched among at most {MAX_COLUMNS} columns")
     names = sorted(columns)
     parts = comparable(rows, names)
-    different, figures = checkpointed_with(
-        rows.selectExpr(*parts.values()).distinct(), rows=F.count("*")
-    )
+    distinct_rows = rows.selectExpr(*parts.values()).distinct()
+    different, figures = checkpointed_with(_digests(distinct_rows), rows=F.count("*"))
     row_count = figures["rows"]
 
     # A set of columns is a bit mask over `names`.
@@ -75,13 +75,37 @@ def _most_telling(open_sets: np.ndarray) -> list[int]:
     return open_sets[picked].tolist()
 
 
-def _distinct_counts(rows: DataFrame, row_count: int, masks: list[int]) -> dict[int, int]:
-    """Count the value combinations of several column sets in one shuffle."""
-    masked = [f"IF(getbit(mask, {bit}) = 1, {name}, NULL)" for bit, name in enumerate(rows.columns)]
+def _digests(rows: DataFrame) -> DataFrame:
+    """Each cell as 120 bits of the SHA-256 of its column and value, in two arrays of numbers."""
+    digests = rows.selectExpr(
+        *[
+            f"sha2(concat_ws('=', '{field.name}', {text_sql(field.name, field.dataType)}), 256)"
+            for field in rows.schema
+        ]
+    ).toDF(*rows.columns)
+
+    def numbers(start: int) -> str:
+        halves = [f"bigint(conv(substr({name}, {start}, 15), 16, 10))" for name in rows.columns]
+        return f"array({', '.join(halves)})"
+
+    return digests.selectExpr(f"{numbers(1)} AS high", f"{numbers(16)} AS low")
+
+
+def _distinct_counts(digests: DataFrame, row_count: int, masks: list[int]) -> dict[int, int]:
+    """Count the value combinations of several column sets in one shuffle.
+
+    A combination travels as the XOR of its cells' digests, which is as unlikely to collide as a
+    digest of its own and has the same small size for any number of columns.
+    """
+
+    def combined(half: str) -> str:
+        bits = range(max(masks).bit_length())
+        return " ^ ".join(f"(getbit(mask, {bit}) * {half}[{bit}])" for bit in bits)
+
     combinations = (
-        spread(rows, row_count * len(masks))
+        spread(digests, row_count * len(masks))
         .withColumn("mask", F.explode(constant(masks, "array<int>")))
-        .selectExpr("mask", *masked)
+        .selectExpr("mask", f"{combined('high')} AS high", f"{combined('low')} AS low")
         .distinct()
     )
     return dict(combinations.groupBy("mask").count().collect())

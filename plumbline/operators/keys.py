@@ -12,6 +12,7 @@ from plumbline.functions.columns import named, quoted, share, total, type_of
 from plumbline.functions.keys import short_text_sql
 from plumbline.functions.text import NESTED, string_literal, text_sql
 from plumbline.operators.cells import tagged, text_cells
+from plumbline.operators.joins import lookup_join
 
 
 def comparable(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -67,8 +68,11 @@ def key_uniqueness(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFr
 def conflicting_versions(rows: DataFrame, key: str, ignore: Sequence[str] = ()) -> DataFrame:
     """Per repeated key, its different ``versions`` and the columns on which they disagree.
 
-    One version means harmless copies. Null equals null and differs from every value.
+    One version means harmless copies. Null equals null and differs from every value. The keys
+    alone are counted first, so that only the rows of repeated keys are shuffled whole.
     """
+    per_key = rows.groupBy(named(key)).agg(F.count("*").alias("_rows"))
+    repeated = lookup_join(rows, per_key.where("_rows > 1").drop("_rows"), [key], "left_semi")
     compared = sorted(name for name in rows.columns if name != key and name not in ignore)
     parts = comparable(rows, compared)
     differing = [
@@ -77,7 +81,7 @@ def conflicting_versions(rows: DataFrame, key: str, ignore: Sequence[str] = ())
         for name, part in zip(compared, parts)
     ]
     return (
-        rows.selectExpr(f"{quoted(key)} AS _key", *parts.values())
+        repeated.selectExpr(f"{quoted(key)} AS _key", *parts.values())
         .groupBy("_key", *parts)
         .count()
         .groupBy(F.col("_key").alias(key))

@@ -1,4 +1,7 @@
-"""Recognising what columns hold, and lending them the rules of configured columns of that kind."""
+"""Recognising what columns hold, and lending them the rules of configured columns of that kind.
+
+The input is cells: ``source_name``, ``column`` and ``value`` as text. Names play no part.
+"""
 
 from __future__ import annotations
 
@@ -6,17 +9,19 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plumbline.config import Rule
-from plumbline.functions.columns import find_field, named, quoted, type_of
+from plumbline.functions.columns import find_field, named, quoted, share, total, type_of
 from plumbline.functions.csv_cells import ISO_DATE, ISO_TIME, REAL_NUMBER, WHOLE_NUMBER, present
+from plumbline.functions.text import shape
 from plumbline.operators.validation import sound_rules
-from plumbline.runtime import checkpointed, collect_small, small_table
+from plumbline.runtime import collect_small, small_table
 
-# What whole values of each meaning look like, the most specific first.
+# What whole values of each meaning look like, the most specific first. Beyond its first character,
+# a value longer than SHORT_TEXT is only seen as its shape, such as J9aa@aaaa.aaa.
 PATTERNS = {
     "flag": r"(?i)true|false|yes|no|y|n",
     "email": r"[^@\s]++@[^@\s.]++\.[^@\s]++",
@@ -33,8 +38,10 @@ PATTERNS = {
     "currency_code": r"[A-Z]{3}",
     "record_code": r"[A-Z]{1,4}-?[0-9]{3,}",
 }
+SHORT_TEXT = 5
+PROSE_BYTES = 32
 MAX_CATEGORIES = 100
-COLUMN = ("source_name", "column")
+COLUMN = ["source_name", "column"]
 
 
 @dataclass(frozen=True)
@@ -58,95 +65,97 @@ class Donor:
 
 
 def find_donors(tables: Mapping[str, DataFrame], rules: Iterable[tuple[str, Rule]]) -> list[Donor]:
-    """The rules, each given with its table, that can be lent. Of equal ones the first is kept."""
-    donors = {}
-    for table, rule in rules:
-        rows = tables[table]
-        if (rule.column, rule.condition) not in donors and find_field(rows, rule.column):
-            if sound_rules(rows.select(named(rule.column)), [rule]):
-                donors[rule.column, rule.condition] = Donor(table, rule, type_of(rows, rule.column))
-    return list(donors.values())
+    """Those of some rules, each given with its table, that can be lent."""
+    return [
+        Donor(table, rule, type_of(tables[table], rule.column))
+        for table, rule in rules
+        if find_field(tables[table], rule.column)
+        and sound_rules(tables[table].select(named(rule.column)), [rule])
+    ]
 
 
-def column_meanings(counts: DataFrame, min_share: float = 0.8) -> DataFrame:
+def column_meanings(cells: DataFrame, min_share: float = 0.8) -> DataFrame:
     """Each column's ``meaning``, and as ``confidence`` the share of its values that look like it.
 
-    ``counts`` has ``source_name``, ``column``, ``value`` and ``count``. Names play no part. A
-    column that fits no pattern is a ``category`` if few values repeat, else ``text`` or ``empty``.
+    Cells are counted per shape, so the patterns are tried on thousands of shapes rather than on
+    every value. A column that fits none is a ``category`` if it repeats a few values, else
+    ``text``, or ``empty``.
     """
-    text = F.col("text")
-    texts = counts.withColumn("text", present(F.trim("value")))
-    rows = F.when(text.isNotNull(), F.col("count")).otherwise(0)
-    shares = texts.groupBy(*COLUMN).agg(
-        F.sum(rows).alias("present"),
-        F.count("text").alias("different"),
-        *[
-            F.try_divide(F.sum(F.when(text.rlike(rf"\A(?:{pattern})\z"), rows)), F.sum(rows)).alias(name)
-            for name, pattern in PATTERNS.items()
-        ],
+    text, size = F.col("text"), F.octet_length("text")
+    outline = (
+        F.when(size <= SHORT_TEXT, text)
+        .when((size > PROSE_BYTES) & text.contains(" "), "several words")
+        .otherwise(F.concat(F.left(text, F.lit(1)), shape(F.substr(text, F.lit(2)))))
     )
-    matches = [
-        F.when(F.col(name) >= min_share, F.expr(f"struct('{name}' AS meaning, {name} AS share)"))
-        for name in PATTERNS
-    ]
-    fallback = F.expr(
-        "CASE WHEN present = 0 THEN 'empty'"
-        f" WHEN different <= least({MAX_CATEGORIES}, present / 5) THEN 'category' ELSE 'text' END"
+    outlines = (
+        cells.withColumn("text", present(F.trim("value")))
+        .groupBy(*COLUMN, outline.alias("outline"))
+        .agg(F.count(text).alias("rows"), F.approx_count_distinct(text, 0.15).alias("different"))
+    )
+    matches = []
+    for meaning, pattern in PATTERNS.items():
+        matching = F.when(F.col("outline").rlike(rf"\A(?:{pattern})\z"), F.col("rows"))
+        confidence = share(F.sum(matching), F.sum("rows")).alias("confidence")
+        found = F.struct(F.lit(meaning).alias("meaning"), confidence)
+        matches.append(F.when(confidence >= min_share, found))
+    judged = outlines.groupBy(COLUMN).agg(
+        total("rows").alias("present"),
+        F.sum("different").alias("different"),
+        F.coalesce(*matches).alias("best"),
     )
-    best = F.coalesce(*matches)
-    return shares.select(
-        *COLUMN,
+    return judged.selectExpr(
+        *map(quoted, COLUMN),
         "present",
-        F.coalesce(best["meaning"], fallback).alias("meaning"),
-        best["share"].alias("confidence"),
+        "CASE WHEN best IS NOT NULL THEN best.meaning WHEN present = 0 THEN 'empty'"
+        f" WHEN different <= least({MAX_CATEGORIES}, present / 5) THEN 'category'"
+        " ELSE 'text' END AS meaning",
+        "best.confidence",
     )
 
 
 def propose_rules(
-    counts: DataFrame,
+    cells: DataFrame,
     donors: Sequence[Donor],
     ruled: set[tuple[str, str]],
-    min_pass_share: float = 0.8,
+    min_pass_share: float = 0.9,
 ) -> DataFrame:
     """The meaning of every column, and for those not in ``ruled`` the rules that suit them.
 
-    A rule is proposed if its own column has the same meaning and it holds on most of the other
-    column's values. A column has one row per proposal, or one without if there is none.
+    A rule is proposed if its own column has the same meaning and it holds on nearly all of the
+    other column's values. A column has one row per proposal, or one without if there is none.
     """
-    spark = counts.sparkSession
-    counts = checkpointed(counts)
-    meanings = checkpointed(column_meanings(counts))
-    meaning_of = {(row[0], row[1]): row.meaning for row in collect_small(meanings, "columns")}
+    spark, found = cells.sparkSession, column_meanings(cells)
+    meanings = collect_small(found, "columns")
+    meaning_of = {(row.source_name, row.column): row.meaning for row in meanings}
+    wanted = {}
+    for index, donor in enumerate(donors):
+        own = meaning_of.get((donor.table, donor.rule.column))
+        for column, meaning in meaning_of.items():
+            if meaning == own and meaning not in ("text", "empty") and column not in ruled:
+                wanted.setdefault((*column, donor.condition_for(column[1])), index)
     trials = small_table(
         spark,
-        [
-            Row(*column, index, donor.rule.rule_id, donor.condition_for(column[1]))
-            for column, meaning in meaning_of.items()
-            if column not in ruled and meaning not in ("text", "empty")
-            for index, donor in enumerate(donors)
-            if meaning_of.get((donor.table, donor.rule.column)) == meaning
-        ],
-        "_source string, _column string, _donor int, from_rule_id bigint, proposed_rule string",
+        [(*trial, index, donors[index].rule.rule_id) for trial, index in wanted.items()],
+        "source_name string, column string, proposed_rule string, donor int, from_rule_id bigint",
     )
-    trial_key = ["_source", "_column", "_donor"]
-    values = counts.select(*COLUMN, present(F.col("value")), "count")
-    tried = (
-        values.toDF("_source", "_column", "_value", "_count")
-        .dropna()
-        .join(F.broadcast(trials.select(trial_key)), trial_key[:2])
-        .withColumn("_passes", F.lit(False))
+
+    outcome = F.coalesce(
+        *[
+            F.when(F.expr(f"donor = {index}"), F.expr(donors[index].condition_for("text")))
+            for index in sorted(set(wanted.values()))
+        ],
+        F.lit(None).cast("boolean"),
     )
-    for index, donor in enumerate(donors):
-        is_tried = F.col("_donor") == index
-        lent = F.when(is_tried, F.col("_value").try_cast(donor.data_type))
-        passes = F.when(is_tried, donor.rule.holds).otherwise(F.col("_passes"))
-        tried = tried.withColumn(donor.rule.column, lent).withColumn("_passes", passes)
+    trial_key = [*COLUMN, "donor"]
     proposals = (
-        tried.groupBy(trial_key)
-        .agg(F.expr("sum(IF(_passes, _count, 0)) / sum(_count) AS pass_share"))
+        cells.join(F.broadcast(trials.select(trial_key)), COLUMN)
+        .withColumn("text", present(F.col("value")))
+        .withColumn("holds", outcome)
+        .where("text IS NOT NULL OR NOT holds")
+        .groupBy(trial_key)
+        .agg(F.expr("count_if(holds) / count(*) AS pass_share"))
         .where(F.col("pass_share") >= min_pass_share)
         .join(F.broadcast(trials), trial_key)
-        .select("_source", "_column", "from_rule_id", "proposed_rule", "pass_share")
-        .withColumnsRenamed(dict(zip(trial_key, COLUMN)))
+        .select(*COLUMN, "from_rule_id", "proposed_rule", "pass_share")
     )
-    return meanings.join(proposals, list(COLUMN), "left")
+    return small_table(spark, meanings, found.schema.toDDL()).join(proposals, COLUMN, "left")

@@ -57,10 +57,14 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     as_number = F.expr("coalesce(double(_whole), _real, try_cast(_text AS DOUBLE))")
     number = F.when(about["measurable"], as_number)
+    every_column = cells[0].sparkSession.range(0, len(described), numPartitions=1)
     counts = (
         union_all(cells)
         .groupBy(*VALUE_KEY)
         .count()
+        .unionByName(
+            every_column.selectExpr("int(id) AS _position", "0L AS count"), allowMissingColumns=True
+        )
         .groupBy("_position")
         .agg(
             F.expr(f"sum(IF({IS_PRESENT}, 0, count)) AS null_count"),

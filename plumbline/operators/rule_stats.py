@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from plumbline.config import Rule, RuleSet
 from plumbline.functions.columns import constant, named, share, total
-from plumbline.functions.rules import breaks_any, rule_details
+from plumbline.functions.rules import breaks_any, broken_rule_ids, rule_details
 from plumbline.operators.cells import unnest
+from plumbline.runtime import small_table
 
 
 def per_rule(
@@ -93,11 +94,10 @@ def cofailures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     Rows are first counted per set of broken rules, so pairs are formed from rule ids only.
     """
-    broken = [F.when(rule.broken, rule.rule_id) for rule in rules]
-    patterns = rows.groupBy(F.array(*broken).cast("array<bigint>").alias("ids")).count()
+    patterns = rows.groupBy(broken_rule_ids(rules).alias("ids")).count()
     # A rule paired with itself carries its own count.
     pairs = (
-        patterns.selectExpr("count", "array_compact(ids) AS ids")
+        patterns.selectExpr("count", "CAST(split(nullif(ids, ''), ',') AS ARRAY<BIGINT>) AS ids")
         .selectExpr("count", "ids", "explode(ids) AS rule_a")
         .selectExpr("count", "rule_a", "explode(filter(ids, id -> id >= rule_a)) AS rule_b")
         .groupBy("rule_a", "rule_b")
@@ -169,12 +169,22 @@ def scorecard(
     )
     columns = [named(column) for column in levels.values()]
     placed = per_key.join(hierarchy.select(*columns), key, "left")
-    depth = len(columns) - F.bit_count(F.grouping_id())
-    scores = placed.rollup(*columns).agg(
-        F.get(F.lit(["all", *levels]), depth).alias("level"),
-        total("_rows").alias("total_count"),
-        share(F.sum("_present"), F.sum("_rows") * len(rules.columns)).alias("complete_pct"),
-        share(F.sum("_valid"), F.sum("_rows") * len(rules.rules)).alias("valid_pct"),
-        share(F.sum("_clean"), F.sum("_rows")).alias("clean_pct"),
+    groups = [
+        F.struct(
+            F.lit(level).alias("level"),
+            *[F.when(F.lit(i < depth), named(c)).alias(c) for i, c in enumerate(levels.values())],
+        )
+        for depth, level in enumerate(["all", *levels])
+    ]
+    no_rows = small_table(rows.sparkSession, [("all",)], "level string")
+    return (
+        unnest(placed, F.array(*groups), "_rows", "_present", "_valid", "_clean")
+        .unionByName(no_rows, allowMissingColumns=True)
+        .groupBy("level", *columns)
+        .agg(
+            total("_rows").alias("total_count"),
+            share(F.sum("_present"), F.sum("_rows") * len(rules.columns)).alias("complete_pct"),
+            share(F.sum("_valid"), F.sum("_rows") * len(rules.rules)).alias("valid_pct"),
+            share(F.sum("_clean"), F.sum("_rows")).alias("clean_pct"),
+        )
     )
-    return scores.select("level", *columns, "total_count", "complete_pct", "valid_pct", "clean_pct")

@@ -38,13 +38,13 @@ def summarize(rows: DataFrame, rules: RuleSet, by: Sequence[str] = ()) -> DataFr
 
 
 def valid_columns(rules: RuleSet) -> list[str]:
-    """Names of the counts for a column's first rule, its second rule, and so on."""
+    """Names for the outcomes of a column's first rule, its second rule, and so on."""
     depth = max((len(rules.on(column)) for column in rules.columns), default=0)
     return [f"_valid_{slot}" for slot in range(depth)]
 
 
-def value_counts(rows: DataFrame, rules: RuleSet, by: Sequence[str] = ()) -> DataFrame:
-    """Per column and value, null included: its ``_rows``, and those that satisfy each rule."""
+def judged_cells(rows: DataFrame, rules: RuleSet, by: Sequence[str] = ()) -> DataFrame:
+    """One row per cell of a configured column: its key, and the outcomes of the column's rules."""
     valid = valid_columns(rules)
     ruled = [rules.on(column) for column in rules.columns]
     unruled = F.lit(False)
@@ -52,15 +52,15 @@ def value_counts(rows: DataFrame, rules: RuleSet, by: Sequence[str] = ()) -> Dat
         F.array(*[own[slot].holds if slot < len(own) else unruled for own in ruled]).alias(name)
         for slot, name in enumerate(valid)
     ]
-    groups = [named(name) for name in by]
-    return (
-        key_cells(rows, rules.columns, *groups, *outcomes)
-        .groupBy(*groups, *VALUE_KEY)
-        .agg(
-            F.expr("count(*) AS _rows"),
-            *[F.expr(f"count_if({name}[_position]) AS {name}") for name in valid],
-        )
-    )
+    cells = key_cells(rows, rules.columns, *map(named, by), *outcomes)
+    return cells.withColumns({name: F.expr(f"{name}[_position]") for name in valid})
+
+
+def value_counts(rows: DataFrame, rules: RuleSet, by: Sequence[str] = ()) -> DataFrame:
+    """Per column and value, null included: its ``_rows``, and those that satisfy each rule."""
+    satisfying = [F.expr(f"count_if({name}) AS {name}_rows") for name in valid_columns(rules)]
+    per_value = judged_cells(rows, rules, by).groupBy(*map(named, by), *VALUE_KEY)
+    return per_value.agg(F.expr("count(*) AS _rows"), *satisfying)
 
 
 def column_counts(
@@ -71,7 +71,7 @@ def column_counts(
     When ``values`` describes one load of many, ``seen_before`` is SQL for the rows that earlier
     loads had of the value. The result is then the change that the load makes to each count.
     """
-    valid = valid_columns(rules)
+    valid = [f"{name}_rows" for name in valid_columns(rules)]
     groups = [quoted(name) for name in by]
     changes = values.selectExpr(
         *groups,
@@ -103,7 +103,7 @@ def rule_counts(columns: DataFrame, rules: RuleSet, by: Sequence[str] = ()) -> D
         lines.append(own or [shared])
     line = "struct<column:string,_flagged:boolean,rule_id:bigint,_description:string,_slot:int>"
     own_lines = F.get(constant(lines, f"array<array<{line}>>"), "_position")
-    valid = ", ".join([*valid_columns(rules), "0L"])
+    valid = ", ".join([*[f"{name}_rows" for name in valid_columns(rules)], "0L"])
     return unnest(columns, own_lines, "*").selectExpr(
         *map(quoted, by),
         "`column`",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.columns import constant, named
 from plumbline.operators.joins import lookup_join, measured
 from plumbline.operators.ranking import running_totals
-from plumbline.runtime import checkpointed_with, spread
+from plumbline.runtime import checkpointed, checkpointed_with, spread
 
 
 def unusual_records(rows: DataFrame, traits: Mapping[str, Column], keep: Sequence[str]) -> DataFrame:
@@ -23,7 +23,7 @@ def unusual_records(rows: DataFrame, traits: Mapping[str, Column], keep: Sequenc
     that is usual throughout scores 0. All counting is done per combination of traits, not per row.
     """
     values = F.array(*[trait.cast("string") for trait in traits.values()])
-    records = rows.select(*map(named, keep), values.alias("_traits"))
+    records = checkpointed(rows.select(*map(named, keep), values.alias("_traits")))
     patterns, size = checkpointed_with(records.groupBy("_traits").count(), rows=F.count("*"))
 
     trait_pairs = [{"a": a, "b": b} for a, b in combinations(range(len(traits)), 2)]

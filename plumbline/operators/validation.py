@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+import threading
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import Enum
+from functools import partial
 
 from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plumbline.config import ConfigError, Rule, RuleSet, Source, is_blank
 from plumbline.functions.columns import find_field
-from plumbline.runtime import small_table
+from plumbline.runtime import in_parallel, small_table
 from plumbline.sources.catalog import Catalog
 
 
@@ -66,7 +71,8 @@ def check_source(catalog: Catalog, source: Source, rules: RuleSet) -> CheckedSou
     if any(map(is_blank, (source.statement, source.table, source.database))):
         raise ConfigError("a source needs a statement, a table and a database")
     try:
-        extraction, base_table = catalog.extraction(source), catalog.base_table(source)
+        with _errors_expected():
+            extraction, base_table = catalog.extraction(source), catalog.base_table(source)
     except AnalysisException as error:
         raise ConfigError(f"the source does not resolve: {error.getMessage()}") from error
     if not (is_blank(source.where) or _are_row_conditions(base_table, [source.where])):
@@ -95,16 +101,22 @@ def validate_config(
     catalog: Catalog, sources: Mapping[str, Source], rules: Mapping[str, RuleSet]
 ) -> DataFrame:
     """The ``finding`` for every line of every use case's rule table."""
-    report = []
-    for use_case, rule_set in rules.items():
-        ids = [line.rule_id for line in rule_set.lines]
-        findings = dict.fromkeys(ids, Finding.NO_SOURCE)
-        if use_case in sources:
-            try:
-                findings = check_source(catalog, sources[use_case], rule_set).findings
-            except ConfigError:
-                findings = dict.fromkeys(ids, Finding.BAD_SOURCE)
-        report += [(rule_id, use_case, finding.value) for rule_id, finding in findings.items()]
+
+    def findings(use_case: str) -> Mapping[int, Finding]:
+        ids = [line.rule_id for line in rules[use_case].lines]
+        if use_case not in sources:
+            return dict.fromkeys(ids, Finding.NO_SOURCE)
+        try:
+            return check_source(catalog, sources[use_case], rules[use_case]).findings
+        except ConfigError:
+            return dict.fromkeys(ids, Finding.BAD_SOURCE)
+
+    per_use_case = in_parallel(catalog.spark, [partial(findings, name) for name in rules])
+    report = [
+        (rule_id, use_case, finding.value)
+        for use_case, own in zip(rules, per_use_case)
+        for rule_id, finding in own.items()
+    ]
     return small_table(catalog.spark, report, "rule_id bigint, use_case string, finding string")
 
 
@@ -126,9 +138,25 @@ def _are_row_conditions(rows: DataFrame, conditions: Sequence[str]) -> bool:
     and windows; the limit stops it from being read as the HAVING clause of the statement.
     """
     try:
-        alone = rows.select(F.struct(*map(F.expr, conditions))).schema[0].dataType
-        bracketed = [F.expr(f"({condition}\n)") for condition in conditions]
-        rows.limit(0).where(F.isnotnull(F.struct(*bracketed)))
+        with _errors_expected():
+            alone = rows.select(F.struct(*map(F.expr, conditions))).schema[0].dataType
+            bracketed = [F.expr(f"({condition}\n)") for condition in conditions]
+            rows.limit(0).where(F.isnotnull(F.struct(*bracketed)))
     except AnalysisException:
         return False
     return [field.dataType for field in alone] == [T.BooleanType()] * len(conditions)
+
+
+@contextmanager
+def _errors_expected() -> Iterator[None]:
+    """Keep PySpark from logging a stack trace for each text that this thread tries in vain."""
+    logger, thread = PySparkLogger.getLogger("SQLQueryContextLogger"), threading.get_ident()
+
+    def is_from_elsewhere(record: logging.LogRecord) -> bool:
+        return record.thread != thread
+
+    logger.addFilter(is_from_elsewhere)
+    try:
+        yield
+    finally:
+        logger.removeFilter(is_from_elsewhere)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,8 @@ from plumbline.functions.rules import broken_count
 from plumbline.operators.joins import measured
 from plumbline.operators.rule_stats import per_rule
 from plumbline.runtime import checkpointed
-from plumbline.sources.load_log import KeyedTable, pin_definition
+from plumbline.sources.keyed_table import KeyedTable
+from plumbline.sources.load_log import pin_definition
 
 ORIGINAL = "original"
 INSERTED_ROW = -1
@@ -81,30 +82,34 @@ class CorrectedTable:
         return live.withColumnRenamed("_applied", "dq_correction").drop("_row", "_deleted")
 
     def recheck(self) -> DataFrame:
-        """Per rule, the broken rows before and after all corrections, and how each changed."""
-        rules = self.rules.rules
-
-        def verdicts(rows: DataFrame, name: str) -> DataFrame:
-            broken = F.array(*[rule.broken for rule in rules])
-            return rows.select(named(self.feed.key), "_row", broken.alias(name))
+        """Per rule, the broken rows before and after all corrections, and how each changed.
+
+        Only rows that break a rule on one side, or were deleted, have to meet their other side.
+        """
+        rules, row = self.rules.rules, [named(self.feed.key), "_row"]
+        broken = F.array(F.lit(False), *[rule.broken for rule in rules])
+        before = self._table.changes(ORIGINAL).where("dq_broken_count > 0")
+        after = self._table.rows().where("_deleted OR dq_broken_count > 0")
+        paired = before.select(*row, broken.alias("_was")).join(
+            after.select(*row, "_deleted", broken.alias("_now")), [self.feed.key, "_row"], "full"
+        )
 
-        def rows_where(condition: str):
+        def rows_where(condition: str) -> Callable[[Rule], Column]:
             def of_rule(rule: Rule) -> Column:
-                index = rules.index(rule)
-                return F.expr(condition.format(was=f"_was[{index}]", now=f"_now[{index}]"))
+                index = rules.index(rule) + 1
+                was, now = f"(_was[{index}] <=> true)", f"((_now[{index}] AND NOT _deleted) <=> true)"
+                return F.expr(condition.format(was=was, now=now))
 
             return of_rule
 
-        before = verdicts(self._table.changes(ORIGINAL), "_was")
-        after = verdicts(self._table.rows().where("NOT _deleted"), "_now")
         return per_rule(
-            before.join(after, [self.feed.key, "_row"], "full"),
+            paired,
             rules,
             broken_before=rows_where("{was}"),
-            fixed=rows_where("{was} AND NOT {now}"),
-            newly_broken=rows_where("{now} AND NOT {was}"),
-            deleted_broken=rows_where("{was} AND {now} IS NULL"),
-            inserted_broken=rows_where("{now} AND {was} IS NULL"),
+            fixed=rows_where("{was} AND NOT {now} AND _deleted IS NOT TRUE"),
+            newly_broken=rows_where(f"{{now}} AND NOT {{was}} AND _row != {INSERTED_ROW}"),
+            deleted_broken=rows_where("{was} AND _deleted"),
+            inserted_broken=rows_where(f"{{now}} AND _row = {INSERTED_ROW}"),
             broken_after=rows_where("{now}"),
         ).drop("total_count")
 

@@ -19,7 +19,8 @@ from plumbline.operators.cells import VALUE_KEY, text_cells
 from plumbline.operators.invalid import breaches
 from plumbline.operators.ranking import top_per_group
 from plumbline.operators.rule_stats import outcome_counts
-from plumbline.sources.load_log import KeyedTable, LoadLog, pin_definition
+from plumbline.sources.keyed_table import KeyedTable, added_to_stored, incoming, stored
+from plumbline.sources.load_log import LoadLog, pin_definition
 
 
 class RunningSummary:
@@ -40,12 +41,15 @@ class RunningSummary:
         if load in self._history:
             return
         self._values.require_in_step(load, self._history)
-        own_counts = ("_rows", *summary.valid_columns(self.rules))
         self._values.merge(
             load,
-            summary.value_counts(rows, self.rules).withColumn("_all_rows", F.col("_rows")),
-            _all_rows=F.sum("_all_rows"),
-            **{name: F.expr(f"sum(IF(_is_new, {name}, 0))") for name in own_counts},
+            summary.judged_cells(rows, self.rules),
+            _all_rows=added_to_stored("_all_rows", F.lit(1)),
+            _rows=F.count(incoming(F.lit(1))),
+            **{
+                f"{name}_rows": F.count_if(incoming(name))
+                for name in summary.valid_columns(self.rules)
+            },
         )
         per_column = summary.column_counts(
             self._values.changes(load), self.rules, seen_before="(_all_rows - _rows)"
@@ -91,7 +95,7 @@ class DailyRuleMetrics:
         self._table.merge(
             load,
             counts.withColumn("last_loaded_on", F.lit(loaded_on)),
-            **{name: F.sum(name) for name in self.COUNTS},
+            **{name: added_to_stored(name) for name in self.COUNTS},
             last_loaded_on=F.max("last_loaded_on"),
         )
 
@@ -111,17 +115,13 @@ class InvalidValueRegister:
 
     def add(self, load: str, rows: DataFrame) -> None:
         """Insert the load's new invalid values and update the known ones."""
-        sightings = breaches(rows, self.rules.rules, named(self.seen_at))
-        values = (
-            sightings.toDF("seen", "rule_id", "value")
-            .groupBy("rule_id", "value")
-            .agg(F.count("*"), F.min("seen"), F.max("seen"))
-            .toDF("rule_id", "value", "count", "first_seen", "last_seen")
-        )
+        sightings = breaches(rows, self.rules.rules, named(self.seen_at).alias("at"))
         self._table.merge(
             load,
-            values,
-            count=F.sum("count"),
+            sightings.selectExpr(
+                "dq_rule_id AS rule_id", "dq_value AS value", "at AS first_seen", "at AS last_seen"
+            ),
+            count=added_to_stored("count", F.lit(1)),
             first_seen=F.min("first_seen"),
             last_seen=F.max("last_seen"),
         )
@@ -151,14 +151,14 @@ class RepeatRegister:
     def add(self, load: str, rows: DataFrame) -> None:
         """Loads may come in any order: the times decide which sighting is first and second."""
         self._seen.require_in_step(load, self._repeats.log)
+        earlier, now = stored("first_seen"), F.min(incoming("first_seen"))
+        later_first = F.when(earlier > now, earlier).when(earlier <= now, now)
         self._seen.merge(
             load,
             self._sightings(rows),
-            count=F.sum("count"),
+            count=added_to_stored("count"),
             first_seen=F.min("first_seen"),
-            first_repeat=F.expr(
-                "least(min(first_repeat), IF(count(first_seen) = 2, max(first_seen), NULL))"
-            ),
+            first_repeat=F.least(F.min("first_repeat"), later_first),
             last_seen=F.max("last_seen"),
         )
         self._repeats.upsert(load, self._seen.changes(load).where("count > 1"))

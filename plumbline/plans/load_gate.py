@@ -15,7 +15,7 @@ from plumbline.functions.columns import named
 from plumbline.operators.monitoring import TOLERATED_SHARE, audit_days
 from plumbline.runtime import collect_small, in_parallel, small_table
 from plumbline.sources import storage
-from plumbline.sources.load_log import KeyedTable
+from plumbline.sources.keyed_table import KeyedTable
 
 DAY = "load_day"
 AREAS = ("published", "held")

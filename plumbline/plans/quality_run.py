@@ -21,7 +21,7 @@ from plumbline.functions.columns import quoted
 from plumbline.operators import invalid, summary
 from plumbline.operators.metrics import compare_summaries
 from plumbline.operators.validation import CheckedSource, check_source
-from plumbline.runtime import cached, in_parallel
+from plumbline.runtime import cached, compute, in_parallel
 from plumbline.sources import storage
 from plumbline.sources.catalog import Catalog
 from plumbline.sources.config_files import read_use_case
@@ -54,12 +54,11 @@ class Execution:
         return f"{self.root}/{self.use_case}/Executions/{self.stamp}"
 
     def write_summary(self, rows: DataFrame, source: Source) -> None:
-        """Write one file, which has a row per rule, and mark the execution as finished."""
+        """Write one file, which has a row per rule."""
         report = summary.summary_report(rows, source)
         write_report(
             report.coalesce(1).sortWithinPartitions("column", "rule_id"), f"{self.folder}/summary"
         )
-        storage.write_text(self.spark, f"{self.folder}/summary/_FINISHED", "")
 
     def write_invalid_records(self, values: DataFrame, rules: Sequence[Rule], table: str) -> None:
         """Write the full list in parallel: it can be as long as the table."""
@@ -75,8 +74,11 @@ class Execution:
             invalid.invalid_report(ordered, rules, table), f"{self.folder}/invalid_records_top"
         )
 
+    def mark_finished(self) -> None:
+        storage.write_text(self.spark, f"{self.folder}/_FINISHED", "")
+
     def is_finished(self) -> bool:
-        return storage.exists(self.spark, f"{self.folder}/summary/_FINISHED")
+        return storage.exists(self.spark, f"{self.folder}/_FINISHED")
 
     def summary(self) -> DataFrame:
         return read_report(self.spark, f"{self.folder}/summary", summary.REPORT_SCHEMA)
@@ -124,22 +126,21 @@ def write_outputs(
     """Scan the extraction once and the base rows once, then write all three outputs.
 
     Both results are complete before the first write, so a rule that raises an error on some row
-    leaves no output behind. The summary goes last and marks the execution as finished.
+    leaves no output behind.
     """
     spark, rules, table = execution.spark, checked.listable_rules, checked.source.table
     with (
         cached(summary.summarize(checked.extraction, checked.rules)) as summary_rows,
         cached(invalid.invalid_values(checked.base_rows, rules)) as values,
     ):
-        in_parallel(spark, [summary_rows.count, values.count])
-        in_parallel(
-            spark,
-            [
-                lambda: execution.write_invalid_records(values, rules, table),
-                lambda: execution.write_invalid_records_top(values, rules, table, top),
-            ],
-        )
-        execution.write_summary(summary_rows, checked.source)
+        in_parallel(spark, [lambda: compute(summary_rows), lambda: compute(values)])
+        writes = [
+            lambda: execution.write_summary(summary_rows, checked.source),
+            lambda: execution.write_invalid_records(values, rules, table),
+            lambda: execution.write_invalid_records_top(values, rules, table, top),
+        ]
+        in_parallel(spark, writes)
+    execution.mark_finished()
 
 
 def finished_executions(spark: SparkSession, root: str, use_case: str) -> list[Execution]:

@@ -68,6 +68,11 @@ def spread(stored: DataFrame, exploded_rows: int) -> DataFrame:
     return stored.repartition(tasks, *stored.columns)
 
 
+def compute(rows: DataFrame) -> None:
+    """Run a plan for its side effects, such as filling a cache, and keep none of its rows."""
+    rows.write.format("noop").mode("overwrite").save()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for several actions. Lost blocks are computed again."""
@@ -82,6 +87,9 @@ def in_parallel(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], workers: int = 4
 ) -> list[Result]:
     """Submit independent Spark actions together, under the caller's job group and pool."""
+    actions = list(actions)
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(workers) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

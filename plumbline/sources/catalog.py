@@ -6,7 +6,7 @@ import hashlib
 import re
 import threading
 import uuid
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,7 +36,11 @@ class Catalog:
         return f"{quoted(database)}.{quoted(table)}"
 
     def extraction(self, source: Source) -> DataFrame:
-        """The result of the source's statement, run as it stands."""
+        """The result of the source's statement, run as it stands.
+
+        Describing it first refuses anything but a query; Spark would run a command at once.
+        """
+        self.spark.sql(f"DESCRIBE QUERY {source.statement}")
         return self.spark.sql(source.statement)
 
     def base_table(self, source: Source) -> DataFrame:
@@ -72,7 +76,7 @@ class FolderCatalog(Catalog):
         return dict(zip(tables, in_parallel(self.spark, reads, workers=8)))
 
     def table_name(self, database: str, table: str) -> str:
-        stored = self._stored_names().get(table.lower())
+        stored = self._stored_names.get(table.lower())
         schema = self[stored].schema if stored else None
         suffix = hashlib.sha256(f"{self.folder} {schema}".encode()).hexdigest()[:12]
         name = super().table_name(f"{database}_{suffix}", table)
@@ -86,7 +90,7 @@ class FolderCatalog(Catalog):
         return name
 
     def extraction(self, source: Source) -> DataFrame:
-        stored = self._stored_names()
+        stored = self._stored_names
         mentioned = stored.keys() & set(re.findall(r"\w+", source.statement.lower()))
         tables = {name: self[stored[name]] for name in mentioned}
         with self._registering:
@@ -94,6 +98,7 @@ class FolderCatalog(Catalog):
                 table.createOrReplaceTempView(name)
             return super().extraction(source)
 
+    @cached_property
     def _stored_names(self) -> dict[str, str]:
         entries = storage.list_names(self.spark, self.folder)
         names = [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]

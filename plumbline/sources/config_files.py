@@ -20,6 +20,7 @@ from plumbline.runtime import collect_small, in_parallel
 from plumbline.sources import storage
 from plumbline.sources.reports import report_reader
 
+SURPLUS = "_surplus"
 SOURCES_TABLE = (
     "source_id bigint, use_case string, sql_statement string, table_name string,"
     " database_name string, where_clause string"
@@ -45,7 +46,10 @@ class ConfigFormat:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read a file into the table's columns. They may stand in any order, among others."""
-        reader = report_reader(spark, self.separator)
+        if not storage.exists(spark, path):
+            raise FileNotFoundError(path)
+        # People leave trailing cells out. A cell beyond the header, though, is a stray separator.
+        reader = report_reader(spark, self.separator).option("mode", "PERMISSIVE")
         known = {header.lower(): name for name, header in self.headers.items()}
         names = [known.get(header.lower(), header) for header in reader.csv(path).columns]
         absent = [self.headers[name] for name in self.required if name not in names]
@@ -54,7 +58,7 @@ class ConfigFormat:
         schema = ", ".join(
             f"{quoted(name)} {'bigint' if name == self.id_column else 'string'}" for name in names
         )
-        return reader.schema(schema).csv(path)
+        return reader.schema(f"{schema}, {SURPLUS} string").csv(path)
 
     def write(
         self, spark: SparkSession, path: str, columns: Sequence[str], rows: Iterable[Mapping]
@@ -105,6 +109,8 @@ def _by_use_case(table: DataFrame) -> dict[str | None, list[dict]]:
     grouped = defaultdict(list)
     for row in collect_small(table, "config rows"):
         cells = row.asDict()
+        if cells.pop(SURPLUS, None) is not None:
+            raise ConfigError(f"a line has more cells than the header: {list(row)}")
         grouped[cells.pop("use_case", None)].append(cells)
     return grouped
 
@@ -185,7 +191,9 @@ def write_table(kind: ConfigFormat, table: DataFrame, path: str) -> None:
 def export_use_cases(sources: DataFrame, rules: DataFrame, root: str) -> None:
     """Give every use case in ``sources`` its folder under ``root``, with both config files."""
     spark = sources.sparkSession
-    source_rows, rule_rows = _by_use_case(sources), _by_use_case(rules)
+    source_rows, rule_rows = in_parallel(
+        spark, [lambda: _by_use_case(sources), lambda: _by_use_case(rules)]
+    )
     for use_case in source_rows:
         if "/" in use_case or use_case in ("", ".", ".."):
             raise ConfigError(f"use case {use_case!r} cannot name a folder")

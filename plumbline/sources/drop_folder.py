@@ -17,7 +17,7 @@ from plumbline.operators.joins import lookup_join, measured
 from plumbline.runtime import checkpointed, in_parallel, small_table
 from plumbline.sources import storage
 
-BYTES_PER_FILE = 512 << 20
+BYTES_PER_FILE = 128 << 20
 RAW_LINES = "file_name string, _split bigint, line_text string"
 STRICT = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 

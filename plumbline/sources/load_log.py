@@ -17,18 +17,13 @@ from collections.abc import Sequence
 from functools import partial
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from plumbline.config import ConfigError
-from plumbline.functions.columns import named
-from plumbline.operators.joins import broadcast_limit, lookup_join, measured
 from plumbline.runtime import in_parallel
 from plumbline.sources import storage
 
-PART = "_part"
-
 
 def pin_definition(spark: SparkSession, folder: str, definition: object) -> None:
     """Refuse to add to stored counts that were made under other rules."""
@@ -87,109 +82,8 @@ class LoadLog:
         """The rows of the last recorded load."""
         return self.read(table, [len(self) - 1])
 
+    def size_in_bytes(self, table: str, part: int) -> int:
+        return storage.size_in_bytes(self.spark, self._path(table, part))
+
     def _path(self, table: str, part: int) -> str:
         return f"{self.folder}/{table}/{part:09d}"
-
-
-class KeyedTable:
-    """A table with one row per key, changed by upserts. Null is a key value like any other.
-
-    A load writes only the rows that it changes, and a reader takes the newest version of each
-    key. Every ``rewrite_every``-th load writes the whole table instead, which bounds the versions
-    that a key can have. Parts before the last such rewrite are never read again.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], rewrite_every: int = 32):
-        pin_definition(spark, folder, {"key": list(key), "rewrite_every": rewrite_every})
-        self.log = LoadLog(spark, folder)
-        self.key = list(key)
-        self._rewrite_every = rewrite_every
-
-    def __len__(self) -> int:
-        return len(self.log)
-
-    def __contains__(self, load: str) -> bool:
-        return load in self.log
-
-    def require_in_step(self, load: str, follower: LoadLog) -> None:
-        """Refuse a new load while an earlier one has reached this table but not its follower."""
-        if load not in self and len(self) != len(follower):
-            raise RuntimeError(f"the last load of {self.log.folder} must be added again first")
-
-    def rows(self) -> DataFrame:
-        """The current rows. Those of a large table that no later load changed are not shuffled."""
-        whole, *later = self._live_parts()
-        if not later:
-            return self._versions([whole]).drop(PART)
-        if self._is_small():
-            return self._newest(self._versions()).drop(PART)
-        changed = self._newest(self._versions(later))
-        keys = changed.select(*map(named, self.key))
-        kept = lookup_join(self._versions([whole]), keys, self.key, "left_anti", nulls_match=True)
-        return kept.unionByName(changed).drop(PART)
-
-    def rows_joined(self, lookup: DataFrame, on: Sequence[str], lookup_bytes: int) -> DataFrame:
-        """The current rows that have a partner in ``lookup``, unique on some of the key columns."""
-        matched = lookup_join(self._versions(), lookup, on, lookup_bytes=lookup_bytes)
-        return self._newest(matched).drop(PART)
-
-    def changes(self, load: str) -> DataFrame:
-        """The rows that one load inserted or updated, as it left them."""
-        part = self.log.part_of(load)
-        return self._versions([part]).where(F.col(PART) == part).drop(PART)
-
-    def upsert(self, load: str, rows: DataFrame) -> None:
-        """Insert or replace rows, at most one per key. A load that was applied is skipped."""
-        versions = rows.withColumn(PART, F.lit(len(self)))
-        if len(self) and len(self) % self._rewrite_every == 0:
-            versions = self._newest(versions.unionByName(self._versions()))
-        self.log.append(load, rows=versions)
-
-    def merge(self, load: str, rows: DataFrame, **combined: Column) -> None:
-        """Upsert rows after combining each with the stored row of its key, if there is one.
-
-        ``combined`` gives every other column as an aggregate over those one or two rows, in
-        which the column ``_is_new`` tells them apart.
-        """
-        if load in self:
-            return
-        part = len(self)
-        versions = self._with_stored(rows.withColumn(PART, F.lit(part)))
-        newest_first = Window.partitionBy(*map(named, self.key)).orderBy(F.desc(PART))
-        pairs = versions.select(
-            "*",
-            (F.col(PART) == part).alias("_is_new"),
-            (F.lag(PART).over(newest_first) == part).alias("_is_replaced"),
-        ).where("_is_new OR _is_replaced")
-        aggregates = [value.alias(name) for name, value in combined.items()]
-        self.upsert(load, pairs.groupBy(*map(named, self.key)).agg(*aggregates))
-
-    def _with_stored(self, new: DataFrame) -> DataFrame:
-        """Add the stored versions; of a large table only those that a small load can touch."""
-        if not len(self):
-            return new
-        stored = self._versions()
-        if not self._is_small():
-            new, size = measured(new)
-            if size <= broadcast_limit(self.log.spark):
-                keys = new.select(*map(named, self.key))
-                stored = lookup_join(
-                    stored, keys, self.key, "left_semi", nulls_match=True, lookup_bytes=size
-                )
-        return new.unionByName(stored, allowMissingColumns=True)
-
-    def _live_parts(self) -> range:
-        last = max(len(self) - 1, 0)
-        return range(last - last % self._rewrite_every, last + 1)
-
-    def _versions(self, parts: Sequence[int] | None = None) -> DataFrame:
-        return self.log.read("rows", parts or self._live_parts())
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*map(named, self.key)).orderBy(F.desc(PART))
-        aged = versions.withColumn("_age", F.row_number().over(newest_first))
-        return aged.where("_age = 1").drop("_age")
-
-    def _is_small(self) -> bool:
-        spark = self.log.spark
-        return storage.size_in_bytes(spark, f"{self.log.folder}/rows") <= broadcast_limit(spark)

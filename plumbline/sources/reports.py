@@ -30,6 +30,7 @@ def report_reader(spark: SparkSession, separator: str = ",") -> DataFrameReader:
         header=True,
         sep=separator,
         escape='"',
+        charToEscapeQuoteEscaping='"',
         multiLine=True,
         nullValue=unused_marker,
         mode="FAILFAST",

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from plumbline.runtime import compute
+
 
 def start_loading(
     stream: DataFrame,
@@ -32,4 +34,4 @@ def start_loading(
 
 def discard(rows: DataFrame) -> None:
     """Run a batch whose output is already stored; a stateful query saves its state only then."""
-    rows.write.format("noop").mode("overwrite").save()
+    compute(rows)

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.functions.columns import named
 from plumbline.operators.joins import lookup_join, measured
-from plumbline.sources.load_log import KeyedTable, pin_definition
+from plumbline.sources.keyed_table import KeyedTable, stored
+from plumbline.sources.load_log import pin_definition
 from plumbline.streaming.batches import start_loading
 
 
@@ -57,13 +58,11 @@ class LinkMonitor:
             return
         key, arrived = [self.key], named(self.arrived_at)
         # Children's keys are merged too, so the merged rows hold every arrival this batch needs.
-        first_arrival = F.min(F.when(F.col("_is_parent"), arrived)).alias("_arrival")
-        touched = rows.groupBy(named(self.key)).agg(first_arrival)
         self._arrivals.merge(
             load,
-            touched,
+            rows.select(named(self.key), F.when(F.col("_is_parent"), arrived).alias("_arrival")),
             _arrival=F.min("_arrival"),
-            _is_news=F.expr("NOT (min(_arrival) <=> min(IF(_is_new, NULL, _arrival)))"),
+            _is_news=~F.equal_null(F.min("_arrival"), stored("_arrival")),
         )
         arrivals, size = measured(self._arrivals.changes(load).where("_arrival IS NOT NULL"))
 

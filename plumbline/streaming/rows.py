@@ -18,7 +18,8 @@ from plumbline.functions.rules import rule_details
 from plumbline.operators.invalid import TOP_VALUES, invalid_values, split_by_rules, top_invalid_values
 from plumbline.operators.monitoring import TOLERATED_SHARE, in_breach
 from plumbline.operators.rule_stats import per_rule
-from plumbline.sources.load_log import KeyedTable, LoadLog, pin_definition
+from plumbline.sources.keyed_table import KeyedTable
+from plumbline.sources.load_log import LoadLog, pin_definition
 from plumbline.streaming.batches import discard, start_loading
 
 

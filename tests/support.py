@@ -1,13 +1,17 @@
-"""Comparing results, and looking into plans."""
+"""Comparing results, looking into plans, and stopping a job part-way."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from plumbline.sources import storage
 
 
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -51,3 +55,50 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str | Path) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def query(sql: str, folder: str | Path) -> list[tuple]:
+    with duckdb_over(folder) as connection:
+        return connection.execute(sql).fetchall()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_before_record(in_folder: str = "") -> Iterator[None]:
+    """Expect the block to die after writing a load's rows, just before the load is recorded."""
+    publish = storage.publish_text
+
+    def publish_or_stop(spark: SparkSession, folder: str, name: str, text: str) -> None:
+        if folder.endswith(f"{in_folder}/_loads"):
+            raise RuntimeError("stopped for the test")
+        publish(spark, folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(storage, "publish_text", publish_or_stop)
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
+def edit_distance(one: str, other: str) -> int:
+    previous = list(range(len(other) + 1))
+    for row, a in enumerate(one, 1):
+        current = [row]
+        for column, b in enumerate(other):
+            replace, delete, insert = previous[column] + (a != b), previous[column + 1], current[-1]
+            current.append(min(replace, delete + 1, insert + 1))
+        previous = current
+    return previous[-1]
