@@ -40,7 +40,8 @@ def report_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made jobs on the insurer's tables, by name."""
     jobs = {}
     for found in pkgutil.iter_modules(insurance.__path__, f"{insurance.__name__}."):
-        for name, job in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+        module = importlib.import_module(found.name)
+        for name, job in inspect.getmembers(module, inspect.isfunction):
             if name[0] != "_" and list(inspect.signature(job).parameters) == ["spark", "data_dir"]:
                 jobs[name] = job
     return jobs

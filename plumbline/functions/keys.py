@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from plumbline.functions.text import FLOATING, text_sql
+from plumbline.functions.text import FLOATING, NESTED, text_sql
 
 # A value fills the one slot that holds its type exactly, so numbers and times are never printed.
 SLOTS = {"_whole": "BIGINT", "_real": "DOUBLE", "_moment": "TIMESTAMP_NTZ", "_text": "STRING"}
@@ -47,3 +47,9 @@ def key_fields_sql(value: str, data_type: T.DataType) -> str:
         f"{key if slot == used else f'CAST(NULL AS {slot_type})'} AS {slot}"
         for slot, slot_type in SLOTS.items()
     )
+
+
+def hash_sql(value: str, data_type: T.DataType, seed: int = 0) -> str:
+    """SQL for a 64-bit hash that is equal for equal values, and null for null."""
+    hashed = text_sql(value, data_type) if isinstance(data_type, NESTED) else value
+    return f"IF({value} IS NULL, NULL, xxhash64({seed}, {hashed}))"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.insurance import sql
 from plumbline.insurance.tables import Tables
 from plumbline.plans.corrections import ChangeFeed, CorrectedTable
-from plumbline.sources.replay import Replay, play
+from plumbline.sources.replay import replay
 from plumbline.sources.storage import scratch_folder
 from plumbline.streaming.batches import start_loading
 
@@ -50,7 +50,8 @@ def corrections_merge_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CORRECTION_EFFECTS_SQL = f"""
     {_CORRECTED_CONTACTS}
-    SELECT rule_id, count(*) FILTER (was) AS broken_before, count(*) FILTER (was AND NOT now) AS fixed,
+    SELECT rule_id, count(*) FILTER (was) AS broken_before,
+           count(*) FILTER (was AND NOT now) AS fixed,
            count(*) FILTER (now AND NOT was) AS newly_broken,
            count(*) FILTER (was AND now IS NULL) AS deleted_broken,
            count(*) FILTER (now AND was IS NULL) AS inserted_broken,
@@ -68,8 +69,8 @@ def stream_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the corrections as they are received; return the contacts with their broken rules."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "corrected-contacts")
     contacts = _stored_contacts(tables, folder)
-    feed = Replay(tables["contact_corrections"], "received_at", scratch_folder(spark, "replay"))
-    play([feed], lambda stream: start_loading(stream, f"{folder}/checkpoint", contacts.apply))
+    feed = tables["contact_corrections"]
+    replay([feed], "received_at", lambda stream: start_loading(stream, folder, contacts.apply))
     return contacts.rows().selectExpr(
         STEWARD_FEED.key,
         *STEWARD_FEED.values,
@@ -82,5 +83,6 @@ CORRECTED_CONTACTS_SQL = f"""
     {_CORRECTED_CONTACTS}
     SELECT contact_id, email, phone, postcode, country_code, correction_id,
            (count(*) FILTER (NOT holds))::INT AS broken_count
-    FROM ({sql.outcomes("FROM corrected", "CONTACT", sql.CONTACTS)}) GROUP BY row_no, 1, 2, 3, 4, 5, 6
+    FROM ({sql.outcomes("FROM corrected", "CONTACT", sql.CONTACTS)})
+    GROUP BY row_no, 1, 2, 3, 4, 5, 6
 """

@@ -23,7 +23,14 @@ from plumbline.operators.repairs import suggest_repairs
 from plumbline.sources import config_files
 from plumbline.sources.storage import scratch_folder
 
-LINKED_TABLES = ("brokers", "contacts", "policies", "claims", "claim_attachments", "steward_reviews")
+LINKED_TABLES = (
+    "brokers",
+    "contacts",
+    "policies",
+    "claims",
+    "claim_attachments",
+    "steward_reviews",
+)
 PERSON_COLUMNS = (
     "birth_date",
     "city",
@@ -148,7 +155,8 @@ CODE_REPAIRS_SQL = f"""
     WITH counted AS (
         SELECT rule_id, "column", value, holds, {sql.ascii_lower("trim(value, ' ')")} AS folded,
                count(*) AS count
-        FROM ({sql.CLAIM_OUTCOMES}) WHERE "column" IN {CODE_COLUMNS} AND value IS NOT NULL GROUP BY ALL
+        FROM ({sql.CLAIM_OUTCOMES})
+        WHERE "column" IN {CODE_COLUMNS} AND value IS NOT NULL GROUP BY ALL
     ), near AS (
         SELECT rule_id, bad.value, good.value AS suggestion, good.count AS support,
                {sql.edits("bad.folded", "good.folded")}::INT AS distance
@@ -163,7 +171,7 @@ CODE_REPAIRS_SQL = f"""
 
 
 def suggest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn rules from the claims loaded before March 2024, write them out, try them on the rest."""
+    """Learn rules from the claims loaded before March 2024, save them, and try them on the rest."""
     claims = Tables(spark, data_dir)["claims"]
     is_early = F.expr("loaded_at < TIMESTAMP_NTZ '2024-03-01'")
     learned = suggestions.learn_suggestions(claims.where(is_early), CLAIM_MEASURES)
@@ -175,7 +183,7 @@ def suggest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 _TEXT_COLUMNS = tuple(name for name, data_type in sql.CLAIMS.items() if data_type == "string")
 SUGGESTED_RULES_SQL = f"""
     WITH cells AS (
-        SELECT *, if("column" IN {CLAIM_MEASURES}, nullif(try_cast(value AS DOUBLE), 'NaN'), NULL) AS x
+        SELECT *, nullif(try_cast(if("column" IN {CLAIM_MEASURES}, value, NULL) AS DOUBLE), 'NaN') x
         FROM ({sql.cells("FROM claims", sql.CLAIMS, "loaded_at < DATE '2024-03-01' AS early,")})
     ), common AS (
         SELECT "column", value, count(*) AS n, sum(count(*)) OVER (PARTITION BY "column") AS present

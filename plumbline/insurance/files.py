@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.csv_cells import MISSING_TOKENS
@@ -18,6 +21,7 @@ from plumbline.sources.drop_folder import restore_files
 from plumbline.sources.replay import drain
 from plumbline.streaming.files import FileProfiler
 
+WAVES = 3
 PAYMENT_SCHEMA = (
     "payment_ref string, claim_ref string, paid_on date, amount decimal(12,2), currency string,"
     " approved boolean"
@@ -27,7 +31,8 @@ _PARSED_FILES = f"""
     WITH cut AS (
         SELECT *, min(line_no) OVER (PARTITION BY file_name) AS header_line,
                [if(starts_with(raw, '"'), replace(raw[2:-2], '""', '"'), raw)
-                FOR raw IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS cells
+                FOR raw IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
+               ] AS cells
         FROM landing_lines WHERE ends_with(file_name, '.csv')
     ), headers AS (
         SELECT file_name, split_part(file_name, '_', 1) AS feed, cells AS names
@@ -42,13 +47,13 @@ _PARSED_FILES = f"""
               FROM headers)
     ), typed AS (
         SELECT h.*, line_no, if(cells[position] IN {MISSING_TOKENS}, NULL, cells[position]) AS text,
-               CASE WHEN regexp_full_match(text, '[+-]?[0-9]+') AND try_cast(text AS BIGINT) NOT NULL
+               CASE WHEN text SIMILAR TO '[+-]?[0-9]+' AND try_cast(text AS BIGINT) IS NOT NULL
                         THEN 'bigint'
-                    WHEN regexp_full_match(text, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                    WHEN text SIMILAR TO '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'
                         THEN 'double'
                     WHEN lower(text) IN ('true', 'false') THEN 'boolean'
                     WHEN text IS NOT NULL THEN 'text' END AS kind,
-               if(kind = 'boolean', (lower(text) = 'true')::DOUBLE, try_cast(text AS DOUBLE)) AS number
+               if(kind = 'boolean', (lower(text) = 'true')::INT, try_cast(text AS DOUBLE)) AS number
         FROM header_cells h LEFT JOIN records USING (file_name)
     )
 """
@@ -67,10 +72,12 @@ _VALUE_FIGURES = f"""
 """
 
 
-def _drop_folder(spark: SparkSession, data_dir: str) -> tuple[str, list[str]]:
-    """The archived files restored into a new folder, and their names."""
-    folder = storage.scratch_folder(spark, "drop")
-    return folder, restore_files(Tables(spark, data_dir)["landing_lines"], folder)
+@contextmanager
+def _drop_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A temporary folder with the archived files restored in it."""
+    with storage.temporary_folder(spark, "drop") as folder:
+        restore_files(Tables(spark, data_dir)["landing_lines"], folder)
+        yield folder
 
 
 def _archived_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +86,9 @@ def _archived_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every CSV file of the drop folder, and write one profile per file."""
-    folder, _ = _drop_folder(spark, data_dir)
     target = storage.scratch_folder(spark, "profiles")
-    run_profile(spark, "csv", folder, "folder", target)
+    with _drop_folder(spark, data_dir) as folder:
+        run_profile(spark, "csv", folder, "folder", target)
     return read_profile_parts(spark, target)
 
 
@@ -95,10 +102,10 @@ FILE_PROFILES_SQL = f"""
 
 def profile_csv_glob_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the profiles of the payment files, then of June's files, to one profile table."""
-    folder, _ = _drop_folder(spark, data_dir)
     table = f"{scratch_database(spark, 'profiles')}.file_profiles"
-    for pattern in ("payments_*.csv", "*_202406*.csv"):
-        run_profile(spark, "csv", f"{folder}/{pattern}", "sql", table)
+    with _drop_folder(spark, data_dir) as folder:
+        for pattern in ("payments_*.csv", "*_202406*.csv"):
+            run_profile(spark, "csv", f"{folder}/{pattern}", "sql", table)
     return spark.table(table).drop("position")
 
 
@@ -110,13 +117,14 @@ APPENDED_FILE_PROFILES_SQL = sql.union_all(
 
 def stream_profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each file once as the deliveries reach a watched folder in three waves."""
-    waiting, names = _drop_folder(spark, data_dir)
-    watched, state = (storage.scratch_folder(spark, label) for label in ("watched", "profiles"))
-    storage.make_folder(spark, watched)
-    for wave in range(3):
-        for name in names[wave::3]:
-            storage.move(spark, f"{waiting}/{name}", f"{watched}/{name}")
-        drain(FileProfiler(spark, state).start(watched))
+    state = storage.scratch_folder(spark, "profiles")
+    with storage.temporary_folder(spark, "drop") as watched:
+        waiting = f"{watched}/_waiting"
+        names = restore_files(Tables(spark, data_dir)["landing_lines"], waiting)
+        for wave in range(WAVES):
+            for name in names[wave::WAVES]:
+                storage.move(spark, f"{waiting}/{name}", f"{watched}/{name}")
+            drain(FileProfiler(spark, state).start(watched))
     return FileProfiler(spark, state).profiles()
 
 
@@ -204,7 +212,7 @@ def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _PAYMENT_CELLS = ", ".join(
-    f"[c FOR c IN [cells[list_position(names, '{name}')]] IF c NOT IN {MISSING_TOKENS}][1] AS {name}"
+    f"[c FOR c IN [cells[list_position(names, '{name}')]] IF c NOT IN {MISSING_TOKENS}][1] {name}"
     for name in ("payment_ref", "claim_ref", "paid_on", "amount", "currency", "approved")
 )
 TYPED_PAYMENTS_SQL = f"""

@@ -27,7 +27,7 @@ REPEATED_CONTACT_VALUES_SQL = f"""
     SELECT "column", value, count(*) AS count, count(DISTINCT contact_id) AS contact_count
     FROM ({sql.cells(sql.CONTACT_EXTRACTION, sql.CONTACTS, "contact_id,")})
     WHERE value IS NOT NULL
-      AND "column" IN (SELECT column_name FROM ({sql.config("CONTACT")}) WHERE check_uniqueness = 1)
+      AND "column" IN ({sql.flagged_columns("CONTACT")})
     GROUP BY ALL HAVING count(*) > 1
 """
 
@@ -180,7 +180,8 @@ CONTACT_CLUSTERS_SQL = f"""
     ), usable AS (
         FROM held QUALIFY count(*) OVER (PARTITION BY value) BETWEEN 2 AND 20
     ), links AS (
-        SELECT DISTINCT a.contact_id, b.contact_id AS other FROM usable a JOIN usable b USING (value)
+        SELECT DISTINCT a.contact_id, b.contact_id AS other
+        FROM usable a JOIN usable b USING (value)
     ), reach AS (
         FROM links
         UNION
@@ -194,8 +195,8 @@ def near_duplicate_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of contacts with one birth date and postcode whose names differ by a typing error."""
     name = F.concat(folded("first_name"), F.lit(" "), folded("last_name"))
     area = F.nullif(ascii_lower(F.replace("postcode", F.lit(" "))), F.lit(""))
-    contacts = Tables(spark, data_dir)["contacts"]
-    pairs = duplicates.near_duplicate_pairs(contacts, "contact_id", name, [F.col("birth_date"), area])
+    contacts, same = Tables(spark, data_dir)["contacts"], [F.col("birth_date"), area]
+    pairs = duplicates.near_duplicate_pairs(contacts, "contact_id", name, same)
     return pairs.toDF("contact_a", "contact_b", "distance")
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +24,6 @@ _DAILY_BREACHES = f"""
 """
 
 
-def _months(claims: DataFrame) -> dict[date, DataFrame]:
-    return monthly_loads(claims, "loaded_at", scratch_folder(claims.sparkSession, "monthly-claims"))
-
-
 def load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day of claims unless over a tenth of it breaks one rule; list the decisions."""
     claims, rules = Tables(spark, data_dir).with_rules("claims", "CLAIM")
@@ -89,7 +83,9 @@ METRIC_ANOMALIES_SQL = f"""
            mad(value) OVER history AS spread,
            abs(value - expected) > 6 * spread + 0.01 + 1e-9 AS anomalous
     FROM metrics
-    WINDOW history AS (PARTITION BY metric ORDER BY load_day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+    WINDOW history AS (
+        PARTITION BY metric ORDER BY load_day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING
+    )
     QUALIFY count(*) OVER history >= 14
 """
 
@@ -106,7 +102,8 @@ ARRIVAL_LAGS_SQL = f"""
     FROM (
         SELECT {_LOAD_MONTH} AS load_month, channel, count(*) AS total_count,
                count(*) - count(lag) AS undated, count(*) FILTER (lag < 0) AS early,
-               count(*) FILTER (lag > 604800) AS late, list(lag ORDER BY lag) FILTER (lag >= 0) AS lags
+               count(*) FILTER (lag > 604800) AS late,
+               list(lag ORDER BY lag) FILTER (lag >= 0) AS lags
         FROM (
             SELECT *, floor((epoch_us(loaded_at) - epoch_us(reported_at)) / 1e6)::BIGINT AS lag
             FROM claims
@@ -119,7 +116,7 @@ def daily_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts per day of reporting, kept up to date as each month of claims is loaded."""
     claims, rules = Tables(spark, data_dir).with_rules("claims", "CLAIM")
     metrics = DailyRuleMetrics(spark, scratch_folder(spark, "daily-metrics"), rules, "reported_at")
-    for month, rows in _months(claims).items():
+    for month, rows in monthly_loads(claims, "loaded_at"):
         metrics.add(str(month), rows, month)
     return metrics.rows().withColumnsRenamed(
         {"day": "report_day", "last_loaded_on": "last_load_month"}
@@ -139,7 +136,7 @@ def incremental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact summary of all claims so far after each monthly load, each load read once."""
     claims, rules = Tables(spark, data_dir).with_rules("claims", "CLAIM")
     running = RunningSummary(spark, scratch_folder(spark, "running-summary"), rules)
-    for month, rows in _months(claims).items():
+    for month, rows in monthly_loads(claims, "loaded_at"):
         running.add(str(month), rows)
     history = running.history().withColumn("through_month", F.to_date("load"))
     return counts_only(history, "through_month")
@@ -159,16 +156,17 @@ def invalid_value_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invalid claim value ever loaded: new in the latest month, ongoing, or gone."""
     claims, rules = Tables(spark, data_dir).with_rules("claims", "CLAIM")
     register = InvalidValueRegister(spark, scratch_folder(spark, "register"), rules, "loaded_at")
-    loads = _months(claims)
-    for month, rows in loads.items():
+    for month, rows in monthly_loads(claims, "loaded_at"):
         register.add(str(month), rows)
-    return register.rows(since=max(loads))
+    return register.rows(since=month)
 
 
 INVALID_VALUE_HISTORY_SQL = f"""
     WITH latest AS (SELECT max({_LOAD_MONTH}) FROM claims)
-    SELECT rule_id, value, count(*) AS count, min(loaded_at) AS first_seen, max(loaded_at) AS last_seen,
-           CASE WHEN first_seen >= (FROM latest) THEN 'new' WHEN last_seen < (FROM latest) THEN 'gone'
+    SELECT rule_id, value, count(*) AS count,
+           min(loaded_at) AS first_seen, max(loaded_at) AS last_seen,
+           CASE WHEN first_seen >= (FROM latest) THEN 'new'
+                WHEN last_seen < (FROM latest) THEN 'gone'
                 ELSE 'ongoing' END AS state
     FROM ({sql.CLAIM_OUTCOMES}) WHERE NOT holds GROUP BY 1, 2
 """

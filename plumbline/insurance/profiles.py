@@ -78,6 +78,26 @@ def profile_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 TABLE_PROFILES_SQL = sql.union_all(map(_profile_sql, SMALLER_TABLES))
 
 
+def profile_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile what lies inside the attachments' lists and structs: tags, tilts and scanners."""
+    return profile.profile_nested(Tables(spark, data_dir)["claim_attachments"])
+
+
+ATTACHMENT_FIELDS_SQL = sql.union_all(
+    f"""
+    SELECT '{field}' AS field, count(*) - count(x) AS null_count, count(DISTINCT x) AS unique_count,
+           '{data_type}' AS data_type, min({number})::DOUBLE AS min, max({number})::DOUBLE AS max
+    FROM (SELECT unnest({values}) AS x FROM claim_attachments)
+    """
+    for field, data_type, number, values in (
+        ("tags[]", "string", "NULL", "tags"),
+        ("page_tilts[]", "double", "x", "[if(isnan(t), NULL, t) FOR t IN page_tilts]"),
+        ("scanner.model", "string", "NULL", "if(scanner IS NULL, [], [scanner.model])"),
+        ("scanner.dpi", "int", "x", "if(scanner IS NULL, [], [scanner.dpi])"),
+    )
+)
+
+
 def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent values of each contact column, which exposes stand-ins and skew."""
     contacts = Tables(spark, data_dir)["contacts"]
@@ -102,7 +122,8 @@ MISSING_PATTERNS_SQL = f"""
     SELECT concat_ws(',', {_MISSING_NAMES}) AS missing_columns,
            list_count([{_MISSING_NAMES}])::INT AS column_count,
            count(*) AS count, count(*) / sum(count(*)) OVER () AS share
-    FROM (SELECT * REPLACE (if(isnan(fraud_score), NULL, fraud_score) AS fraud_score) FROM claims) GROUP BY 1, 2
+    FROM (SELECT * REPLACE (if(isnan(fraud_score), NULL, fraud_score) AS fraud_score) FROM claims)
+    GROUP BY 1, 2
 """
 
 
@@ -120,7 +141,9 @@ MEASURE_STATS_SQL = f"""
         SELECT source_name, "column", count(x) AS present, count(*) FILTER (x = 0) AS zeros,
                count(*) FILTER (x < 0) AS negatives, avg(x) AS mean, stddev_samp(x) AS stddev,
                list(x ORDER BY x) FILTER (x IS NOT NULL) AS sorted
-        FROM (SELECT *, if(isfinite(value), value, NULL) AS x FROM ({_values_sql(MEASURES, "DOUBLE")}))
+        FROM (
+            SELECT *, if(isfinite(value), value, NULL) AS x FROM ({_values_sql(MEASURES, "DOUBLE")})
+        )
         GROUP BY ALL
     )
 """
@@ -158,7 +181,7 @@ def profile_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AMOUNT_OUTLIERS_SQL = f"""
     WITH quartiles AS (
-        SELECT [cause_code, currency] AS peers, list(claimed_amount ORDER BY claimed_amount) AS sorted,
+        SELECT [cause_code, currency] AS peers, list_sort(list(claimed_amount)) AS sorted,
                {sql.at_percent("sorted", 25)} AS q1, {sql.at_percent("sorted", 75)} AS q3
         FROM claims WHERE claimed_amount IS NOT NULL GROUP BY peers HAVING count(*) >= 20
     )
@@ -190,7 +213,8 @@ def _drift_sql(column: str) -> str:
                    abs(sum(was) OVER part / nullif(rows_before, 0)
                        - sum(now) OVER part / nullif(rows_now, 0)) AS gap
             FROM (
-                SELECT load_month, {column} AS value, count(*) FILTER ({used} AND NOT is_now) AS was,
+                SELECT load_month, {column} AS value,
+                       count(*) FILTER ({used} AND NOT is_now) AS was,
                        count(*) FILTER ({used} AND is_now) AS now
                 FROM sides GROUP BY ALL
             ) WINDOW whole AS (PARTITION BY load_month), part AS ({frame})

@@ -104,8 +104,8 @@ _DOCUMENT_SUMMARY = sql.summary(
     conditions={rule.rule_id: rule.condition for rule in DOCUMENT_RULES.rules},
     lines="""
         SELECT *, NULL AS validity_rule_description
-        FROM (VALUES (1::BIGINT, 'doc_id', 1, NULL), (2, 'text', 1, 'given'), (3, 'lang', 0, 'given'),
-                     (4, 'n_chars', 0, 'given'), (5, 'quality', 0, 'given'))
+        FROM (VALUES (1::BIGINT, 'doc_id', 1, NULL), (2, 'text', 1, 'set'), (3, 'lang', 0, 'set'),
+                     (4, 'n_chars', 0, 'set'), (5, 'quality', 0, 'set'))
              AS lines(rule_id, column_name, check_uniqueness, validity_rule)
     """,
 )

@@ -30,7 +30,7 @@ def _metrics_sql(data: str, use_case: str, table: str) -> str:
         UNION SELECT 'Completeness', "column", NULL, 1 - missing / total_count FROM summary
         UNION SELECT 'Distinctness', "column", NULL, "distinct" / present FROM summary
         UNION SELECT 'Uniqueness', "column", NULL, "unique" / present FROM summary
-        WHERE "column" IN (SELECT column_name FROM ({sql.config(use_case)}) WHERE check_uniqueness = 1)
+        WHERE "column" IN ({sql.flagged_columns(use_case)})
     """
 
 
@@ -138,7 +138,8 @@ RULE_PAIRS_SQL = f"""
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many claims would be judged differently under the proposed rules."""
     tables = Tables(spark, data_dir)
-    return rule_stats.change_impact(*tables.with_rules("claims", "CLAIM"), tables.rules("CLAIM_NEXT"))
+    claims, current = tables.with_rules("claims", "CLAIM")
+    return rule_stats.change_impact(claims, current, proposed=tables.rules("CLAIM_NEXT"))
 
 
 _UNDER_BOTH_RULE_SETS = sql.outcomes(
@@ -196,7 +197,8 @@ def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLAIM_DESTINATIONS_SQL = f"""
     SELECT claim_id, loaded_at, if(bool_or(NOT holds), 'quarantine', 'clean') AS destination,
-           coalesce(string_agg(rule_id, ',' ORDER BY rule_id) FILTER (NOT holds), '') AS broken_rules,
+           coalesce(string_agg(rule_id, ',' ORDER BY rule_id) FILTER (NOT holds), '')
+               AS broken_rules,
            (count(*) - count(holds))::INT AS undecided_rules
     FROM ({sql.CLAIM_OUTCOMES}) GROUP BY row_no, claim_id, loaded_at
 """

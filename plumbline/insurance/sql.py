@@ -106,11 +106,11 @@ _CLAIM_CONDITIONS = {
     35: "length(trim(description, ' ')) BETWEEN 1 AND 2000",
     36: "reported_at <= loaded_at",
 }
-_UNCHANGED_IN_NEXT = {183: 20, 184: 21, 185: 23, 186: 25, 188: 31, 189: 32, 190: 33, 191: 34, 192: 36}
+_KEPT_IN_NEXT = {183: 20, 184: 21, 185: 23, 186: 25, 188: 31, 189: 32, 190: 33, 191: 34, 192: 36}
 CONDITIONS = {
     "CLAIM": _CLAIM_CONDITIONS,
     "CLAIM_NEXT": {
-        **{new: _CLAIM_CONDITIONS[old] for new, old in _UNCHANGED_IN_NEXT.items()},
+        **{new: _CLAIM_CONDITIONS[old] for new, old in _KEPT_IN_NEXT.items()},
         193: "contact_id IS NOT NULL",
         194: "channel IN ('web', 'phone', 'broker', 'paper', 'app')",
         195: f"cause_code IN ({_CAUSES}, 'HAIL')",
@@ -165,7 +165,9 @@ CONDITIONS = {
     },
 }
 
-SUMMARY_COUNTS = '"column", rule_id, total_count, missing, "distinct", "unique", valid_count, invalid'
+SUMMARY_COUNTS = (
+    '"column", rule_id, total_count, missing, "distinct", "unique", valid_count, invalid'
+)
 
 
 def union_all(selects: Iterable[str]) -> str:
@@ -196,6 +198,10 @@ def config(use_case: str) -> str:
     return f"SELECT * FROM dq_rules WHERE use_case = '{use_case}' AND column_name IS NOT NULL"
 
 
+def flagged_columns(use_case: str) -> str:
+    return f"SELECT column_name FROM ({config(use_case)}) WHERE check_uniqueness = 1"
+
+
 def rules(lines: str) -> str:
     return f"""
         SELECT rule_id, column_name AS "column", validity_rule_description
@@ -226,10 +232,13 @@ def outcomes(
 CLAIM_OUTCOMES = outcomes("FROM claims", "CLAIM")
 
 
-def invalid_values(data: str, use_case: str, columns: Mapping[str, str] = CLAIMS, **overrides) -> str:
+def invalid_values(
+    data: str, use_case: str, columns: Mapping[str, str] = CLAIMS, **overrides
+) -> str:
     """Each failing value of each rule, with its count and its rank."""
     return f"""
-        SELECT *, row_number() OVER (PARTITION BY rule_id ORDER BY count DESC, value NULLS LAST) AS rank
+        SELECT *,
+               row_number() OVER (PARTITION BY rule_id ORDER BY count DESC, value NULLS LAST) rank
         FROM (
             SELECT rule_id, "column", validity_rule_description, value, count(*) AS count
             FROM ({outcomes(data, use_case, columns, **overrides)}) WHERE NOT holds GROUP BY ALL
@@ -265,7 +274,8 @@ def summary(
             FROM ({outcomes(data, use_case, columns, conditions, lines)}) GROUP BY ALL
         )
         SELECT c.*, if(flagged AND "distinct" > 0, once, NULL) AS "unique", rule_id,
-               validity_rule_description, valid_count, total_count - missing - valid_count AS invalid
+               validity_rule_description, valid_count,
+               total_count - missing - valid_count AS invalid
         FROM per_column c JOIN configured USING ("column")
         LEFT JOIN per_rule r ON c."column" = r."column" AND c.segment IS NOT DISTINCT FROM r.segment
     """
@@ -277,7 +287,7 @@ def at_percent(sorted_list: str, percent: int) -> str:
 
 
 def edits(one: str, other: str) -> str:
-    """Edit distance in characters. DuckDB counts bytes, so each character gets an ASCII stand-in."""
+    """Edit distance in characters. DuckDB counts bytes, so characters get ASCII stand-ins."""
     characters = f"list_distinct(string_split({one} || {other}, ''))"
     used = f"array_to_string(list_sort({characters}), '')"
     stand_ins = "array_to_string([chr(code::INT) FOR code IN range(1, 128)], '')"

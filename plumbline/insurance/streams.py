@@ -6,32 +6,25 @@ would start it, and goes on from its checkpoint.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.insurance import sql
 from plumbline.insurance.tables import Tables
 from plumbline.operators.summary import counts_only
 from plumbline.plans.incremental import RepeatRegister, RunningSummary
-from plumbline.runtime import in_parallel
-from plumbline.sources.replay import Replay, play
+from plumbline.sources.replay import replay
 from plumbline.sources.storage import scratch_folder
 from plumbline.streaming.batches import start_loading
 from plumbline.streaming.links import LinkMonitor
 from plumbline.streaming.rows import QuarantineRouter, TopInvalidValues, WindowedValidity
 
 
-def _replay(rows: DataFrame) -> Replay:
-    return Replay(rows, "loaded_at", scratch_folder(rows.sparkSession, "replay"))
-
-
 def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the exact summary of the claims current while they stream in."""
     claims, rules = Tables(spark, data_dir).with_rules("claims", "CLAIM")
     folder = scratch_folder(spark, "running-summary")
     running = RunningSummary(spark, folder, rules)
-    play([_replay(claims)], lambda stream: start_loading(stream, f"{folder}/checkpoint", running.add))
+    replay([claims], "loaded_at", lambda stream: start_loading(stream, folder, running.add))
     return counts_only(running.latest())
 
 
@@ -43,7 +36,7 @@ def stream_window_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     claims, rules = Tables(spark, data_dir).with_rules("claims", "CLAIM")
     folder = scratch_folder(spark, "windowed-validity")
     windows = WindowedValidity(spark, folder, rules, "reported_at", "loaded_at")
-    play([_replay(claims)], windows.start)
+    replay([claims], "loaded_at", windows.start)
     return windows.rows()
 
 
@@ -64,7 +57,7 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each arriving contact to a clean or a quarantine table; return the quarantine."""
     contacts, rules = Tables(spark, data_dir).with_rules("contacts", "CONTACT")
     router = QuarantineRouter(spark, scratch_folder(spark, "routed-contacts"), rules)
-    play([_replay(contacts)], router.start)
+    replay([contacts], "loaded_at", router.start)
     return router.quarantine().selectExpr(
         "contact_id", "source_system", "loaded_at", "dq_broken_rules AS broken_rules"
     )
@@ -84,7 +77,7 @@ def stream_invalid_top(spark: SparkSession, data_dir: str) -> DataFrame:
     contacts, rules = tables.with_rules("contacts", "CONTACT")
     source = tables.source("CONTACT")
     top = TopInvalidValues(spark, scratch_folder(spark, "top-invalid"), rules)
-    play([_replay(contacts)], lambda stream: top.start(stream.where(source.keeps)))
+    replay([contacts], "loaded_at", lambda stream: top.start(stream.where(source.keeps)))
     return top.rows()
 
 
@@ -100,7 +93,7 @@ def stream_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "repeats")
     repeats = RepeatRegister(spark, folder, rules.unique_columns, "loaded_at")
     keys = claims.select(*dict.fromkeys([*rules.unique_columns, "loaded_at"]))
-    play([_replay(keys)], lambda stream: start_loading(stream, f"{folder}/checkpoint", repeats.add))
+    replay([keys], "loaded_at", lambda stream: start_loading(stream, folder, repeats.add))
     return repeats.rows()
 
 
@@ -109,7 +102,7 @@ REPEATED_CLAIM_KEYS_SQL = f"""
            list(loaded_at ORDER BY loaded_at)[2] AS first_repeat, max(loaded_at) AS last_seen
     FROM ({sql.cells("FROM claims", sql.CLAIMS, "loaded_at,")})
     WHERE value IS NOT NULL
-      AND "column" IN (SELECT column_name FROM ({sql.config("CLAIM")}) WHERE check_uniqueness = 1)
+      AND "column" IN ({sql.flagged_columns("CLAIM")})
     GROUP BY ALL HAVING count(*) > 1
 """
 
@@ -120,7 +113,7 @@ def stream_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     link = ["contact_id", "loaded_at"]
     sides = [claims.select("claim_id", *link), contacts.select(link)]
     monitor = LinkMonitor(spark, scratch_folder(spark, "claimants"), *link)
-    play(in_parallel(spark, [partial(_replay, rows) for rows in sides]), monitor.start)
+    replay(sides, "loaded_at", monitor.start)
     return monitor.findings()
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import quoted, type_of
+from plumbline.functions.columns import constant, quoted, type_of
 from plumbline.functions.keys import SLOTS, key_fields_sql
 from plumbline.functions.text import string_literal, text_sql
 
@@ -35,6 +35,14 @@ def unnest(rows: DataFrame, entries: Column, *keep: Column | str) -> DataFrame:
     return packed.select("*", F.inline_outer("_entries")).drop("_entries")
 
 
+def evaluated_once(rows: DataFrame, fields: Column, *keep: Column | str) -> DataFrame:
+    """The fields of a struct as columns that Spark will not inline into later steps.
+
+    After a plain projection it would repeat a costly expression in every filter on it.
+    """
+    return unnest(rows, F.array(fields), *keep)
+
+
 def _unnest_sql(rows: DataFrame, entries: list[str], ddl: str, keep: Sequence) -> DataFrame:
     if not entries:
         return unnest(rows, F.lit(None).cast(f"array<struct<{ddl}>>"), *keep).where(F.lit(False))
@@ -53,6 +61,16 @@ def key_cells(
     return _unnest_sql(rows, entries, f"_position int, {slots}", keep)
 
 
+def every_position(spark: SparkSession, columns: int) -> DataFrame:
+    """One row per ``_position``. Added to counts, it keeps the columns of an empty table listed."""
+    return spark.range(0, columns, numPartitions=1).selectExpr("int(id) AS _position")
+
+
+def name_at_position(columns: Sequence[str]) -> Column:
+    """The ``column`` that a row's ``_position`` stands for."""
+    return F.get(constant(list(columns), "array<string>"), "_position").alias("column")
+
+
 def text_cells(rows: DataFrame, columns: Sequence[str], *keep: Column | str) -> DataFrame:
     """One row per cell with its ``column`` and its whole ``value`` in text form."""
     values = {name: text_sql(quoted(name), type_of(rows, name)) for name in columns}

@@ -24,7 +24,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = sorted(columns)
     numbers = rows.selectExpr(*[f"double({quoted(name)})" for name in names])
     # One row of nulls makes sure that every pair is reported, even for an empty table.
-    blank = rows.sparkSession.range(0, 1, numPartitions=1).selectExpr(*["double(NULL)"] * len(names))
+    blank = rows.sparkSession.sql(f"SELECT {', '.join(['double(NULL)'] * len(names))}")
     parts = numbers.union(blank).mapInArrow(_moments_of_task(len(names)), MOMENTS)
 
     pair = Window.partitionBy("a", "b")

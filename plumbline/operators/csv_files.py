@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plumbline.functions.csv_cells import present, raw_cells, read_as, unquoted
+from plumbline.operators.cells import evaluated_once
 from plumbline.operators.joins import lookup_join, measured
 from plumbline.sources.drop_folder import first_lines
 
@@ -135,13 +136,8 @@ def typed_records(files: CsvFiles, schema: T.StructType) -> tuple[DataFrame, Dat
     for field, text in texts.items():
         problem = problem.when(F.isnotnull(text) & F.isnull(values[field]), field.name)
     record = F.struct(*[value.alias(field.name) for field, value in values.items()])
-    # Spark would repeat all the parsing inside a filter on `problem`; a generator shields it.
-    judged = records.select(
-        "file_name",
-        "line_no",
-        "line_text",
-        F.inline(F.array(F.struct(problem.alias("problem"), record.alias("record")))),
-    )
+    verdict = F.struct(problem.alias("problem"), record.alias("record"))
+    judged = evaluated_once(records, verdict, "file_name", "line_no", "line_text")
     return (
         judged.where("problem IS NULL").select("file_name", "line_no", "record.*"),
         judged.where("problem IS NOT NULL").drop("record"),

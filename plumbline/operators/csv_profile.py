@@ -61,8 +61,8 @@ def profile_feeds(files: CsvFiles) -> DataFrame:
 
 def feed_cells(files: CsvFiles) -> DataFrame:
     """Cells with their ``feed`` and ``column``. Of equal names in one header the first counts."""
-    first_names = F.expr("transform(names, (n, i) -> IF(array_position(names, n) = i + 1, n, NULL))")
-    cells = files.cells(feed=feed_name(), _names=first_names)
+    first_names = "transform(names, (name, i) -> IF(array_position(names, name) > i, name, NULL))"
+    cells = files.cells(feed=feed_name(), _names=F.expr(first_names))
     return cells.withColumn("column", F.expr("_names[position - 1]")).where("`column` IS NOT NULL")
 
 
@@ -95,7 +95,8 @@ def schema_drift(files: CsvFiles) -> DataFrame:
     sequence = (
         files.headers.select(feed_name().alias("feed"), delivery_path().alias("delivery"))
         .distinct()
-        .withColumns({"last": F.lag("delivery").over(by_name), "next": F.lead("delivery").over(by_name)})
+        .withColumn("last", F.lag("delivery").over(by_name))
+        .withColumn("next", F.lead("delivery").over(by_name))
     )
     # A file is the new side of its own comparison and the old side of the next file's.
     sides = layouts.join(sequence, "delivery").selectExpr(

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.columns import constant, total
 from plumbline.operators.joins import lookup_join, measured
 from plumbline.operators.keys import comparable
-from plumbline.runtime import cached, checkpointed_with, small_table
+from plumbline.runtime import cached, checkpointed_with, small_table, tasks_for
 
 ROWS_PER_BUCKET = 200_000
 MANY_VALUES = 1_000
@@ -86,12 +86,11 @@ def near_dependencies(
         addressed = homed.select("home", "cells", "count", address)
         return lookup_join(addressed, crowded, ["address"], how, lookup_bytes=crowded_bytes)
 
-    buckets = ceil(2 * size["combos"] / rows_per_bucket)
-    groups = _count_in_buckets(part("left_anti"), candidates, buckets)
+    groups = _count_in_buckets(part("left_anti"), candidates, size["combos"], rows_per_bucket)
     if crowded_bytes:
         many_valued = {column for column, count in values.items() if count >= MANY_VALUES}
-        crowded_groups = _count_by_aggregation(part("left_semi"), candidates, len(names), many_valued)
-        groups = groups.union(crowded_groups)
+        others = _count_by_aggregation(part("left_semi"), candidates, len(names), many_valued)
+        groups = groups.union(others)
     totals = groups.groupBy("candidate").agg(F.sum("groups"), F.sum("kept")).collect()
 
     holding = {
@@ -125,7 +124,9 @@ def _candidates(values: dict[int, int], max_determinant: int, allowed: Fraction)
     return [Candidate(number, *candidate) for number, candidate in enumerate(possible)]
 
 
-def _count_in_buckets(homed: DataFrame, candidates: list[Candidate], buckets: int) -> DataFrame:
+def _count_in_buckets(
+    homed: DataFrame, candidates: list[Candidate], rows_per_home: int, rows_per_bucket: int
+) -> DataFrame:
     """Per bucket and ``candidate``: its ``groups``, and the rows ``kept`` without violation."""
     work: dict[int, dict[tuple, list]] = {}
     for number, determinant, dependent, home in candidates:
@@ -154,10 +155,13 @@ def _count_in_buckets(homed: DataFrame, candidates: list[Candidate], buckets: in
                 counts.append((number, len(largest), int(largest.sum())))
         return pa.table(list(zip(*counts)), names=["candidate", "groups", "kept"])
 
+    buckets = ceil(4 * rows_per_home / rows_per_bucket)
+    tasks = tasks_for(homed.sparkSession, rows_per_home * len(candidates))
     return (
         homed.where(F.col("home").isin(*work))
         .withColumn("bucket", F.pmod("address", F.lit(buckets)))
         .drop("address")
+        .repartition(tasks, "home", "bucket")
         .groupBy("home", "bucket")
         .applyInArrow(count, "candidate bigint, groups bigint, kept bigint")
     )

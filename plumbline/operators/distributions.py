@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import named, quoted, total, type_of
+from plumbline.functions.columns import named, quoted, share, total, type_of
 from plumbline.functions.keys import short_text_sql
 from plumbline.functions.text import string_literal, text_sql
 from plumbline.operators.cells import number_cells, unnest
@@ -86,10 +86,10 @@ def outliers(
     They get the ``low_fence`` and ``high_fence`` of their group. Null is a group like any other;
     groups of fewer than ``min_rows`` values are too small to judge.
     """
-    values = nan_as_null(rows.withColumn("_value", named(column)).select(*map(named, by), "_value"))
+    peers = F.struct(*map(named, by)).alias("by")
     q1, q3 = quantile(25), quantile(75)
     fences = (
-        ranked_values(values.select(F.struct(*map(named, by)), "_value").toDF("by", "value"), ["by"])
+        ranked_values(nan_as_null(rows.select(peers, named(column).alias("value"))), ["by"])
         .where(F.col("count_total") >= min_rows)
         .groupBy("by")
         .agg(
@@ -172,7 +172,7 @@ def drift(
     )
 
     def gap(suffix: str) -> Column:
-        return F.expr(f"abs(try_divide(was{suffix}, was_total) - try_divide(now{suffix}, now_total))")
+        return F.abs(share(f"was{suffix}", "was_total") - share(f"now{suffix}", "now_total"))
 
     distance = F.when(is_category, F.sum(gap("")) / 2).otherwise(F.max(gap("_through")))
     return (

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import any_of, named
+from plumbline.functions.columns import any_of, named, total
 from plumbline.functions.text import folded
 from plumbline.operators.graph import connected_components
-from plumbline.operators.joins import lookup_join, measured
+from plumbline.operators.joins import lookup_join, size_of
 from plumbline.operators.ranking import top_per_group
 from plumbline.operators.similar_text import segments_for, similar_texts
+from plumbline.runtime import checkpointed_with, tasks_for
 
 MIN_PHONE_DIGITS = 7
 
@@ -36,11 +37,8 @@ def clusters_by_shared_values(
     A text held by more than ``max_holders`` keys is a stand-in, like ``none@example.com``, and
     links nothing. One holder more than that proves it, so no more are ever brought together.
     """
-    held = (
-        rows.select(named(key).alias("id"), F.posexplode(F.array(*identifiers)).alias("kind", "text"))
-        .dropna()
-        .distinct()
-    )
+    texts = F.posexplode(F.array(*identifiers)).alias("kind", "text")
+    held = rows.select(named(key).alias("id"), texts).dropna().distinct()
     links = (
         top_per_group(held, ["kind", "text"], [F.col("id")], max_holders + 1)
         .groupBy("kind", "text")
@@ -68,8 +66,13 @@ def near_duplicate_pairs(
         .where("shared")
         .drop("shared")
     )
-    candidates, size = measured(lookup_join(records, blocks, block))
-    near = similar_texts(candidates.drop("id").distinct(), None, block)
+    shared = lookup_join(records, blocks, block)
+    candidates, figures = checkpointed_with(
+        shared, size=size_of(shared), signatures=total(F.expr("3 * segments * segments"))
+    )
+    size, tasks = figures["size"], tasks_for(rows.sparkSession, figures["signatures"])
+    names = candidates.drop("id").repartition(tasks, *block, "text").distinct()
+    near = similar_texts(names, None, block)
 
     def with_ids(pairs: DataFrame, text: str, alias: str) -> DataFrame:
         ids = candidates.selectExpr(*block, f"text AS {text}", f"id AS {alias}")

@@ -6,16 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plumbline.config import Rule
 from plumbline.functions.columns import constant, named, quoted, share, type_of
+from plumbline.functions.keys import hash_sql
 from plumbline.functions.rules import rule_details
-from plumbline.functions.text import NESTED, string_literal, text_sql
-from plumbline.operators.cells import unnest
+from plumbline.functions.text import string_literal
+from plumbline.operators.cells import every_position, name_at_position, unnest
 from plumbline.operators.invalid import breaches
 from plumbline.operators.profile import MEASURABLE, nan_as_null
-from plumbline.operators.rule_stats import outcome_counts
+from plumbline.operators.rule_stats import per_rule
 
 # 2**14 registers give a standard error of 0.8%, so 5% is six standard errors.
 SKETCH_BITS = 14
@@ -25,48 +25,48 @@ QUANTILE_ACCURACY = 4_000
 TRACKED_VALUES = 1_000
 
 
-def _hash_sql(rows: DataFrame, name: str) -> str:
-    """A 64-bit hash that is equal for equal values, and null for null."""
-    value, data_type = quoted(name), type_of(rows, name)
-    hashed = text_sql(value, data_type) if isinstance(data_type, NESTED) else value
-    return f"IF({value} IS NULL, NULL, xxhash64({hashed}))"
-
-
-def _sketches(rows: DataFrame, columns: Sequence[str], by: Sequence[str], ranges: bool) -> DataFrame:
-    """Per group and column: its rows, its values' count and sketch, and perhaps their range."""
+def _hashed_cells(rows: DataFrame, columns: Sequence[str], *keep: Column) -> DataFrame:
+    """One row per cell: its column's ``_position``, its ``hash`` and, if any, its ``number``."""
     entries = []
-    for name in columns:
-        fields = [
-            f"{string_literal(name)} AS `column`",
-            f"count({quoted(name)}) AS present",
-            f"hll_sketch_agg({_hash_sql(rows, name)}, {SKETCH_BITS}) AS sketch",
-        ]
-        for end in ("min", "max") if ranges else ():
-            measurable = isinstance(type_of(rows, name), MEASURABLE)
-            fields.append(f"double({f'{end}({quoted(name)})' if measurable else 'NULL'}) AS {end}")
-        entries.append(f"struct({', '.join(fields)})")
-    groups = [named(name) for name in by]
-    wide = rows.groupBy(*groups).agg(
-        F.expr("count(*) AS total_count"), F.expr(f"array({', '.join(entries)}) AS _columns")
-    )
-    return wide.select(*groups, "total_count", F.inline_outer("_columns"))
+    for position, name in enumerate(columns):
+        value, data_type = quoted(name), type_of(rows, name)
+        number = value if isinstance(data_type, MEASURABLE) else "NULL"
+        entries.append(
+            f"struct({position} AS _position, {hash_sql(value, data_type)} AS hash,"
+            f" double({number}) AS number)"
+        )
+    return unnest(rows, F.expr(f"array({', '.join(entries)})"), *keep)
 
 
 def estimated_profile(rows: DataFrame) -> DataFrame:
     """A profile whose unique counts are HyperLogLog estimates. No value is shuffled."""
-    return _sketches(nan_as_null(rows), rows.columns, (), ranges=True).selectExpr(
-        "`column`",
-        "total_count - present AS null_count",
-        "least(present, hll_sketch_estimate(sketch)) AS unique_estimate",
-        "min",
-        "max",
+    cells = _hashed_cells(nan_as_null(rows), rows.columns).withColumn("is_null", F.isnull("hash"))
+    no_rows = every_position(rows.sparkSession, len(rows.columns))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("hash", SKETCH_BITS))
+    figures = {
+        "null_count": F.count_if("is_null"),
+        "unique_estimate": F.least(F.count("hash"), estimate),
+        "min": F.min("number"),
+        "max": F.max("number"),
+    }
+    return (
+        cells.unionByName(no_rows, allowMissingColumns=True)
+        .groupBy("_position")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .select(name_at_position(rows.columns), *figures)
     )
 
 
 def daily_sketches(rows: DataFrame, columns: Sequence[str], day: Column) -> DataFrame:
     """Per column and ``day``, its ``present`` rows and a ``sketch`` of at most 17 kB."""
-    sketches = _sketches(rows.withColumn("_day", day), columns, ["_day"], ranges=False)
-    return sketches.select("column", F.col("_day").alias("day"), "present", "sketch")
+    return (
+        _hashed_cells(rows, columns, day.alias("day"))
+        .groupBy("_position", "day")
+        .agg(
+            F.count("hash").alias("present"), F.hll_sketch_agg("hash", SKETCH_BITS).alias("sketch")
+        )
+        .select(name_at_position(columns), "day", "present", "sketch")
+    )
 
 
 def unique_counts_by_span(sketches: DataFrame, trailing_days: int = 28) -> DataFrame:
@@ -99,37 +99,35 @@ def estimated_uniqueness(
     column's rate so that about ``sampled_values`` values at most are shuffled.
     """
     present = list(rows.selectExpr(*[f"count({quoted(name)})" for name in columns]).first())
-    about = [
-        {"column": name, "present": count, "rate": min(1.0, sampled_values / max(count, 1))}
-        for name, count in zip(columns, present)
-    ]
-    described = constant(about, "array<struct<column:string,present:bigint,rate:double>>")
-    hashes = F.expr(f"array({', '.join(_hash_sql(rows, name) for name in columns)})")
-    lot = F.expr("shiftrightunsigned(hash, 11) / pow(2, 53)")
+    rates = [min(1.0, sampled_values / max(count, 1)) for count in present]
+    rate = F.get(constant(rates, "array<double>"), "_position")
     sampled = (
-        rows.select(F.posexplode(hashes).alias("position", "hash"))
-        .where(lot < F.get(described, "position")["rate"])
-        .groupBy("position", "hash")
+        _hashed_cells(rows, columns)
+        .where(_as_fraction(F.col("hash")) < rate)
+        .groupBy("_position", "hash")
         .count()
-        .groupBy("position")
-        .agg(F.expr("count(*) AS different"), F.expr("count_if(count = 1) AS once"))
-    )
-    every_column = rows.sparkSession.range(0, 1, numPartitions=1).select(
-        F.posexplode(described).alias("position", "about")
+        .unionByName(every_position(rows.sparkSession, len(columns)), allowMissingColumns=True)
+        .groupBy("_position")
+        .agg(F.expr("count(hash) AS different"), F.expr("count_if(count = 1) AS once"))
     )
+    filled = F.get(constant(present, "array<bigint>"), "_position")
 
-    def estimate(count: str) -> str:
-        scaled = f"try_divide(coalesce({count}, 0) / about.rate, about.present)"
-        return f"IF(about.present = 0, NULL, least(1.0D, {scaled}))"
+    def estimate(count: str) -> Column:
+        return F.when(filled > 0, F.least(F.lit(1.0), share(F.col(count) / rate, filled)))
 
-    return every_column.join(sampled, "position", "left").selectExpr(
-        "about.`column`",
-        "about.present",
-        f"{estimate('once')} AS uniqueness",
-        f"{estimate('different')} AS distinctness",
+    return sampled.select(
+        name_at_position(columns),
+        filled.alias("present"),
+        estimate("once").alias("uniqueness"),
+        estimate("different").alias("distinctness"),
     )
 
 
+def _as_fraction(hashed: Column) -> Column:
+    """A 64-bit hash as a number spread evenly from 0 up to 1."""
+    return F.shiftrightunsigned(hashed, 11) / float(1 << 53)
+
+
 def estimated_quantiles(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str], percentiles: Sequence[int]
 ) -> DataFrame:
@@ -143,7 +141,8 @@ def estimated_quantiles(
         for name in columns
     ]
     groups = [named(name) for name in by]
-    wide = nan_as_null(rows).groupBy(*groups).agg(F.expr(f"array({', '.join(entries)}) AS _columns"))
+    sketches = F.expr(f"array({', '.join(entries)}) AS _columns")
+    wide = nan_as_null(rows).groupBy(*groups).agg(sketches)
     long = wide.select(*groups, F.inline_outer("_columns"))
     return long.select("*", F.posexplode("estimates").alias("_index", "estimate")).select(
         *groups, "column", F.get(F.lit(wanted), "_index").alias("percentile"), "present", "estimate"
@@ -183,11 +182,12 @@ def validity_on_sample(
     A row is drawn by a hash of ``row_id``, such as its file and its index there, so the sample is
     the same however the files are split over tasks.
     """
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *row_id), 11) / float(1 << 53)
-    return outcome_counts(rows.where(lot < fraction), rules).select(
+    lot = _as_fraction(F.xxhash64(F.lit(seed), *row_id))
+    sampled = per_rule(rows.where(lot < fraction), rules, valid=lambda rule: rule.holds)
+    return sampled.withColumnRenamed("total_count", "sample_rows").select(
         "rule_id",
         rule_details(rules)["column"].alias("column"),
-        rows.select(F.count("*")).scalar().cast(T.LongType()).alias("all_rows"),
-        F.col("total_count").alias("sample_rows"),
-        share("valid_count", "total_count").alias("valid_estimate"),
-    ).withColumnRenamed("all_rows", "total_count")
+        rows.select(F.count("*")).scalar().alias("total_count"),
+        "sample_rows",
+        share("valid", "sample_rows").alias("valid_estimate"),
+    )

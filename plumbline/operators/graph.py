@@ -55,9 +55,8 @@ def follow_pointers(rows: DataFrame, key: str, pointer: str) -> DataFrame:
     one, both with ``end_id`` and ``hops``, or ``loop``. Of a key's pointers the greatest counts.
     """
     pointers = rows.where(named(pointer).isNotNull()).groupBy(named(key).alias("start"))
-    walking, size = measured(
-        pointers.agg(F.max(named(pointer)).alias("at")).selectExpr("*", "1L AS hops", "false AS done")
-    )
+    targets = pointers.agg(F.max(named(pointer)).alias("at"))
+    walking, size = measured(targets.selectExpr("*", "1L AS hops", "false AS done"))
 
     # Each step doubles the hops. While any chain with an end is left, the shortest one ends in the
     # next step; so after a step in which none ends, only loops are left.

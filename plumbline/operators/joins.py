@@ -84,6 +84,6 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     fair_size = max(1, 2 * sum(sizes.values()) / KEY_BUCKETS)
     splits = [max(1, ceil(sizes.get(index, 0) / fair_size)) for index in range(KEY_BUCKETS)]
     ways = F.get(constant(splits, "array<int>"), bucket)
-    return rows.withColumn("_salt", F.pmod(F.spark_partition_id(), ways)).join(
-        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))), [*on, "_salt"], how
-    )
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), ways))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(repeated.hint("merge"), [*on, "_salt"], how)

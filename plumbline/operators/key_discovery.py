@@ -14,9 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import constant
-from plumbline.functions.text import text_sql
-from plumbline.operators.keys import comparable
+from plumbline.functions.columns import constant, quoted, type_of
+from plumbline.functions.keys import hash_sql
 from plumbline.runtime import checkpointed_with, small_table, spread
 
 MAX_COLUMNS = 12
@@ -33,9 +32,7 @@ def near_keys(
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"keys can be searched among at most {MAX_COLUMNS} columns")
     names = sorted(columns)
-    parts = comparable(rows, names)
-    distinct_rows = rows.selectExpr(*parts.values()).distinct()
-    different, figures = checkpointed_with(_digests(distinct_rows), rows=F.count("*"))
+    different, figures = checkpointed_with(_digests(rows, names).distinct(), rows=F.count("*"))
     row_count = figures["rows"]
 
     # A set of columns is a bit mask over `names`.
@@ -75,20 +72,17 @@ def _most_telling(open_sets: np.ndarray) -> list[int]:
     return open_sets[picked].tolist()
 
 
-def _digests(rows: DataFrame) -> DataFrame:
-    """Each cell as 120 bits of the SHA-256 of its column and value, in two arrays of numbers."""
-    digests = rows.selectExpr(
-        *[
-            f"sha2(concat_ws('=', '{field.name}', {text_sql(field.name, field.dataType)}), 256)"
-            for field in rows.schema
-        ]
-    ).toDF(*rows.columns)
+def _digests(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each cell as 128 bits, in two arrays. Every column and half is hashed with its own seed."""
 
-    def numbers(start: int) -> str:
-        halves = [f"bigint(conv(substr({name}, {start}, 15), 16, 10))" for name in rows.columns]
-        return f"array({', '.join(halves)})"
+    def half(first_seed: int) -> str:
+        hashes = [
+            f"coalesce({hash_sql(quoted(name), type_of(rows, name), seed)}, 0)"
+            for seed, name in enumerate(names, first_seed)
+        ]
+        return f"array({', '.join(hashes)})"
 
-    return digests.selectExpr(f"{numbers(1)} AS high", f"{numbers(16)} AS low")
+    return rows.selectExpr(f"{half(0)} AS high", f"{half(len(names))} AS low")
 
 
 def _distinct_counts(digests: DataFrame, row_count: int, masks: list[int]) -> dict[int, int]:

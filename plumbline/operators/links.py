@@ -88,7 +88,10 @@ def link_summary(tally: DataFrame, links: Sequence[Link]) -> DataFrame:
     """One row per link, also if its table is empty."""
     declared = [(link.child, link.parent) for link in links]
     every_link = small_table(tally.sparkSession, declared, "child string, parent string")
-    rows = {s: total(F.expr(f"IF(state = '{s}', count, 0)")) for s in ("missing", "orphan", "found")}
+    rows = {
+        state: total(F.expr(f"IF(state = '{state}', count, 0)"))
+        for state in ("missing", "orphan", "found")
+    }
     return (
         tally.unionByName(every_link, allowMissingColumns=True)
         .groupBy("child", "parent")
@@ -110,7 +113,9 @@ def join_fanout(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return (
         sides.where("key_value IS NOT NULL")
         .groupBy("key_value")
-        .agg(F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows"))
+        .agg(
+            F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows")
+        )
         .where("left_rows > 0 AND right_rows > 1")
         .selectExpr("*", "left_rows * (right_rows - 1) AS extra_rows")
     )
@@ -134,7 +139,7 @@ def inclusions(tables: Mapping[str, DataFrame], covered: Fraction = Fraction(9,
         per_value.select(F.col("_position").alias("a"), "count", holders.alias("holders"))
         .groupBy("a", "holders")
         .agg(F.sum("count").alias("rows"), F.count("*").alias("values"))
-        .withColumn("b", F.explode("holders"))
+        .withColumn("b", F.explode_outer("holders"))
         .groupBy("a", "b")
         .agg(F.sum("rows").alias("covered_rows"), F.sum("values").alias("shared_values"))
     )
@@ -145,7 +150,7 @@ def inclusions(tables: Mapping[str, DataFrame], covered: Fraction = Fraction(9,
 
     about = constant(described, "array<struct<table:string,name:string>>")
     child, parent = F.get(about, "a"), F.get(about, "b")
-    is_covered = F.col("covered_rows") * covered.denominator >= F.col("child_rows") * covered.numerator
+    is_covered = F.expr(f"covered_rows * {covered.denominator} >= child_rows * {covered.numerator}")
     return (
         pairs.withColumns(
             {

@@ -17,11 +17,12 @@ from plumbline.config import Rule
 from plumbline.functions.columns import find_field, named, quoted, share, total, type_of
 from plumbline.functions.csv_cells import ISO_DATE, ISO_TIME, REAL_NUMBER, WHOLE_NUMBER, present
 from plumbline.functions.text import shape
+from plumbline.operators.cells import evaluated_once
 from plumbline.operators.validation import sound_rules
 from plumbline.runtime import collect_small, small_table
 
 # What whole values of each meaning look like, the most specific first. Beyond its first character,
-# a value longer than SHORT_TEXT is only seen as its shape, such as J9aa@aaaa.aaa.
+# a value that is neither short nor a plain word is only seen as its shape, such as +999 9999.
 PATTERNS = {
     "flag": r"(?i)true|false|yes|no|y|n",
     "email": r"[^@\s]++@[^@\s.]++\.[^@\s]++",
@@ -38,9 +39,10 @@ PATTERNS = {
     "currency_code": r"[A-Z]{3}",
     "record_code": r"[A-Z]{1,4}-?[0-9]{3,}",
 }
-SHORT_TEXT = 5
+SHORT_BYTES = 5
+WORD_BYTES = 16
 PROSE_BYTES = 32
-MAX_CATEGORIES = 100
+MAX_CATEGORIES = 20
 COLUMN = ["source_name", "column"]
 
 
@@ -78,19 +80,22 @@ def column_meanings(cells: DataFrame, min_share: float = 0.8) -> DataFrame:
     """Each column's ``meaning``, and as ``confidence`` the share of its values that look like it.
 
     Cells are counted per shape, so the patterns are tried on thousands of shapes rather than on
-    every value. A column that fits none is a ``category`` if it repeats a few values, else
-    ``text``, or ``empty``.
+    every value. A column that fits none is a ``category`` if two of its rows often hold the same
+    word, else ``text``, or ``empty``.
     """
-    text, size = F.col("text"), F.octet_length("text")
+    text, size, shaped = F.col("text"), F.octet_length("text"), F.col("shaped")
+    is_prose = (size > PROSE_BYTES) & text.contains(" ")
     outline = (
-        F.when(size <= SHORT_TEXT, text)
-        .when((size > PROSE_BYTES) & text.contains(" "), "several words")
-        .otherwise(F.concat(F.left(text, F.lit(1)), shape(F.substr(text, F.lit(2)))))
+        F.when((size <= SHORT_BYTES) | ((size <= WORD_BYTES) & ~shaped.contains("9")), text)
+        .when(is_prose, "several words")
+        .otherwise(F.overlay(shaped, F.left(text, F.lit(1)), 1))
     )
+    texts = evaluated_once(cells, F.struct(present(F.trim("value")).alias("text")), *COLUMN)
     outlines = (
-        cells.withColumn("text", present(F.trim("value")))
-        .groupBy(*COLUMN, outline.alias("outline"))
-        .agg(F.count(text).alias("rows"), F.approx_count_distinct(text, 0.15).alias("different"))
+        texts.withColumn("shaped", F.when(~is_prose, shape(text)))
+        .withColumn("outline", outline)
+        .groupBy(*COLUMN, "outline")
+        .agg(F.expr("count(text) AS rows"), F.expr("count_if(text = outline) AS verbatim"))
     )
     matches = []
     for meaning, pattern in PATTERNS.items():
@@ -100,15 +105,14 @@ def column_meanings(cells: DataFrame, min_share: float = 0.8) -> DataFrame:
         matches.append(F.when(confidence >= min_share, found))
     judged = outlines.groupBy(COLUMN).agg(
         total("rows").alias("present"),
-        F.sum("different").alias("different"),
+        F.expr("try_divide(sum(verbatim * (verbatim - 1.0D)), pow(sum(rows), 2)) AS alike"),
         F.coalesce(*matches).alias("best"),
     )
     return judged.selectExpr(
         *map(quoted, COLUMN),
         "present",
         "CASE WHEN best IS NOT NULL THEN best.meaning WHEN present = 0 THEN 'empty'"
-        f" WHEN different <= least({MAX_CATEGORIES}, present / 5) THEN 'category'"
-        " ELSE 'text' END AS meaning",
+        f" WHEN alike * {MAX_CATEGORIES} >= 1 THEN 'category' ELSE 'text' END AS meaning",
         "best.confidence",
     )
 
@@ -147,13 +151,14 @@ def propose_rules(
         F.lit(None).cast("boolean"),
     )
     trial_key = [*COLUMN, "donor"]
+    tried = cells.join(F.broadcast(trials.select(trial_key)), COLUMN)
+    # Missing cells only count against a rule that they break.
+    pass_share = "try_divide(count_if(holds), count_if(text IS NOT NULL OR NOT holds))"
     proposals = (
-        cells.join(F.broadcast(trials.select(trial_key)), COLUMN)
-        .withColumn("text", present(F.col("value")))
+        evaluated_once(tried, F.struct(present(F.col("value")).alias("text")), *trial_key)
         .withColumn("holds", outcome)
-        .where("text IS NOT NULL OR NOT holds")
         .groupBy(trial_key)
-        .agg(F.expr("count_if(holds) / count(*) AS pass_share"))
+        .agg(F.expr(f"{pass_share} AS pass_share"))
         .where(F.col("pass_share") >= min_pass_share)
         .join(F.broadcast(trials), trial_key)
         .select(*COLUMN, "from_rule_id", "proposed_rule", "pass_share")

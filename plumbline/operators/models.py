@@ -47,8 +47,9 @@ def latest_labels(reviews: DataFrame, key: str, label: str, order: Sequence[str]
 def train_classifier(examples: DataFrame, path: str) -> None:
     """Fit a logistic model to ``tokens`` and a boolean ``label``, and store it at a new path."""
     # One blank example of each class keeps the fit defined when a class, or all data, is absent.
-    prior = small_table(examples.sparkSession, [([], 0.0), ([], 1.0)], "tokens array<string>, label double")
-    labelled = examples.selectExpr("tokens", "double(label) AS label").unionByName(prior)
+    known = examples.selectExpr("tokens", "double(label) AS label")
+    prior = small_table(known.sparkSession, [([], 0.0), ([], 1.0)], known.schema.toDDL())
+    labelled = known.union(prior)
     with cached(labelled):
         indicators = _indicators(labelled, "features")
         regression = GeneralizedLinearRegression(
@@ -84,7 +85,8 @@ def estimate_amounts(
     inputs = {"tokens": trait_tokens({**traits, **unscaled}), "_scale": logarithm(scale)}
     learning, seen = checkpointed_with(
         rows.where(learn_from)
-        .select(*[value.alias(name) for name, value in inputs.items()], logarithm(amount).alias("_label"))
+        .withColumns({**inputs, "_label": logarithm(amount)})
+        .select(*inputs, "_label")
         .where("_label IS NOT NULL"),
         centre=F.avg("_scale"),
         low=F.min("_label"),
@@ -102,7 +104,8 @@ def estimate_amounts(
     model = regression.fit(featuriser.transform(learning.withColumn("_scale", centred)))
     features = featuriser.transform(rows.withColumns(inputs).withColumn("_scale", centred))
     bounded = F.least(F.greatest("_predicted", F.lit(seen["low"])), F.lit(seen["high"]))
-    return model.transform(features).select(*map(named, rows.columns), F.exp(bounded).alias("estimate"))
+    estimate = F.exp(bounded).alias("estimate")
+    return model.transform(features).select(*map(named, rows.columns), estimate)
 
 
 def _indicators(examples: DataFrame, output: str) -> CountVectorizerModel:

@@ -37,7 +37,7 @@ def audit_days(
         .select(
             day,
             "total_count",
-            F.element_at(ids, F.array_position("_broken", worst).cast("int")).alias("worst_rule_id"),
+            ids[F.array_position("_broken", worst) - 1].alias("worst_rule_id"),
             worst.alias("worst_broken"),
         )
         .withColumn(

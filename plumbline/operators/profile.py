@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plumbline.functions.columns import constant, quoted, share
-from plumbline.functions.text import FLOATING, string_literal
-from plumbline.operators.cells import IS_PRESENT, VALUE_KEY, key_cells, text_cells, union_all
+from plumbline.functions.columns import columns_of_type, constant, named, quoted, share
+from plumbline.functions.text import FLOATING, NESTED, string_literal
+from plumbline.operators.cells import (
+    IS_PRESENT,
+    VALUE_KEY,
+    every_position,
+    key_cells,
+    text_cells,
+    union_all,
+)
 from plumbline.operators.ranking import most_frequent
 
+PROFILE_SCHEMA = (
+    "source_name string, position int, column string, null_count bigint, unique_count bigint,"
+    " data_type string, min double, max double"
+)
 # The types that have a minimum and a maximum in a profile; booleans count as 0 and 1.
 MEASURABLE = (T.NumericType, T.BooleanType)
 
@@ -57,14 +68,12 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     as_number = F.expr("coalesce(double(_whole), _real, try_cast(_text AS DOUBLE))")
     number = F.when(about["measurable"], as_number)
-    every_column = cells[0].sparkSession.range(0, len(described), numPartitions=1)
+    no_rows = every_position(cells[0].sparkSession, len(described)).withColumn("count", F.lit(0))
     counts = (
         union_all(cells)
         .groupBy(*VALUE_KEY)
         .count()
-        .unionByName(
-            every_column.selectExpr("int(id) AS _position", "0L AS count"), allowMissingColumns=True
-        )
+        .unionByName(no_rows, allowMissingColumns=True)
         .groupBy("_position")
         .agg(
             F.expr(f"sum(IF({IS_PRESENT}, 0, count)) AS null_count"),
@@ -85,6 +94,35 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def profile_nested(rows: DataFrame) -> DataFrame:
+    """The profile of every ``field`` inside the lists, structs and maps of a table.
+
+    A field reads ``scanner.dpi`` or ``tags[]``. Its counts are of its own occurrences: a null list
+    or struct has none.
+    """
+    fields = {}
+    for name in columns_of_type(rows, *NESTED):
+        fields.update(_leaves(name, rows.select(named(name).alias("value"))))
+    if not fields:
+        raise ValueError("the table has no nested columns")
+    profile = profile_tables(fields).drop("position", "column")
+    return profile.withColumnRenamed("source_name", "field")
+
+
+def _leaves(path: str, values: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    data_type = values.schema["value"].dataType
+    if isinstance(data_type, T.ArrayType):
+        yield from _leaves(f"{path}[]", values.selectExpr("explode(value) AS value"))
+    elif isinstance(data_type, T.MapType):
+        yield from _leaves(path, values.selectExpr("map_entries(value) AS value"))
+    elif isinstance(data_type, T.StructType):
+        for name in data_type.names:
+            field = values.where("value IS NOT NULL").selectExpr(f"value.{quoted(name)} AS value")
+            yield from _leaves(f"{path}.{name}", field)
+    else:
+        yield path, values
+
+
 def text_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``count`` of rows per ``column`` and non-null ``value`` in text form."""
     return text_cells(rows, columns).where("value IS NOT NULL").groupBy("column", "value").count()

@@ -41,7 +41,9 @@ def suggest_repairs(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     texts = values.join(F.broadcast(per_rule), "rule_id").where(
         F.length("text") <= F.col("longest") + MAX_EDITS
     )
-    choices = valid.selectExpr("rule_id", "text AS other", "-count AS rarity", "value AS suggestion")
+    choices = valid.selectExpr(
+        "rule_id", "text AS other", "-count AS rarity", "value AS suggestion"
+    )
     nearest = (
         similar_texts(texts.where("NOT valid"), texts.where("valid"), ["rule_id"])
         .join(choices, ["rule_id", "other"])

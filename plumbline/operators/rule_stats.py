@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plumbline.config import Rule, RuleSet
 from plumbline.functions.columns import constant, named, share, total
-from plumbline.functions.rules import breaks_any, broken_rule_ids, rule_details
+from plumbline.functions.rules import breaks_any, rule_details
 from plumbline.operators.cells import unnest
 from plumbline.runtime import small_table
 
@@ -94,11 +94,16 @@ def cofailures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     Rows are first counted per set of broken rules, so pairs are formed from rule ids only.
     """
-    patterns = rows.groupBy(broken_rule_ids(rules).alias("ids")).count()
-    # A rule paired with itself carries its own count.
+    flags = F.array(*[rule.broken for rule in rules]).cast("array<boolean>")
+    patterns = rows.groupBy(flags.alias("flags")).count()
+    ids = F.filter(
+        constant([rule.rule_id for rule in rules], "array<bigint>"), lambda _, i: F.get("flags", i)
+    )
+    # A rule paired with itself carries its own count. The explode is outer because Spark would
+    # otherwise derive a filter on `ids` and evaluate it on every row of the table.
     pairs = (
-        patterns.selectExpr("count", "CAST(split(nullif(ids, ''), ',') AS ARRAY<BIGINT>) AS ids")
-        .selectExpr("count", "ids", "explode(ids) AS rule_a")
+        patterns.select("count", ids.alias("ids"))
+        .selectExpr("count", "ids", "explode_outer(ids) AS rule_a")
         .selectExpr("count", "rule_a", "explode(filter(ids, id -> id >= rule_a)) AS rule_b")
         .groupBy("rule_a", "rule_b")
         .agg(F.sum("count").alias("broken_both"))

@@ -22,7 +22,8 @@ FEW_SEGMENTS, SOME_SEGMENTS, MANY_SEGMENTS = 3, 5, 8
 
 def segments_for(texts: Column) -> Column:
     """How finely to cut the texts of a group of that size."""
-    return F.when(texts <= 100, FEW_SEGMENTS).when(texts <= 5_000, SOME_SEGMENTS).otherwise(MANY_SEGMENTS)
+    fewer = F.when(texts <= 100, FEW_SEGMENTS).when(texts <= 5_000, SOME_SEGMENTS)
+    return fewer.otherwise(MANY_SEGMENTS)
 
 
 def similar_texts(texts: DataFrame, others: DataFrame | None, within: Sequence[str]) -> DataFrame:
@@ -35,9 +36,11 @@ def similar_texts(texts: DataFrame, others: DataFrame | None, within: Sequence[s
     growths = range(0 if others is None else -MAX_EDITS, MAX_EDITS + 1)
     probes = _signatures(texts, within, growths, shifts=(-1, 0, 1))
     index = _signatures(texts if others is None else others, within, growths=(0,), shifts=(0,))
+    distance = F.levenshtein("text", "other", MAX_EDITS).alias("distance")
+    # Spark takes the signatures for no larger than the texts, and might broadcast them.
     return (
-        probes.join(index.withColumnRenamed("text", "other"), [*within, "signature"])
-        .select(*within, "text", "other", F.levenshtein("text", "other", MAX_EDITS).alias("distance"))
+        probes.join(index.withColumnRenamed("text", "other").hint("merge"), [*within, "signature"])
+        .select(*within, "text", "other", distance)
         .where("distance >= 0")
         .distinct()
     )
@@ -61,7 +64,8 @@ def _signatures(
         ]
         for segments in range(MANY_SEGMENTS + 1)
     ]
-    own = F.get(constant(layouts, "array<array<struct<a:int,b:int,growth:int,shift:int>>>"), "segments")
+    layout = "struct<a:int,b:int,growth:int,shift:int>"
+    own = F.get(constant(layouts, f"array<array<{layout}>>"), "segments")
 
     def edge(segment: str) -> str:
         return f"int(({segment}) * size DIV segments)"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plumbline.config import RuleSet, Source
 from plumbline.functions.columns import constant, named, quoted
-from plumbline.operators.cells import IS_PRESENT, VALUE_KEY, key_cells, unnest
+from plumbline.operators.cells import IS_PRESENT, VALUE_KEY, every_position, key_cells, unnest
 
 COUNTS = ("total_count", "missing", "distinct", "unique", "valid_count", "invalid")
 REPORT_SCHEMA = (
@@ -84,9 +84,9 @@ def column_counts(
     )
     counts = [quoted(name) for name in ("total_count", "missing", "distinct", "unique", *valid)]
     if not by:
-        every_column = values.sparkSession.range(0, len(rules.columns), numPartitions=1)
+        every_column = every_position(values.sparkSession, len(rules.columns))
         zeros = [f"0 AS {name}" for name in counts]
-        changes = changes.unionByName(every_column.selectExpr("int(id) AS _position", *zeros))
+        changes = changes.unionByName(every_column.selectExpr("_position", *zeros))
     sums = [F.expr(f"sum({name}) AS {name}") for name in counts]
     return changes.groupBy(*groups, "_position").agg(*sums)
 

@@ -14,7 +14,9 @@ from plumbline.operators.ranking import running_totals
 from plumbline.runtime import checkpointed, checkpointed_with, spread
 
 
-def unusual_records(rows: DataFrame, traits: Mapping[str, Column], keep: Sequence[str]) -> DataFrame:
+def unusual_records(
+    rows: DataFrame, traits: Mapping[str, Column], keep: Sequence[str]
+) -> DataFrame:
     """Give every row a ``score``, its ``rank`` from the most unusual, and the ``reason``.
 
     Traits are codes or bands. A row's value of one trait is compared with the usual value among

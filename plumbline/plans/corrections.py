@@ -97,7 +97,8 @@ class CorrectedTable:
         def rows_where(condition: str) -> Callable[[Rule], Column]:
             def of_rule(rule: Rule) -> Column:
                 index = rules.index(rule) + 1
-                was, now = f"(_was[{index}] <=> true)", f"((_now[{index}] AND NOT _deleted) <=> true)"
+                was = f"(_was[{index}] <=> true)"
+                now = f"((_now[{index}] AND NOT _deleted) <=> true)"
                 return F.expr(condition.format(was=was, now=now))
 
             return of_rule

@@ -101,7 +101,8 @@ class DailyRuleMetrics:
 
     def rows(self) -> DataFrame:
         valid_pct = share("valid_count", "total_count").alias("valid_pct")
-        return self._table.rows().select("day", "rule_id", *self.COUNTS, valid_pct, "last_loaded_on")
+        counts = self._table.rows()
+        return counts.select("day", "rule_id", *self.COUNTS, valid_pct, "last_loaded_on")
 
 
 class InvalidValueRegister:

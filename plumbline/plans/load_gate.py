@@ -29,7 +29,11 @@ class LoadGate:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, rules: RuleSet, tolerated: Fraction = TOLERATED_SHARE
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: RuleSet,
+        tolerated: Fraction = TOLERATED_SHARE,
     ):
         self.spark = spark
         self.folder = folder
@@ -73,7 +77,8 @@ class LoadGate:
         decided = self.decisions().where(F.col("decision") == area).select(DAY)
         days = [row[DAY] for row in collect_small(decided, "load days")]
         schema = T.StructType.fromDDL(storage.read_text(self.spark, f"{self.folder}/_schema.ddl"))
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{area}").where(_is_among(days))
+        stored = self.spark.read.schema(schema).parquet(f"{self.folder}/{area}")
+        return stored.where(_is_among(days))
 
 
 def _is_among(days: list[date]) -> str:

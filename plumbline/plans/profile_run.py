@@ -8,16 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators.csv_files import CsvFiles
 from plumbline.operators.csv_profile import profile_files
-from plumbline.operators.profile import profile_tables
+from plumbline.operators.profile import PROFILE_SCHEMA, profile_tables
 from plumbline.sources.drop_folder import read_raw_lines
 from plumbline.sources.sql_tables import Database, append_to_table, read_table
 
 SOURCE_KINDS = ("csv", "parquet", "sql")
 TARGET_KINDS = ("folder", "sql")
-PROFILE_SCHEMA = (
-    "source_name string, position int, column string, null_count bigint, unique_count bigint,"
-    " data_type string, min double, max double"
-)
 
 
 def run_profile(

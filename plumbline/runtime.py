@@ -57,15 +57,12 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(1, worthwhile, ceil(rows / MAX_ROWS_PER_TASK))
 
 
-def spread(stored: DataFrame, exploded_rows: int) -> DataFrame:
-    """Give checkpointed, distinct rows enough partitions for the size they are about to grow to.
+def spread(rows: DataFrame, exploded_rows: int) -> DataFrame:
+    """Give distinct rows enough partitions for the size that they are about to grow to.
 
     Spark sizes tasks by their input and cannot know how much an explode multiplies it.
     """
-    tasks = tasks_for(stored.sparkSession, exploded_rows)
-    if stored.rdd.getNumPartitions() >= tasks:
-        return stored
-    return stored.repartition(tasks, *stored.columns)
+    return rows.repartition(tasks_for(rows.sparkSession, exploded_rows), *rows.columns)
 
 
 def compute(rows: DataFrame) -> None:

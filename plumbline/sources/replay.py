@@ -1,66 +1,61 @@
-"""Backfill: feeding a stored table to the jobs that expect loads or a stream."""
+"""Backfill: feeding a stored table to the jobs that expect loads or a stream.
+
+The table is cut into pieces once, in a temporary folder, so that no piece rereads another.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.functions.columns import month_of, named
+from plumbline.runtime import in_parallel
 from plumbline.sources import storage
 
+Queries = StreamingQuery | Iterable[StreamingQuery]
 
-def _split(rows: DataFrame, piece: Column, folder: str) -> dict[str, str]:
-    """Write each piece into a folder of its own, in one pass and without a shuffle."""
-    rows.withColumn("dq_piece", piece).write.partitionBy("dq_piece").parquet(folder)
-    names = storage.list_names(rows.sparkSession, folder)
-    return {
-        name.removeprefix("dq_piece="): f"{folder}/{name}"
-        for name in names
-        if name.startswith("dq_piece=")
-    }
 
+def monthly_loads(rows: DataFrame, arrived_at: str) -> Iterator[tuple[date, DataFrame]]:
+    """The table as one load per month of arrival, oldest first; each can be read until the last.
+
+    ``arrived_at`` must never be null. An empty table is one empty load of the present month.
+    """
+    spark, this_month = rows.sparkSession, f"{date.today():%Y-%m}-01"
+    with storage.temporary_folder(spark, "replay") as folder:
+        months = _split(rows, month_of(named(arrived_at)), f"{folder}/months", this_month)
+        for month, path in months.items():
+            yield date.fromisoformat(month), spark.read.schema(rows.schema).parquet(path)
 
-def monthly_loads(rows: DataFrame, arrived_at: str, folder: str) -> dict[date, DataFrame]:
-    """The table as one load per month of arrival, oldest first, so that no load rereads another.
 
-    ``folder`` must be new and ``arrived_at`` never null. An empty table is one empty load.
+def replay(
+    tables: Sequence[DataFrame], arrived_at: str, start: Callable[..., Queries], waves: int = 3
+) -> None:
+    """Stream tables in their order of arrival, in waves of about equal size.
+
+    After each wave, ``start`` is called with one stream per table and runs until it has caught up.
     """
-    pieces = _split(rows, month_of(named(arrived_at)), folder)
-    reader = rows.sparkSession.read.schema(rows.schema)
-    loads = {date.fromisoformat(month): reader.parquet(path) for month, path in pieces.items()}
-    return loads or {date.today().replace(day=1): rows}
-
-
-class Replay:
-    """A table cut by arrival time into waves of about equal size, to be read as a stream."""
-
-    def __init__(self, rows: DataFrame, arrived_at: str, folder: str, waves: int = 3):
-        self.spark = rows.sparkSession
-        self.waves = waves
-        self._schema = rows.schema
-        self._inbox = f"{folder}/inbox"
-        moment = F.unix_micros(named(arrived_at).cast("timestamp"))
-        shares = [wave / waves for wave in range(1, waves + 1)]
-        ends = rows.select(F.percentile_approx(moment, shares, 100)).first()[0] or []
-        wave = sum(((moment > end).cast("int") for end in ends[:-1]), F.lit(0))
-        self._pieces = _split(rows, F.coalesce(wave, F.lit(0)), f"{folder}/waves")
-        storage.make_folder(self.spark, self._inbox)
-
-    def stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self._schema)
-        return reader.option("recursiveFileLookup", True).parquet(self._inbox)
-
-    def deliver(self, wave: int) -> None:
-        """Let one wave arrive."""
-        if str(wave) in self._pieces:
-            storage.move(self.spark, self._pieces[str(wave)], f"{self._inbox}/wave-{wave}")
-
-
-def drain(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
+    spark = tables[0].sparkSession
+    with storage.temporary_folder(spark, "replay") as folder:
+        inboxes = {f"{folder}/inbox-{number}": rows for number, rows in enumerate(tables)}
+        cuts = [
+            partial(_cut_into_waves, rows, arrived_at, waves, f"{inbox}-waiting")
+            for inbox, rows in inboxes.items()
+        ]
+        waiting = dict(zip(inboxes, in_parallel(spark, cuts)))
+        streams = [_watch(inbox, rows) for inbox, rows in inboxes.items()]
+        for wave in map(str, range(waves)):
+            for inbox, pieces in waiting.items():
+                if wave in pieces:
+                    storage.move(spark, pieces[wave], f"{inbox}/wave-{wave}")
+            drain(start(*streams))
+
+
+def drain(queries: Queries) -> None:
     """Wait for queries that stop by themselves. If one fails, the others are stopped."""
     running = [queries] if isinstance(queries, StreamingQuery) else list(queries)
     try:
@@ -71,11 +66,29 @@ def drain(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-def play(
-    replays: Sequence[Replay], start: Callable[..., StreamingQuery | Iterable[StreamingQuery]]
-) -> None:
-    """Deliver wave after wave. After each, start the job on the streams and let it catch up."""
-    for wave in range(max(replay.waves for replay in replays)):
-        for replay in replays:
-            replay.deliver(wave)
-        drain(start(*[replay.stream() for replay in replays]))
+def _watch(inbox: str, like: DataFrame) -> DataFrame:
+    storage.make_folder(like.sparkSession, inbox)
+    reader = like.sparkSession.readStream.schema(like.schema)
+    return reader.option("recursiveFileLookup", True).parquet(inbox)
+
+
+def _cut_into_waves(rows: DataFrame, arrived_at: str, waves: int, folder: str) -> dict[str, str]:
+    moment = F.unix_micros(named(arrived_at).cast("timestamp"))
+    shares = [wave / waves for wave in range(1, waves + 1)]
+    ends = rows.select(F.percentile_approx(moment, shares, 100)).first()[0] or []
+    wave = sum(((moment > end).cast("int") for end in ends[:-1]), F.lit(0))
+    return _split(rows, F.coalesce(wave, F.lit(0)), folder, "0")
+
+
+def _split(rows: DataFrame, piece: Column, folder: str, if_empty: str) -> dict[str, str]:
+    """Write each piece into a folder of its own, in one pass and without a shuffle."""
+    rows.withColumn("dq_piece", piece).write.partitionBy("dq_piece").parquet(folder)
+    pieces = {
+        name.removeprefix("dq_piece="): f"{folder}/{name}"
+        for name in storage.list_names(rows.sparkSession, folder)
+        if name.startswith("dq_piece=")
+    }
+    if not pieces:
+        pieces[if_empty] = f"{folder}/empty"
+        rows.write.parquet(pieces[if_empty])
+    return pieces

@@ -1,13 +1,15 @@
 """Small operations on the cluster's file system, and the shared folder for scratch data.
 
 Everything goes through Hadoop's file system layer, so a path means the same here as it does to
-``spark.read``. Nothing in this module deletes a file.
+``spark.read``.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/plumbline/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new scratch folder and remove it afterwards. Nothing else is ever removed."""
+    folder = scratch_folder(spark, label)
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        files.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.runtime import compute
 
+ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_loading(
     stream: DataFrame,
-    checkpoint: str,
+    folder: str,
     add: Callable[[str, DataFrame], None],
     every: str | None = None,
     mode: str = "append",
@@ -20,18 +28,34 @@ def start_loading(
     """Call ``add(load, rows)`` for each batch. A batch that is run again keeps its load name.
 
     The query works off what has arrived and stops, or runs on at an interval such as
-    ``every="1 minute"``. The checkpoint and the tables that it feeds belong together.
+    ``every="1 minute"``. Its checkpoint is kept in ``folder``, with the tables that it feeds.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(lambda rows, number: add(f"batch-{number}", rows))
         .outputMode(mode)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
         .start()
     )
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in the block keep their state in RocksDB, unless the session says otherwise.
+
+    Spark's default keeps all state on the heap, which does not suit state that grows with the data.
+    """
+    unset = [name for name in ROCKSDB if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, ROCKSDB[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def discard(rows: DataFrame) -> None:
     """Run a batch whose output is already stored; a stateful query saves its state only then."""
     compute(rows)

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.operators.csv_files import CsvFiles
 from plumbline.operators.csv_profile import profile_files
+from plumbline.operators.profile import PROFILE_SCHEMA
+from plumbline.runtime import small_table
 from plumbline.sources.drop_folder import watch_raw_lines
 from plumbline.sources.load_log import LoadLog
 from plumbline.streaming.batches import start_loading
@@ -26,9 +28,11 @@ class FileProfiler:
 
     def start(self, watched_folder: str, every: str | None = None) -> StreamingQuery:
         lines = watch_raw_lines(self.spark, watched_folder)
-        return start_loading(lines, f"{self.folder}/checkpoint", self._add, every)
+        return start_loading(lines, self.folder, self._add, every)
 
     def profiles(self) -> DataFrame:
+        if not len(self._log):
+            return small_table(self.spark, [], PROFILE_SCHEMA)
         return self._log.read("profiles")
 
     def _add(self, load: str, raw_lines: DataFrame) -> None:

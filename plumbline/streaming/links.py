@@ -47,10 +47,10 @@ class LinkMonitor:
             arrivals.withColumn("_is_parent", F.lit(True)), allowMissingColumns=True
         )
         keyed = both.where(named(self.key).isNotNull())
-        return start_loading(keyed, f"{self.folder}/checkpoint", self._add, every)
+        return start_loading(keyed, self.folder, self._add, every)
 
     def findings(self) -> DataFrame:
-        """``late_parent`` with its ``parent_at`` if it came within the patience, else ``orphan``."""
+        """Each is a ``late_parent``, with ``parent_at``, or beyond the patience an ``orphan``."""
         return self._findings.rows().where("state IS NOT NULL").drop("_load", "_row")
 
     def _add(self, load: str, rows: DataFrame) -> None:
@@ -67,7 +67,8 @@ class LinkMonitor:
         arrivals, size = measured(self._arrivals.changes(load).where("_arrival IS NOT NULL"))
 
         children = rows.where("NOT _is_parent").drop("_is_parent")
-        numbered = children.withColumns({"_load": F.lit(load), "_row": F.monotonically_increasing_id()})
+        identity = {"_load": F.lit(load), "_row": F.monotonically_increasing_id()}
+        numbered = children.withColumns(identity)
         new = self._judged(lookup_join(numbered, arrivals, key, "left", lookup_bytes=size))
         changes = new.where("state IS NOT NULL")
         if len(self._findings):

@@ -15,12 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 from plumbline.config import RuleSet
 from plumbline.functions.columns import named
 from plumbline.functions.rules import rule_details
-from plumbline.operators.invalid import TOP_VALUES, invalid_values, split_by_rules, top_invalid_values
+from plumbline.operators.invalid import (
+    TOP_VALUES,
+    invalid_values,
+    split_by_rules,
+    top_invalid_values,
+)
 from plumbline.operators.monitoring import TOLERATED_SHARE, in_breach
 from plumbline.operators.rule_stats import per_rule
 from plumbline.sources.keyed_table import KeyedTable
 from plumbline.sources.load_log import LoadLog, pin_definition
-from plumbline.streaming.batches import discard, start_loading
+from plumbline.streaming.batches import discard, start_loading, state_on_disk
 
 
 class QuarantineRouter:
@@ -32,7 +37,7 @@ class QuarantineRouter:
         self._log = LoadLog(spark, folder)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_loading(stream, f"{self.folder}/checkpoint", self._route, every)
+        return start_loading(stream, self.folder, self._route, every)
 
     def clean(self) -> DataFrame:
         return self._log.read("clean")
@@ -61,7 +66,8 @@ class TopInvalidValues:
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         counts = invalid_values(stream, self.rules.rules)
-        return start_loading(counts, f"{self.folder}/checkpoint", self._refresh, every, "update")
+        with state_on_disk(stream.sparkSession):
+            return start_loading(counts, self.folder, self._refresh, every, "update")
 
     def rows(self) -> DataFrame:
         column = rule_details(self.rules.rules)["column"].alias("column")
@@ -124,8 +130,8 @@ class WindowedValidity:
         )
         untimely = stream.where(~self._is_timely)
         return [
-            start_loading(counts, f"{self.folder}/windows/checkpoint", self._update, every, "update"),
-            start_loading(untimely, f"{self.folder}/set_aside/checkpoint", self._set_aside, every),
+            start_loading(counts, f"{self.folder}/windows", self._update, every, "update"),
+            start_loading(untimely, f"{self.folder}/set_aside", self._set_aside, every),
         ]
 
     def rows(self) -> DataFrame:

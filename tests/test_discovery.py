@@ -105,7 +105,8 @@ def test_hotspots_of_the_claims(spark, data_root):
         SELECT broker_code, channel, loaded_at::DATE, bool_or(holds IS FALSE)
         FROM ({sql.CLAIM_OUTCOMES}) GROUP BY row_no, 1, 2, 3
     """
-    assert_rows(discovery.failure_hotspots(spark, str(folder)), greedy_slices(query(judged, folder)))
+    expected = greedy_slices(query(judged, folder))
+    assert_rows(discovery.failure_hotspots(spark, str(folder)), expected)
 
 
 def test_repairs_prefer_the_nearest_then_the_most_used_then_the_smallest(table):
@@ -122,7 +123,8 @@ def test_repairs_prefer_the_nearest_then_the_most_used_then_the_smallest(table):
 
 def test_suggested_rules_survive_the_rule_file_and_are_tried_as_written(spark, table, tmp_path):
     schema = "`odd name` string, x double, id string, never int"
-    learning = table(schema, *[(["it's", 'a;"b\\'][n % 2], float(n), str(n), None) for n in range(200)])
+    codes = ["it's", 'a;"b\\']
+    learning = table(schema, *[(codes[n % 2], float(n), str(n), None) for n in range(200)])
     learned = suggestions.learn_suggestions(learning, ["x"])
     later = table(schema, ("it's", math.nan, "", 1), ("new", 0.0, None, 1), (None, 197.0, "", 1))
     assert_rows(
@@ -144,7 +146,8 @@ def test_suggested_rules_survive_the_rule_file_and_are_tried_as_written(spark, t
 @pytest.mark.usefixtures("either_size")
 def test_common_values_in_a_rare_combination_rank_first(table):
     rows = [(n, "pet", "vet") for n in range(64)] + [(n, "car", "crash") for n in range(64, 96)]
-    claims = table("id int, product string, cause string", *rows, (98, None, "vet"), (99, "pet", "crash"))
+    rows += [(98, None, "vet"), (99, "pet", "crash")]
+    claims = table("id int, product string, cause string", *rows)
     traits = {name: F.col(name) for name in ("product", "cause")}
     ranked = unusual_records(claims, traits, keep=["id"]).orderBy("rank").collect()
     reason = "where product is pet, cause is vet on 64 rows but crash on 1"
@@ -153,7 +156,8 @@ def test_common_values_in_a_rare_combination_rank_first(table):
 
 
 def test_a_lent_rule_keeps_its_texts_and_functions():
-    donor = meanings.Donor("t", Rule(1, "lower", "lower(LOWER) != 'lower' OR `lower` = ''"), T.StringType())
+    rule = Rule(1, "lower", "lower(LOWER) != 'lower' OR `lower` = ''")
+    donor = meanings.Donor("t", rule, T.StringType())
     assert donor.condition_for("e mail") == "lower(`e mail`) != 'lower' OR `e mail` = ''"
 
 

@@ -88,7 +88,8 @@ def test_drift_compares_with_the_nearest_earlier_period(table):
     )
     assert_rows(
         distributions.drift(rows, F.col("month"), ["code"], ["x"]),
-        [(4, "code", 2, 4, 0.25), (4, "x", 2, 3, 2 / 3), (5, "code", 4, 1, 1.0), (5, "x", 3, 0, None)],
+        [(4, "code", 2, 4, 0.25), (4, "x", 2, 3, 2 / 3)]
+        + [(5, "code", 4, 1, 1.0), (5, "x", 3, 0, None)],
     )
     assert distributions.drift(rows.limit(0), F.col("month"), ["code"], ["x"]).isEmpty()
 

@@ -34,7 +34,8 @@ def test_the_estimated_profile_is_exact_but_for_unique_counts(spark, data_root):
 
 
 def test_sketches_count_empty_text_and_both_zeros_once(table):
-    rows = table("s string, x double, never int", ("", 0.0, None), ("", -0.0, None), (None, math.nan, None))
+    values = [("", 0.0, None), ("", -0.0, None), (None, math.nan, None)]
+    rows = table("s string, x double, never int", *values)
     assert_rows(
         estimates.estimated_profile(rows),
         [("s", 1, 1, None, None), ("x", 1, 1, 0.0, 0.0), ("never", 3, 0, None, None)],
@@ -45,7 +46,7 @@ def test_uniqueness_is_estimated_beside_a_value_on_a_third_of_the_rows(spark):
     rows = spark.range(1_200_000).selectExpr(
         "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id ELSE id - id % 6 END AS x", "int(NULL) AS never"
     )
-    found = {row.column: row for row in estimates.estimated_uniqueness(rows, rows.columns).collect()}
+    found = {row[0]: row for row in estimates.estimated_uniqueness(rows, rows.columns).collect()}
     assert found["x"].present == 1_200_000
     assert found["x"].uniqueness == pytest.approx(1 / 3, abs=0.02)
     assert found["x"].distinctness == pytest.approx(1 / 2, abs=0.02)
@@ -101,7 +102,8 @@ def test_dominant_invalid_values_of_the_claims(spark, data_root):
         if row is None:
             assert count <= 0.02 * broken
         else:
-            assert row.broken == broken and abs(row.count_estimate - count) <= 0.01 * broken <= count
+            assert row.broken == broken
+            assert abs(row.count_estimate - count) <= 0.01 * broken <= count
     assert not listed
 
 
@@ -114,7 +116,8 @@ def test_spans_are_answered_from_daily_sketches(spark, data_root):
     assert len(found) == 3 * sum(map(len, by_day.values()))
     for column, last, span, present, estimate in found:
         days = {"day": 1, "last_28": 28, "to_date": math.inf}[span]
-        values = [v for day, own in by_day[column].items() if 0 <= (last - day).days < days for v in own]
+        within = [own for day, own in by_day[column].items() if 0 <= (last - day).days < days]
+        values = [value for own in within for value in own]
         assert present == len(values) and is_close(estimate, len(set(values)))
 
 
@@ -128,7 +131,8 @@ def test_a_trailing_span_counts_calendar_days(table):
 def test_a_sample_previews_validity_repeatably(spark, data_root):
     folder = data_root / "sf0.01"
     exact = f"SELECT rule_id, count_if(holds) / count(*) FROM ({sql.CLAIM_OUTCOMES}) GROUP BY 1"
-    shares, found = dict(query(exact, folder)), reports.sampled_validity(spark, str(folder)).collect()
+    shares = dict(query(exact, folder))
+    found = reports.sampled_validity(spark, str(folder)).collect()
     assert {row.rule_id for row in found} == shares.keys()
     for rule_id, _, total, sampled, estimate in found:
         p = shares[rule_id]
@@ -170,7 +174,8 @@ def test_rejected_new_claims_score_higher_and_their_labels_are_unused(spark, dat
     assert wins / (len(accepted) * len(rejected)) > 0.8
 
     is_new = F.expr(f"claim_id IN ({', '.join(str(row.claim_id) for row in scored)})")
-    flipped = copy_with(spark, folder, tmp_path, "steward_reviews", rejected=F.col("rejected") != is_new)
+    opposite = F.col("rejected") != is_new
+    flipped = copy_with(spark, folder, tmp_path, "steward_reviews", rejected=opposite)
     again = learning.review_reject_model(spark, flipped).drop("label")
     assert_rows(again, [(row.claim_id, row.score) for row in scored])
 
@@ -197,7 +202,8 @@ def test_premium_estimates_beat_the_median_and_never_see_test_premiums(spark, da
     assert error < median(abs(usual - premium) / premium for premium, _ in tests) / 3
 
     tripled = F.expr(f"CAST(IF({learned}, premium, premium * 3) AS DECIMAL(12, 2))")
-    again = learning.impute_missing_premium(spark, copy_with(spark, folder, tmp_path, "policies", premium=tripled))
+    altered = copy_with(spark, folder, tmp_path, "policies", premium=tripled)
+    again = learning.impute_missing_premium(spark, altered)
     assert_rows(again.select("policy_id", "estimate"), [(row[0], row.estimate) for row in found])
 
 
@@ -217,13 +223,15 @@ def test_amounts_are_estimated_for_null_and_unseen_inputs(table):
     assert estimated(F.lit(False)) == [None] * 12
 
 
-def test_every_passing_claim_is_ranked_and_planted_mismatches_come_early(spark, data_root, tmp_path):
+def test_all_passing_claims_are_ranked_and_planted_mismatches_lead(spark, data_root, tmp_path):
     folder = data_root / "sf0.01"
     is_planted = F.expr("claim_id % 400 = 0 AND cause_code = 'COLL'")
     wrong_group = F.when(is_planted, "health").otherwise(F.col("cause_group"))
     altered = copy_with(spark, folder, tmp_path, "claims", cause_group=wrong_group)
     ranked = learning.unusual_record_scores(spark, altered).collect()
-    passing = f"SELECT claim_id FROM ({sql.CLAIM_OUTCOMES}) GROUP BY row_no, 1 HAVING bool_and(holds)"
+    passing = f"""
+        SELECT claim_id FROM ({sql.CLAIM_OUTCOMES}) GROUP BY row_no, 1 HAVING bool_and(holds)
+    """
     assert_rows([row[:1] for row in ranked], query(passing, folder))
     planted = {row.claim_id for row in Tables(spark, altered)["claims"].where(is_planted).collect()}
     ranks = [row.rank for row in ranked if row.claim_id in planted]

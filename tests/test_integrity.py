@@ -118,7 +118,8 @@ def mistyped_words(seed):
             typed = word
             for _ in range(chance.randint(0, 2)):
                 at = chance.randint(0, len(typed))
-                typed = typed[:at] + chance.choice(["", "x", "😀"]) + typed[at + chance.randint(0, 1) :]
+                inserted, removed = chance.choice(["", "x", "😀"]), chance.randint(0, 1)
+                typed = typed[:at] + inserted + typed[at + removed :]
             words.add(typed)
     return sorted(words)
 
@@ -139,7 +140,8 @@ def test_no_similar_pair_is_missed(table, segments):
 @pytest.mark.usefixtures("either_size")
 def test_near_duplicates_take_the_closest_rows_of_two_ids(table):
     chance = random.Random(4)
-    rows = [(chance.randrange(90), w, chance.choice([1, 1, 1, 2, None])) for w in mistyped_words(1) * 2]
+    names, areas = mistyped_words(1) * 2, [1, 1, 1, 2, None]
+    rows = [(chance.randrange(90), name, chance.choice(areas)) for name in names]
     closest = {}
     for (a, one, here), (b, other, there) in combinations(sorted(rows, key=lambda row: row[0]), 2):
         if a != b and here == there and here and (edits := edit_distance(one, other)) <= 2:

@@ -43,7 +43,8 @@ def test_merges_add_up_across_rewrites_at_any_size(spark, table, tmp_path, broad
     with settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
         for number, keys in enumerate(loads):
             counts = KeyedTable(spark, str(tmp_path), ["key"], rewrite_every=3)
-            counts.merge(str(number), table("key string", *zip(keys)), n=added_to_stored("n", F.lit(1)))
+            rows = table("key string", *zip(keys))
+            counts.merge(str(number), rows, n=added_to_stored("n", F.lit(1)))
         assert_rows(counts.rows(), [("a", 4), ("b", 2), ("c", 1), (None, 2)])
         assert_rows(counts.changes("3"), [("b", 2), ("c", 1)])
 

@@ -33,6 +33,22 @@ def test_nan_is_missing_and_only_numbers_and_booleans_have_a_range(table):
     )
 
 
+def test_fields_inside_nested_columns_count_their_own_occurrences(table):
+    rows = table(
+        "id int, lines array<struct<`a b`:int>>, tags map<string,double>",
+        (1, [{"a b": 1}, {"a b": None}, None], [("k", math.nan), ("l", 2.0)]),
+        (2, None, []),
+    )
+    assert_rows(
+        profile.profile_nested(rows),
+        [
+            ("lines[].a b", 1, 1, "int", 1.0, 1.0),
+            ("tags[].key", 0, 2, "string", None, None),
+            ("tags[].value", 1, 1, "double", 2.0, 2.0),
+        ],
+    )
+
+
 def test_top_values_break_ties_by_text_and_skip_empty_columns(table):
     rows = table("n int, never string", (9, None), (10, None), (2, None), (2, None), (None, None))
     top = profile.top_values(rows, rows.columns, limit=2)
@@ -83,7 +99,7 @@ def test_unknown_kinds_and_absent_paths_are_errors(spark, tmp_path):
         run_profile(spark, "csv", str(tmp_path / "absent"), "folder", target)
 
 
-def test_a_jdbc_table_is_read_in_parallel_and_profiled_into_another_database(spark, table, tmp_path):
+def test_a_jdbc_table_is_read_in_parallel_and_profiled_elsewhere(spark, table, tmp_path):
     """Uses the in-memory Derby engine that ships with Spark, inside this process."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     source = Database("jdbc:derby:memory:source;create=true", split_on="ID", connections=3)

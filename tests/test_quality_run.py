@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from plumbline import ConfigError, Rule, RuleSet, Source, cli
+from plumbline.insurance import quality_runs
 from plumbline.operators.validation import Finding, check_source, validate_config
 from plumbline.plans.all_use_cases import run_all_use_cases
 from plumbline.plans.quality_run import compare_latest, new_stamp, run_use_case
@@ -29,7 +30,8 @@ def shop_database(spark, table):
 def configure(root, use_case, rules, statement=ORDERS.statement, where="", header=RULES_HEADER):
     folder = root / use_case / "Config"
     folder.mkdir(parents=True, exist_ok=True)
-    sources = f'table_name,database_name,sql_statement,where_clause\norders,shop,"{statement}",{where}'
+    sources = "table_name,database_name,sql_statement,where_clause\n"
+    sources += f'orders,shop,"{statement}",{where}'
     (folder / "sources.csv").write_text(sources)
     (folder / "fields_rules.csv").write_text(header + rules)
 
@@ -199,3 +201,14 @@ def test_the_command_line_reports_by_exit_code(tmp_path, capsys):
     assert cli.main(["validate", root]) == cli.FOUND_PROBLEMS
     assert cli.main(["run-all", root]) == cli.FOUND_PROBLEMS
     assert "bad_rule" in capsys.readouterr().out
+
+
+def test_the_faults_in_the_insurers_config_are_found(spark, data_root):
+    found = quality_runs.config_validation(spark, str(data_root / "sf0.001")).collect()
+    ids = {finding: {row.rule_id for row in found if row.finding == finding} for finding in Finding}
+    assert len(found) == 209
+    assert ids[Finding.NO_SOURCE] == {209} and ids[Finding.BAD_SOURCE] == {208}
+    assert ids[Finding.NO_COLUMN] == {18, 207} and ids[Finding.UNKNOWN_COLUMN] == {206}
+    assert ids[Finding.BAD_RULE] == {201, 202, 203, 204, 205}
+    assert ids[Finding.SUMMARY_ONLY] == {46, 47, 48, 50}
+    assert {1, 13, 39} < ids[Finding.NO_RULE] and {8, 49, 200} < ids[Finding.OK]

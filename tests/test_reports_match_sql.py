@@ -10,6 +10,7 @@ from plumbline.insurance import (
     loads,
     profiles,
     quality_runs,
+    reconciliation,
     rule_reports,
     streams,
 )
@@ -51,6 +52,7 @@ STATED = {
     profiles.profile_histograms: profiles.AMOUNT_BINS_SQL,
     profiles.profile_many_tables: profiles.TABLE_PROFILES_SQL,
     profiles.profile_missing_patterns: profiles.MISSING_PATTERNS_SQL,
+    profiles.profile_nested_fields: profiles.ATTACHMENT_FIELDS_SQL,
     profiles.profile_numeric_stats: profiles.MEASURE_STATS_SQL,
     profiles.profile_outliers: profiles.AMOUNT_OUTLIERS_SQL,
     profiles.profile_sql_table: profiles.CLAIMS_PROFILE_SQL,
@@ -66,6 +68,9 @@ STATED = {
     quality_runs.quality_run_long_text: quality_runs.DOCUMENT_SUMMARY_SQL,
     quality_runs.quality_run_nested_columns: quality_runs.ATTACHMENT_SUMMARY_SQL,
     quality_runs.quality_run_wide_table: quality_runs.QUOTE_SUMMARY_SQL,
+    reconciliation.extraction_differences: reconciliation.EXTRACTION_CHANGES_SQL,
+    reconciliation.key_sequence_gaps: reconciliation.SERIAL_GAPS_SQL,
+    reconciliation.replayed_loads: reconciliation.REDELIVERED_CLAIMS_SQL,
     rule_reports.constraint_verdicts: rule_reports.POLICY_VERDICTS_SQL,
     rule_reports.invalid_count_reconciliation: rule_reports.INVALID_COUNT_GAPS_SQL,
     rule_reports.invalid_rows: rule_reports.FAILING_CLAIMS_SQL,

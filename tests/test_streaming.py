@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from plumbline import Rule, RuleSet
-from plumbline.sources.replay import Replay, drain, play
+from plumbline.sources.replay import drain, replay
 from plumbline.streaming.files import FileProfiler
 from plumbline.streaming.links import LinkMonitor
 from plumbline.streaming.rows import QuarantineRouter, TopInvalidValues, WindowedValidity
@@ -33,9 +33,8 @@ class Inbox:
 
 def test_a_replay_delivers_every_row_in_order_of_arrival(spark, table, tmp_path):
     rows = [(number, hour(number)) for number in range(1, 31)]
-    replay = Replay(table("x int, at timestamp_ntz", *rows), "at", str(tmp_path / "replay"))
     router = QuarantineRouter(spark, str(tmp_path / "out"), RULES)
-    play([replay], router.start)
+    replay([table("x int, at timestamp_ntz", *rows)], "at", router.start)
     assert_rows(router.clean().select("x", "at"), rows)
     batches = sorted((tmp_path / "out" / "clean").iterdir())
     values = [sorted(row.x for row in spark.read.parquet(str(path)).collect()) for path in batches]
@@ -79,7 +78,8 @@ def test_a_value_enters_the_top_with_the_rows_it_had_outside(spark, table, tmp_p
 def test_rows_count_in_old_windows_unless_their_own_times_set_them_aside(spark, table, tmp_path):
     inbox = Inbox(table, tmp_path / "in", "x int, happened timestamp_ntz, arrived timestamp_ntz")
     untimely = [(1, None, hour(0)), (1, hour(1), hour(0)), (1, hour(0), hour(169))]
-    for rows in ([(1, hour(6), hour(174)), (1, hour(960), hour(960))], [(0, hour(5), hour(5)), *untimely]):
+    first = [(1, hour(6), hour(174)), (1, hour(960), hour(960))]
+    for rows in (first, [(0, hour(5), hour(5)), *untimely]):
         inbox.deliver(*rows)
         windows = WindowedValidity(spark, str(tmp_path / "out"), RULES, "happened", "arrived")
         drain(windows.start(inbox.stream))

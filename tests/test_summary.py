@@ -19,9 +19,8 @@ POSITIVE = RuleSet([Rule(1, "x", "x > 0", check_uniqueness=True)])
 
 def test_counts_equal_a_count_by_hand_in_every_segment(table):
     chance = random.Random(7)
-    rows = [
-        (chance.choice(["a", "b", None]), chance.choice([None, *range(-20, 40)])) for _ in range(300)
-    ]
+    pools = (["a", "b", None], [None, *range(-20, 40)])
+    rows = [tuple(map(chance.choice, pools)) for _ in range(300)]
     expected = []
     for segment in ("a", "b", None):
         own = [x for name, x in rows if name == segment]
@@ -101,7 +100,7 @@ def test_column_names_may_hold_anything_and_ignore_case(table):
 
 def test_one_pruned_scan_serves_all_metrics(spark, data_root):
     claims = spark.read.parquet(str(data_root / "sf0.001" / "claims.parquet"))
-    rules = RuleSet([Rule(1, "claim_id", check_uniqueness=True), Rule(2, "status", "channel != ''")])
+    rules = RuleSet([Rule(1, "claim_id", check_uniqueness=True), Rule(2, "status", "channel > ''")])
     plan = physical_plan(summarize(claims, rules))
     assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2
     assert "ReadSchema: struct<claim_id:bigint,channel:string,status:string>" in plan
@@ -142,3 +141,17 @@ def test_a_fall_of_exactly_the_tolerance_is_not_worse(spark):
         compared.select("column", "total_before", "worse"),
         [("a", 1000, False), ("b", 1000, True), ("c", None, False)],
     )
+
+
+def test_spark_may_still_split_the_hot_key_of_a_joined_extraction(spark):
+    claims = spark.range(0, 40_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 1, id) k", "id x")
+    tiny_thresholds = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+    }
+    with settings(spark, tiny_thresholds):
+        summary = summarize(claims.join(spark.range(100).toDF("k"), "k", "left"), POSITIVE)
+        assert summary.collect()[0].total_count == 40_000
+        assert "skew=true" in physical_plan(summary)

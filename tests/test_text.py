@@ -16,7 +16,8 @@ from plumbline.sources.reports import read_report, write_report
 from tests.support import assert_rows
 
 # Made up for the test: texts that CSV and SQL quoting tend to get wrong.
-AWKWARD = [None, "", " ", " a ", "a\nb", "a\r\nb", "\r", '"', '""', "\\", 'a\\"', "a,b", "'", "${x}"]
+AWKWARD = [None, "", " ", " a ", "a\nb", "a\r\nb", "\r"]
+AWKWARD += ['"', '""', "\\", 'a\\"', "a,b", "'", "${x}"]
 
 
 def texts(rows):
@@ -96,7 +97,7 @@ def test_string_literals_read_back(spark):
 )
 @given(st.lists(st.none() | st.text('ab ,;"\\\n\r\t#é\0'), min_size=40))
 def test_reports_read_back_unchanged(spark, table, tmp_path, values):
-    rows = [(value, number, value) for number, value in enumerate([*values, *AWKWARD, "x" * 50_000])]
+    rows = [(value, n, value) for n, value in enumerate([*values, *AWKWARD, "x" * 50_000])]
     schema = "first string, number int, last string"
     write_report(table(schema, *rows), str(tmp_path))
     assert_rows(read_report(spark, str(tmp_path), schema), rows)
