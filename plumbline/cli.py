@@ -10,6 +10,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline import insurance
@@ -33,7 +34,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return options.command(options)
     except (ValueError, FileNotFoundError) as error:
         print(f"plumbline: {error}", file=sys.stderr)
-        return CANNOT_RUN
+    except AnalysisException as error:
+        print(f"plumbline: {error.getMessage()}", file=sys.stderr)
+    return CANNOT_RUN
 
 
 def report_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -44,7 +44,7 @@ def _values_sql(columns: dict[str, tuple[str, ...]], as_type: str) -> str:
 
 def _profile_sql(table: str) -> str:
     def of_column(name: str, data_type: str) -> str:
-        value = f"if(isnan({name}), NULL, {name})" if data_type == "double" else name
+        value = f"if({sql.is_nan(name)}, NULL, {name})" if data_type == "double" else name
         is_number = data_type.startswith(("int", "bigint", "decimal", "double", "boolean"))
         number = f"{value if is_number else 'NULL'}::DOUBLE"
         return f"""
@@ -122,8 +122,10 @@ MISSING_PATTERNS_SQL = f"""
     SELECT concat_ws(',', {_MISSING_NAMES}) AS missing_columns,
            list_count([{_MISSING_NAMES}])::INT AS column_count,
            count(*) AS count, count(*) / sum(count(*)) OVER () AS share
-    FROM (SELECT * REPLACE (if(isnan(fraud_score), NULL, fraud_score) AS fraud_score) FROM claims)
-    GROUP BY 1, 2
+    FROM (
+        SELECT * REPLACE (if({sql.is_nan("fraud_score")}, NULL, fraud_score) AS fraud_score)
+        FROM claims
+    ) GROUP BY 1, 2
 """
 
 

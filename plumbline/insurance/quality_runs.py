@@ -48,7 +48,10 @@ CONTACT_SUMMARY_SQL = f"""
 
 
 def quality_run_joined_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check claims joined to their policies, with rules that compare the two."""
+    """Check claims joined to their policies, with rules that compare the two.
+
+    One fleet policy holds many of the claims; the run has Spark split that key's partition.
+    """
     return counts_only(_run(spark, data_dir, "CLAIM_COVER").summary())
 
 
@@ -85,23 +88,26 @@ DOCUMENT_RULES = RuleSet(
         Rule(2, "text", "length(text) = n_chars", "as long as recorded", check_uniqueness=True),
         Rule(3, "lang", "lang IN ('en', 'de')", "English or German"),
         Rule(4, "n_chars", "n_chars >= 200", "at least 200 characters"),
-        Rule(5, "quality", "quality = 1", "rated as good"),
     ]
 )
+RATING_RULES = RuleSet([Rule(5, "quality", "quality = 1", "rated as good")])
 
 
 def quality_run_long_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check long documents, whole, against rules given in code instead of config files."""
-    tables = Tables(spark, data_dir)
-    rated = tables["documents"].join(tables["labels"].select("doc_id", "quality"), "doc_id", "left")
-    return counts_only(summarize(rated, DOCUMENT_RULES))
+    """Check long documents, whole, against rules given in code instead of config files.
+
+    A document has one rating at most, so only its id is joined and no text is shuffled.
+    """
+    documents, labels = Tables(spark, data_dir).several("documents", "labels").values()
+    ratings = documents.select("doc_id").join(labels, "doc_id", "left")
+    return counts_only(summarize(documents, DOCUMENT_RULES).union(summarize(ratings, RATING_RULES)))
 
 
 _DOCUMENT_SUMMARY = sql.summary(
     "FROM documents LEFT JOIN labels USING (doc_id)",
     "DOCUMENT",
-    dict.fromkeys(DOCUMENT_RULES.columns, "string"),
-    conditions={rule.rule_id: rule.condition for rule in DOCUMENT_RULES.rules},
+    dict.fromkeys(DOCUMENT_RULES.columns + RATING_RULES.columns, "string"),
+    conditions={rule.rule_id: rule.condition for rule in DOCUMENT_RULES.rules + RATING_RULES.rules},
     lines="""
         SELECT *, NULL AS validity_rule_description
         FROM (VALUES (1::BIGINT, 'doc_id', 1, NULL), (2, 'text', 1, 'set'), (3, 'lang', 0, 'set'),

@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from plumbline.insurance import sql
 from plumbline.insurance.tables import Tables
-from plumbline.operators.cells import number_cells, tagged
+from plumbline.operators.cells import tagged, union_all
 from plumbline.operators.reconciliation import column_differences, redeliveries, sequence_gaps
 
-SERIAL_KEYS = {"claims": "claim_id", "contacts": "contact_id", "policies": "policy_id"}
+# Columns that are handed out in sequence, and the text that stands before their number.
+SERIALS = {
+    ("claims", "claim_id"): "",
+    ("claims", "claim_ref"): "CL-",
+    ("contacts", "contact_id"): "",
+    ("policies", "policy_id"): "",
+}
 
 
 def extraction_differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,18 +80,27 @@ REDELIVERED_CLAIMS_SQL = f"""
 
 
 def key_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of serial ids that never arrived: missing rows, which no check on a column can see."""
-    tables = Tables(spark, data_dir).several(*SERIAL_KEYS)
-    ids = {n: number_cells(rows, [SERIAL_KEYS[n]], as_type="bigint") for n, rows in tables.items()}
-    return sequence_gaps(tagged(ids), ["source_name", "column"])
+    """Runs of serial numbers that no row has: missing rows, which no column check can see."""
+    tables = Tables(spark, data_dir).several(*{table for table, _ in SERIALS})
+    numbers = union_all(
+        tables[table].selectExpr(
+            f"'{table}' AS source_name",
+            f"'{column}' AS column",
+            f"try_cast(regexp_extract({column}, '^{prefix}([0-9]+)$') AS BIGINT) AS value",
+        )
+        for (table, column), prefix in SERIALS.items()
+    )
+    return sequence_gaps(numbers, ["source_name", "column"])
 
 
 SERIAL_GAPS_SQL = sql.union_all(
     f"""
-    SELECT '{table}' AS source_name, '{key}' AS "column", {key} + 1 AS first_missing,
-           lead({key}) OVER (ORDER BY {key}) - 1 AS last_missing,
-           last_missing - {key} AS missing_count
-    FROM (SELECT DISTINCT {key} FROM {table}) QUALIFY missing_count > 0
+    SELECT '{table}' AS source_name, '{column}' AS "column", n + 1 AS first_missing,
+           lead(n) OVER (ORDER BY n) - 1 AS last_missing, last_missing - n AS missing_count
+    FROM (
+        SELECT DISTINCT try_cast(substr({column}::VARCHAR, {len(prefix) + 1}) AS BIGINT) AS n
+        FROM {table} WHERE {column}::VARCHAR SIMILAR TO '{prefix}[0-9]+'
+    ) QUALIFY missing_count > 0
     """
-    for table, key in SERIAL_KEYS.items()
+    for (table, column), prefix in SERIALS.items()
 )

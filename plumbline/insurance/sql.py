@@ -178,10 +178,16 @@ def ascii_lower(text: str) -> str:
     return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
+def is_nan(column: str) -> str:
+    """Judged by the text: DuckDB can drop ``isnan`` on the strength of Parquet statistics."""
+    return f"{column}::VARCHAR LIKE '%nan'"
+
+
 def text_form(column: str, data_type: str) -> str:
     """A value as text. Nested values only need to be told apart, not spelled as Spark does."""
     if data_type == "double":
-        return f"replace(replace(({column} + 0.0)::VARCHAR, 'nan', 'NaN'), 'inf', 'Infinity')"
+        number = f"replace(({column} + 0.0)::VARCHAR, 'inf', 'Infinity')"
+        return f"if({is_nan(column)}, 'NaN', {number})"
     if data_type == "array<double>":
         return f"[x + 0.0 FOR x IN {column}]::VARCHAR"
     return f"to_json({column})::VARCHAR" if "<" in data_type else f"{column}::VARCHAR"

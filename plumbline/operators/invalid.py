@@ -50,14 +50,10 @@ def top_invalid_values(values: DataFrame, limit: int = TOP_VALUES) -> DataFrame:
     return most_frequent(values, ["rule_id"], limit)
 
 
-def extra_columns(rules: Sequence[Rule]) -> list[str]:
-    """The further columns of the rule table, which the reports repeat after their own."""
-    return list(dict.fromkeys(name for rule in rules for name, _ in rule.extras))
-
-
 def invalid_report(values: DataFrame, rules: Sequence[Rule], table: str) -> DataFrame:
     """Invalid values as they are published, each with the column and description of its rule."""
     details = rule_details(rules)
+    extras = dict.fromkeys(name for rule in rules for name, _ in rule.extras)
     return values.select(
         F.lit(table).cast("string").alias("table"),
         "value",
@@ -65,7 +61,7 @@ def invalid_report(values: DataFrame, rules: Sequence[Rule], table: str) -> Data
         details["column"].alias("columnName"),
         details["description"].alias("validityRuleDescription"),
         "rule_id",
-        *[details["extras"][name].alias(name) for name in extra_columns(rules)],
+        *[details["extras"][name].alias(name) for name in extras],
     )
 
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,7 +145,7 @@ def inclusions(tables: Mapping[str, DataFrame], covered: Fraction = Fraction(9,
     )
 
     # A column paired with itself carries its own totals.
-    def own(figure: str, side: str):
+    def own(figure: str, side: str) -> Column:
         return F.max(F.expr(f"IF(a = b, {figure}, NULL)")).over(Window.partitionBy(side))
 
     about = constant(described, "array<struct<table:string,name:string>>")

@@ -44,6 +44,7 @@ WORD_BYTES = 16
 PROSE_BYTES = 32
 MAX_CATEGORIES = 20
 COLUMN = ["source_name", "column"]
+TRIAL = [*COLUMN, "donor"]
 
 
 @dataclass(frozen=True)
@@ -142,25 +143,26 @@ def propose_rules(
         [(*trial, index, donors[index].rule.rule_id) for trial, index in wanted.items()],
         "source_name string, column string, proposed_rule string, donor int, from_rule_id bigint",
     )
-
-    outcome = F.coalesce(
-        *[
-            F.when(F.expr(f"donor = {index}"), F.expr(donors[index].condition_for("text")))
-            for index in sorted(set(wanted.values()))
-        ],
-        F.lit(None).cast("boolean"),
-    )
-    trial_key = [*COLUMN, "donor"]
-    tried = cells.join(F.broadcast(trials.select(trial_key)), COLUMN)
-    # Missing cells only count against a rule that they break.
-    pass_share = "try_divide(count_if(holds), count_if(text IS NOT NULL OR NOT holds))"
     proposals = (
-        evaluated_once(tried, F.struct(present(F.col("value")).alias("text")), *trial_key)
-        .withColumn("holds", outcome)
-        .groupBy(trial_key)
-        .agg(F.expr(f"{pass_share} AS pass_share"))
+        _pass_shares(cells, trials, {index: donors[index] for index in wanted.values()})
         .where(F.col("pass_share") >= min_pass_share)
-        .join(F.broadcast(trials), trial_key)
+        .join(trials, TRIAL)
         .select(*COLUMN, "from_rule_id", "proposed_rule", "pass_share")
     )
     return small_table(spark, meanings, found.schema.toDDL()).join(proposals, COLUMN, "left")
+
+
+def _pass_shares(cells: DataFrame, trials: DataFrame, donors: Mapping[int, Donor]) -> DataFrame:
+    """Try each donor's rule on its columns. Missing cells count only against a rule they break."""
+    outcomes = [
+        F.when(F.expr(f"donor = {index}"), F.expr(donor.condition_for("text")))
+        for index, donor in donors.items()
+    ]
+    tried = cells.join(trials.select(TRIAL), COLUMN)
+    judged = F.expr("count_if(text IS NOT NULL OR NOT holds)")
+    return (
+        evaluated_once(tried, F.struct(present(F.col("value")).alias("text")), *TRIAL)
+        .withColumn("holds", F.coalesce(*outcomes, F.lit(None).cast("boolean")))
+        .groupBy(TRIAL)
+        .agg(share(F.count_if("holds"), judged).alias("pass_share"))
+    )

@@ -48,26 +48,10 @@ def running_totals(
     """
     groups = [named(name) for name in by]
     ordering = [named(name) for name in order]
-    sliced = checkpointed(
-        rows.repartitionByRange(*groups, *ordering).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_group", F.struct(F.lit(0), *groups))
-
-    group = Window.partitionBy("_group")
-    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy("_group", "_slice")
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select(
-            "_group",
-            "_slice",
-            F.count("*").over(group).alias("_slices"),
-            F.struct(*[F.sum(name).over(earlier_slices).alias(name) for name in amounts]).alias(
-                "_carried"
-            ),
-            F.struct(*[F.sum(name).over(group).alias(name) for name in amounts]).alias("_totals"),
-        )
-        .where(F.col("_slices") > 1)
-    )
+    ranges = rows.repartitionByRange(*groups, *ordering)
+    sliced = checkpointed(ranges.selectExpr("*", "spark_partition_id() AS _slice", "true AS _any"))
+    # As one struct, the group joins on null values too. `_any` is its field when `by` is empty.
+    sliced = sliced.withColumn("_group", F.struct("_any", *groups))
 
     in_slice = Window.partitionBy("_slice", *groups).orderBy(*ordering)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -77,10 +61,24 @@ def running_totals(
         through = F.sum(name).over(so_far) + F.coalesce(f"_carried.{name}", F.lit(0))
         overall = F.coalesce(f"_totals.{name}", F.sum(name).over(whole))
         sums += [through.alias(f"{name}_through"), overall.alias(f"{name}_total")]
-    joined = sliced.join(F.broadcast(carried), ["_group", "_slice"], "left")
+    joined = sliced.join(F.broadcast(_across_slices(sliced, amounts)), ["_group", "_slice"], "left")
     return joined.select(*map(named, rows.columns), *sums)
 
 
+def _across_slices(sliced: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Per slice of a group that has several: the sums ``_carried`` into it, and the ``_totals``."""
+    group = Window.partitionBy("_group")
+    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    per_slice = sliced.groupBy("_group", "_slice").agg(*[F.sum(a).alias(a) for a in amounts])
+    return per_slice.select(
+        "_group",
+        "_slice",
+        F.count("*").over(group).alias("_slices"),
+        F.struct(*[F.sum(a).over(earlier).alias(a) for a in amounts]).alias("_carried"),
+        F.struct(*[F.sum(a).over(group).alias(a) for a in amounts]).alias("_totals"),
+    ).where("_slices > 1")
+
+
 def quantile(percent: int, value: str = "value", count: str = "count") -> Column:
     """Aggregate over running totals: the value at position ``n * percent / 100``, rounded up."""
     reached = f"{count} > 0 AND {count}_through * 100 >= {count}_total * {percent}"

@@ -38,6 +38,7 @@ def suggest_repairs(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     per_rule = valid.groupBy("rule_id").agg(
         segments_for(F.count("*")).alias("segments"), F.max(F.length("text")).alias("longest")
     )
+    # One row per rule, so the config bounds its size.
     texts = values.join(F.broadcast(per_rule), "rule_id").where(
         F.length("text") <= F.col("longest") + MAX_EDITS
     )

@@ -72,7 +72,7 @@ def try_suggestions(rows: DataFrame, suggestions: Sequence[Suggestion]) -> DataF
         "rule_id bigint, column string, kind string, low double, high double, allowed string",
     )
     tried = per_rule(rows, as_rules(suggestions).rules, violations=lambda rule: rule.broken)
-    return tried.join(F.broadcast(described), "rule_id").select(
+    return tried.join(described, "rule_id").select(
         *described.columns[1:], F.col("total_count").alias("test_rows"), "violations"
     )
 

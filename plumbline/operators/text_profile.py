@@ -20,16 +20,14 @@ PLACEHOLDERS = ("n/a", "na", "null", "none", "unknown", "tbc", "-", "?", ".")
 
 def text_shapes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The character patterns of code-like columns, such as ``AA9 9AA``, each with an example."""
-    shapes = (
-        text_counts(rows, columns)
-        .groupBy("column", shape("value").alias("shape"))
-        .agg(
-            F.sum("count").alias("count"),
-            F.count("*").alias("distinct_count"),
-            F.min("value").alias("example"),
-        )
+    counts = text_counts(rows, columns)
+    shapes = counts.groupBy("column", shape("value").alias("shape")).agg(
+        F.sum("count").alias("count"),
+        F.count("*").alias("distinct_count"),
+        F.min("value").alias("example"),
     )
-    per_column = text_counts(rows, columns).groupBy("column").agg(F.sum("count").alias("present"))
+    per_column = counts.groupBy("column").agg(F.sum("count").alias("present"))
+    # One row per column, so the schema bounds its size.
     joined = shapes.join(F.broadcast(per_column), "column")
     return joined.withColumn("share", share("count", "present")).drop("present")
 

@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import total
 from plumbline.operators.cells import tagged
-from plumbline.operators.invalid import extra_columns
 from plumbline.operators.validation import CheckedSource
-from plumbline.plans.quality_run import Execution, new_stamp, open_use_case, write_outputs
-from plumbline.runtime import in_parallel
+from plumbline.plans.quality_run import (
+    RUN_SETTINGS,
+    Execution,
+    new_stamp,
+    open_use_case,
+    write_outputs,
+)
+from plumbline.runtime import default_settings, in_parallel
 from plumbline.sources import storage
 from plumbline.sources.catalog import Catalog
 from plumbline.sources.config_files import list_use_cases
@@ -45,7 +50,8 @@ def run_all_use_cases(
     executions = [Execution(spark, root, name, stamp) for name in list_use_cases(spark, root)]
     records = f"{root}/_runs/{stamp}"
     runs = [partial(_run_unless_done, execution, catalog, records) for execution in executions]
-    in_parallel(spark, runs, at_once)
+    with default_settings(spark, RUN_SETTINGS):
+        in_parallel(spark, runs, at_once)
     return spark.read.schema(STATUS_SCHEMA).json(records)
 
 
@@ -76,11 +82,10 @@ def _recorded_status(spark: SparkSession, record: str) -> str | None:
 
 def _output_sizes(execution: Execution, checked: CheckedSource) -> dict[str, int]:
     """Count what was really written, by reading it back."""
-    extras = extra_columns(checked.listable_rules)
     outputs = {
         "summary": execution.summary().select(F.col("total_count").alias("count")),
-        "invalid": execution.invalid_records(extras).select("count"),
-        "top": execution.invalid_records_top(extras).select("count"),
+        "invalid": execution.invalid_records().select("count"),
+        "top": execution.invalid_records_top().select("count"),
     }
     count = {name: F.when(F.col("output") == name, F.col("count")) for name in outputs}
     sizes = tagged(outputs, "output").agg(

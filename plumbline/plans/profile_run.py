@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators.csv_files import CsvFiles
 from plumbline.operators.csv_profile import profile_files
 from plumbline.operators.profile import PROFILE_SCHEMA, profile_tables
+from plumbline.runtime import in_parallel
 from plumbline.sources.drop_folder import read_raw_lines
 from plumbline.sources.sql_tables import Database, append_to_table, read_table
 
@@ -53,14 +55,14 @@ def profile_source(
         return profile_files(CsvFiles.of_raw_lines(read_raw_lines(spark, sources[0])))
     if kind == "parquet":
         names = [path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet") for path in sources]
-        tables = [spark.read.parquet(path) for path in sources]
+        reads = [partial(spark.read.parquet, path) for path in sources]
     elif kind == "sql":
         names = [name.rsplit(".", 1)[-1].strip('`"') for name in sources]
-        tables = [read_table(spark, name, database) for name in sources]
+        reads = [partial(read_table, spark, name, database) for name in sources]
     else:
         raise ValueError(f"the source kind must be one of {SOURCE_KINDS}, not {kind!r}")
     names_differ = len(set(names)) == len(names)
-    return profile_tables(dict(zip(names if names_differ else sources, tables)))
+    return profile_tables(dict(zip(names if names_differ else sources, in_parallel(spark, reads))))
 
 
 def write_profile_parts(profile: DataFrame, folder: str) -> None:

@@ -21,13 +21,21 @@ from plumbline.functions.columns import quoted
 from plumbline.operators import invalid, summary
 from plumbline.operators.metrics import compare_summaries
 from plumbline.operators.validation import CheckedSource, check_source
-from plumbline.runtime import cached, compute, in_parallel
+from plumbline.runtime import cached, compute, default_settings, in_parallel
 from plumbline.sources import storage
 from plumbline.sources.catalog import Catalog
 from plumbline.sources.config_files import read_use_case
-from plumbline.sources.reports import read_report, write_report
+from plumbline.sources.reports import read_report, report_reader, write_report
 
 STAMP = re.compile(r"\d{8}_\d{9}")
+RUN_SETTINGS = {
+    # A statement runs as it stands, so only Spark can split the hot keys of its joins.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Code generated for a long list of rules must stay small enough for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A short list of invalid values should not become one tiny file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def new_stamp(moment: datetime | None = None) -> str:
@@ -83,16 +91,17 @@ class Execution:
     def summary(self) -> DataFrame:
         return read_report(self.spark, f"{self.folder}/summary", summary.REPORT_SCHEMA)
 
-    def invalid_records(self, extras: Sequence[str] = ()) -> DataFrame:
-        """The full list. ``extras`` names the further columns of the rule table, if it has any."""
-        return self._read_list("invalid_records", extras)
+    def invalid_records(self) -> DataFrame:
+        return self._read_list(f"{self.folder}/invalid_records")
 
-    def invalid_records_top(self, extras: Sequence[str] = ()) -> DataFrame:
-        return self._read_list("invalid_records_top", extras)
+    def invalid_records_top(self) -> DataFrame:
+        return self._read_list(f"{self.folder}/invalid_records_top")
 
-    def _read_list(self, name: str, extras: Sequence[str]) -> DataFrame:
-        schema = ", ".join([invalid.REPORT_SCHEMA, *[f"{quoted(e)} string" for e in extras]])
-        return read_report(self.spark, f"{self.folder}/{name}", schema)
+    def _read_list(self, folder: str) -> DataFrame:
+        """After its own columns, a list has any further ones of the rule table, as text."""
+        header = report_reader(self.spark).csv(folder).columns
+        extras = [f"{quoted(name)} string" for name in header[header.index("rule_id") + 1 :]]
+        return read_report(self.spark, folder, ", ".join([invalid.REPORT_SCHEMA, *extras]))
 
 
 def run_use_case(
@@ -130,6 +139,7 @@ def write_outputs(
     """
     spark, rules, table = execution.spark, checked.listable_rules, checked.source.table
     with (
+        default_settings(spark, RUN_SETTINGS),
         cached(summary.summarize(checked.extraction, checked.rules)) as summary_rows,
         cached(invalid.invalid_values(checked.base_rows, rules)) as values,
     ):

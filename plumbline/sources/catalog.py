@@ -61,6 +61,7 @@ class FolderCatalog(Catalog):
         super().__init__(spark)
         self.folder = folder.rstrip("/")
         self._read: dict[str, DataFrame] = {}
+        self._registered: set[str] = set()
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -76,17 +77,20 @@ class FolderCatalog(Catalog):
         return dict(zip(tables, in_parallel(self.spark, reads, workers=8)))
 
     def table_name(self, database: str, table: str) -> str:
+        """Register the table on first use. For a table that the folder lacks, nothing is found."""
         stored = self._stored_names.get(table.lower())
         schema = self[stored].schema if stored else None
         suffix = hashlib.sha256(f"{self.folder} {schema}".encode()).hexdigest()[:12]
         name = super().table_name(f"{database}_{suffix}", table)
         with self._registering:
-            if stored and not self.spark.catalog.tableExists(name):
-                scratch_database(self.spark, database, suffix)
-                path = storage.qualified(self.spark, self.path(stored))
-                self.spark.catalog.createTable(name, path, "parquet", schema)
-            elif stored:
-                self.spark.catalog.refreshTable(name)
+            if stored and name not in self._registered:
+                if self.spark.catalog.tableExists(name):
+                    self.spark.catalog.refreshTable(name)
+                else:
+                    scratch_database(self.spark, database, suffix)
+                    path = storage.qualified(self.spark, self.path(stored))
+                    self.spark.catalog.createTable(name, path, "parquet", schema)
+                self._registered.add(name)
         return name
 
     def extraction(self, source: Source) -> DataFrame:

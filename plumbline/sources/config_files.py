@@ -13,14 +13,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plumbline.config import ConfigError, Rule, RuleSet, Source
-from plumbline.functions.columns import quoted
+from plumbline.functions.columns import named
 from plumbline.runtime import collect_small, in_parallel
 from plumbline.sources import storage
 from plumbline.sources.reports import report_reader
 
-SURPLUS = "_surplus"
+MALFORMED = "_malformed"
 SOURCES_TABLE = (
     "source_id bigint, use_case string, sql_statement string, table_name string,"
     " database_name string, where_clause string"
@@ -48,17 +49,21 @@ class ConfigFormat:
         """Read a file into the table's columns. They may stand in any order, among others."""
         if not storage.exists(spark, path):
             raise FileNotFoundError(path)
-        # People leave trailing cells out. A cell beyond the header, though, is a stray separator.
         reader = report_reader(spark, self.separator).option("mode", "PERMISSIVE")
         known = {header.lower(): name for name, header in self.headers.items()}
-        names = [known.get(header.lower(), header) for header in reader.csv(path).columns]
-        absent = [self.headers[name] for name in self.required if name not in names]
+        names = {header: known.get(header.lower(), header) for header in reader.csv(path).columns}
+        absent = [self.headers[name] for name in self.required if name not in names.values()]
         if absent:
             raise ConfigError(f"{path} lacks the columns {', '.join(absent)}")
-        schema = ", ".join(
-            f"{quoted(name)} {'bigint' if name == self.id_column else 'string'}" for name in names
-        )
-        return reader.schema(f"{schema}, {SURPLUS} string").csv(path)
+        schema = T.StructType()
+        for header, name in names.items():
+            schema.add(header, T.LongType() if name == self.id_column else T.StringType())
+        lines = reader.csv(
+            path, schema.add(MALFORMED, T.StringType()), columnNameOfCorruptRecord=MALFORMED
+        ).toDF(*names.values(), MALFORMED)
+        # People leave trailing cells out, and that is no fault.
+        is_short = F.isnull(named(lines.columns[-2]))
+        return lines.withColumn(MALFORMED, F.when(~is_short, named(MALFORMED)))
 
     def write(
         self, spark: SparkSession, path: str, columns: Sequence[str], rows: Iterable[Mapping]
@@ -109,8 +114,8 @@ def _by_use_case(table: DataFrame) -> dict[str | None, list[dict]]:
     grouped = defaultdict(list)
     for row in collect_small(table, "config rows"):
         cells = row.asDict()
-        if cells.pop(SURPLUS, None) is not None:
-            raise ConfigError(f"a line has more cells than the header: {list(row)}")
+        if line := cells.pop(MALFORMED, None):
+            raise ConfigError(f"too many cells, or an id that is no number: {line}")
         grouped[cells.pop("use_case", None)].append(cells)
     return grouped
 

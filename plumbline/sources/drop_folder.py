@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.operators.joins import lookup_join, measured
-from plumbline.runtime import checkpointed, in_parallel, small_table
+from plumbline.runtime import checkpointed, default_settings, in_parallel, small_table
 from plumbline.sources import storage
 
 BYTES_PER_FILE = 128 << 20
 RAW_LINES = "file_name string, _split bigint, line_text string"
 STRICT = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+# Stops Spark from probing a pattern for the log of a streaming sink, and warning when it fails.
+PLAIN_FILES = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -34,7 +36,8 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
         path = f"{path.rstrip('/')}/*.csv"
     if not storage.matches_anything(spark, path):
         return small_table(spark, [], RAW_LINES)
-    return _with_origin(spark.read.options(**STRICT).text(path))
+    with default_settings(spark, PLAIN_FILES):
+        return _with_origin(spark.read.options(**STRICT).text(path))
 
 
 def watch_raw_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,6 @@ def report_reader(spark: SparkSession, separator: str = ",") -> DataFrameReader:
     )
 
 
-def read_report(spark: SparkSession, folder: str | list[str], ddl: str) -> DataFrame:
+def read_report(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
     """Read written reports back with their schema."""
     return report_reader(spark).schema(ddl).csv(folder)

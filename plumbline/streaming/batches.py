@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.runtime import compute
 
-ROCKSDB = {
+# For state that grows with the data. Spark's default would keep all of it on the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -40,22 +40,6 @@ def start_loading(
     )
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in the block keep their state in RocksDB, unless the session says otherwise.
-
-    Spark's default keeps all state on the heap, which does not suit state that grows with the data.
-    """
-    unset = [name for name in ROCKSDB if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, ROCKSDB[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def discard(rows: DataFrame) -> None:
     """Run a batch whose output is already stored; a stateful query saves its state only then."""
     compute(rows)

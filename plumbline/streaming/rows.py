@@ -23,9 +23,10 @@ from plumbline.operators.invalid import (
 )
 from plumbline.operators.monitoring import TOLERATED_SHARE, in_breach
 from plumbline.operators.rule_stats import per_rule
+from plumbline.runtime import default_settings
 from plumbline.sources.keyed_table import KeyedTable
 from plumbline.sources.load_log import LoadLog, pin_definition
-from plumbline.streaming.batches import discard, start_loading, state_on_disk
+from plumbline.streaming.batches import STATE_ON_DISK, discard, start_loading
 
 
 class QuarantineRouter:
@@ -66,7 +67,7 @@ class TopInvalidValues:
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         counts = invalid_values(stream, self.rules.rules)
-        with state_on_disk(stream.sparkSession):
+        with default_settings(stream.sparkSession, STATE_ON_DISK):
             return start_loading(counts, self.folder, self._refresh, every, "update")
 
     def rows(self) -> DataFrame:
@@ -75,7 +76,8 @@ class TopInvalidValues:
 
     def _refresh(self, load: str, changed: DataFrame) -> None:
         if load in self._log:
-            return discard(changed)
+            discard(changed)
+            return
         top = top_invalid_values(changed, self.limit)
         if len(self._log):
             both = top.unionByName(self._log.latest("top")).repartition(1)
@@ -118,6 +120,7 @@ class WindowedValidity:
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start two queries: one keeps the windows current, one writes the set-aside rows."""
         rules = self.rules.rules
+        # Judged before the window repeats each row, so that every rule is evaluated once.
         judged = stream.where(self._is_timely).withColumns(
             {f"_holds_{index}": rule.holds for index, rule in enumerate(rules)}
         )
@@ -145,7 +148,8 @@ class WindowedValidity:
 
     def _update(self, load: str, changed: DataFrame) -> None:
         if load in self._windows:
-            return discard(changed)
+            discard(changed)
+            return
         self._windows.upsert(load, changed.withColumn("alert", self._is_alert))
 
     def _set_aside(self, load: str, rows: DataFrame) -> None:

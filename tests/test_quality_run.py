@@ -54,7 +54,7 @@ def test_a_run_writes_three_outputs_from_catalog_tables(spark, tmp_path):
     summary = [(r["column"], r["unique"], r["invalid"]) for r in written(folder / "summary")]
     assert summary == [("id", "2", ""), ("price", "", "2"), ("price", "", "1")]
     assert [row["owner"] for row in written(folder / "invalid_records_top")] == ["sales"]
-    listed = execution.invalid_records(extras=["owner"])
+    listed = execution.invalid_records()
     assert_rows(listed, [("orders", "-1", 2, "price", "positive", 2, "sales")])
 
 
@@ -74,6 +74,7 @@ def test_a_rerun_replaces_its_own_stamp_only(spark, tmp_path):
         {"rules": "1;absent;0;;\n"},
         {"rules": "1;price;0;price >;\n"},
         {"rules": "1;price;0;;\n1;id;0;;\n"},
+        {"rules": "1;price;0;price > 0;positive; not zero\n"},
         {"rules": "", "statement": "SELECT * FROM absent"},
         {"rules": "", "where": "absent = 1"},
         {"rules": "", "header": "id,columnName\n"},
