@@ -14,17 +14,27 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline import insurance
+from plumbline.operators import csv_profile
+from plumbline.operators.csv_files import CsvFiles, malformed_lines
 from plumbline.operators.invalid import TOP_VALUES
 from plumbline.operators.validation import FAULTS, validate_config
 from plumbline.plans.all_use_cases import FAILED, run_all_use_cases
 from plumbline.plans.profile_run import SOURCE_KINDS, TARGET_KINDS, run_profile
 from plumbline.plans.quality_run import compare_latest, new_stamp, run_use_case
+from plumbline.plans.typed_load import TypedFeed
 from plumbline.sources.catalog import Catalog, FolderCatalog
 from plumbline.sources.config_files import list_use_cases, read_use_case
+from plumbline.sources.drop_folder import number_lines, read_raw_lines
 from plumbline.sources.sql_tables import Database
 
 OK, FOUND_PROBLEMS, CANNOT_RUN = 0, 1, 2
 SHOWN_ROWS = 200
+FILE_CHECKS = {
+    "malformed": malformed_lines,
+    "cell-types": csv_profile.cell_types,
+    "drift": csv_profile.schema_drift,
+    "feeds": csv_profile.profile_feeds,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -64,6 +74,14 @@ def _show(rows: DataFrame, problem: str) -> int:
     return OK if rows.where(problem).isEmpty() else FOUND_PROBLEMS
 
 
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> int:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(SHOWN_ROWS, truncate=80)
+    return OK
+
+
 def _run(options: argparse.Namespace) -> int:
     execution = run_use_case(
         _session(),
@@ -117,6 +135,18 @@ def _profile(options: argparse.Namespace) -> int:
     return OK
 
 
+def _check_files(options: argparse.Namespace) -> int:
+    lines = number_lines(read_raw_lines(_session(), options.path))
+    return _deliver(FILE_CHECKS[options.check](CsvFiles.of_lines(lines)), options)
+
+
+def _load(options: argparse.Namespace) -> int:
+    feed = TypedFeed(_session(), options.into, options.schema)
+    feed.load(number_lines(read_raw_lines(_session(), options.path)))
+    print(f"{feed.records().count()} records, {feed.quarantine().count()} lines in quarantine")
+    return OK
+
+
 def _list_reports(_: argparse.Namespace) -> int:
     for name, job in sorted(report_jobs().items()):
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
@@ -127,12 +157,7 @@ def _report(options: argparse.Namespace) -> int:
     jobs = report_jobs()
     if options.name not in jobs:
         raise ValueError(f"no report is called {options.name}; 'plumbline reports' lists them")
-    rows = jobs[options.name](_session(), options.tables)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show(SHOWN_ROWS, truncate=80)
-    return OK
+    return _deliver(jobs[options.name](_session(), options.tables), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -147,6 +172,8 @@ def _parser() -> argparse.ArgumentParser:
     root = {"help": "the folder that has one folder per use case"}
     tables = {"help": "a folder of <table>.parquet to use instead of the session's catalog"}
     stamp = {"help": "YYYYMMDD_HHMMSSmmm of an earlier run to repeat or resume"}
+    files = {"help": "a folder of CSV files, one file, or a pattern"}
+    output = {"help": "a new folder for the whole result as Parquet; else its first rows are shown"}
 
     argument = command("run", _run, "check one use case and write its three outputs")
     argument("root", **root)
@@ -179,10 +206,20 @@ def _parser() -> argparse.ArgumentParser:
     argument("--split-on", help="the column by which a JDBC source is read in parallel")
     argument("--connections", type=int, default=8, help="JDBC connections at a time")
 
+    argument = command("check-files", _check_files, "examine delivered CSV files")
+    argument("check", choices=FILE_CHECKS)
+    argument("path", **files)
+    argument("--output", **output)
+
+    argument = command("load", _load, "load new CSV files into a typed table")
+    argument("path", **files)
+    argument("--schema", required=True, help="such as 'paid_on date, amount decimal(12,2)'")
+    argument("--into", required=True, help="the folder of the table and its quarantine")
+
     command("reports", _list_reports, "list the ready-made reports on the insurer's tables")
 
     argument = command("report", _report, "run one ready-made report")
     argument("name")
     argument("tables", help="a folder of <table>.parquet")
-    argument("--output", help="a new folder to write the result to as Parquet")
+    argument("--output", **output)
     return parser

@@ -201,6 +201,7 @@ def cells(data: str, columns: Mapping[str, str], keep: str = "") -> str:
 
 
 def config(use_case: str) -> str:
+    """A use case's lines that name a column."""
     return f"SELECT * FROM dq_rules WHERE use_case = '{use_case}' AND column_name IS NOT NULL"
 
 
@@ -209,6 +210,7 @@ def flagged_columns(use_case: str) -> str:
 
 
 def rules(lines: str) -> str:
+    """The lines that have a condition."""
     return f"""
         SELECT rule_id, column_name AS "column", validity_rule_description
         FROM ({lines}) WHERE trim(validity_rule, ' ') <> ''

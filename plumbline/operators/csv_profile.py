@@ -91,6 +91,7 @@ def schema_drift(files: CsvFiles) -> DataFrame:
         .selectExpr(*key, "`column`", f"{DATA_TYPE} AS type")
     )
 
+    # This window holds one row per file, not per line.
     by_name = Window.partitionBy("feed").orderBy(F.substring_index("delivery", "/", -1), "delivery")
     sequence = (
         files.headers.select(feed_name().alias("feed"), delivery_path().alias("delivery"))

@@ -13,8 +13,9 @@ aggregations, which shrink them before the shuffle.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 from math import ceil, prod
 from typing import NamedTuple
@@ -74,28 +75,10 @@ def near_dependencies(
         return small_table(rows.sparkSession, [], SCHEMA)
 
     allowed = tolerated * size["rows"]
-    homed = combos.select("*", F.posexplode("cells").alias("home", "value"))
-    address = F.xxhash64("home", "value").alias("address")
-    with cached(homed.groupBy("home", "value").count()) as per_value:
-        values = dict(per_value.groupBy("home").count().collect())
-        too_many = per_value.where(F.col("count") > rows_per_bucket)
-        crowded, crowded_bytes = measured(too_many.select(address))
-    candidates = _candidates(values, max_determinant, allowed)
-
-    def part(how: str) -> DataFrame:
-        addressed = homed.select("home", "cells", "count", address)
-        return lookup_join(addressed, crowded, ["address"], how, lookup_bytes=crowded_bytes)
-
-    groups = _count_in_buckets(part("left_anti"), candidates, size["combos"], rows_per_bucket)
-    if crowded_bytes:
-        many_valued = {column for column, count in values.items() if count >= MANY_VALUES}
-        others = _count_by_aggregation(part("left_semi"), candidates, len(names), many_valued)
-        groups = groups.union(others)
-    totals = groups.groupBy("candidate").agg(F.sum("groups"), F.sum("kept")).collect()
-
+    choose = partial(_candidates, max_determinant=max_determinant, allowed=allowed)
     holding = {
-        candidates[number]: (group_count, size["rows"] - kept)
-        for number, group_count, kept in totals
+        candidate: (group_count, size["rows"] - kept)
+        for candidate, group_count, kept in _count(combos, size["combos"], choose, rows_per_bucket)
         if size["rows"] - kept <= allowed
     }
     minimal = [
@@ -124,6 +107,38 @@ def _candidates(values: dict[int, int], max_determinant: int, allowed: Fraction)
     return [Candidate(number, *candidate) for number, candidate in enumerate(possible)]
 
 
+def _count(
+    combos: DataFrame,
+    combo_count: int,
+    choose: Callable[[dict[int, int]], list[Candidate]],
+    rows_per_bucket: int,
+) -> list[tuple[Candidate, int, int]]:
+    """Each candidate with its groups and its rows without violation.
+
+    ``combos`` has the different rows as ``cells``, with their ``count``. ``choose`` picks the
+    candidates, given the number of values in each column.
+    """
+    homed = combos.select("*", F.posexplode("cells").alias("home", "value"))
+    address = F.xxhash64("home", "value").alias("address")
+    with cached(homed.groupBy("home", "value").count()) as per_value:
+        values = dict(per_value.groupBy("home").count().collect())
+        too_many = per_value.where(F.col("count") > rows_per_bucket)
+        crowded, crowded_bytes = measured(too_many.select(address))
+    candidates = choose(values)
+
+    def part(how: str) -> DataFrame:
+        addressed = homed.select("home", "cells", "count", address)
+        return lookup_join(addressed, crowded, ["address"], how, lookup_bytes=crowded_bytes)
+
+    groups = _count_in_buckets(part("left_anti"), candidates, combo_count, rows_per_bucket)
+    if crowded_bytes:
+        many_valued = {column for column, count in values.items() if count >= MANY_VALUES}
+        others = _count_by_aggregation(part("left_semi"), candidates, len(values), many_valued)
+        groups = groups.union(others)
+    totals = groups.groupBy("candidate").agg(F.sum("groups"), F.sum("kept"))
+    return [(candidates[number], *counts) for number, *counts in totals.collect()]
+
+
 def _count_in_buckets(
     homed: DataFrame, candidates: list[Candidate], rows_per_home: int, rows_per_bucket: int
 ) -> DataFrame:

@@ -145,21 +145,10 @@ def drift(
     rows = nan_as_null(rows).withColumn("_period", period).where("_period IS NOT NULL")
     periods = sorted(row[0] for row in collect_small(rows.select("_period").distinct(), "periods"))
     calendar = F.lit(periods).cast(f"array<{rows.schema['_period'].dataType.simpleString()}>")
-
-    def entry(name: str, category: str = "NULL", measure: str = "NULL") -> str:
-        return (
-            f"struct({string_literal(name)} AS `column`, string({category}) AS category,"
-            f" double({measure}) AS measure)"
-        )
-
-    entries = [
-        entry(name, category=short_text_sql(text_sql(quoted(name), type_of(rows, name))))
-        for name in categories
-    ] + [entry(name, measure=quoted(name)) for name in measures]
     is_category = F.col("column").isin(*categories)
     index = F.array_position(calendar, F.col("_period")).cast("int").alias("index")
     per_period = (
-        unnest(rows, F.expr(f"array({', '.join(entries)})"), index)
+        unnest(rows, _drift_cells(rows, categories, measures), index)
         .groupBy("column", "index", "category", "measure")
         .agg(F.count_if(is_category | F.isnotnull("measure")).alias("n"))
     )
@@ -184,3 +173,19 @@ def drift(
             F.when(distance > 1, 1.0).otherwise(distance).alias("distance"),
         )
     )
+
+
+def _drift_cells(rows: DataFrame, categories: Sequence[str], measures: Sequence[str]) -> Column:
+    """A row's cells, each with its ``column`` and either a ``category`` or a ``measure``."""
+
+    def entry(name: str, category: str = "NULL", measure: str = "NULL") -> str:
+        return (
+            f"struct({string_literal(name)} AS `column`, string({category}) AS category,"
+            f" double({measure}) AS measure)"
+        )
+
+    entries = [
+        entry(name, category=short_text_sql(text_sql(quoted(name), type_of(rows, name))))
+        for name in categories
+    ] + [entry(name, measure=quoted(name)) for name in measures]
+    return F.expr(f"array({', '.join(entries)})")

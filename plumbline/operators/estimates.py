@@ -1,4 +1,8 @@
-"""Cheaper stand-ins for the exact checks: sketches and samples whose size does not grow."""
+"""Cheaper stand-ins for the exact checks: sketches and samples whose size does not grow.
+
+Every task makes one sketch per group. They are merged in two steps, first within each of many
+lanes, because a single task would otherwise read the sketches of all tasks of a large scan.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +15,7 @@ from plumbline.config import Rule
 from plumbline.functions.columns import constant, named, quoted, share, type_of
 from plumbline.functions.keys import hash_sql
 from plumbline.functions.rules import rule_details
-from plumbline.functions.text import string_literal
-from plumbline.operators.cells import every_position, name_at_position, unnest
+from plumbline.operators.cells import every_position, name_at_position, number_cells, unnest
 from plumbline.operators.invalid import breaches
 from plumbline.operators.profile import MEASURABLE, nan_as_null
 from plumbline.operators.rule_stats import per_rule
@@ -21,8 +24,14 @@ from plumbline.operators.rule_stats import per_rule
 SKETCH_BITS = 14
 # With this many rows' worth of values, a share's standard error is below 0.003.
 SAMPLED_VALUES = 1 << 17
-QUANTILE_ACCURACY = 4_000
+# A KLL sketch of this size is off by less than 0.02% of the positions, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 16_384
 TRACKED_VALUES = 1_000
+MERGE_LANES = 512
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % MERGE_LANES).alias("_lane")
 
 
 def _hashed_cells(rows: DataFrame, columns: Sequence[str], *keep: Column) -> DataFrame:
@@ -35,38 +44,45 @@ def _hashed_cells(rows: DataFrame, columns: Sequence[str], *keep: Column) -> Dat
             f"struct({position} AS _position, {hash_sql(value, data_type)} AS hash,"
             f" double({number}) AS number)"
         )
-    return unnest(rows, F.expr(f"array({', '.join(entries)})"), *keep)
+    cells = unnest(rows, F.expr(f"array({', '.join(entries)})"), *keep)
+    return cells.withColumn("is_null", F.isnull("hash"))
+
+
+def _sketches(cells: DataFrame, *by: str) -> DataFrame:
+    """Per group of hashed cells: its nulls, and the count, sketch and range of its values."""
+    per_lane = cells.groupBy(*by, _lane()).agg(
+        F.count_if("is_null").alias("null_count"),
+        F.count("hash").alias("present"),
+        F.hll_sketch_agg("hash", SKETCH_BITS).alias("sketch"),
+        F.min("number").alias("min"),
+        F.max("number").alias("max"),
+    )
+    return per_lane.groupBy(*by).agg(
+        F.sum("null_count").alias("null_count"),
+        F.sum("present").alias("present"),
+        F.hll_union_agg("sketch").alias("sketch"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+    )
 
 
 def estimated_profile(rows: DataFrame) -> DataFrame:
     """A profile whose unique counts are HyperLogLog estimates. No value is shuffled."""
-    cells = _hashed_cells(nan_as_null(rows), rows.columns).withColumn("is_null", F.isnull("hash"))
+    cells = _hashed_cells(nan_as_null(rows), rows.columns)
     no_rows = every_position(rows.sparkSession, len(rows.columns))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("hash", SKETCH_BITS))
-    figures = {
-        "null_count": F.count_if("is_null"),
-        "unique_estimate": F.least(F.count("hash"), estimate),
-        "min": F.min("number"),
-        "max": F.max("number"),
-    }
-    return (
-        cells.unionByName(no_rows, allowMissingColumns=True)
-        .groupBy("_position")
-        .agg(*[figure.alias(name) for name, figure in figures.items()])
-        .select(name_at_position(rows.columns), *figures)
+    return _sketches(cells.unionByName(no_rows, allowMissingColumns=True), "_position").select(
+        name_at_position(rows.columns),
+        "null_count",
+        F.least("present", F.hll_sketch_estimate("sketch")).alias("unique_estimate"),
+        "min",
+        "max",
     )
 
 
 def daily_sketches(rows: DataFrame, columns: Sequence[str], day: Column) -> DataFrame:
     """Per column and ``day``, its ``present`` rows and a ``sketch`` of at most 17 kB."""
-    return (
-        _hashed_cells(rows, columns, day.alias("day"))
-        .groupBy("_position", "day")
-        .agg(
-            F.count("hash").alias("present"), F.hll_sketch_agg("hash", SKETCH_BITS).alias("sketch")
-        )
-        .select(name_at_position(columns), "day", "present", "sketch")
-    )
+    sketches = _sketches(_hashed_cells(rows, columns, day.alias("day")), "_position", "day")
+    return sketches.select(name_at_position(columns), "day", "present", "sketch")
 
 
 def unique_counts_by_span(sketches: DataFrame, trailing_days: int = 28) -> DataFrame:
@@ -134,18 +150,25 @@ def estimated_quantiles(
     """Percentiles per group from mergeable sketches. Each estimate is a value of the column."""
     wanted = sorted(percentiles)
     shares = ", ".join(f"{percentile / 100}D" for percentile in wanted)
-    entries = [
-        f"struct({string_literal(name)} AS `column`, count({quoted(name)}) AS present,"
-        f" percentile_approx(double({quoted(name)}) + 0.0D, array({shares}), {QUANTILE_ACCURACY})"
-        " AS estimates)"
-        for name in columns
-    ]
-    groups = [named(name) for name in by]
-    sketches = F.expr(f"array({', '.join(entries)}) AS _columns")
-    wide = nan_as_null(rows).groupBy(*groups).agg(sketches)
-    long = wide.select(*groups, F.inline_outer("_columns"))
-    return long.select("*", F.posexplode("estimates").alias("_index", "estimate")).select(
-        *groups, "column", F.get(F.lit(wanted), "_index").alias("percentile"), "present", "estimate"
+    groups = [*map(named, by), "column"]
+    merged = f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"
+    sketched = (
+        number_cells(nan_as_null(rows), columns, *map(named, by))
+        .where("value IS NOT NULL")
+        .groupBy(*groups, _lane())
+        .agg(
+            F.expr("count(*) AS present"),
+            F.expr(f"kll_sketch_agg_double(value + 0.0D, {QUANTILE_SKETCH_SIZE}) AS sketch"),
+        )
+        .groupBy(*groups)
+        .agg(
+            F.expr("sum(present) AS present"),
+            F.expr(f"kll_sketch_get_quantile_double({merged}, array({shares})) AS estimate"),
+        )
+    )
+    answers = F.arrays_zip(F.lit(wanted).alias("percentile"), "estimate")
+    return unnest(sketched, answers, *groups, "present").select(
+        *groups, "percentile", "present", "estimate"
     )
 
 
@@ -161,11 +184,17 @@ def frequent_invalid_values(
     tracked = max(TRACKED_VALUES, int(14 / min_share))
     sketched = (
         breaches(rows, rules)
-        .groupBy(F.col("dq_rule_id").alias("rule_id"))
+        .groupBy(F.col("dq_rule_id").alias("rule_id"), _lane())
         .agg(
             F.expr("count(*) AS broken"),
-            F.expr(f"approx_top_k(dq_value, {listed}, {tracked}) AS frequent"),
+            F.expr(f"approx_top_k_accumulate(dq_value, {tracked}) AS sketch"),
+        )
+        .groupBy("rule_id")
+        .agg(
+            F.expr("sum(broken) AS broken"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
         )
+        .withColumn("frequent", F.expr(f"approx_top_k_estimate(sketch, {listed})"))
     )
     return (
         sketched.select("rule_id", "broken", F.inline_outer("frequent"))

@@ -81,6 +81,7 @@ def link_tally(tables: Mapping[str, DataFrame], links: Sequence[Link]) -> DataFr
 
 
 def orphan_values(tally: DataFrame) -> DataFrame:
+    """The values without a parent, per link and with their row counts."""
     return tally.where("state = 'orphan'").drop("state")
 
 
@@ -134,6 +135,7 @@ def inclusions(tables: Mapping[str, DataFrame], covered: Fraction = Fraction(9,
         described += [{"table": table, "name": f"{table}.{column}"} for column in columns]
 
     per_value = union_all(cells).where(IS_PRESENT).groupBy(*VALUE_KEY).count()
+    # By now a value has one row per column that holds it, so the schema bounds this list.
     holders = F.sort_array(F.collect_list("_position").over(Window.partitionBy(*SLOTS)))
     pairs = (
         per_value.select(F.col("_position").alias("a"), "count", holders.alias("holders"))

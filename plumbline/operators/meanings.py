@@ -8,18 +8,19 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plumbline.config import Rule
-from plumbline.functions.columns import find_field, named, quoted, share, total, type_of
+from plumbline.functions.columns import find_field, named, quoted, share, total
 from plumbline.functions.csv_cells import ISO_DATE, ISO_TIME, REAL_NUMBER, WHOLE_NUMBER, present
 from plumbline.functions.text import shape
 from plumbline.operators.cells import evaluated_once
 from plumbline.operators.validation import sound_rules
-from plumbline.runtime import collect_small, small_table
+from plumbline.runtime import collect_small, in_parallel, small_table
 
 # What whole values of each meaning look like, the most specific first. Beyond its first character,
 # a value that is neither short nor a plain word is only seen as its shape, such as +999 9999.
@@ -69,12 +70,15 @@ class Donor:
 
 def find_donors(tables: Mapping[str, DataFrame], rules: Iterable[tuple[str, Rule]]) -> list[Donor]:
     """Those of some rules, each given with its table, that can be lent."""
-    return [
-        Donor(table, rule, type_of(tables[table], rule.column))
-        for table, rule in rules
-        if find_field(tables[table], rule.column)
-        and sound_rules(tables[table].select(named(rule.column)), [rule])
-    ]
+
+    def as_donor(table: str, rule: Rule) -> Donor | None:
+        field = find_field(tables[table], rule.column)
+        if field and sound_rules(tables[table].select(named(field.name)), [rule]):
+            return Donor(table, rule, field.dataType)
+        return None
+
+    spark = next(iter(tables.values())).sparkSession
+    return list(filter(None, in_parallel(spark, [partial(as_donor, *rule) for rule in rules])))
 
 
 def column_meanings(cells: DataFrame, min_share: float = 0.8) -> DataFrame:

@@ -48,24 +48,9 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     described, cells = [], []
     for name, rows in tables.items():
         cells.append(key_cells(nan_as_null(rows), rows.columns, first_position=len(described)))
-        described += [
-            {
-                "source_name": name,
-                "position": position,
-                "column": field.name,
-                "data_type": field.dataType.simpleString(),
-                "measurable": isinstance(field.dataType, MEASURABLE),
-            }
-            for position, field in enumerate(rows.schema, 1)
-        ]
-    about = F.get(
-        constant(
-            described,
-            "array<struct<source_name:string,position:int,column:string,data_type:string,"
-            "measurable:boolean>>",
-        ),
-        "_position",
-    )
+        described += [_about(name, *column) for column in enumerate(rows.schema, 1)]
+    fields = "source_name:string,position:int,column:string,data_type:string,measurable:boolean"
+    about = F.get(constant(described, f"array<struct<{fields}>>"), "_position")
     as_number = F.expr("coalesce(double(_whole), _real, try_cast(_text AS DOUBLE))")
     number = F.when(about["measurable"], as_number)
     no_rows = every_position(cells[0].sparkSession, len(described)).withColumn("count", F.lit(0))
@@ -94,6 +79,16 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _about(table: str, position: int, field: T.StructField) -> dict:
+    return {
+        "source_name": table,
+        "position": position,
+        "column": field.name,
+        "data_type": field.dataType.simpleString(),
+        "measurable": isinstance(field.dataType, MEASURABLE),
+    }
+
+
 def profile_nested(rows: DataFrame) -> DataFrame:
     """The profile of every ``field`` inside the lists, structs and maps of a table.
 

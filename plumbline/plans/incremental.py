@@ -38,6 +38,7 @@ class RunningSummary:
         self._history = LoadLog(spark, f"{folder}/history")
 
     def add(self, load: str, rows: DataFrame) -> None:
+        """Count a load's values into the store, and append the new summary to the history."""
         if load in self._history:
             return
         self._values.require_in_step(load, self._history)
@@ -65,6 +66,7 @@ class RunningSummary:
         return self._history.read("summary")
 
     def latest(self) -> DataFrame:
+        """The summary of all loads so far."""
         return self._history.latest("summary").drop("load")
 
     def _added_to_latest(self, changes: DataFrame) -> DataFrame:
@@ -100,6 +102,7 @@ class DailyRuleMetrics:
         )
 
     def rows(self) -> DataFrame:
+        """One row per day and rule; rows without an event time form the null day."""
         valid_pct = share("valid_count", "total_count").alias("valid_pct")
         counts = self._table.rows()
         return counts.select("day", "rule_id", *self.COUNTS, valid_pct, "last_loaded_on")

@@ -59,12 +59,15 @@ class LoadGate:
         self._decisions.upsert(f"audit-{len(self._decisions)}", decided.coalesce(1))
 
     def decisions(self) -> DataFrame:
+        """The latest audit of each day."""
         return self._decisions.rows()
 
     def published(self) -> DataFrame:
+        """The rows of the days on record as published."""
         return self._read("published")
 
     def held(self) -> DataFrame:
+        """The rows of the days on record as held."""
         return self._read("held")
 
     def _file(self, dated: DataFrame, area: str, days: list[date]) -> None:

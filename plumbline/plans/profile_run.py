@@ -73,5 +73,6 @@ def write_profile_parts(profile: DataFrame, folder: str) -> None:
 
 
 def read_profile_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The profiles in a folder target."""
     stored = spark.read.schema(PROFILE_SCHEMA).parquet(folder)
     return stored.select("source_name", *stored.drop("source_name").columns)

@@ -83,18 +83,22 @@ class Execution:
         )
 
     def mark_finished(self) -> None:
+        """Record that the outputs are whole. Comparisons pass over unfinished executions."""
         storage.write_text(self.spark, f"{self.folder}/_FINISHED", "")
 
     def is_finished(self) -> bool:
         return storage.exists(self.spark, f"{self.folder}/_FINISHED")
 
     def summary(self) -> DataFrame:
+        """The written summary, read back with its schema."""
         return read_report(self.spark, f"{self.folder}/summary", summary.REPORT_SCHEMA)
 
     def invalid_records(self) -> DataFrame:
+        """The written list of all invalid values."""
         return self._read_list(f"{self.folder}/invalid_records")
 
     def invalid_records_top(self) -> DataFrame:
+        """The written list of each rule's most frequent invalid values."""
         return self._read_list(f"{self.folder}/invalid_records_top")
 
     def _read_list(self, folder: str) -> DataFrame:

@@ -44,6 +44,7 @@ class Catalog:
         return self.spark.sql(source.statement)
 
     def base_table(self, source: Source) -> DataFrame:
+        """The source's table, before its filter."""
         return self.spark.table(self.table_name(source.database, source.table))
 
 

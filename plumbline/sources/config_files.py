@@ -160,10 +160,12 @@ def rules_of(rules: DataFrame, use_case: str | None = None) -> RuleSet:
 
 
 def sources_by_use_case(sources: DataFrame) -> dict[str, Source]:
+    """The active source of every use case in a registry."""
     return {name: _active_source(rows) for name, rows in _by_use_case(sources).items()}
 
 
 def rules_by_use_case(rules: DataFrame) -> dict[str, RuleSet]:
+    """The rule set of every use case in a rule table."""
     return {name: _rule_set(rows) for name, rows in _by_use_case(rules).items()}
 
 

@@ -54,6 +54,7 @@ class LoadLog:
         return load in self._parts
 
     def part_of(self, load: str) -> int:
+        """The number of a recorded load, counted from 0."""
         return self._parts[load]
 
     def append(self, load: str, **tables: DataFrame) -> None:

@@ -24,6 +24,7 @@ class Database:
 
 
 def read_table(spark: SparkSession, table: str, database: Database | None = None) -> DataFrame:
+    """A whole table, from the session's catalog unless a database is given."""
     if database is None:
         return spark.table(table)
 

@@ -27,10 +27,12 @@ class FileProfiler:
         self._log = LoadLog(spark, folder)
 
     def start(self, watched_folder: str, every: str | None = None) -> StreamingQuery:
+        """Profile the files that are new, and stop or keep watching at an interval."""
         lines = watch_raw_lines(self.spark, watched_folder)
         return start_loading(lines, self.folder, self._add, every)
 
     def profiles(self) -> DataFrame:
+        """One row per profiled file and column."""
         if not len(self._log):
             return small_table(self.spark, [], PROFILE_SCHEMA)
         return self._log.read("profiles")

@@ -38,12 +38,15 @@ class QuarantineRouter:
         self._log = LoadLog(spark, folder)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Route what has arrived, and stop or go on at an interval."""
         return start_loading(stream, self.folder, self._route, every)
 
     def clean(self) -> DataFrame:
+        """The rows that broke no rule."""
         return self._log.read("clean")
 
     def quarantine(self) -> DataFrame:
+        """The other rows, with their ``dq_broken_rules``."""
         return self._log.read("quarantine")
 
     def _route(self, load: str, rows: DataFrame) -> None:
@@ -66,11 +69,13 @@ class TopInvalidValues:
         self._log = LoadLog(spark, folder)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Count what has arrived, and stop or go on at an interval."""
         counts = invalid_values(stream, self.rules.rules)
         with default_settings(stream.sparkSession, STATE_ON_DISK):
             return start_loading(counts, self.folder, self._refresh, every, "update")
 
     def rows(self) -> DataFrame:
+        """The top list after the last batch."""
         column = rule_details(self.rules.rules)["column"].alias("column")
         return self._log.latest("top").select("rule_id", "rank", column, "value", "count")
 
@@ -138,6 +143,7 @@ class WindowedValidity:
         ]
 
     def rows(self) -> DataFrame:
+        """The counts and the ``alert`` of every window and rule so far."""
         return self._windows.rows().select(
             "window_start", "rule_id", "total_count", "valid_count", "broken", "alert"
         )

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from plumbline import ConfigError
+from plumbline import ConfigError, cli
 from plumbline.functions.csv_cells import cell_kind, raw_cells, unquoted
 from plumbline.operators import csv_profile
 from plumbline.operators.csv_files import CsvFiles, malformed_lines
@@ -169,3 +169,13 @@ def test_a_typed_load_takes_each_file_once_and_sets_misfits_aside(spark, archive
     assert_rows(problems, [("overlong", 1), ("day", 3), ("amount", 3), ("ok", 1)])
     with pytest.raises(ConfigError):
         TypedFeed(spark, str(tmp_path), "day string")
+
+
+@pytest.mark.usefixtures("spark")
+def test_files_are_examined_and_loaded_from_the_command_line(tmp_path, capsys):
+    (tmp_path / "p_1.csv").write_text("n,m\n1,2\nx\n")
+    assert cli.main(["check-files", "malformed", str(tmp_path)]) == cli.OK
+    assert "short" in capsys.readouterr().out
+    for _ in range(2):
+        cli.main(["load", str(tmp_path), "--schema", "n int", "--into", str(tmp_path / "typed")])
+        assert capsys.readouterr().out == "1 records, 1 lines in quarantine\n"

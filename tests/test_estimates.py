@@ -78,6 +78,13 @@ def test_estimated_percentiles_are_values_near_their_position(spark, data_root):
         assert first - n / 1000 - 1 <= n * percentile / 100 <= last + n / 1000 + 1
 
 
+def test_percentiles_keep_their_accuracy_when_many_sketches_are_merged(spark):
+    rows = spark.range(1, 3_000_001, numPartitions=40)
+    found = estimates.estimated_quantiles(rows, ["id"], [], [99, 1, 50]).collect()
+    expected = {percentile: 30_000 * percentile for percentile in (1, 50, 99)}
+    assert {row.percentile: row.estimate for row in found} == pytest.approx(expected, abs=3000)
+
+
 def test_dominant_invalid_values_stand_out_among_many_rare_ones(spark):
     rows = spark.range(200_000).selectExpr(
         "CASE WHEN id % 1000 < 21 THEN NULL WHEN id % 1000 < 42 THEN '' WHEN id % 1000 < 51"

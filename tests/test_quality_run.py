@@ -189,6 +189,15 @@ def test_two_folders_of_tables_do_not_mix(spark, data_root):
     assert not spark.catalog.databaseExists("insurance")
 
 
+def test_a_partitioned_table_in_a_folder_is_read_whole_and_afresh(spark, table, tmp_path):
+    source = Source("SELECT * FROM sales", "sales", "shop", "day > 0")
+    for day in (1, 2):
+        rows = table("day int, x string", (day, "a"))
+        rows.write.parquet(str(tmp_path / "sales.parquet"), mode="append", partitionBy="day")
+        checked = check_source(FolderCatalog(spark, str(tmp_path)), source, RuleSet([]))
+        assert (checked.extraction.count(), checked.base_rows.count()) == (day, day)
+
+
 def test_the_command_line_reports_by_exit_code(tmp_path, capsys):
     root = str(tmp_path)
     assert cli.main(["validate", root]) == cli.CANNOT_RUN

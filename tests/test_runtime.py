@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from plumbline import cli
-from plumbline.runtime import checkpointed, collect_small, in_parallel
+from plumbline.runtime import checkpointed, collect_small, default_settings, in_parallel
 from plumbline.sources import storage
 
 
@@ -40,6 +40,13 @@ def test_too_many_rows_are_an_error_rather_than_cut_off(spark):
         collect_small(spark.range(6), "rows", limit=5)
 
 
+def test_default_settings_yield_to_the_session_and_are_taken_back(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.codegen.hugeMethodLimit"
+    with default_settings(spark, {chosen: "3", unset: "8000"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "8000")
+    assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
+
+
 def test_parallel_actions_keep_their_order_and_the_callers_job_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("team", "claims")
