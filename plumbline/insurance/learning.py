@@ -73,13 +73,12 @@ def impute_missing_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     estimated = models.estimate_amounts(
         policies, "premium", F.expr("role = 'learning'"), "sum_insured", traits
     )
-    is_imputed = F.expr("role = 'imputed'")
+    money = policies.schema["premium"].dataType
+    is_filled = F.expr("role = 'imputed' AND estimate IS NOT NULL")
     filled = estimated.withColumns(
         {
-            "premium": F.when(is_imputed, F.col("estimate").cast("decimal(12,2)")).otherwise(
-                F.col("premium")
-            ),
-            "premium_is_estimate": is_imputed,
+            "premium": F.coalesce(F.when(is_filled, F.col("estimate").cast(money)), "premium"),
+            "premium_is_estimate": is_filled,
             "recorded_premium": F.col("premium"),
         }
     )

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plumbline.config import Rule
 from plumbline.functions.columns import named, quoted, type_of
@@ -26,18 +27,23 @@ def breaches(rows: DataFrame, rules: Sequence[Rule], *keep: Column | str) -> Dat
 
     The value is that of the rule's column in text form. It is only printed where the rule fails.
     """
-    entries = [
-        F.when(
-            rule.broken,
-            F.expr(
-                f"struct({rule.rule_id}L AS dq_rule_id,"
-                f" {text_sql(quoted(rule.column), type_of(rows, rule.column))} AS dq_value)"
-            ),
-        )
-        for rule in rules
-    ]
-    nothing = F.lit(None).cast("struct<dq_rule_id:bigint,dq_value:string>")
-    return unnest(rows, F.array(*entries or [nothing]), *keep).where("dq_rule_id IS NOT NULL")
+
+    def breach(rule: Rule) -> Column:
+        """Doubles stay numbers for now, so that all rules share the long code that prints them."""
+        value, data_type = quoted(rule.column), type_of(rows, rule.column)
+        text, real = text_sql(value, data_type), "double(NULL)"
+        if isinstance(data_type, T.DoubleType):
+            text, real = "string(NULL)", value
+        return F.expr(f"struct({rule.rule_id}L AS dq_rule_id, {text} AS dq_value, {real} AS _real)")
+
+    entries = [F.when(rule.broken, breach(rule)) for rule in rules]
+    nothing = F.lit(None).cast("struct<dq_rule_id:bigint,dq_value:string,_real:double>")
+    return (
+        unnest(rows, F.array(*entries or [nothing]), *keep)
+        .where("dq_rule_id IS NOT NULL")
+        .withColumn("dq_value", F.expr(f"coalesce(dq_value, {text_sql('_real', T.DoubleType())})"))
+        .drop("_real")
+    )
 
 
 def invalid_values(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -54,15 +60,17 @@ def invalid_report(values: DataFrame, rules: Sequence[Rule], table: str) -> Data
     """Invalid values as they are published, each with the column and description of its rule."""
     details = rule_details(rules)
     extras = dict.fromkeys(name for rule in rules for name, _ in rule.extras)
-    return values.select(
-        F.lit(table).cast("string").alias("table"),
-        "value",
-        "count",
-        details["column"].alias("columnName"),
-        details["description"].alias("validityRuleDescription"),
-        "rule_id",
-        *[details["extras"][name].alias(name) for name in extras],
-    )
+    own = {
+        "table": F.lit(table).cast("string"),
+        "value": named("value"),
+        "count": named("count"),
+        "columnName": details["column"],
+        "validityRuleDescription": details["description"],
+        "rule_id": named("rule_id"),
+    }
+    taken = set(map(str.lower, own))
+    further = {f"config_{e}" if e.lower() in taken else e: details["extras"][e] for e in extras}
+    return values.select(*[column.alias(name) for name, column in (own | further).items()])
 
 
 def failing_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

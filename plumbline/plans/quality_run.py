@@ -29,8 +29,11 @@ from plumbline.sources.reports import read_report, report_reader, write_report
 
 STAMP = re.compile(r"\d{8}_\d{9}")
 RUN_SETTINGS = {
-    # A statement runs as it stands, so only Spark can split the hot keys of its joins.
+    # A statement runs as it stands, so only Spark can split the hot keys of its joins. It should
+    # do so early, because each joined row then becomes one row per configured column.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Code generated for a long list of rules must stay small enough for the JVM to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A short list of invalid values should not become one tiny file per shuffle partition.

@@ -161,6 +161,36 @@ def test_a_lent_rule_keeps_its_texts_and_functions():
     assert donor.condition_for("e mail") == "lower(`e mail`) != 'lower' OR `e mail` = ''"
 
 
+def test_meanings_come_from_values_and_rules_are_lent_only_where_they_hold(table):
+    # The addresses and numbers are made up for the test.
+    columns = {
+        "known": ["GB", "FR"],
+        "fits": ["FR", "GB", None],
+        "same kind, other codes": ["US", "CA"],
+        "phone": [f"person{n}@example.com" for n in range(9)] + ["junk", "n/a", " "],
+        "email": ["+999 1234 5678", "01234 567890"],
+        "price": ["12.50", "-3", "1,5"],
+        "blank": ["", "NULL", None],
+    }
+    cells = [("t", name, value) for name, values in columns.items() for value in values]
+    donor = meanings.Donor("t", Rule(7, "known", "known IN ('GB', 'FR')"), T.StringType())
+    found = meanings.propose_rules(
+        table("source_name string, column string, value string", *cells), [donor], {("t", "known")}
+    )
+    assert_rows(
+        found.select("column", "meaning", "confidence", "proposed_rule"),
+        [
+            ("known", "country_code", 1.0, None),
+            ("fits", "country_code", 1.0, "`fits` IN ('GB', 'FR')"),
+            ("same kind, other codes", "country_code", 1.0, None),
+            ("phone", "email", 0.9, None),
+            ("email", "phone", 1.0, None),
+            ("price", "amount", 1.0, None),
+            ("blank", "empty", None, None),
+        ],
+    )
+
+
 def test_feed_columns_are_recognised_and_get_fitting_rules(spark, data_root):
     found = discovery.column_meaning_detection(spark, str(data_root / "sf0.01")).collect()
     meaning = {(row.source_name, row.column): row.meaning for row in found}

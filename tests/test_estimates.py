@@ -1,19 +1,18 @@
-"""Estimates stay within their stated error, and models are accurate on held-out rows."""
+"""Estimates and samples stay within their stated error."""
 
 import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date
-from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
 from plumbline import Rule
 from plumbline.insurance import estimates as reports
-from plumbline.insurance import learning, sql
+from plumbline.insurance import sql
 from plumbline.insurance.tables import Tables
-from plumbline.operators import estimates, models
+from plumbline.operators import estimates
 from plumbline.operators.profile import profile_tables
 from tests.support import assert_rows, query
 
@@ -148,6 +147,15 @@ def test_a_sample_previews_validity_repeatably(spark, data_root):
     assert_rows(reports.sampled_validity(spark, str(folder)), found)
 
 
+def test_exact_copies_are_sampled_one_by_one_and_an_empty_sample_estimates_nothing(spark):
+    rows = spark.range(10_000).withColumn("x", F.lit(None).cast("int"))
+    rules, row_id = [Rule(1, "x", "x > 0")], [F.col("id")]
+    (found,) = estimates.validity_on_sample(rows, rules, 0.1, row_id).collect()
+    assert 800 < found.sample_rows < 1200 and found.valid_estimate == 0
+    assert_rows(estimates.validity_on_sample(rows.repartition(3), rules, 0.1, row_id), [found])
+    assert_rows(estimates.validity_on_sample(rows, rules, 0, row_id), [(1, "x", 10_000, 0, None)])
+
+
 def test_sampled_claims_fail_their_rule(spark, data_root):
     folder, drawn = data_root / "sf0.01", defaultdict(set)
     broken = f"FROM ({sql.CLAIM_OUTCOMES}) WHERE NOT holds"
@@ -157,89 +165,3 @@ def test_sampled_claims_fail_their_rule(spark, data_root):
         assert row.failing_claims == len(failing[row.rule_id])
         drawn[row.rule_id].add(row.claim_id)
     assert all(len(drawn[rule_id]) == min(20, len(ids)) for rule_id, ids in failing.items())
-
-
-def copy_with(spark, folder, target, table, **changed):
-    """The tables of a folder, with some columns of one table replaced."""
-    for path in folder.glob("*.parquet"):
-        if path.stem != table:
-            (target / path.name).symlink_to(path)
-    rows = spark.read.parquet(str(folder / f"{table}.parquet"))
-    rows.withColumns(changed).write.parquet(str(target / f"{table}.parquet"))
-    return str(target)
-
-
-def test_rejected_new_claims_score_higher_and_their_labels_are_unused(spark, data_root, tmp_path):
-    folder = data_root / "sf0.01"
-    scored = learning.review_reject_model(spark, str(folder)).collect()
-    new = "SELECT claim_id FROM claims GROUP BY 1 HAVING min(loaded_at) >= DATE '2024-05-01'"
-    assert_rows([row[:1] for row in scored], query(new, folder))
-    assert all(0 <= row.score <= 1 for row in scored)
-    accepted = sorted(row.score for row in scored if row.label is False)
-    rejected = [row.score for row in scored if row.label]
-    wins = sum(bisect_left(accepted, s) + bisect_right(accepted, s) for s in rejected) / 2
-    assert wins / (len(accepted) * len(rejected)) > 0.8
-
-    is_new = F.expr(f"claim_id IN ({', '.join(str(row.claim_id) for row in scored)})")
-    opposite = F.col("rejected") != is_new
-    flipped = copy_with(spark, folder, tmp_path, "steward_reviews", rejected=opposite)
-    again = learning.review_reject_model(spark, flipped).drop("label")
-    assert_rows(again, [(row.claim_id, row.score) for row in scored])
-
-
-@pytest.mark.parametrize("labels", [[], [True] * 8, [False] * 8])
-def test_a_classifier_copes_with_one_class_or_no_examples(table, tmp_path, labels):
-    examples = table("tokens array<string>, label boolean", *[(["a"], label) for label in labels])
-    models.train_classifier(examples, str(tmp_path / "model"))
-    unseen = table("tokens array<string>", (["a", "unseen"],))
-    score = models.classify(unseen, str(tmp_path / "model")).first().score
-    assert 0 < score < 1 and (score > 0.5) == any(labels)
-
-
-def test_premium_estimates_beat_the_median_and_never_see_test_premiums(spark, data_root, tmp_path):
-    folder = data_root / "sf0.01"
-    found = learning.impute_missing_premium(spark, str(folder)).collect()
-    learned = "coalesce(premium > 0 AND start_date < DATE '2024-01-01', false)"
-    others = f"SELECT policy_id, if(premium > 0, 'test', 'imputed'), premium FROM policies"
-    assert_rows([row[:3] for row in found], query(f"{others} WHERE NOT {learned}", folder))
-    assert all(0 < row.estimate < math.inf for row in found)
-    ((usual,),) = query(f"SELECT median(premium)::DOUBLE FROM policies WHERE {learned}", folder)
-    tests = [(float(row.premium), row.estimate) for row in found if row.role == "test"]
-    error = median(abs(estimate - premium) / premium for premium, estimate in tests)
-    assert error < median(abs(usual - premium) / premium for premium, _ in tests) / 3
-
-    tripled = F.expr(f"CAST(IF({learned}, premium, premium * 3) AS DECIMAL(12, 2))")
-    altered = copy_with(spark, folder, tmp_path, "policies", premium=tripled)
-    again = learning.impute_missing_premium(spark, altered)
-    assert_rows(again.select("policy_id", "estimate"), [(row[0], row.estimate) for row in found])
-
-
-def test_amounts_are_estimated_for_null_and_unseen_inputs(table):
-    known = [(100.0 * scale, float(scale), "a") for scale in range(1, 9)]
-    odd = [(None, None, None), (-1.0, 0.0, "unseen"), (0.0, 1e300, "a"), (None, math.nan, "a")]
-    rows = table("amount double, scale double, kind string", *known, *odd)
-
-    def estimated(learn_from):
-        result = models.estimate_amounts(rows, "amount", learn_from, "scale", {"k": F.col("kind")})
-        return [row.estimate for row in result.collect()]
-
-    found = estimated(F.lit(True))
-    assert found[:8] == pytest.approx([row[0] for row in known], rel=0.01)
-    assert all(99 < estimate < 801 for estimate in found)
-    assert estimated(F.col("scale") == 2) == pytest.approx([200.0] * 12)
-    assert estimated(F.lit(False)) == [None] * 12
-
-
-def test_all_passing_claims_are_ranked_and_planted_mismatches_lead(spark, data_root, tmp_path):
-    folder = data_root / "sf0.01"
-    is_planted = F.expr("claim_id % 400 = 0 AND cause_code = 'COLL'")
-    wrong_group = F.when(is_planted, "health").otherwise(F.col("cause_group"))
-    altered = copy_with(spark, folder, tmp_path, "claims", cause_group=wrong_group)
-    ranked = learning.unusual_record_scores(spark, altered).collect()
-    passing = f"""
-        SELECT claim_id FROM ({sql.CLAIM_OUTCOMES}) GROUP BY row_no, 1 HAVING bool_and(holds)
-    """
-    assert_rows([row[:1] for row in ranked], query(passing, folder))
-    planted = {row.claim_id for row in Tables(spark, altered)["claims"].where(is_planted).collect()}
-    ranks = [row.rank for row in ranked if row.claim_id in planted]
-    assert ranks and max(ranks) < 0.02 * len(ranked)

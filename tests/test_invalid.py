@@ -26,6 +26,12 @@ def test_no_rules_give_an_empty_but_typed_report(table):
     assert report.dtypes == table(invalid.REPORT_SCHEMA).dtypes
 
 
+def test_a_further_config_column_never_hides_one_of_the_report(table):
+    rules = [Rule(1, "y", "y != 'a'", extras=(("Value", "high"),))]
+    report = invalid.invalid_report(invalid.invalid_values(table(SCHEMA, *ROWS), rules), rules, "t")
+    assert_rows(report.select("value", "config_Value"), [("a", "high")])
+
+
 def test_ties_at_the_limit_go_to_the_smaller_text_and_null_last(table):
     rows = table("y string", *zip([None, *map(str, range(60)), "9"]))
     top = invalid.top_invalid_values(invalid.invalid_values(rows, [Rule(1, "y", "false")]))

@@ -58,6 +58,13 @@ def test_a_run_writes_three_outputs_from_catalog_tables(spark, tmp_path):
     assert_rows(listed, [("orders", "-1", 2, "price", "positive", 2, "sales")])
 
 
+def test_folders_may_have_spaces_commas_and_accents_in_their_names(spark, tmp_path):
+    root = tmp_path / "Qualité, 100% checked"
+    configure(root, "MY SHOP", "1;price;0;price > 0;\n")
+    statuses = run_all_use_cases(spark, str(root))
+    assert_rows(statuses, [("MY SHOP", "done", 4, 1, 1, 2, 1, None)])
+
+
 def test_a_rerun_replaces_its_own_stamp_only(spark, tmp_path):
     for stamp, limit in ((STAMP, -5), (LATER_STAMP, 9), (LATER_STAMP, 0)):
         configure(tmp_path, "SHOP", f"1;price;0;price > {limit};\n")

@@ -12,6 +12,7 @@ import pytest
 from plumbline import ConfigError, Rule, RuleSet
 from plumbline.operators.metrics import compare_summaries, long_metrics, verdicts
 from plumbline.operators.summary import counts_only, summarize
+from plumbline.plans.quality_run import RUN_SETTINGS
 from tests.support import assert_rows, physical_plan, settings
 
 POSITIVE = RuleSet([Rule(1, "x", "x > 0", check_uniqueness=True)])
@@ -147,11 +148,10 @@ def test_spark_may_still_split_the_hot_key_of_a_joined_extraction(spark):
     claims = spark.range(0, 40_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 1, id) k", "id x")
     tiny_thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
     }
-    with settings(spark, tiny_thresholds):
+    with settings(spark, RUN_SETTINGS | tiny_thresholds):
         summary = summarize(claims.join(spark.range(100).toDF("k"), "k", "left"), POSITIVE)
         assert summary.collect()[0].total_count == 40_000
         assert "skew=true" in physical_plan(summary)
