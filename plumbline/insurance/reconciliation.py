@@ -55,7 +55,7 @@ EXTRACTION_CHANGES_SQL = sql.union_all(
 
 
 def replayed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load day, the claims that were already loaded on an earlier one, to spot replays."""
+    """Per load day, the claims that had been loaded before, to spot loads that ran twice."""
     claims = Tables(spark, data_dir)["claims"]
     days = redeliveries(claims, claims.drop("loaded_at").columns, F.to_date("loaded_at"))
     return days.withColumnRenamed("day", "load_day")
@@ -64,16 +64,16 @@ def replayed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 _CLAIM_CONTENT = ", ".join(name for name in sql.CLAIMS if name != "loaded_at")
 REDELIVERED_CLAIMS_SQL = f"""
     SELECT load_day, sum(n)::BIGINT AS total_count,
-           sum(if(origin < load_day, n, 0))::BIGINT AS repeated_rows,
-           repeated_rows / total_count AS repeated_share,
-           last(origin ORDER BY n, origin) FILTER (origin < load_day) AS origin_day,
-           max(n) FILTER (origin < load_day) AS origin_rows
+           sum(if(origin = load_day, repeats, 0))::BIGINT AS same_day_copies,
+           sum(if(origin < load_day, repeats, 0))::BIGINT AS from_earlier_days,
+           sum(repeats) / total_count AS repeated_share,
+           last(origin ORDER BY n, origin) FILTER (origin < load_day) AS origin_day
     FROM (
-        SELECT *, count(*) AS n
+        SELECT load_day, origin, count(*) AS n, count(*) FILTER (delivery > 1) AS repeats
         FROM (
             SELECT loaded_at::DATE AS load_day,
-                   min(loaded_at::DATE) OVER (PARTITION BY {_CLAIM_CONTENT}) AS origin
-            FROM claims
+                   min(loaded_at::DATE) OVER same AS origin, row_number() OVER same AS delivery
+            FROM claims WINDOW same AS (PARTITION BY {_CLAIM_CONTENT} ORDER BY loaded_at)
         ) GROUP BY ALL
     ) GROUP BY load_day
 """

@@ -48,29 +48,30 @@ def column_differences(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def redeliveries(rows: DataFrame, content: Sequence[str], day: Column) -> DataFrame:
-    """Per ``day``, the rows whose content had come on an earlier day, and where most came from.
+    """Per ``day``, the rows whose content had come before, on that day or an earlier one.
 
-    A high ``repeated_share`` with one ``origin_day`` is a load that was played in again. Rows are
-    counted per digest and day first, so a digest has no more rows than there are days.
+    Many ``same_day_copies`` are a load that ran twice. Many rows ``from_earlier_days``, most of
+    them from one ``origin_day``, are an old load played in again. Rows are counted per digest and
+    day first, so a digest has no more rows than there are days.
     """
     records = rows.select(day.alias("day"), F.struct(*map(named, content)).alias("content"))
     text = F.expr(text_sql("content", records.schema["content"].dataType))
-    is_repeat = F.expr("origin < day")
-    origin = F.max(F.when(is_repeat, F.struct("count", "origin")))
-    repeated = total(F.when(is_repeat, F.col("count")))
+    is_old = F.expr("origin < day")
+    copies = total(F.when(~is_old, F.expr("count - contents")))
+    old_rows = total(F.when(is_old, F.col("count")))
     return (
         records.groupBy(F.unhex(F.sha2(text, 256)).alias("digest"), "day")
         .count()
         .withColumn("origin", F.min("day").over(Window.partitionBy("digest")))
         .groupBy("day", "origin")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("count").alias("count"), F.count("*").alias("contents"))
         .groupBy("day")
         .agg(
             F.sum("count").alias("total_count"),
-            repeated.alias("repeated_rows"),
-            share(repeated, F.sum("count")).alias("repeated_share"),
-            origin["origin"].alias("origin_day"),
-            origin["count"].alias("origin_rows"),
+            copies.alias("same_day_copies"),
+            old_rows.alias("from_earlier_days"),
+            share(copies + old_rows, F.sum("count")).alias("repeated_share"),
+            F.max(F.when(is_old, F.struct("count", "origin")))["origin"].alias("origin_day"),
         )
     )
 

@@ -15,13 +15,13 @@ def test_columns_are_compared_as_bags_of_values(table):
     assert_rows(column_differences(before, after), [("x", 4, 3, 0, 1, 3, 2)])
 
 
-def test_only_content_from_an_earlier_day_is_a_redelivery(table):
+def test_copies_on_one_day_are_told_from_rows_of_earlier_days(table):
     contents = [(None, 0.0), (None, 0.0), ("a", math.nan)]
     rows = [(1, *content) for content in contents] + [(2, "", 0.0)]
     rows += [(3, None, -0.0), (3, "a", math.nan), (3, "", 0.0), (3, "new", None)]
     assert_rows(
         redeliveries(table("day int, s string, x double", *rows), ["s", "x"], F.col("day")),
-        [(1, 3, 0, 0.0, None, None), (2, 1, 0, 0.0, None, None), (3, 4, 3, 0.75, 1, 2)],
+        [(1, 3, 1, 0, 1 / 3, None), (2, 1, 0, 0, 0.0, None), (3, 4, 0, 3, 0.75, 1)],
     )
 
 
