@@ -219,12 +219,16 @@ def column_meaning_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         if use_case in ("CONTACT", "CLAIM", "POLICY")
         for rule in rules.rules
     ]
+    has_rule = {(table, rule.column) for table, rule in configured}
+
+    def cells(ruled: bool) -> DataFrame:
+        chosen = {
+            name: [column for column in rows.columns if ((name, column) in has_rule) == ruled]
+            for name, rows in known.items()
+        }
+        return tagged({name: text_cells(known[name], chosen[name]) for name in known})
+
     delivered = CsvFiles.of_lines(tables["landing_lines"].where("endswith(file_name, '.csv')"))
-    cells = tagged({name: text_cells(rows, rows.columns) for name, rows in known.items()}).union(
-        feed_cells(delivered).selectExpr("'feed ' || feed", "column", "text")
-    )
-    return meanings.propose_rules(
-        cells,
-        meanings.find_donors(known, configured),
-        ruled={(table, rule.column) for table, rule in configured},
-    )
+    feeds = feed_cells(delivered).selectExpr("'feed ' || feed", "column", "text")
+    donors = meanings.find_donors(known, configured)
+    return meanings.propose_rules(cells(ruled=True), cells(ruled=False).union(feeds), donors)

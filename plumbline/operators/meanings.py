@@ -18,7 +18,7 @@ from plumbline.config import Rule
 from plumbline.functions.columns import find_field, named, quoted, share, total
 from plumbline.functions.csv_cells import ISO_DATE, ISO_TIME, REAL_NUMBER, WHOLE_NUMBER, present
 from plumbline.functions.text import shape
-from plumbline.operators.cells import evaluated_once
+from plumbline.operators.cells import evaluated_once, tagged
 from plumbline.operators.validation import sound_rules
 from plumbline.runtime import collect_small, in_parallel, small_table
 
@@ -44,6 +44,7 @@ SHORT_BYTES = 5
 WORD_BYTES = 16
 PROSE_BYTES = 32
 MAX_CATEGORIES = 20
+TOO_VAGUE = ("text", "empty")
 COLUMN = ["source_name", "column"]
 TRIAL = [*COLUMN, "donor"]
 
@@ -88,6 +89,7 @@ def column_meanings(cells: DataFrame, min_share: float = 0.8) -> DataFrame:
     every value. A column that fits none is a ``category`` if two of its rows often hold the same
     word, else ``text``, or ``empty``.
     """
+    key = [name for name in cells.columns if name != "value"]
     text, size, shaped = F.col("text"), F.octet_length("text"), F.col("shaped")
     is_prose = (size > PROSE_BYTES) & text.contains(" ")
     outline = (
@@ -95,11 +97,11 @@ def column_meanings(cells: DataFrame, min_share: float = 0.8) -> DataFrame:
         .when(is_prose, "several words")
         .otherwise(F.overlay(shaped, F.left(text, F.lit(1)), 1))
     )
-    texts = evaluated_once(cells, F.struct(present(F.trim("value")).alias("text")), *COLUMN)
+    texts = evaluated_once(cells, F.struct(present(F.trim("value")).alias("text")), *key)
     outlines = (
         texts.withColumn("shaped", F.when(~is_prose, shape(text)))
         .withColumn("outline", outline)
-        .groupBy(*COLUMN, "outline")
+        .groupBy(*key, "outline")
         .agg(F.expr("count(text) AS rows"), F.expr("count_if(text = outline) AS verbatim"))
     )
     matches = []
@@ -108,13 +110,13 @@ def column_meanings(cells: DataFrame, min_share: float = 0.8) -> DataFrame:
         confidence = share(F.sum(matching), F.sum("rows")).alias("confidence")
         found = F.struct(F.lit(meaning).alias("meaning"), confidence)
         matches.append(F.when(confidence >= min_share, found))
-    judged = outlines.groupBy(COLUMN).agg(
+    judged = outlines.groupBy(key).agg(
         total("rows").alias("present"),
         F.expr("try_divide(sum(verbatim * (verbatim - 1.0D)), pow(sum(rows), 2)) AS alike"),
         F.coalesce(*matches).alias("best"),
     )
     return judged.selectExpr(
-        *map(quoted, COLUMN),
+        *map(quoted, key),
         "present",
         "CASE WHEN best IS NOT NULL THEN best.meaning WHEN present = 0 THEN 'empty'"
         f" WHEN alike * {MAX_CATEGORIES} >= 1 THEN 'category' ELSE 'text' END AS meaning",
@@ -123,37 +125,37 @@ def column_meanings(cells: DataFrame, min_share: float = 0.8) -> DataFrame:
 
 
 def propose_rules(
-    cells: DataFrame,
-    donors: Sequence[Donor],
-    ruled: set[tuple[str, str]],
-    min_pass_share: float = 0.9,
+    ruled: DataFrame, unruled: DataFrame, donors: Sequence[Donor], min_pass_share: float = 0.9
 ) -> DataFrame:
-    """The meaning of every column, and for those not in ``ruled`` the rules that suit them.
+    """The meaning of every column, and for the ``unruled`` ones the rules that suit them.
 
     A rule is proposed if its own column has the same meaning and it holds on nearly all of the
     other column's values. A column has one row per proposal, or one without if there is none.
     """
-    spark, found = cells.sparkSession, column_meanings(cells)
+    spark = ruled.sparkSession
+    found = column_meanings(tagged({"ruled": ruled, "unruled": unruled}, "state"))
     meanings = collect_small(found, "columns")
     meaning_of = {(row.source_name, row.column): row.meaning for row in meanings}
+    takers = [row for row in meanings if row.state == "unruled" and row.meaning not in TOO_VAGUE]
     wanted = {}
     for index, donor in enumerate(donors):
-        own = meaning_of.get((donor.table, donor.rule.column))
-        for column, meaning in meaning_of.items():
-            if meaning == own and meaning not in ("text", "empty") and column not in ruled:
-                wanted.setdefault((*column, donor.condition_for(column[1])), index)
+        for row in takers:
+            if row.meaning == meaning_of.get((donor.table, donor.rule.column)):
+                trial = row.source_name, row.column, donor.condition_for(row.column)
+                wanted.setdefault(trial, index)
     trials = small_table(
         spark,
         [(*trial, index, donors[index].rule.rule_id) for trial, index in wanted.items()],
         "source_name string, column string, proposed_rule string, donor int, from_rule_id bigint",
     )
     proposals = (
-        _pass_shares(cells, trials, {index: donors[index] for index in wanted.values()})
+        _pass_shares(unruled, trials, {index: donors[index] for index in wanted.values()})
         .where(F.col("pass_share") >= min_pass_share)
         .join(trials, TRIAL)
         .select(*COLUMN, "from_rule_id", "proposed_rule", "pass_share")
     )
-    return small_table(spark, meanings, found.schema.toDDL()).join(proposals, COLUMN, "left")
+    described = small_table(spark, meanings, found.schema.toDDL()).drop("state")
+    return described.join(proposals, COLUMN, "left")
 
 
 def _pass_shares(cells: DataFrame, trials: DataFrame, donors: Mapping[int, Donor]) -> DataFrame:

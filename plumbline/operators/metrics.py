@@ -107,7 +107,8 @@ def compare_summaries(before: DataFrame, after: DataFrame, tolerance: float = 0.
     def fell(rows: str) -> str:
         """Cross-multiplied counts, so that a fall of exactly the tolerance never tips over."""
         was, now = (f"CAST(total_{name} AS DECIMAL(15, 0))" for name in ("before", "after"))
-        return f"{rows}_before * {now} - {rows}_after * {was} > {tolerance}BD * {was} * {now}"
+        tolerated = f"floor({tolerance}BD * {was} * {now})"
+        return f"{rows}_before * {now} - {rows}_after * {was} > {tolerated}"
 
     paired = side(before, "before").join(side(after, "after"), "line", "full")
     return paired.selectExpr(

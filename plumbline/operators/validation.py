@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from enum import Enum
 from functools import partial
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +73,7 @@ def check_source(catalog: Catalog, source: Source, rules: RuleSet) -> CheckedSou
     try:
         with _errors_expected():
             extraction, base_table = catalog.extraction(source), catalog.base_table(source)
-    except AnalysisException as error:
+    except PySparkException as error:
         raise ConfigError(f"the source does not resolve: {error.getMessage()}") from error
     if not (is_blank(source.where) or _are_row_conditions(base_table, [source.where])):
         raise ConfigError(f"the source's filter does not resolve: {source.where}")
@@ -142,7 +142,7 @@ def _are_row_conditions(rows: DataFrame, conditions: Sequence[str]) -> bool:
             alone = rows.select(F.struct(*map(F.expr, conditions))).schema[0].dataType
             bracketed = [F.expr(f"({condition}\n)") for condition in conditions]
             rows.limit(0).where(F.isnotnull(F.struct(*bracketed)))
-    except AnalysisException:
+    except PySparkException:
         return False
     return [field.dataType for field in alone] == [T.BooleanType()] * len(conditions)
 

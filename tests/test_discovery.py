@@ -172,11 +172,13 @@ def test_meanings_come_from_values_and_rules_are_lent_only_where_they_hold(table
         "price": ["12.50", "-3", "1,5"],
         "blank": ["", "NULL", None],
     }
-    cells = [("t", name, value) for name, values in columns.items() for value in values]
-    donor = meanings.Donor("t", Rule(7, "known", "known IN ('GB', 'FR')"), T.StringType())
-    found = meanings.propose_rules(
-        table("source_name string, column string, value string", *cells), [donor], {("t", "known")}
+    cells = table(
+        "source_name string, column string, value string",
+        *[("t", name, value) for name, values in columns.items() for value in values],
     )
+    donor = meanings.Donor("t", Rule(7, "known", "known IN ('GB', 'FR')"), T.StringType())
+    is_known = F.col("column") == "known"
+    found = meanings.propose_rules(cells.where(is_known), cells.where(~is_known), [donor])
     assert_rows(
         found.select("column", "meaning", "confidence", "proposed_rule"),
         [

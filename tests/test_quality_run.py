@@ -118,6 +118,7 @@ def test_each_line_is_judged_by_itself(spark):
         "row_number() OVER (ORDER BY id) = 1",
         "explode(array(true))",
         "SELECT true",
+        "price < 1" + "0" * 40,
     ):
         expected["price", condition] = Finding.BAD_RULE
     rules = RuleSet(Rule(number, *line) for number, line in enumerate(expected))
