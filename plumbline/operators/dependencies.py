@@ -7,15 +7,15 @@ Hundreds of candidates must not mean hundreds of shuffles. A determinant's *home
 with the most values. Rows are sent once per home column to a bucket chosen by their value there,
 and in that bucket every group of every determinant with this home is whole and is counted on the
 spot. A value with too many rows for one bucket is not sent: its rows are counted by ordinary
-aggregations, which shrink them before the shuffle.
+aggregations, which shrink them before the shuffle, and only for the candidates that the buckets
+have not already refuted.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from fractions import Fraction
-from functools import partial
 from itertools import combinations
 from math import ceil, prod
 from typing import NamedTuple
@@ -23,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import constant, total
@@ -75,12 +75,7 @@ def near_dependencies(
         return small_table(rows.sparkSession, [], SCHEMA)
 
     allowed = tolerated * size["rows"]
-    choose = partial(_candidates, max_determinant=max_determinant, allowed=allowed)
-    holding = {
-        candidate: (group_count, size["rows"] - kept)
-        for candidate, group_count, kept in _count(combos, size["combos"], choose, rows_per_bucket)
-        if size["rows"] - kept <= allowed
-    }
+    holding = _holding(combos, size["combos"], max_determinant, allowed, rows_per_bucket)
     minimal = [
         (
             ",".join(names[column] for column in candidate.determinant),
@@ -107,16 +102,16 @@ def _candidates(values: dict[int, int], max_determinant: int, allowed: Fraction)
     return [Candidate(number, *candidate) for number, candidate in enumerate(possible)]
 
 
-def _count(
+def _holding(
     combos: DataFrame,
     combo_count: int,
-    choose: Callable[[dict[int, int]], list[Candidate]],
+    max_determinant: int,
+    allowed: Fraction,
     rows_per_bucket: int,
-) -> list[tuple[Candidate, int, int]]:
-    """Each candidate with its groups and its rows without violation.
+) -> dict[Candidate, tuple[int, int]]:
+    """The groups and violations of each candidate that holds, minimal or not.
 
-    ``combos`` has the different rows as ``cells``, with their ``count``. ``choose`` picks the
-    candidates, given the number of values in each column.
+    ``combos`` has the different rows as ``cells``, with their ``count``.
     """
     homed = combos.select("*", F.posexplode("cells").alias("home", "value"))
     address = F.xxhash64("home", "value").alias("address")
@@ -124,25 +119,34 @@ def _count(
         values = dict(per_value.groupBy("home").count().collect())
         too_many = per_value.where(F.col("count") > rows_per_bucket)
         crowded, crowded_bytes = measured(too_many.select(address))
-    candidates = choose(values)
+    candidates = _candidates(values, max_determinant, allowed)
 
     def part(how: str) -> DataFrame:
         addressed = homed.select("home", "cells", "count", address)
         return lookup_join(addressed, crowded, ["address"], how, lookup_bytes=crowded_bytes)
 
-    groups = _count_in_buckets(part("left_anti"), candidates, combo_count, rows_per_bucket)
-    if crowded_bytes:
+    groups, violations = Counter(), Counter()
+
+    def unrefuted_after(counts: DataFrame) -> list[Candidate]:
+        totals = counts.groupBy("candidate").sum("groups", "violations")
+        for number, more_groups, more_violations in totals.collect():
+            groups[number] += more_groups
+            violations[number] += more_violations
+        return [candidate for candidate in candidates if violations[candidate.number] <= allowed]
+
+    in_buckets = _count_in_buckets(part("left_anti"), candidates, combo_count, rows_per_bucket)
+    standing = unrefuted_after(in_buckets)
+    if crowded_bytes and standing:
         many_valued = {column for column, count in values.items() if count >= MANY_VALUES}
-        others = _count_by_aggregation(part("left_semi"), candidates, len(values), many_valued)
-        groups = groups.union(others)
-    totals = groups.groupBy("candidate").agg(F.sum("groups"), F.sum("kept"))
-    return [(candidates[number], *counts) for number, *counts in totals.collect()]
+        others = _count_by_aggregation(part("left_semi"), standing, len(values), many_valued)
+        standing = unrefuted_after(others)
+    return {held: (groups[held.number], violations[held.number]) for held in standing}
 
 
 def _count_in_buckets(
     homed: DataFrame, candidates: list[Candidate], rows_per_home: int, rows_per_bucket: int
 ) -> DataFrame:
-    """Per bucket and ``candidate``: its ``groups``, and the rows ``kept`` without violation."""
+    """Per bucket and ``candidate``: its ``groups`` and ``violations``."""
     work: dict[int, dict[tuple, list]] = {}
     for number, determinant, dependent, home in candidates:
         work.setdefault(home, {}).setdefault(determinant, []).append((number, dependent))
@@ -167,8 +171,8 @@ def _count_in_buckets(
                 finer, parents = refined(groups, dependent)
                 largest = np.zeros(groups.max() + 1)
                 np.maximum.at(largest, parents, np.bincount(finer, weights))
-                counts.append((number, len(largest), int(largest.sum())))
-        return pa.table(list(zip(*counts)), names=["candidate", "groups", "kept"])
+                counts.append((number, len(largest), int(weights.sum() - largest.sum())))
+        return pa.table(list(zip(*counts)), names=["candidate", "groups", "violations"])
 
     buckets = ceil(4 * rows_per_home / rows_per_bucket)
     tasks = tasks_for(homed.sparkSession, rows_per_home * len(candidates))
@@ -178,7 +182,7 @@ def _count_in_buckets(
         .drop("address")
         .repartition(tasks, "home", "bucket")
         .groupBy("home", "bucket")
-        .applyInArrow(count, "candidate bigint, groups bigint, kept bigint")
+        .applyInArrow(count, "candidate bigint, groups bigint, violations bigint")
     )
 
 
@@ -203,8 +207,11 @@ def _count_by_aggregation(
         of_family.append([{"id": len(of_set) + i, "picks": picks} for i, picks in enumerate(sets)])
         of_set += sets.values()
 
+    def beyond_largest(count: str) -> Column:
+        return F.sum(count) - F.max(count)
+
     counts = homed.selectExpr("home AS id", "cells", "count")
-    for children, combine in ((of_home, F.sum), (of_family, F.sum), (of_set, F.max)):
+    for children, combine in ((of_home, F.sum), (of_family, F.sum), (of_set, beyond_largest)):
         slots = range(max((len(child["picks"]) for own in children for child in own), default=1))
         own = F.get(constant(children, "array<array<struct<id:int,picks:array<int>>>>"), "id")
         counts = (
@@ -213,4 +220,4 @@ def _count_by_aggregation(
             .agg(combine("count").alias("count"))
             .select("id", F.array(*[f"v{i}" for i in slots]).alias("cells"), "count")
         )
-    return counts.selectExpr("id AS candidate", "1 AS groups", "count AS kept")
+    return counts.selectExpr("id AS candidate", "1 AS groups", "count AS violations")

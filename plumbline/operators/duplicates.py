@@ -13,7 +13,7 @@ from plumbline.operators.graph import connected_components
 from plumbline.operators.joins import lookup_join, size_of
 from plumbline.operators.ranking import top_per_group
 from plumbline.operators.similar_text import segments_for, similar_texts
-from plumbline.runtime import checkpointed_with, tasks_for
+from plumbline.runtime import checkpointed, checkpointed_with, tasks_for
 
 MIN_PHONE_DIGITS = 7
 
@@ -72,7 +72,7 @@ def near_duplicate_pairs(
     )
     size, tasks = figures["size"], tasks_for(rows.sparkSession, figures["signatures"])
     names = candidates.drop("id").repartition(tasks, *block, "text").distinct()
-    near = similar_texts(names, None, block)
+    near = checkpointed(similar_texts(names, None, block))
 
     def with_ids(pairs: DataFrame, text: str, alias: str) -> DataFrame:
         ids = candidates.selectExpr(*block, f"text AS {text}", f"id AS {alias}")
