@@ -155,11 +155,14 @@ class RepeatRegister:
     def add(self, load: str, rows: DataFrame) -> None:
         """Loads may come in any order: the times decide which sighting is first and second."""
         self._seen.require_in_step(load, self._repeats.log)
+        cells = text_cells(rows, self.columns, named(self.seen_at).alias("seen"))
+        cells = cells.where("value IS NOT NULL")
         earlier, now = stored("first_seen"), F.min(incoming("first_seen"))
         later_first = F.when(earlier > now, earlier).when(earlier <= now, now)
         self._seen.merge(
             load,
-            self._sightings(rows),
+            self._sightings(cells),
+            cells,
             count=added_to_stored("count"),
             first_seen=F.min("first_seen"),
             first_repeat=F.least(F.min("first_repeat"), later_first),
@@ -171,9 +174,7 @@ class RepeatRegister:
         """Each repeated value: its ``count``, ``first_seen``, ``first_repeat``, ``last_seen``."""
         return self._repeats.rows()
 
-    def _sightings(self, rows: DataFrame) -> DataFrame:
-        cells = text_cells(rows, self.columns, named(self.seen_at).alias("seen"))
-        cells = cells.where("value IS NOT NULL")
+    def _sightings(self, cells: DataFrame) -> DataFrame:
         totals = cells.groupBy(*self.KEY).agg(
             F.count("*").alias("count"),
             F.min("seen").alias("first_seen"),

@@ -11,10 +11,11 @@ from plumbline.operators.csv_files import CsvFiles
 from plumbline.operators.csv_profile import profile_files
 from plumbline.operators.profile import PROFILE_SCHEMA, profile_tables
 from plumbline.runtime import in_parallel
-from plumbline.sources.drop_folder import read_raw_lines
+from plumbline.sources.drop_folder import read_raw_lines, read_raw_records
 from plumbline.sources.sql_tables import Database, append_to_table, read_table
 
-SOURCE_KINDS = ("csv", "parquet", "sql")
+CSV_READERS = {"csv": read_raw_lines, "multiline-csv": read_raw_records}
+SOURCE_KINDS = (*CSV_READERS, "parquet", "sql")
 TARGET_KINDS = ("folder", "sql")
 
 
@@ -30,10 +31,10 @@ def run_profile(
 ) -> None:
     """Profile a source and store the result, tagged with ``source_name``.
 
-    A ``csv`` source is a folder, a file or a pattern. A ``parquet`` source is the path of a table
-    and a ``sql`` source its name; both may be lists. A ``folder`` target is replaced, with one part
-    per source. A ``sql`` target is a table that is appended to. SQL tables are those of the
-    session's catalog unless a database is given.
+    A ``csv`` source is a folder, a file or a pattern; ``multiline-csv`` is the same for files with
+    line breaks inside cells. A ``parquet`` source is the path of a table and a ``sql`` source its
+    name; both may be lists. A ``folder`` target is replaced, with one part per source. A ``sql``
+    target is appended to. SQL tables are in the session's catalog unless a database is given.
     """
     if target_kind not in TARGET_KINDS:
         raise ValueError(f"the target kind must be one of {TARGET_KINDS}, not {target_kind!r}")
@@ -49,10 +50,10 @@ def profile_source(
 ) -> DataFrame:
     """The profile of a source, in ``PROFILE_SCHEMA``, without storing it."""
     sources = [source] if isinstance(source, str) else list(source)
-    if kind == "csv":
+    if kind in CSV_READERS:
         if len(sources) != 1:
             raise ValueError("give one folder, file or pattern, such as {a,b}.csv")
-        return profile_files(CsvFiles.of_raw_lines(read_raw_lines(spark, sources[0])))
+        return profile_files(CsvFiles.of_raw_lines(CSV_READERS[kind](spark, sources[0])))
     if kind == "parquet":
         names = [path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet") for path in sources]
         reads = [partial(spark.read.parquet, path) for path in sources]

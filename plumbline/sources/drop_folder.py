@@ -13,9 +13,11 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plumbline.functions.csv_cells import raw_cells
 from plumbline.operators.joins import lookup_join, measured
 from plumbline.runtime import checkpointed, default_settings, in_parallel, small_table
 from plumbline.sources import storage
+from plumbline.sources.reports import report_reader
 
 BYTES_PER_FILE = 128 << 20
 RAW_LINES = "file_name string, _split bigint, line_text string"
@@ -29,15 +31,42 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A pattern or a folder may have no files. Any other path must exist.
     """
-    is_pattern = any(mark in path for mark in "*?[{")
-    if not is_pattern and not storage.exists(spark, path):
-        raise FileNotFoundError(path)
-    if not is_pattern and not path.rstrip("/").endswith(".csv") and storage.is_folder(spark, path):
-        path = f"{path.rstrip('/')}/*.csv"
-    if not storage.matches_anything(spark, path):
+    pattern = _as_pattern(spark, path)
+    if not storage.matches_anything(spark, pattern):
+        return small_table(spark, [], RAW_LINES)
+    with default_settings(spark, PLAIN_FILES):
+        return _with_origin(spark.read.options(**STRICT).text(pattern))
+
+
+def read_raw_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_raw_lines`` for files whose quoted cells span lines: each record is one row.
+
+    Where a record starts cannot be told from the middle of such a file, so each file is read by
+    one task. Empty cells at the end of a record count as lacking.
+    """
+    headers = first_lines(read_raw_lines(spark, path))
+    widest = headers.select(F.max(F.size(raw_cells(F.col("header"))))).first()[0]
+    if widest is None:
         return small_table(spark, [], RAW_LINES)
+    # One cell more than any header has, so that an overlong record still shows.
+    schema = ", ".join(f"cell_{index} string" for index in range(widest + 1))
+    reader = report_reader(spark).options(header=False, mode="PERMISSIVE", **STRICT)
     with default_settings(spark, PLAIN_FILES):
-        return _with_origin(spark.read.options(**STRICT).text(path))
+        records = reader.csv(_as_pattern(spark, path), schema)
+    quote = F.lit('"')
+    cells = [F.concat(quote, F.replace(c, quote, F.lit('""')), quote) for c in records.columns]
+    line = F.rtrim(F.array_join(F.array(*cells), ",", ""), F.lit(","))
+    # A record of empty cells must not pass for an empty line, which is no record.
+    return _with_origin(records, F.coalesce(F.nullif(line, F.lit("")), F.lit('""')))
+
+
+def _as_pattern(spark: SparkSession, path: str) -> str:
+    if any(mark in path for mark in "*?[{"):
+        return path
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(path)
+    name = path.rstrip("/")
+    return f"{name}/*.csv" if storage.is_folder(spark, path) and not name.endswith(".csv") else path
 
 
 def watch_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,12 +76,12 @@ def watch_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _with_origin(reader.text(f"{folder.rstrip('/')}/*.csv"))
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _with_origin(rows: DataFrame, line: Column | str = "value") -> DataFrame:
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return text.select(
+    return rows.select(
         path.alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.validate_utf8("value").alias("line_text"),
+        F.validate_utf8(line).alias("line_text"),
     )
 
 

@@ -89,17 +89,21 @@ class KeyedTable:
             versions = self._newest(versions.unionByName(self._versions()))
         self.log.append(load, rows=versions)
 
-    def merge(self, load: str, rows: DataFrame, **combined: Column) -> None:
+    def merge(
+        self, load: str, rows: DataFrame, keys: DataFrame | None = None, /, **combined: Column
+    ) -> None:
         """Aggregate a load's rows together with the stored rows of their keys, in one shuffle.
 
         ``combined`` gives each column besides the key as an aggregate, usually built from
-        ``incoming`` and ``stored``. Keys that the load does not have stay as they are.
+        ``incoming`` and ``stored``. Keys that the load does not have stay as they are. If ``rows``
+        is costly to compute, ``keys`` can give its keys more cheaply, in any number of copies.
         """
         if load in self:
             return
         both = rows.withColumn("_is_new", F.lit(True))
         if len(self):
-            earlier = self._versions_near(rows).withColumn("_is_new", F.lit(False))
+            earlier = self._versions_near(rows if keys is None else keys)
+            earlier = earlier.withColumn("_is_new", F.lit(False))
             both = both.unionByName(earlier, allowMissingColumns=True)
         absent = [name for name in (PART, *combined) if name not in both.columns]
         merged = (

@@ -109,6 +109,14 @@ def test_a_file_split_over_many_tasks_keeps_its_header_and_line_numbers(spark, t
         assert_rows(profile, [("big", 1, "id", 0, 2000, "bigint", 0.0, 1999.0)])
 
 
+def test_cells_may_span_lines_on_request(spark, archive, tmp_path):
+    restore_files(archive(FILES), str(tmp_path))
+    (tmp_path / "m.csv").write_text('note,n\n"two,\n""lines""",1\n"two,\n""lines""",2\n,\n')
+    own = [("m", 1, "note", 1, 1, "string", None, None), ("m", 2, "n", 1, 2, "bigint", 1.0, 2.0)]
+    assert_rows(profile_source(spark, "multiline-csv", str(tmp_path)), PROFILES + own)
+    assert profile_source(spark, "multiline-csv", str(tmp_path / "z*.csv")).isEmpty()
+
+
 def test_a_file_that_is_not_text_is_an_error(spark, tmp_path):
     (tmp_path / "broken.csv").write_bytes(b"a,b\n\xff\xfe,1\n")
     with pytest.raises(Exception, match="INVALID_UTF8_STRING"):

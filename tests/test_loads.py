@@ -117,7 +117,8 @@ def test_the_first_repeat_is_found_in_any_order_of_loads(spark, table, tmp_path)
     ]
     for number, rows in enumerate(loads):
         repeats = incremental.RepeatRegister(spark, str(tmp_path), ["x"], "at")
-        repeats.add(str(number), table(EVENTS, *[(x, day(n)) for x, n in rows]))
+        with settings(spark, {BROADCAST_SETTING: "200"}):
+            repeats.add(str(number), table(EVENTS, *[(x, day(n)) for x, n in rows]))
     expected = [("1", 4, 1, 5, 9), ("2", 4, 1, 2, 4), ("4", 2, 1, 1, 1)]
     assert_rows(repeats.rows(), [("x", x, count, *map(day, days)) for x, count, *days in expected])
 
