@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.runtime import compute
 
+# For state of a few rows. Each shuffle partition would get a store that every batch must save.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 # For state that grows with the data. Spark's default would keep all of it on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -23,10 +23,10 @@ from plumbline.operators.invalid import (
 )
 from plumbline.operators.monitoring import TOLERATED_SHARE, in_breach
 from plumbline.operators.rule_stats import per_rule
-from plumbline.runtime import default_settings
+from plumbline.runtime import default_settings, settings
 from plumbline.sources.keyed_table import KeyedTable
 from plumbline.sources.load_log import LoadLog, pin_definition
-from plumbline.streaming.batches import STATE_ON_DISK, discard, start_loading
+from plumbline.streaming.batches import SMALL_STATE, STATE_ON_DISK, discard, start_loading
 
 
 class QuarantineRouter:
@@ -136,11 +136,10 @@ class WindowedValidity:
             valid_count=lambda rule: F.expr(f"_holds_{rules.index(rule)}"),
             broken=lambda rule: F.expr(f"NOT _holds_{rules.index(rule)}"),
         )
-        untimely = stream.where(~self._is_timely)
-        return [
-            start_loading(counts, f"{self.folder}/windows", self._update, every, "update"),
-            start_loading(untimely, f"{self.folder}/set_aside", self._set_aside, every),
-        ]
+        with settings(stream.sparkSession, SMALL_STATE):
+            windows = start_loading(counts, f"{self.folder}/windows", self._update, every, "update")
+        aside = stream.where(~self._is_timely)
+        return [windows, start_loading(aside, f"{self.folder}/set_aside", self._set_aside, every)]
 
     def rows(self) -> DataFrame:
         """The counts and the ``alert`` of every window and rule so far."""

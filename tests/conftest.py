@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators.joins import BROADCAST_SETTING
+from plumbline.runtime import settings
 from plumbline.runtime import small_table
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

@@ -14,8 +14,9 @@ from plumbline.operators import csv_profile
 from plumbline.operators.csv_files import CsvFiles, malformed_lines
 from plumbline.plans.profile_run import profile_source
 from plumbline.plans.typed_load import TypedFeed
+from plumbline.runtime import settings
 from plumbline.sources.drop_folder import number_lines, read_raw_lines, restore_files
-from tests.support import assert_rows, settings, stopping_before_record
+from tests.support import assert_rows, stopping_before_record
 
 FILES = {
     "a_1.csv": [

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from plumbline.operators import distributions
 from plumbline.operators.correlations import correlations
 from plumbline.operators.ranking import running_totals
-from tests.support import assert_rows, settings
+from plumbline.runtime import settings
+from tests.support import assert_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 

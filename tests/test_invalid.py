@@ -6,7 +6,8 @@ from collections import Counter
 from plumbline import Rule, RuleSet
 from plumbline.operators import invalid, rule_stats
 from plumbline.plans.exports import export_failing_rows, quarantine_rows
-from tests.support import assert_rows, physical_plan, settings
+from plumbline.runtime import settings
+from tests.support import assert_rows, physical_plan
 
 RULES = [Rule(2, "x", "x BETWEEN 1 AND 9"), Rule(10, "y", "y IS NOT NULL AND y != ''")]
 SCHEMA = "x double, y string"

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.operators.joins import BROADCAST_SETTING, lookup_join
-from tests.support import assert_rows, physical_plan, settings
+from plumbline.runtime import settings
+from tests.support import assert_rows, physical_plan
 
 
 @pytest.mark.usefixtures("either_size")

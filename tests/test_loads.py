@@ -12,9 +12,10 @@ from plumbline.operators.summary import summarize
 from plumbline.plans import incremental
 from plumbline.plans.corrections import ChangeFeed, CorrectedTable
 from plumbline.plans.load_gate import LoadGate
+from plumbline.runtime import settings
 from plumbline.sources.keyed_table import KeyedTable, added_to_stored
 from plumbline.sources.load_log import LoadLog
-from tests.support import assert_rows, settings, stopping_before_record
+from tests.support import assert_rows, stopping_before_record
 
 RULES = RuleSet([Rule(1, "x", "x > 0", check_uniqueness=True), Rule(2, "x", "x IS NOT NULL")])
 EVENTS = "x int, at timestamp_ntz"

@@ -13,7 +13,8 @@ from plumbline import ConfigError, Rule, RuleSet
 from plumbline.operators.metrics import compare_summaries, long_metrics, verdicts
 from plumbline.operators.summary import counts_only, summarize
 from plumbline.plans.quality_run import RUN_SETTINGS
-from tests.support import assert_rows, physical_plan, settings
+from plumbline.runtime import settings
+from tests.support import assert_rows, physical_plan
 
 POSITIVE = RuleSet([Rule(1, "x", "x > 0", check_uniqueness=True)])
 
