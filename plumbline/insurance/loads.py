@@ -138,8 +138,8 @@ def incremental_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     running = RunningSummary(spark, scratch_folder(spark, "running-summary"), rules)
     for month, rows in monthly_loads(claims, "loaded_at"):
         running.add(str(month), rows)
-    history = running.history().withColumn("through_month", F.to_date("load"))
-    return counts_only(history, "through_month")
+    history = running.history().where("total_count > 0")
+    return counts_only(history.withColumn("through_month", F.to_date("load")), "through_month")
 
 
 _CLAIMS_THROUGH_EACH_MONTH = f"""

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline import ConfigError, Rule, RuleSet
+from plumbline.insurance.loads import incremental_summary
 from plumbline.operators import monitoring
 from plumbline.operators.joins import BROADCAST_SETTING
 from plumbline.operators.summary import summarize
@@ -72,6 +73,14 @@ def test_the_running_summary_equals_a_summary_of_everything(spark, table, tmp_pa
         assert_rows(history.where(history.load == load).drop("load"), expected)
 
 
+def test_an_empty_table_has_no_monthly_summaries(spark, data_root, tmp_path):
+    folder = data_root / "sf0.001"
+    (tmp_path / "dq_rules.parquet").symlink_to(folder / "dq_rules.parquet")
+    claims = spark.read.parquet(str(folder / "claims.parquet"))
+    claims.limit(0).write.parquet(str(tmp_path / "claims.parquet"))
+    assert incremental_summary(spark, str(tmp_path)).isEmpty()
+
+
 def test_counts_made_under_other_rules_are_not_added_to(spark, tmp_path):
     incremental.RunningSummary(spark, str(tmp_path), RULES)
     with pytest.raises(ConfigError):
