@@ -143,7 +143,7 @@ def convert_archives(
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of ``RECORDS`` per record of the WARC files under a folder; a damaged one is an error.
+    """One row of ``RECORDS`` per record of a folder's WARC files. A damaged one is an error.
 
     A revisit has an empty payload, and ``refers_to`` is the ``record_id`` that holds it.
     """

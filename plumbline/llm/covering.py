@@ -50,7 +50,7 @@ def close_links(
 
 
 def at_anchors(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """One row per ``fingerprint`` and ``anchor`` within its reach, and whether that is its ``home``.
+    """One row per ``fingerprint`` and ``anchor`` in its reach, and whether that is its ``home``.
 
     A word's syndrome is the xor of the positions, from 1, of its set bits, and is zero for an
     anchor. So the flips that lead to an anchor are those with the word's own syndrome.
@@ -77,7 +77,7 @@ def at_anchors(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _in_tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
-    """Split a crowded anchor into a grid in which each slice of its homes meets each of its rows."""
+    """Split a crowded anchor into a grid in which each of its homes still meets all its rows."""
     crowded = (
         placed.groupBy("anchor")
         .agg(

@@ -63,7 +63,7 @@ def find_contamination(
     different pair of values. A leak is ``reworded`` if some slot has another value than the item's.
 
     An item shorter than the window must match whole. Null items and those under
-    ``min_item_tokens`` tokens prove nothing and are ignored; items with the same tokens are reported
+    ``min_item_tokens`` tokens prove nothing and are ignored; items with equal tokens are reported
     under their smallest id. Null and empty documents are clean. Every row stays, whatever its id
     and however often it repeats, with its other columns, unless they are named like a result.
     """
@@ -90,7 +90,7 @@ def _tokens(text_column: str) -> Column:
 
 
 def _with_templates(rows: DataFrame) -> DataFrame:
-    """Add lower-case ``words`` and their ``template``, and a row with each of the two as ``tokens``.
+    """Add lower-case ``words`` and their ``template``; each is the ``tokens`` of one of two rows.
 
     Names are told by their capitals. The plain words are matched too, so that a copy is found
     whatever was done to its case.
@@ -113,7 +113,7 @@ def _with_templates(rows: DataFrame) -> DataFrame:
 
 
 def _item_windows(items: DataFrame, window: int) -> DataFrame:
-    """The windows of the items, but for templates that are mostly placeholders and say too little."""
+    """The windows of the items, but for those that are mostly placeholders and say too little."""
     windows = hashed_windows(items.withColumn("width", F.least(F.size("words"), F.lit(window))))
     slots = F.filter(window_of("tokens"), lambda token: token.startswith("<"))
     item = F.struct("item_id", F.xxhash64("cased").alias("digest"), F.size("words").alias("length"))

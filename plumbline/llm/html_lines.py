@@ -106,7 +106,8 @@ class _Reader:
         if text := " ".join("".join(self.pieces).split()):
             top = next(element for element in reversed(self.stack) if element.zone != HIDDEN)
             links = self.linked > 0.6 * len(text)
-            self.lines.append(Line(text, top.block_tag, top.zone, top.container, top.article, links))
+            place = top.block_tag, top.zone, top.container, top.article
+            self.lines.append(Line(text, *place, links))
         self.pieces, self.linked = [], 0
 
     def close(self, tag: str) -> None:

@@ -145,7 +145,7 @@ def fit_languages(
 def identify_languages(
     docs: DataFrame, model: LanguageModel, text_column: str = "text"
 ) -> DataFrame:
-    """Add the ``language``, its posterior ``language_score`` and the text's ``bits_per_byte`` in it.
+    """Add the ``language``, its posterior ``language_score`` and the ``bits_per_byte`` it needs.
 
     Every row is coded whole, without a shuffle. Ties go to the first language in alphabetical
     order. A null text, one without a letter, and any text under an empty model is ``und`` with the

@@ -93,12 +93,12 @@ def _template_grams(
         "required_grams: array<int>>, text string, width int",
     )
     return hashed_windows(table.withColumn("tokens", _words(F.col("text")))).select(
-        "hash", "width", "template", F.col("start").alias("place"), window_of("tokens").alias("gram")
+        "hash", "width", "template", F.expr("start AS place"), window_of("tokens").alias("gram")
     )
 
 
 def _merged_diagonals(votes: DataFrame) -> DataFrame:
-    """Per run of neighbouring diagonals: its span, and the template's ``grams`` and words ``covered``."""
+    """Per run of neighbouring diagonals: its span, ``grams`` and the template words ``covered``."""
     diagonals = votes.groupBy("key", "template", F.expr("start - place AS diagonal")).agg(
         F.min("start").cast("long").alias("first_word"),
         F.max(F.col("start") + F.col("width")).cast("long").alias("end_word"),
@@ -107,7 +107,8 @@ def _merged_diagonals(votes: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("key", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("template.drift")
-    runs = diagonals.withColumn("apart", apart).withColumn("run", F.count_if("apart").over(in_order))
+    run = F.count_if("apart").over(in_order)
+    runs = diagonals.withColumn("apart", apart).withColumn("run", run)
     words = "array_distinct(flatten(transform(grams, at -> sequence(at, at + width - 1))))"
     return (
         runs.groupBy("key", "template", "run")

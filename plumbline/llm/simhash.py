@@ -85,7 +85,8 @@ def drop_near_duplicates(
     members = _members(docs, id_column, text_column, shingle_words, max_distance)
     first = F.min(F.struct(F.isnull("key.id"), "key"))["key"]
     keepers = members.groupBy("root").agg(first.alias("key"))
-    rows = docs.select(F.struct("*").alias("row"), document_key(id_column, text_column).alias("key"))
+    key = document_key(id_column, text_column)
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
     # Repeated rows are merged before the texts' only shuffle, which the join then reuses.
     kept = rows.dropDuplicates(["key"]).join(keepers.hint("merge"), "key", "left_semi")
     return kept.select("row.*")

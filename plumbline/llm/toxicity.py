@@ -109,7 +109,8 @@ def _lexicon_counts(
         labelled.select("toxic", F.xxhash64("text").alias("doc"), tokens("text").alias("tokens"))
         .selectExpr("*", "posexplode_outer(tokens) AS (at, token)")
         .where("token IS NOT NULL")
-        .selectExpr("toxic", "doc", "token", "xxhash64(slice(tokens, greatest(at - 1, 1), 5)) AS use")
+        .withColumn("use", F.expr("xxhash64(slice(tokens, greatest(at - 1, 1), 5))"))
+        .select("toxic", "doc", "token", "use")
     )
     by_label = dict(uses.groupBy("toxic").agg(F.approx_count_distinct("use")).collect())
     totals = np.array([by_label.get(True, 0), by_label.get(False, 0)], float)
@@ -127,7 +128,8 @@ def _lexicon_counts(
         odds=F.try_divide(F.sum(bad), F.sum(good)),
     )
     # Plain counts are cheap, and rule out the common tokens before any contexts are shuffled.
-    leaning = plain.where((bad >= _MIN_DOCUMENTS) & (bad >= good * min_ratio**0.5 * figures["odds"]))
+    leans_toxic = bad >= good * min_ratio**0.5 * figures["odds"]
+    leaning = plain.where((bad >= _MIN_DOCUMENTS) & leans_toxic)
     first_uses = (
         lookup_join(uses, leaning.select("token"), ["token"], "left_semi")
         .groupBy("token", "use", "toxic")

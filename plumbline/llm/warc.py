@@ -48,7 +48,7 @@ def digest(data: bytes) -> str:
 
 
 def from_arc(record: ArcRecord, archive: str) -> WarcRecord:
-    """The version block becomes ``warcinfo``, HTTP and DNS answers ``response``, others ``resource``.
+    """A version block becomes ``warcinfo``, HTTP and DNS answers ``response``, others ``resource``.
 
     The id follows from the archive's name and the record's place, URL and date, so converting a
     file again gives the same ids.

@@ -14,7 +14,7 @@ MAX_FILTER_BLOCKS = 1 << 22
 
 
 def hashed_windows(rows: DataFrame) -> DataFrame:
-    """One row per run of ``width`` of a row's ``tokens``, with its ``start`` from 0 and ``hash``."""
+    """One row per run of ``width`` of a row's ``tokens``: its ``start`` from 0 and ``hash``."""
     starts = F.explode(F.sequence(F.lit(0), F.size("tokens") - F.col("width")))
     windows = rows.where(F.size("tokens") >= F.col("width")).withColumn("start", starts)
     return windows.withColumn("hash", F.xxhash64(window_of("tokens")))
