@@ -69,17 +69,13 @@ def _catalog(options: argparse.Namespace) -> Catalog:
     return FolderCatalog(_session(), options.tables) if options.tables else Catalog(_session())
 
 
-def _show(rows: DataFrame, problem: str) -> int:
-    rows.show(SHOWN_ROWS, truncate=80)
-    return OK if rows.where(problem).isEmpty() else FOUND_PROBLEMS
-
-
-def _deliver(rows: DataFrame, options: argparse.Namespace) -> int:
+def _deliver(rows: DataFrame, options: argparse.Namespace, problem: str = "false") -> int:
+    """Write the whole result or show its first rows. Any ``problem`` row sets the exit code."""
     if options.output:
         rows.write.parquet(options.output)
     else:
-        rows.show(SHOWN_ROWS, truncate=80)
-    return OK
+        rows.show(SHOWN_ROWS, truncate=False)
+    return OK if rows.where(problem).isEmpty() else FOUND_PROBLEMS
 
 
 def _run(options: argparse.Namespace) -> int:
@@ -99,7 +95,7 @@ def _run_all(options: argparse.Namespace) -> int:
     stamp = options.stamp or new_stamp()
     print(f"stamp {stamp}", flush=True)
     statuses = run_all_use_cases(_session(), options.root, stamp=stamp, catalog=_catalog(options))
-    return _show(statuses.orderBy("use_case"), f"status = '{FAILED}'")
+    return _deliver(statuses.orderBy("use_case"), options, f"status = '{FAILED}'")
 
 
 def _validate(options: argparse.Namespace) -> int:
@@ -107,12 +103,13 @@ def _validate(options: argparse.Namespace) -> int:
     for name in list_use_cases(spark, options.root):
         sources[name], rules[name] = read_use_case(spark, options.root, name)
     findings = validate_config(_catalog(options), sources, rules)
-    return _show(findings.where(findings.finding.isin([fault.value for fault in FAULTS])), "true")
+    faults = findings.where(findings.finding.isin([fault.value for fault in FAULTS]))
+    return _deliver(faults, options, "true")
 
 
 def _compare(options: argparse.Namespace) -> int:
     changes = compare_latest(_session(), options.root, options.use_case, options.tolerance)
-    return _show(changes.orderBy(~changes.worse, "column", "rule_id"), "worse")
+    return _deliver(changes.orderBy(~changes.worse, "column", "rule_id"), options, "worse")
 
 
 def _profile(options: argparse.Namespace) -> int:
@@ -121,7 +118,8 @@ def _profile(options: argparse.Namespace) -> int:
             return None
         if variable not in os.environ:
             raise ValueError(f"the environment variable {variable} is not set")
-        return Database(os.environ[variable], {}, options.split_on, options.connections)
+        splits = options.split_on, options.connections, options.split_where or ()
+        return Database(os.environ[variable], {}, *splits)
 
     run_profile(
         _session(),
@@ -186,15 +184,18 @@ def _parser() -> argparse.ArgumentParser:
     argument("root", **root)
     argument("--tables", **tables)
     argument("--stamp", **stamp)
+    argument("--output", **output)
 
     argument = command("validate", _validate, "list faulty config lines without reading any data")
     argument("root", **root)
     argument("--tables", **tables)
+    argument("--output", **output)
 
     argument = command("compare", _compare, "compare the two newest executions of a use case")
     argument("root", **root)
     argument("use_case")
     argument("--tolerance", type=float, default=0.001, help="how far a share may fall")
+    argument("--output", **output)
 
     argument = command("profile", _profile, "profile files or tables column by column")
     argument("source_kind", choices=SOURCE_KINDS)
@@ -204,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("--source-url-from", metavar="VARIABLE", help="holds the JDBC address of the source")
     argument("--target-url-from", metavar="VARIABLE", help="holds the JDBC address of the target")
     argument("--split-on", help="the column by which a JDBC source is read in parallel")
+    argument("--split-where", action="append", help="or one SQL condition for each part of it")
     argument("--connections", type=int, default=8, help="JDBC connections at a time")
 
     argument = command("check-files", _check_files, "examine delivered CSV files")

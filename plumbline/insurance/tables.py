@@ -24,10 +24,14 @@ class Tables(FolderCatalog):
         return self.spark.read.schema(config_files.RULES_TABLE).parquet(self.path("dq_rules"))
 
     def source(self, use_case: str) -> Source:
-        return config_files.source_of(self.source_registry, use_case)
+        source = config_files.source_of(self.source_registry, use_case)
+        self.provide(source.where)
+        return source
 
     def rules(self, use_case: str) -> RuleSet:
-        return config_files.rules_of(self.rule_table, use_case)
+        rules = config_files.rules_of(self.rule_table, use_case)
+        self.provide(*(rule.condition for rule in rules.rules))
+        return rules
 
     def with_rules(self, table: str, use_case: str) -> tuple[DataFrame, RuleSet]:
         """A whole table and the rules of a use case."""

@@ -72,6 +72,7 @@ def check_source(catalog: Catalog, source: Source, rules: RuleSet) -> CheckedSou
         raise ConfigError("a source needs a statement, a table and a database")
     try:
         with _errors_expected():
+            catalog.provide(source.where, *(rule.condition for rule in rules.rules))
             extraction, base_table = catalog.extraction(source), catalog.base_table(source)
     except PySparkException as error:
         raise ConfigError(f"the source does not resolve: {error.getMessage()}") from error

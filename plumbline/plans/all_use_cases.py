@@ -61,8 +61,9 @@ def _run_unless_done(execution: Execution, catalog: Catalog, records: str) -> No
         return
     try:
         checked = open_use_case(catalog, execution.root, execution.use_case)
-        write_outputs(execution, checked)
-        outcome = {"status": DONE, **_output_sizes(execution, checked)}
+        with execution.draft() as draft:
+            write_outputs(draft, checked)
+            outcome = {"status": DONE, **_output_sizes(draft, checked)}
     except Exception as error:
         log.warning("use case %s failed: %s", execution.use_case, error)
         outcome = {"status": FAILED, "error": str(error)}

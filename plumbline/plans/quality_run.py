@@ -5,13 +5,15 @@
     <root>/<use case>/Config/sources.csv
     <root>/<use case>/Config/fields_rules.csv
     <root>/<use case>/Executions/<stamp>/{summary,invalid_records,invalid_records_top}
+    <root>/<use case>/Replaced/    executions whose stamp was run again
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,6 +91,21 @@ class Execution:
         """Record that the outputs are whole. Comparisons pass over unfinished executions."""
         storage.write_text(self.spark, f"{self.folder}/_FINISHED", "")
 
+    @contextmanager
+    def draft(self) -> Iterator[Execution]:
+        """An execution to write to, which takes this one's place if the block ends well.
+
+        A failure leaves no output, and an earlier execution of the same stamp stays as it was.
+        """
+        home = f"{self.root}/{self.use_case}"
+        with storage.temporary_folder(self.spark, "draft", inside=home) as root:
+            draft = replace(self, root=root)
+            yield draft
+            draft.mark_finished()
+            storage.make_folder(self.spark, f"{home}/Executions")
+            storage.set_aside(self.spark, self.folder, f"{home}/Replaced")
+            storage.move(self.spark, draft.folder, self.folder)
+
     def is_finished(self) -> bool:
         return storage.exists(self.spark, f"{self.folder}/_FINISHED")
 
@@ -120,13 +137,15 @@ def run_use_case(
     catalog: Catalog | None = None,
     top: int = invalid.TOP_VALUES,
 ) -> Execution:
-    """Check a use case as its config files say, and write the three outputs under one stamp.
+    """Check a use case as its config files say, and publish all three outputs or none.
 
     Raises ``ConfigError`` before anything is written if the source, a column or a rule does not
     resolve. A rule that needs columns which only the extraction has is left out of the lists.
     """
     execution = Execution(spark, root, use_case, stamp or new_stamp())
-    write_outputs(execution, open_use_case(catalog or Catalog(spark), root, use_case), top)
+    checked = open_use_case(catalog or Catalog(spark), root, use_case)
+    with execution.draft() as draft:
+        write_outputs(draft, checked, top)
     return execution
 
 
@@ -139,25 +158,26 @@ def open_use_case(catalog: Catalog, root: str, use_case: str) -> CheckedSource:
 def write_outputs(
     execution: Execution, checked: CheckedSource, top: int = invalid.TOP_VALUES
 ) -> None:
-    """Scan the extraction once and the base rows once, then write all three outputs.
-
-    Both results are complete before the first write, so a rule that raises an error on some row
-    leaves no output behind.
-    """
+    """Scan the extraction once and the base rows once, and write all three outputs."""
     spark, rules, table = execution.spark, checked.listable_rules, checked.source.table
     with (
         default_settings(spark, RUN_SETTINGS),
-        cached(summary.summarize(checked.extraction, checked.rules)) as summary_rows,
         cached(invalid.invalid_values(checked.base_rows, rules)) as values,
     ):
-        in_parallel(spark, [lambda: compute(summary_rows), lambda: compute(values)])
-        writes = [
-            lambda: execution.write_summary(summary_rows, checked.source),
-            lambda: execution.write_invalid_records(values, rules, table),
-            lambda: execution.write_invalid_records_top(values, rules, table, top),
-        ]
-        in_parallel(spark, writes)
-    execution.mark_finished()
+
+        def write_summary() -> None:
+            rows = summary.summarize(checked.extraction, checked.rules)
+            execution.write_summary(rows, checked.source)
+
+        def write_lists() -> None:
+            compute(values)
+            writes = [
+                lambda: execution.write_invalid_records(values, rules, table),
+                lambda: execution.write_invalid_records_top(values, rules, table, top),
+            ]
+            in_parallel(spark, writes)
+
+        in_parallel(spark, [write_summary, write_lists])
 
 
 def finished_executions(spark: SparkSession, root: str, use_case: str) -> list[Execution]:

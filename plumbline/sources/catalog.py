@@ -35,11 +35,15 @@ class Catalog:
         """The name under which the session finds a configured table."""
         return f"{quoted(database)}.{quoted(table)}"
 
+    def provide(self, *texts: str | None) -> None:
+        """Make the tables that some SQL texts name known to the session."""
+
     def extraction(self, source: Source) -> DataFrame:
         """The result of the source's statement, run as it stands.
 
         Describing it first refuses anything but a query; Spark would run a command at once.
         """
+        self.provide(source.statement)
         self.spark.sql(f"DESCRIBE QUERY {source.statement}")
         return self.spark.sql(source.statement)
 
@@ -51,12 +55,13 @@ class Catalog:
 class FolderCatalog(Catalog):
     """A folder of ``<table>.parquet`` files or folders, checked as if it were a warehouse.
 
-    Statements see the tables as temporary views under their bare names. A base table becomes an
-    external table of its configured database, whose name gets a suffix for this folder and schema
-    so that no real database is touched.
+    Statements, filters and rules see the tables as temporary views under their bare names. A base
+    table becomes an external table of its configured database, whose name gets a suffix for this
+    folder and schema so that no real database is touched.
     """
 
     _registering = threading.Lock()
+    _views_made: set[str] = set()
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
@@ -94,14 +99,18 @@ class FolderCatalog(Catalog):
                 self._registered.add(name)
         return name
 
-    def extraction(self, source: Source) -> DataFrame:
+    def provide(self, *texts: str | None) -> None:
+        """A view made for another folder never stands in for a table that this one lacks."""
         stored = self._stored_names
-        mentioned = stored.keys() & set(re.findall(r"\w+", source.statement.lower()))
-        tables = {name: self[stored[name]] for name in mentioned}
+        words = set(re.findall(r"\w+", " ".join(filter(None, texts)).lower()))
+        tables = {name: self[stored[name]] for name in words & stored.keys()}
         with self._registering:
+            for name in (words & self._views_made) - stored.keys():
+                self.spark.catalog.dropTempView(name)
+                self._views_made.remove(name)
             for name, table in tables.items():
                 table.createOrReplaceTempView(name)
-            return super().extraction(source)
+                self._views_made.add(name)
 
     @cached_property
     def _stored_names(self) -> dict[str, str]:

@@ -55,15 +55,19 @@ class ConfigFormat:
         absent = [self.headers[name] for name in self.required if name not in names.values()]
         if absent:
             raise ConfigError(f"{path} lacks the columns {', '.join(absent)}")
-        schema = T.StructType()
-        for header, name in names.items():
-            schema.add(header, T.LongType() if name == self.id_column else T.StringType())
-        lines = reader.csv(
-            path, schema.add(MALFORMED, T.StringType()), columnNameOfCorruptRecord=MALFORMED
-        ).toDF(*names.values(), MALFORMED)
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in (*names, MALFORMED)])
+        lines = reader.csv(path, schema, columnNameOfCorruptRecord=MALFORMED)
+        lines = lines.toDF(*names.values(), MALFORMED)
         # People leave trailing cells out, and that is no fault.
-        is_short = F.isnull(named(lines.columns[-2]))
-        return lines.withColumn(MALFORMED, F.when(~is_short, named(MALFORMED)))
+        outside_quotes = F.regexp_replace(named(MALFORMED), '"[^"]*"', "")
+        is_short = F.regexp_count(outside_quotes, F.lit(self.separator)) < len(names) - 1
+        fault = F.when(~is_short, named(MALFORMED))
+        if self.id_column not in lines.columns:
+            return lines.withColumn(MALFORMED, fault)
+        text = named(self.id_column)
+        number = text.try_cast("bigint")
+        no_number = F.when((F.trim(text) != "") & number.isNull(), text)
+        return lines.withColumns({self.id_column: number, MALFORMED: F.coalesce(fault, no_number)})
 
     def write(
         self, spark: SparkSession, path: str, columns: Sequence[str], rows: Iterable[Mapping]

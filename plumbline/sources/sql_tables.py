@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,8 @@ class Database:
     """A JDBC connection. ``options`` are further Spark JDBC options, such as ``user``.
 
     Reading needs ``split_on``, a numeric, date or timestamp column whose range is divided among
-    ``connections`` tasks, unless ``connections`` is 1. The address and the options may hold
+    ``connections`` tasks, or ``predicates``, conditions in the database's SQL of which every row
+    meets exactly one, unless ``connections`` is 1. The address and the options may hold
     credentials and are never printed.
     """
 
@@ -21,6 +22,7 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     split_on: str | None = None
     connections: int = 8
+    predicates: Sequence[str] = ()
 
 
 def read_table(spark: SparkSession, table: str, database: Database | None = None) -> DataFrame:
@@ -32,10 +34,16 @@ def read_table(spark: SparkSession, table: str, database: Database | None = None
         reader = spark.read.format("jdbc").options(url=database.url, fetchsize=10_000)
         return reader.options(**database.options).options(**options).load()
 
+    if database.predicates:
+        options = {"fetchsize": "10000", **database.options}
+        parts = spark.read.jdbc(
+            database.url, table, predicates=list(database.predicates), properties=options
+        )
+        return parts.coalesce(database.connections)
     if database.connections == 1:
         return load(dbtable=table)
     if database.split_on is None:
-        raise ValueError("name a column to split the table on, or ask for one connection")
+        raise ValueError("split the table on a column or by predicates, or ask for one connection")
     column = database.split_on
     low, high = load(query=f"SELECT min({column}) AS lo, max({column}) AS hi FROM {table}").first()
     if low is None:

@@ -6,6 +6,9 @@ Everything goes through Hadoop's file system layer, so a path means the same her
 
 from __future__ import annotations
 
+import atexit
+import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -17,14 +20,16 @@ from pyspark.sql import SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it gets a temporary folder, which
+    lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="plumbline-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -36,9 +41,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """Make a new scratch folder and remove it afterwards. Nothing else is ever removed."""
-    folder = scratch_folder(spark, label)
+def temporary_folder(spark: SparkSession, label: str, inside: str | None = None) -> Iterator[str]:
+    """Make a new folder, by default a scratch folder, and remove it afterwards."""
+    folder = f"{inside}/_{label}-{uuid.uuid4().hex}" if inside else scratch_folder(spark, label)
     files, location = _locate(spark, folder)
     files.mkdirs(location)
     try:
@@ -73,6 +78,19 @@ def matches_anything(spark: SparkSession, pattern: str) -> bool:
     return bool(files.globStatus(location))
 
 
+def first_match(spark: SparkSession, pattern: str, name_pattern: str) -> str | None:
+    """A path that matches the pattern and whose last name matches the other one too."""
+    files, location = _locate(spark, pattern)
+    by_name = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(name_pattern)
+    matches = files.globStatus(location, by_name)
+    return matches[0].getPath().toString() if matches else None
+
+
+def literal_pattern(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     files, location = _locate(spark, folder)
@@ -81,11 +99,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    files, location = _locate(spark, folder)
-    return files.getContentSummary(location).getLength()
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     files, location = _locate(spark, folder)
     files.mkdirs(location)
@@ -101,6 +114,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def set_aside(spark: SparkSession, path: str, folder: str) -> None:
+    """Keep whatever is at the path under a new name in another folder."""
+    if exists(spark, path):
+        make_folder(spark, folder)
+        move(spark, path, f"{folder}/{path.rsplit('/', 1)[-1]}-{uuid.uuid4().hex}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small UTF-8 file."""
     files, location = _locate(spark, path)

@@ -107,6 +107,8 @@ def test_a_jdbc_table_is_read_in_parallel_and_profiled_elsewhere(spark, table, t
     rows = table("ID int, PRICE double", *[(i, i % 2 * 1.5) for i in range(30)], (None, None))
     rows.write.jdbc(source.url, "sales")
     assert read_table(spark, "sales", source).rdd.getNumPartitions() == 3
+    halves = Database(source.url, predicates=["ID < 9", "ID >= 9 OR ID IS NULL"])
+    assert read_table(spark, "sales", halves).rdd.glom().map(len).collect() == [9, 22]
     for _ in range(2):
         databases = {"source_database": source, "target_database": target}
         run_profile(spark, "sql", "sales", "sql", "profiles", **databases)

@@ -8,9 +8,11 @@ import pytest
 
 from plumbline import ConfigError, Rule, RuleSet, Source, cli
 from plumbline.insurance import quality_runs
+from plumbline.operators.invalid import invalid_values
+from plumbline.operators.summary import summarize
 from plumbline.operators.validation import Finding, check_source, validate_config
 from plumbline.plans.all_use_cases import run_all_use_cases
-from plumbline.plans.quality_run import compare_latest, new_stamp, run_use_case
+from plumbline.plans.quality_run import Execution, compare_latest, new_stamp, run_use_case
 from plumbline.sources import config_files
 from plumbline.sources.catalog import Catalog, FolderCatalog
 from tests.support import assert_rows
@@ -82,6 +84,9 @@ def test_a_rerun_replaces_its_own_stamp_only(spark, tmp_path):
         {"rules": "1;price;0;price >;\n"},
         {"rules": "1;price;0;;\n1;id;0;;\n"},
         {"rules": "1;price;0;price > 0;positive; not zero\n"},
+        {"rules": "R7;price;0;price > 0;\n"},
+        {"rules": "R7;price\n"},
+        {"rules": "1;price;0;price > 0;;lost\n"},
         {"rules": "", "statement": "SELECT * FROM absent"},
         {"rules": "", "where": "absent = 1"},
         {"rules": "", "header": "id,columnName\n"},
@@ -221,6 +226,45 @@ def test_the_command_line_reports_by_exit_code(tmp_path, capsys):
     assert "bad_rule" in capsys.readouterr().out
 
 
+def test_the_command_line_can_write_all_findings(spark, tmp_path):
+    configure(tmp_path, "SHOP", "".join(f"{number};absent;0;;\n" for number in range(300)))
+    output = str(tmp_path / "findings")
+    assert cli.main(["validate", str(tmp_path), "--output", output]) == cli.FOUND_PROBLEMS
+    assert spark.read.parquet(output).count() == 300
+
+
+def test_a_failed_write_publishes_nothing_and_leaves_an_earlier_run_whole(spark, tmp_path):
+    def run_with_failing_write():
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Execution, "write_invalid_records_top", lambda *_: 1 / 0)
+            assert run_all_use_cases(spark, str(tmp_path), stamp=STAMP).first().status == "failed"
+        return set((tmp_path / "SHOP").rglob("*"))
+
+    configure(tmp_path, "SHOP", "1;price;0;price > 0;\n")
+    for _ in range(2):
+        before = set((tmp_path / "SHOP").rglob("*"))
+        assert run_with_failing_write() == before
+        assert run_use_case(spark, str(tmp_path), "SHOP", stamp=STAMP).is_finished()
+
+
+def test_subqueries_are_judged_alike_in_a_fresh_and_a_used_session(spark, table, tmp_path):
+    for folder in ("whole", "lacking"):
+        sales = table("shop int, item string", (1, "pen"), (1, "ink"), (1, "ink"), (9, "hat"))
+        sales.write.parquet(f"{tmp_path}/{folder}/sales.parquet")
+    table("shop int", (1,)).write.parquet(f"{tmp_path}/whole/shops.parquet")
+    table("name string", ("pen",)).write.parquet(f"{tmp_path}/whole/items.parquet")
+    source = Source("SELECT * FROM sales", "sales", "shop", "shop IN (SELECT shop FROM shops)")
+    rules = RuleSet([Rule(1, "item", "item IN (SELECT name FROM items)")])
+    fresh = spark.newSession()
+    for _ in range(2):
+        with pytest.raises(ConfigError, match="filter"):
+            check_source(FolderCatalog(fresh, f"{tmp_path}/lacking"), source, rules)
+        checked = check_source(FolderCatalog(fresh, f"{tmp_path}/whole"), source, rules)
+        assert checked.findings == {1: Finding.OK}
+        assert_rows(invalid_values(checked.base_rows, checked.listable_rules), [(1, "ink", 2)])
+    assert summarize(checked.extraction, rules).first().valid_count == 1
+
+
 def test_the_faults_in_the_insurers_config_are_found(spark, data_root):
     found = quality_runs.config_validation(spark, str(data_root / "sf0.001")).collect()
     ids = {finding: {row.rule_id for row in found if row.finding == finding} for finding in Finding}
