@@ -46,7 +46,7 @@ class CorrectedTable:
         pin_definition(spark, folder, [asdict(feed), rules.definition()])
         self.feed = feed
         self.rules = rules
-        self._table = KeyedTable(spark, f"{folder}/table", [feed.key, "_row"])
+        self._table = KeyedTable(spark, f"{folder}/table", [feed.key, "_row"], found_by=[feed.key])
 
     def start_from(self, rows: DataFrame, corrections: DataFrame) -> None:
         """Store the uncorrected table, once. Of ``corrections`` only the schema is used."""
@@ -64,7 +64,7 @@ class CorrectedTable:
             return
         key, change = self.feed.key, F.col("_change")
         latest, size = measured(self._latest(corrections))
-        known = checkpointed(self._table.rows_joined(latest, [key], size))
+        known = checkpointed(self._table.rows_joined(latest, size))
         unknown = latest.join(known.select(named(key)).distinct(), key, "left_anti")
         targets = known.where("_applied IS NULL OR _applied < _change.version").unionByName(
             unknown.withColumn("_row", F.lit(INSERTED_ROW)), allowMissingColumns=True
@@ -114,6 +114,10 @@ class CorrectedTable:
             broken_after=rows_where("{now}"),
         ).drop("total_count")
 
+    def superseded_parts(self) -> list[str]:
+        """The folders that a retention job may expire. ``recheck`` still needs the original."""
+        return self._table.superseded_parts()[1:]
+
     def _version(self) -> Column:
         return F.struct(*map(named, self.feed.order))
 

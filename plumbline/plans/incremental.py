@@ -42,15 +42,12 @@ class RunningSummary:
         if load in self._history:
             return
         self._values.require_in_step(load, self._history)
+        counts = summary.value_counts(rows, self.rules)
         self._values.merge(
             load,
-            summary.judged_cells(rows, self.rules),
-            _all_rows=added_to_stored("_all_rows", F.lit(1)),
-            _rows=F.count(incoming(F.lit(1))),
-            **{
-                f"{name}_rows": F.count_if(incoming(name))
-                for name in summary.valid_columns(self.rules)
-            },
+            counts,
+            _all_rows=added_to_stored("_all_rows", "_rows"),
+            **{name: F.sum(incoming(name)) for name in counts.drop(*VALUE_KEY).columns},
         )
         per_column = summary.column_counts(
             self._values.changes(load), self.rules, seen_before="(_all_rows - _rows)"
@@ -69,6 +66,10 @@ class RunningSummary:
         """The summary of all loads so far."""
         return self._history.latest("summary").drop("load")
 
+    def superseded_parts(self) -> list[str]:
+        """The folders that nothing reads any more, for a retention job to expire."""
+        return self._values.superseded_parts()
+
     def _added_to_latest(self, changes: DataFrame) -> DataFrame:
         """Both sides have one row per rule. The description is that of the current config."""
         description, *counts = changes.drop("column", "rule_id").columns
@@ -107,6 +108,10 @@ class DailyRuleMetrics:
         counts = self._table.rows()
         return counts.select("day", "rule_id", *self.COUNTS, valid_pct, "last_loaded_on")
 
+    def superseded_parts(self) -> list[str]:
+        """The folders that nothing reads any more, for a retention job to expire."""
+        return self._table.superseded_parts()
+
 
 class InvalidValueRegister:
     """Every value that ever broke a rule, with its rows and when it was first and last seen."""
@@ -119,13 +124,11 @@ class InvalidValueRegister:
 
     def add(self, load: str, rows: DataFrame) -> None:
         """Insert the load's new invalid values and update the known ones."""
-        sightings = breaches(rows, self.rules.rules, named(self.seen_at).alias("at"))
+        sightings = breaches(rows, self.rules.rules, named(self.seen_at).alias("seen"))
         self._table.merge(
             load,
-            sightings.selectExpr(
-                "dq_rule_id AS rule_id", "dq_value AS value", "at AS first_seen", "at AS last_seen"
-            ),
-            count=added_to_stored("count", F.lit(1)),
+            _seen_per(sightings.toDF("seen", "rule_id", "value"), ["rule_id", "value"]),
+            count=added_to_stored("count"),
             first_seen=F.min("first_seen"),
             last_seen=F.max("last_seen"),
         )
@@ -139,6 +142,10 @@ class InvalidValueRegister:
         )
         return self._table.rows().withColumn("state", state)
 
+    def superseded_parts(self) -> list[str]:
+        """The folders that nothing reads any more, for a retention job to expire."""
+        return self._table.superseded_parts()
+
 
 class RepeatRegister:
     """The values of should-be-unique columns that came more than once, however far apart."""
@@ -162,7 +169,6 @@ class RepeatRegister:
         self._seen.merge(
             load,
             self._sightings(cells),
-            cells,
             count=added_to_stored("count"),
             first_seen=F.min("first_seen"),
             first_repeat=F.least(F.min("first_repeat"), later_first),
@@ -174,12 +180,19 @@ class RepeatRegister:
         """Each repeated value: its ``count``, ``first_seen``, ``first_repeat``, ``last_seen``."""
         return self._repeats.rows()
 
+    def superseded_parts(self) -> list[str]:
+        """The folders that nothing reads any more, for a retention job to expire."""
+        return self._seen.superseded_parts() + self._repeats.superseded_parts()
+
     def _sightings(self, cells: DataFrame) -> DataFrame:
-        totals = cells.groupBy(*self.KEY).agg(
-            F.count("*").alias("count"),
-            F.min("seen").alias("first_seen"),
-            F.max("seen").alias("last_seen"),
-        )
         earliest = top_per_group(cells, self.KEY, [F.asc_nulls_last("seen")], 2)
         second = earliest.where("rank = 2").select(*self.KEY, F.col("seen").alias("first_repeat"))
-        return totals.join(second, list(self.KEY), "left")
+        return _seen_per(cells, self.KEY).join(second, list(self.KEY), "left")
+
+
+def _seen_per(sightings: DataFrame, key: Sequence[str]) -> DataFrame:
+    return sightings.groupBy(*key).agg(
+        F.count("*").alias("count"),
+        F.min("seen").alias("first_seen"),
+        F.max("seen").alias("last_seen"),
+    )

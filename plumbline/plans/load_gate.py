@@ -26,6 +26,7 @@ class LoadGate:
 
     A day goes to one area whole. Its rows replace that day's partition, so writing it again cannot
     double it, and its decision is recorded last: a day counts as published only from then on.
+    If a new audit reverses a decision, the day's earlier rows move to ``withdrawn/``.
     """
 
     def __init__(
@@ -53,6 +54,8 @@ class LoadGate:
         if not pending and len(self._decisions):
             return
         days = {area: [a[DAY] for a in pending if a.decision == area] for area in AREAS}
+        for area, other in (AREAS, AREAS[::-1]):
+            self._withdraw(other, days[area])
         in_parallel(self.spark, [partial(self._file, dated, area, days[area]) for area in AREAS])
         storage.write_text(self.spark, f"{self.folder}/_schema.ddl", dated.schema.toDDL())
         decided = small_table(self.spark, pending, audits.schema.toDDL())
@@ -70,6 +73,11 @@ class LoadGate:
         """The rows of the days on record as held."""
         return self._read("held")
 
+    def _withdraw(self, area: str, days: list[date]) -> None:
+        folder = f"{self.folder}/{area}"
+        for name in {f"{DAY}={day}" for day in days} & set(storage.list_names(self.spark, folder)):
+            storage.set_aside(self.spark, f"{folder}/{name}", f"{self.folder}/withdrawn/{area}")
+
     def _file(self, dated: DataFrame, area: str, days: list[date]) -> None:
         """Rebalancing gathers a small day into one file and splits a large one over many tasks."""
         chosen = dated.where(_is_among(days)).hint("rebalance", DAY)

@@ -1,19 +1,26 @@
-"""Upserts on top of a load log: each load appends new versions of the rows it changes."""
+"""Upserts on top of a load log: each load appends new versions of the rows it changes.
+
+The parts are bucketed by a hash of the key. A load is shuffled to the buckets, and the stored rows
+are read where they lie.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import named
-from plumbline.operators.joins import broadcast_limit, lookup_join
+from plumbline.runtime import checkpointed_with, collect_small, small_table, tasks_for
+from plumbline.sources.buckets import HASH
 from plumbline.sources.load_log import LoadLog, pin_definition
 
 PART = "_part"
-BYTES_PER_BROADCAST_KEY = 32
+ROWS_PER_SHARD = 1_000_000
+MAX_HASH_TABLE_BYTES = 128 << 20
+BYTES_PER_HASH = 32
 
 
 def incoming(column: Column | str) -> Column:
@@ -32,20 +39,38 @@ def added_to_stored(column: str, amount: Column | str | None = None) -> Column:
     return F.coalesce(stored(column), F.lit(0)) + own
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """The parts from ``first_part`` on are live. ``shards`` lists busy hashes and their splits."""
+
+    first_part: int = 0
+    buckets: int = 0
+    rows: int = 0
+    shards: list[list[int]] = field(default_factory=list)
+
+
 class KeyedTable:
     """A table with one row per key. Null is a key value like any other.
 
-    A load writes only the rows that it changes, and a reader takes the newest version of each
-    key. Every ``rewrite_every``-th load writes the whole table instead, which bounds the versions
-    that a key can have. Parts before the last such rewrite are no longer needed for ``rows``.
+    A load writes only the rows that it changes, and a reader takes the newest version of each key.
+    The whole table is written anew after ``rewrite_every`` loads, which bounds the versions of a
+    key. It is only ever shuffled when it has come to need twice its buckets.
+
+    ``found_by`` names the key columns by which ``rows_joined`` finds rows, if not all. Rows that
+    share them share a bucket, unless a load brings so many that they are split into shards.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], rewrite_every: int = 32
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        rewrite_every: int = 8,
+        found_by: Sequence[str] | None = None,
     ):
-        pin_definition(spark, folder, {"key": list(key), "rewrite_every": rewrite_every})
+        self._key, self._found_by = list(key), list(found_by or key)
+        pin_definition(spark, folder, {"key": self._key, "found_by": self._found_by})
         self.log = LoadLog(spark, folder)
-        self._key = [named(name) for name in key]
         self._rewrite_every = rewrite_every
 
     def __len__(self) -> int:
@@ -61,83 +86,128 @@ class KeyedTable:
             raise RuntimeError(f"the last load of {self.log.folder} must be added again first")
 
     def rows(self) -> DataFrame:
-        """The current rows. Of a large table, only those changed since its rewrite are sorted."""
-        whole, *later = self._live_parts()
-        if not later:
-            return self._versions([whole]).drop(PART)
-        if self._is_small():
-            return self._newest(self._versions()).drop(PART)
-        key = F.struct(*self._key)
-        changed_keys = self._versions(later).select(key.alias("_changed"))
-        kept = self._versions([whole]).join(changed_keys, key == F.col("_changed"), "left_anti")
-        return kept.unionByName(self._newest(self._versions(later))).drop(PART)
-
-    def rows_joined(self, lookup: DataFrame, on: Sequence[str], lookup_bytes: int) -> DataFrame:
-        """The current rows with their partner in ``lookup``, unique on some key columns."""
-        matched = lookup_join(self._versions(), lookup, on, lookup_bytes=lookup_bytes)
-        return self._newest(matched).drop(PART)
+        """The current rows."""
+        is_whole = self._layout.first_part == len(self) - 1
+        return (self._versions() if is_whole else self._newest(self._versions())).drop(PART, HASH)
+
+    def rows_joined(self, lookup: DataFrame, lookup_bytes: int) -> DataFrame:
+        """The current rows with their partner in ``lookup``, which is unique on ``found_by``.
+
+        The rows keep the column that holds their place, and must be upserted with it.
+        """
+        partners = self._with_shards(lookup, self._layout).select(
+            F.explode(F.expr("transform(sequence(0, _shards - 1), n -> _group ^ n)")).alias(HASH),
+            F.struct(*map(named, lookup.columns)).alias("_partner"),
+        )
+        versions = self._versions()
+        matched = versions.join(self._beside_buckets(partners, lookup_bytes), HASH)
+        for name in self._found_by:
+            # As an equality this would become a join key, and the buckets would be shuffled by it.
+            matched = matched.where(named(name).between(*[F.col("_partner")[name]] * 2))
+        added = [F.col("_partner")[n].alias(n) for n in lookup.columns if n not in self._found_by]
+        return self._newest(matched).select(*map(named, versions.columns), *added).drop(PART)
 
     def changes(self, load: str) -> DataFrame:
         """The rows that one load inserted or updated, as it left them."""
         part = self.log.part_of(load)
-        return self._versions([part]).where(f"{PART} = {part}").drop(PART)
+        return self.log.read("rows", [part]).where(f"{PART} = {part}").drop(PART, HASH)
+
+    def superseded_parts(self) -> list[str]:
+        """The folders, oldest first, that only ``changes`` of their own loads still reads."""
+        return [self.log.path("rows", part) for part in range(self._layout.first_part)]
 
     def upsert(self, load: str, rows: DataFrame) -> None:
         """Insert or replace rows, at most one per key. A load that was applied is skipped."""
-        versions = rows.withColumn(PART, F.lit(len(self)))
-        if len(self) and len(self) % self._rewrite_every == 0:
-            versions = self._newest(versions.unionByName(self._versions()))
-        self.log.append(load, rows=versions)
+        if load not in self:
+            placed, layout = self._placed(rows)
+            self._write(load, placed.repartition(layout.buckets, HASH), layout)
 
-    def merge(
-        self, load: str, rows: DataFrame, keys: DataFrame | None = None, /, **combined: Column
-    ) -> None:
-        """Aggregate a load's rows together with the stored rows of their keys, in one shuffle.
+    def merge(self, load: str, rows: DataFrame, /, **combined: Column) -> None:
+        """Aggregate a load, already reduced to few rows per key, with the stored rows of its keys.
 
         ``combined`` gives each column besides the key as an aggregate, usually built from
-        ``incoming`` and ``stored``. Keys that the load does not have stay as they are. If ``rows``
-        is costly to compute, ``keys`` can give its keys more cheaply, in any number of copies.
+        ``incoming`` and ``stored``. Keys that the load does not have stay as they are.
         """
+        if self._found_by != self._key:
+            raise ValueError("a merge needs a table that is found by its whole key")
         if load in self:
             return
-        both = rows.withColumn("_is_new", F.lit(True))
+        placed, layout = self._placed(rows)
+        both = placed.withColumn("_is_new", F.lit(True)).repartition(layout.buckets, HASH)
         if len(self):
-            earlier = self._versions_near(rows if keys is None else keys)
-            earlier = earlier.withColumn("_is_new", F.lit(False))
-            both = both.unionByName(earlier, allowMissingColumns=True)
+            size = (layout.rows - self._layout.rows) * BYTES_PER_HASH
+            touched = self._beside_buckets(placed.select(HASH), size)
+            earlier = self._versions().join(touched, HASH, "left_semi")
+            both = both.unionByName(earlier.withColumn("_is_new", F.lit(False)), True)
         absent = [name for name in (PART, *combined) if name not in both.columns]
         merged = (
             both.withColumns(dict.fromkeys(absent, F.lit(None).cast("int")))
-            .groupBy(*self._key)
+            .groupBy(HASH, *map(named, self._key))
             .agg(
                 F.expr("bool_or(_is_new) AS _is_touched"),
                 *[value.alias(name) for name, value in combined.items()],
             )
         )
-        self.upsert(load, merged.where("_is_touched").drop("_is_touched"))
-
-    def _versions_near(self, rows: DataFrame) -> DataFrame:
-        """The stored versions. A large table is cut down first if the load is counted as small."""
-        most_rows = broadcast_limit(self.log.spark) // BYTES_PER_BROADCAST_KEY
-        if self._is_small() or rows.count() > most_rows:
-            return self._versions()
-        hashed = F.xxhash64(*self._key)
-        touched = F.broadcast(rows.select(hashed.alias("_touched")))
-        return self._versions().join(touched, hashed == F.col("_touched"), "left_semi")
-
-    def _live_parts(self) -> range:
-        last = max(len(self) - 1, 0)
-        return range(last - last % self._rewrite_every, last + 1)
-
-    def _versions(self, parts: Sequence[int] | None = None) -> DataFrame:
-        return self.log.read("rows", parts or self._live_parts())
+        self._write(load, merged.where("_is_touched").drop("_is_touched"), layout)
+
+    @property
+    def _layout(self) -> _Layout:
+        return _Layout(**self.log.notes)
+
+    def _placed(self, rows: DataFrame) -> tuple[DataFrame, _Layout]:
+        """A load computed once and given its hashes, and the layout that has room for it."""
+        spark, layout = self.log.spark, self._layout
+        rows, figures = checkpointed_with(rows, rows=F.count("*"))
+        layout = replace(layout, rows=layout.rows + figures["rows"])
+        if (needed := tasks_for(spark, layout.rows)) >= 2 * layout.buckets:
+            layout = replace(layout, buckets=needed)
+        if self._found_by != self._key and figures["rows"] > ROWS_PER_SHARD:
+            splits = F.ceil(F.count("*") / ROWS_PER_SHARD).alias("splits")
+            busy = rows.groupBy(self._group_hash(rows)).agg(splits).where("splits > 1")
+            known = map(tuple, [*layout.shards, *collect_small(busy, "busy keys")])
+            layout = replace(layout, shards=[*map(list, dict(sorted(known)).items())])
+        shard = F.pmod(F.xxhash64(*map(named, self._key)), "_shards")
+        earlier = [HASH] if HASH in rows.columns else []
+        place = F.coalesce(*earlier, F.col("_group").bitwiseXOR(shard))
+        placed = self._with_shards(rows, layout).withColumn(HASH, place)
+        return placed.drop("_group", "_shards"), layout
+
+    def _group_hash(self, rows: DataFrame) -> Column:
+        """Hashes depend on types, so they are always taken in the stored ones."""
+        schema = self.log.schema("rows") if len(self) else rows.schema
+        return F.xxhash64(*[named(name).cast(schema[name].dataType) for name in self._found_by])
+
+    def _with_shards(self, rows: DataFrame, layout: _Layout) -> DataFrame:
+        grouped = rows.withColumn("_group", self._group_hash(rows))
+        if not layout.shards:
+            return grouped.withColumn("_shards", F.lit(1))
+        shards = small_table(self.log.spark, layout.shards, "_group bigint, _shards int")
+        return grouped.join(F.broadcast(shards), "_group", "left").fillna(1, "_shards")
+
+    def _beside_buckets(self, rows: DataFrame, size: int) -> DataFrame:
+        """Rows dealt out like the stored ones. While their hash tables fit, nothing is sorted."""
+        buckets = self._layout.buckets
+        method = "shuffle_hash" if size <= buckets * MAX_HASH_TABLE_BYTES else "merge"
+        return rows.repartition(buckets, HASH).hint(method)
+
+    def _write(self, load: str, changed: DataFrame, layout: _Layout) -> None:
+        versions, before = changed.withColumn(PART, F.lit(len(self))), self._layout
+        has_grown = layout.buckets != before.buckets
+        if len(self) and (has_grown or len(self) - before.first_part >= self._rewrite_every):
+            earlier = self._versions()
+            earlier = earlier.repartition(layout.buckets, HASH) if has_grown else earlier
+            versions = self._newest(versions.unionByName(earlier))
+            layout = replace(layout, first_part=len(self))
+        self.log.write("rows", versions, layout.buckets)
+        if len(self) and layout.first_part == len(self):
+            layout = replace(layout, rows=self.log.read("rows", [len(self)]).count())
+        self.log.record(load, {"rows": versions}, asdict(layout))
+
+    def _versions(self) -> DataFrame:
+        layout = self._layout
+        return self.log.read("rows", range(layout.first_part, len(self)), layout.buckets)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self._key).orderBy(F.desc(PART))
+        newest_first = Window.partitionBy(HASH, *map(named, self._key)).orderBy(F.desc(PART))
         aged = versions.withColumn("_age", F.row_number().over(newest_first))
         return aged.where("_age = 1").drop("_age")
-
-    def _is_small(self) -> bool:
-        limit = broadcast_limit(self.log.spark)
-        sizes = (self.log.size_in_bytes("rows", part) for part in self._live_parts())
-        return all(size <= limit for size in accumulate(sizes))

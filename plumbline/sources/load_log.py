@@ -13,7 +13,7 @@ unrecorded parts. A folder has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from urllib.parse import quote, unquote
 
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from plumbline.config import ConfigError
 from plumbline.runtime import in_parallel
 from plumbline.sources import storage
+from plumbline.sources.buckets import read_buckets, write_buckets
 
 
 def pin_definition(spark: SparkSession, folder: str, definition: object) -> None:
@@ -43,9 +44,9 @@ class LoadLog:
         names = storage.list_names(spark, f"{folder}/_loads")
         records = [name for name in names if name[0].isdigit()]
         self._parts = {unquote(name.split("-", 1)[1]): part for part, name in enumerate(records)}
-        self._schemas = {}
+        self._latest = {"schemas": {}, "notes": {}}
         if records:
-            self._schemas = json.loads(storage.read_text(spark, f"{folder}/_loads/{records[-1]}"))
+            self._latest = json.loads(storage.read_text(spark, f"{folder}/_loads/{records[-1]}"))
 
     def __len__(self) -> int:
         return len(self._parts)
@@ -57,34 +58,50 @@ class LoadLog:
         """The number of a recorded load, counted from 0."""
         return self._parts[load]
 
+    @property
+    def notes(self) -> dict:
+        """What was noted with the last load."""
+        return self._latest["notes"]
+
+    def schema(self, table: str) -> T.StructType:
+        return T.StructType.fromJson(self._latest["schemas"][table])
+
     def append(self, load: str, **tables: DataFrame) -> None:
         """Add a load's rows to the named tables, all or none. A recorded load is skipped."""
-        if load in self:
-            return
-        part = len(self)
-        writes = [
-            partial(rows.write.parquet, self._path(table, part), mode="overwrite")
-            for table, rows in tables.items()
-        ]
-        in_parallel(self.spark, writes)
+        if load not in self:
+            in_parallel(self.spark, [partial(self.write, *table) for table in tables.items()])
+            self.record(load, tables, {})
+
+    def write(self, table: str, rows: DataFrame, buckets: int = 1) -> None:
+        """Write a table's next part, which stays unseen until its load is recorded."""
+        if buckets > 1:
+            write_buckets(rows, self.path(table, len(self)), buckets)
+        else:
+            rows.write.parquet(self.path(table, len(self)), mode="overwrite")
+
+    def record(self, load: str, tables: Mapping[str, DataFrame], notes: dict) -> None:
+        """Make the parts that were just written visible."""
         schemas = {table: rows.schema.jsonValue() for table, rows in tables.items()}
-        record = f"{part:09d}-{quote(load, safe='')}"
-        storage.publish_text(self.spark, f"{self.folder}/_loads", record, json.dumps(schemas))
-        self._parts[load], self._schemas = part, schemas
+        latest = {"schemas": schemas, "notes": notes}
+        name = f"{len(self):09d}-{quote(load, safe='')}"
+        storage.publish_text(self.spark, f"{self.folder}/_loads", name, json.dumps(latest))
+        self._parts[load], self._latest = len(self), latest
 
-    def read(self, table: str, parts: Sequence[int] | None = None) -> DataFrame:
+    def read(self, table: str, parts: Sequence[int] | None = None, buckets: int = 1) -> DataFrame:
         """The rows of all recorded loads, or of the given parts."""
         if not self._parts:
             raise FileNotFoundError(f"nothing has been loaded into {self.folder}")
-        paths = [self._path(table, part) for part in (range(len(self)) if parts is None else parts)]
-        return self.spark.read.schema(T.StructType.fromJson(self._schemas[table])).parquet(*paths)
+        parts = range(len(self)) if parts is None else parts
+        if buckets > 1:
+            names = ",".join(f"{part:09d}" for part in parts)
+            pattern = f"{storage.literal_pattern(self.folder)}/{table}/{{{names}}}"
+            return read_buckets(self.spark, pattern, self.schema(table), buckets)
+        paths = [storage.literal_pattern(self.path(table, part)) for part in parts]
+        return self.spark.read.schema(self.schema(table)).parquet(*paths)
 
     def latest(self, table: str) -> DataFrame:
         """The rows of the last recorded load."""
         return self.read(table, [len(self) - 1])
 
-    def size_in_bytes(self, table: str, part: int) -> int:
-        return storage.size_in_bytes(self.spark, self._path(table, part))
-
-    def _path(self, table: str, part: int) -> str:
+    def path(self, table: str, part: int) -> str:
         return f"{self.folder}/{table}/{part:09d}"

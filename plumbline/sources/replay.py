@@ -19,6 +19,8 @@ from plumbline.sources import storage
 
 Queries = StreamingQuery | Iterable[StreamingQuery]
 
+BYTES_PER_CORE_AND_BATCH = 256 << 20
+
 
 def monthly_loads(rows: DataFrame, arrived_at: str) -> Iterator[tuple[date, DataFrame]]:
     """The table as one load per month of arrival, oldest first; each can be read until the last.
@@ -33,13 +35,19 @@ def monthly_loads(rows: DataFrame, arrived_at: str) -> Iterator[tuple[date, Data
 
 
 def replay(
-    tables: Sequence[DataFrame], arrived_at: str, start: Callable[..., Queries], waves: int = 3
+    tables: Sequence[DataFrame],
+    arrived_at: str,
+    start: Callable[..., Queries],
+    waves: int = 3,
+    bytes_per_batch: int | None = None,
 ) -> None:
     """Stream tables in their order of arrival, in waves of about equal size.
 
     After each wave, ``start`` is called with one stream per table and runs until it has caught up.
+    A wave is worked off in batches of about ``bytes_per_batch``, by default 256 MB for each core.
     """
     spark = tables[0].sparkSession
+    size = bytes_per_batch or BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
     with storage.temporary_folder(spark, "replay") as folder:
         inboxes = {f"{folder}/inbox-{number}": rows for number, rows in enumerate(tables)}
         cuts = [
@@ -47,7 +55,7 @@ def replay(
             for inbox, rows in inboxes.items()
         ]
         waiting = dict(zip(inboxes, in_parallel(spark, cuts)))
-        streams = [_watch(inbox, rows) for inbox, rows in inboxes.items()]
+        streams = [_watch(inbox, rows, size) for inbox, rows in inboxes.items()]
         for wave in map(str, range(waves)):
             for inbox, pieces in waiting.items():
                 if wave in pieces:
@@ -66,10 +74,10 @@ def drain(queries: Queries) -> None:
             query.stop()
 
 
-def _watch(inbox: str, like: DataFrame) -> DataFrame:
+def _watch(inbox: str, like: DataFrame, bytes_per_batch: int) -> DataFrame:
     storage.make_folder(like.sparkSession, inbox)
-    reader = like.sparkSession.readStream.schema(like.schema)
-    return reader.option("recursiveFileLookup", True).parquet(inbox)
+    reader = like.sparkSession.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.schema(like.schema).parquet(inbox, recursiveFileLookup=True)
 
 
 def _cut_into_waves(rows: DataFrame, arrived_at: str, waves: int, folder: str) -> dict[str, str]:

@@ -36,7 +36,8 @@ class LinkMonitor:
         self.arrived_at = arrived_at
         self.patience = patience
         self._arrivals = KeyedTable(spark, f"{folder}/arrivals", [key])
-        self._findings = KeyedTable(spark, f"{folder}/findings", [key, "_load", "_row"])
+        child = [key, "_load", "_row"]
+        self._findings = KeyedTable(spark, f"{folder}/findings", child, found_by=[key])
 
     def start(
         self, children: DataFrame, parents: DataFrame, every: str | None = None
@@ -53,14 +54,19 @@ class LinkMonitor:
         """Each is a ``late_parent``, with ``parent_at``, or beyond the patience an ``orphan``."""
         return self._findings.rows().where("state IS NOT NULL").drop("_load", "_row")
 
+    def superseded_parts(self) -> list[str]:
+        """The folders that nothing reads any more, for a retention job to expire."""
+        return self._arrivals.superseded_parts() + self._findings.superseded_parts()
+
     def _add(self, load: str, rows: DataFrame) -> None:
         if load in self._findings:
             return
         key, arrived = [self.key], named(self.arrived_at)
         # Children's keys are merged too, so the merged rows hold every arrival this batch needs.
+        first_arrival = F.min(F.when(F.col("_is_parent"), arrived)).alias("_arrival")
         self._arrivals.merge(
             load,
-            rows.select(named(self.key), F.when(F.col("_is_parent"), arrived).alias("_arrival")),
+            rows.groupBy(named(self.key)).agg(first_arrival),
             _arrival=F.min("_arrival"),
             _is_news=~F.equal_null(F.min("_arrival"), stored("_arrival")),
         )
@@ -72,8 +78,8 @@ class LinkMonitor:
         new = self._judged(lookup_join(numbered, arrivals, key, "left", lookup_bytes=size))
         changes = new.where("state IS NOT NULL")
         if len(self._findings):
-            waiting = self._findings.rows_joined(arrivals.where("_is_news"), key, size)
-            changes = changes.unionByName(self._judged(waiting))
+            waiting = self._findings.rows_joined(arrivals.where("_is_news"), size)
+            changes = changes.unionByName(self._judged(waiting), allowMissingColumns=True)
         self._findings.upsert(load, changes)
 
     def _judged(self, children: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from plumbline import runtime
 from plumbline.operators.joins import BROADCAST_SETTING
-from plumbline.runtime import settings
-from plumbline.runtime import small_table
+from plumbline.runtime import settings, small_table
+from plumbline.sources import keyed_table
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -43,8 +45,10 @@ def table(spark) -> Callable[..., DataFrame]:
 
 
 @pytest.fixture
-def as_if_large(spark) -> Iterator[None]:
-    """Take the paths meant for large data: nothing is broadcast and no partitions are merged."""
+def as_if_large(spark, monkeypatch) -> Iterator[None]:
+    """Take the paths meant for large data: no broadcasts or merged partitions, and many buckets."""
+    monkeypatch.setattr(runtime, "MIN_ROWS_PER_TASK", 2)
+    monkeypatch.setattr(keyed_table, "ROWS_PER_SHARD", 1)
     large = {
         BROADCAST_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

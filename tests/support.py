@@ -57,6 +57,18 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def exchanges_above_scans(rows: DataFrame) -> list[int]:
+    """For each scan of files in the plan, how often its rows are shuffled or broadcast."""
+    counts, ancestors = [], []
+    for line in physical_plan(rows).splitlines():
+        node = line.lstrip(" :+-")
+        depth = len(line) - len(node)
+        ancestors = [(at, above) for at, above in ancestors if at < depth] + [(depth, node)]
+        if node.startswith("FileScan"):
+            counts.append(sum("Exchange" in above.split()[0] for _, above in ancestors))
+    return counts
+
+
 def query(sql: str, folder: str | Path) -> list[tuple]:
     with duckdb_over(folder) as connection:
         return connection.execute(sql).fetchall()

@@ -1,5 +1,6 @@
 """Stored state: each load counts once, whatever is replayed or cut short."""
 
+import shutil
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -16,7 +17,7 @@ from plumbline.plans.load_gate import LoadGate
 from plumbline.runtime import settings
 from plumbline.sources.keyed_table import KeyedTable, added_to_stored
 from plumbline.sources.load_log import LoadLog
-from tests.support import assert_rows, stopping_before_record
+from tests.support import assert_rows, exchanges_above_scans, stopping_before_record
 
 RULES = RuleSet([Rule(1, "x", "x > 0", check_uniqueness=True), Rule(2, "x", "x IS NOT NULL")])
 EVENTS = "x int, at timestamp_ntz"
@@ -39,18 +40,49 @@ def test_a_load_is_invisible_until_it_is_recorded(spark, table, tmp_path):
     assert_rows(reopened.read("rows"), [(2,)])
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["0", "200", "1000000"])
-def test_merges_add_up_across_rewrites_at_any_size(spark, table, tmp_path, broadcast_bytes):
+@pytest.mark.usefixtures("either_size")
+def test_merges_add_up_across_rewrites_and_superseded_parts_can_go(spark, table, tmp_path):
     loads = [["a", "b", None], ["a", "a"], [None], ["c", "b"], [], ["a"]]
-    with settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
-        for number, keys in enumerate(loads):
-            counts = KeyedTable(spark, str(tmp_path), ["key"], rewrite_every=3)
-            rows = table("key string", *zip(keys))
-            counts.merge(str(number), rows, n=added_to_stored("n", F.lit(1)))
-        assert_rows(counts.rows(), [("a", 4), ("b", 2), ("c", 1), (None, 2)])
-        assert_rows(counts.changes("3"), [("b", 2), ("c", 1)])
+    for number, keys in enumerate(loads):
+        counts = KeyedTable(spark, str(tmp_path), ["key"], rewrite_every=3)
+        counts.merge(str(number), table("key string", *zip(keys)), n=added_to_stored("n", F.lit(1)))
+    assert_rows(counts.changes("3"), [("b", 2), ("c", 1)])
+    assert len(counts.superseded_parts()) >= 3
+    for folder in counts.superseded_parts():
+        shutil.rmtree(folder)
+    assert_rows(counts.rows(), [("a", 4), ("b", 2), ("c", 1), (None, 2)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_stored_rows_are_never_shuffled_by_a_load(spark, tmp_path, monkeypatch):
+    shuffles, write = [], LoadLog.write
+
+    def inspect_and_write(log, name, rows, buckets):
+        shuffles.append(exchanges_above_scans(rows))
+        write(log, name, rows, buckets)
+
+    monkeypatch.setattr(LoadLog, "write", inspect_and_write)
+    counts = KeyedTable(spark, str(tmp_path / "with space"), ["key"], rewrite_every=3)
+    for number in range(4):
+        keys = spark.range(50).selectExpr(f"double(id + {number}) AS key")
+        counts.merge(str(number), keys, n=added_to_stored("n", F.lit(1)))
+    assert shuffles == [[], [0], [0], [0, 0]]
+    assert counts.rows().selectExpr("count(*)", "sum(n)").first() == (53, 200)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_busy_key_is_spread_over_buckets_and_found_without_a_shuffle(spark, table, tmp_path):
+    rows = KeyedTable(spark, str(tmp_path), ["key", "id"], found_by=["key"])
+    rows.upsert("first", spark.range(90).selectExpr("greatest(id, 59) AS key", "id", "0 AS x"))
+    busy = spark.read.parquet(f"{tmp_path}/rows/*").where("key = 59")
+    assert busy.select(F.input_file_name()).distinct().count() > 1
+    found = rows.rows_joined(table("key int, y int", (59, 1), (60, 2), (99, 3)), 100)
+    assert exchanges_above_scans(found) == [0]
+    rows.upsert("second", found.withColumn("x", F.col("y")).drop("y"))
+    assert_rows(rows.rows().groupBy("x").count(), [(1, 60), (2, 1), (0, 29)])
 
 
+@pytest.mark.usefixtures("either_size")
 def test_the_running_summary_equals_a_summary_of_everything(spark, table, tmp_path):
     loads = {"nulls": [None], "first": [1, 2, 2, -3], "second": [1, 2, 4], "third": [1, -3, None]}
 
@@ -154,6 +186,10 @@ def test_the_gate_publishes_whole_days_once(spark, table, tmp_path):
     gate.admit(table(EVENTS, (5, day(2))), "at")
     assert (gate.published().count(), gate.held().count()) == (12, 0)
 
+    gate.admit(table(EVENTS, (0, day(1))), "at")
+    for area, values in (("published", [1, 5]), ("held", [0])):
+        assert_rows(spark.read.parquet(str(tmp_path / area)).select("x"), zip(values))
+
 
 @pytest.mark.usefixtures("either_size")
 def test_only_the_latest_correction_counts_in_any_order(spark, table, tmp_path):
