@@ -35,6 +35,7 @@ MISSING_TOKENS = (
 )
 
 CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+UNCLOSED_QUOTE = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 WHOLE_NUMBER = r"[+-]?[0-9]++"
 REAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 TRUTH_VALUE = r"(?i)true|false"
@@ -48,6 +49,11 @@ def raw_cells(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",", -1))
 
 
+def has_unclosed_quote(line: Column) -> Column:
+    """Whether the line ends inside a quoted cell, which then goes on in the next line."""
+    return line.contains('"') & line.rlike(UNCLOSED_QUOTE)
+
+
 def unquoted(raw: Column) -> Column:
     """The text of a raw cell."""
     in_quotes = raw.startswith('"') & raw.endswith('"') & (F.octet_length(raw) > 1)

@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plumbline.functions.csv_cells import present, raw_cells, read_as, unquoted
+from plumbline.functions.csv_cells import has_unclosed_quote, present, raw_cells, read_as, unquoted
 from plumbline.operators.cells import evaluated_once
-from plumbline.operators.joins import lookup_join, measured
-from plumbline.sources.drop_folder import first_lines
+from plumbline.operators.joins import lookup_join, size_of
+from plumbline.runtime import checkpointed_with
+from plumbline.sources import drop_folder
+
+BYTES_PER_NUMBER = 8
 
 
 @dataclass(frozen=True)
@@ -29,6 +32,7 @@ class CsvFiles:
     lines: DataFrame
     headers: DataFrame
     header_bytes: int
+    file_count: int
 
     @classmethod
     def of_lines(cls, lines: DataFrame) -> CsvFiles:
@@ -39,15 +43,34 @@ class CsvFiles:
         return cls._with_headers(lines, headers)
 
     @classmethod
-    def of_raw_lines(cls, raw_lines: DataFrame) -> CsvFiles:
-        """From files as they are read. Enough for profiles, and spares numbering the lines."""
-        return cls._with_headers(raw_lines.drop("_split"), first_lines(raw_lines))
+    def read(cls, spark: SparkSession, path: drop_folder.Paths) -> CsvFiles:
+        """From files with one record per line, in one scan. Enough for profiles: no line numbers.
+
+        A quoted cell that spans lines would be misread, so it fails the scan.
+        """
+        line = F.col("line_text")
+        advice = F.lit(" has a quoted cell that its line does not close; read it as multiline-csv")
+        whole = F.when(has_unclosed_quote(line), F.raise_error(F.concat("file_name", advice)))
+        lines = drop_folder.read_raw_lines(spark, path)
+        checked = lines.select("file_name", whole.otherwise(line).alias("line_text"))
+        return cls._with_headers(checked, drop_folder.read_headers(spark, path))
+
+    @classmethod
+    def read_multiline(cls, spark: SparkSession, path: str) -> CsvFiles:
+        """Like ``read`` for files whose cells span lines, each of which is read by one task."""
+        records = drop_folder.read_raw_records(spark, path)
+        return cls._with_headers(records.drop("_split"), drop_folder.first_lines(records))
 
     @classmethod
     def _with_headers(cls, lines: DataFrame, headers: DataFrame) -> CsvFiles:
         names = F.transform(raw_cells(F.col("header")), unquoted)
         described = headers.withColumn("names", names).withColumn("width", F.size("names"))
-        return cls(lines, *measured(described))
+        stored, figures = checkpointed_with(described, size=size_of(described), files=F.count("*"))
+        return cls(lines, stored, figures["size"], figures["files"])
+
+    def without(self, files: DataFrame) -> CsvFiles:
+        """The files whose ``file_name`` is not among the given ones."""
+        return self._with_headers(self.lines, self.headers.join(files, "file_name", "left_anti"))
 
     @property
     def is_numbered(self) -> bool:
@@ -95,10 +118,14 @@ class CsvFiles:
         )
 
     def _cut(self, of_header: dict[str, Column]) -> DataFrame:
+        """Files are looked up by a 64-bit id, so a million of them fit a broadcast."""
         wanted = [value.alias(name) for name, value in of_header.items()]
-        lookup = self.headers.select("file_name", "width", *wanted)
-        joined = lookup_join(self.lines, lookup, ["file_name"], lookup_bytes=self.header_bytes)
-        return joined.withColumn("cells", raw_cells(F.col("line_text")))
+        file_id = F.xxhash64("file_name").alias("_file")
+        lookup, size = self.headers.select(file_id, "width", *wanted), self.header_bytes
+        if all(isinstance(field.dataType, T.NumericType) for field in lookup.schema):
+            size = self.file_count * BYTES_PER_NUMBER * (len(lookup.columns) + 1)
+        joined = lookup_join(self.lines.select("*", file_id), lookup, ["_file"], lookup_bytes=size)
+        return joined.drop("_file").withColumn("cells", raw_cells(F.col("line_text")))
 
 
 def malformed_lines(files: CsvFiles) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.csv_cells import cell_kind, present
+from plumbline.functions.csv_cells import REAL_NUMBER, cell_kind, present
 from plumbline.functions.file_names import delivery_path, feed_name, source_name
+from plumbline.functions.keys import DIGEST_BYTES
 from plumbline.operators.csv_files import CsvFiles
 
 KINDS = ("bigint", "double", "boolean", "text")
 KIND_COUNTS = tuple(f"{kind}_cells" for kind in KINDS)
+EXACT_IN_DOUBLE = 1 << 53
 PROFILE = ("null_count", "unique_count", "data_type", "min", "max")
 
 # The first type that fits every present cell of a column, given its counts of cells per kind.
@@ -136,26 +138,43 @@ def _kind_counts(weight: str) -> list[Column]:
 def _value_counts(cells: DataFrame, key: list[str]) -> DataFrame:
     """Count a column's different values under every type that it may turn out to have.
 
-    Cells are counted per text first, so that a text is parsed once however often it occurs.
+    Cells are counted per text first, so that a text is parsed once however often it occurs. A long
+    text that is no number travels as its digest. Then texts that are the same number are merged.
     """
-    texts = cells.groupBy(*key, "text").agg(
+    text = F.col("text")
+    is_long = (F.octet_length(text) > DIGEST_BYTES) & ~text.rlike(rf"\A(?:{REAL_NUMBER})\z")
+    short = F.when(is_long, F.concat(F.lit("x"), F.sha2(text, 256))).otherwise(text)
+    texts = cells.groupBy(*key, short.alias("text")).agg(
         F.expr("sum(weight) AS cells"), F.expr("sum(IF(position = 1, weight, 0)) AS records")
     )
     values = _with_kind(texts.where("cells > 0")).selectExpr(
         "*",
-        "IF(kind = 'bigint', try_cast(text AS BIGINT), NULL) AS whole",
         "CASE WHEN kind = 'boolean' THEN double(try_cast(text AS BOOLEAN))"
         " WHEN kind != 'text' THEN try_cast(text AS DOUBLE) + 0.0D END AS number",
     )
-    return values.groupBy(*key).agg(
-        *_kind_counts("cells"),
-        F.sum("cells").alias("cells"),
-        F.sum("records").alias("records"),
-        F.count("kind").alias("texts"),
-        F.count_distinct("whole").alias("wholes"),
-        F.count_distinct("number").alias("numbers"),
-        F.min("number").alias("low"),
-        F.max("number").alias("high"),
+    # Several huge whole numbers can be one double. Each gets a second, blank row that counts it.
+    is_huge = f"kind = 'bigint' AND abs(number) >= {EXACT_IN_DOUBLE}"
+    forms = f"IF({is_huge}, array(NULL, try_cast(text AS BIGINT)), array(bigint(NULL)))"
+    blanked = {n: F.when(F.isnull("huge"), F.col(n)) for n in ("kind", "cells", "records")}
+    sums = ["cells", "records", "texts", *KIND_COUNTS]
+    return (
+        values.selectExpr("*", f"explode({forms}) AS huge")
+        .withColumns(blanked)
+        .groupBy(*key, "number", "huge")
+        .agg(
+            *_kind_counts("cells"),
+            F.sum("cells").alias("cells"),
+            F.sum("records").alias("records"),
+            F.count("kind").alias("texts"),
+        )
+        .groupBy(*key)
+        .agg(
+            *[F.sum(name).alias(name) for name in sums],
+            F.expr(f"count_if(huge IS NOT NULL OR abs(number) < {EXACT_IN_DOUBLE}) AS wholes"),
+            F.expr("count_if(huge IS NULL AND number IS NOT NULL) AS numbers"),
+            F.min("number").alias("low"),
+            F.max("number").alias("high"),
+        )
     )
 
 

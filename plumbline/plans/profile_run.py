@@ -11,10 +11,9 @@ from plumbline.operators.csv_files import CsvFiles
 from plumbline.operators.csv_profile import profile_files
 from plumbline.operators.profile import PROFILE_SCHEMA, profile_tables
 from plumbline.runtime import in_parallel
-from plumbline.sources.drop_folder import read_raw_lines, read_raw_records
 from plumbline.sources.sql_tables import Database, append_to_table, read_table
 
-CSV_READERS = {"csv": read_raw_lines, "multiline-csv": read_raw_records}
+CSV_READERS = {"csv": CsvFiles.read, "multiline-csv": CsvFiles.read_multiline}
 SOURCE_KINDS = (*CSV_READERS, "parquet", "sql")
 TARGET_KINDS = ("folder", "sql")
 
@@ -53,7 +52,7 @@ def profile_source(
     if kind in CSV_READERS:
         if len(sources) != 1:
             raise ValueError("give one folder, file or pattern, such as {a,b}.csv")
-        return profile_files(CsvFiles.of_raw_lines(CSV_READERS[kind](spark, sources[0])))
+        return profile_files(CSV_READERS[kind](spark, sources[0]))
     if kind == "parquet":
         names = [path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet") for path in sources]
         reads = [partial(spark.read.parquet, path) for path in sources]

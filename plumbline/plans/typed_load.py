@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from plumbline.operators.csv_files import CsvFiles, typed_records
-from plumbline.operators.joins import measured
 from plumbline.sources.load_log import LoadLog, pin_definition
 
 
@@ -26,9 +25,8 @@ class TypedFeed:
         """Load the files among ``file_name``, ``line_no`` and ``line_text`` that are new."""
         files = CsvFiles.of_lines(lines)
         if len(self._log):
-            new = files.headers.join(self._log.read("files"), "file_name", "left_anti")
-            files = CsvFiles(lines, *measured(new))
-            if not files.header_bytes:
+            files = files.without(self._log.read("files"))
+            if not files.file_count:
                 return
         records, rejects = typed_records(files, self.schema)
         self._log.append(

@@ -3,17 +3,25 @@
 Files are read as text, so Spark splits a large one over many tasks and reads any number of
 layouts in one scan. A delivery is a plain file ``name.csv`` or, as distributed tools write large
 ones, a folder ``name.csv`` of ``part-*`` files that each start with the header.
+
+Spark cannot read a file whose name starts with ``_`` or ``.``, so finding one is an error. Such a
+delivery is stored with a ``~`` before its name, and is reported without it.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.csv_cells import raw_cells
+from plumbline.functions.file_names import delivery_path
 from plumbline.operators.joins import lookup_join, measured
 from plumbline.runtime import checkpointed, default_settings, in_parallel, small_table
 from plumbline.sources import storage
@@ -21,21 +29,75 @@ from plumbline.sources.reports import report_reader
 
 BYTES_PER_FILE = 128 << 20
 RAW_LINES = "file_name string, _split bigint, line_text string"
+LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 STRICT = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 # Stops Spark from probing a pattern for the log of a streaming sink, and warning when it fails.
 PLAIN_FILES = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
+Paths = str | Sequence[str]
+
+
+def stored_name(name: str) -> str:
+    """The name under which Spark can read a delivery. ``_file_name`` undoes it."""
+    return f"~{name}" if re.match("~*[_.]", name) else name
+
+
+def _file_name(uri: Column | str = "_metadata.file_path") -> Column:
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    unescaped = F.regexp_replace(path, r"/~(?=~*[_.][^/]*(?:/part-[^/]*)?\z)", "/")
+    return F.when(F.contains(uri, F.lit("/~")), unescaped).otherwise(path).alias("file_name")
 
-def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a folder's ``*.csv`` files, of one file, or of the files matching a pattern.
+
+def read_raw_lines(spark: SparkSession, path: Paths) -> DataFrame:
+    """The lines of a folder's ``*.csv`` files, of the files matching a pattern, or of listed ones.
 
     A pattern or a folder may have no files. Any other path must exist.
     """
-    pattern = _as_pattern(spark, path)
-    if not storage.matches_anything(spark, pattern):
+    if not (patterns := _patterns(spark, path)):
         return small_table(spark, [], RAW_LINES)
     with default_settings(spark, PLAIN_FILES):
-        return _with_origin(spark.read.options(**STRICT).text(pattern))
+        return _with_origin(spark.read.options(**STRICT).text(patterns))
+
+
+def read_headers(spark: SparkSession, path: Paths) -> DataFrame:
+    """The ``header`` of each file, for which the executors read only its first line.
+
+    Files in a store or a compression that PyArrow cannot open are scanned by Spark instead.
+    """
+    if patterns := _patterns(spark, path):
+        with default_settings(spark, PLAIN_FILES):
+            files = spark.read.load(patterns, "binaryFile").selectExpr("_metadata.file_path AS uri")
+        read, sample = _header_reader(), files.limit(1).toArrow().to_batches()
+        try:
+            list(read(sample))
+        except (OSError, pa.ArrowException):
+            pass
+        else:
+            headers = files.mapInArrow(read, "uri string, line binary").where("line IS NOT NULL")
+            text = F.validate_utf8(F.col("line").cast("string"))
+            return headers.select(_file_name("uri"), text.alias("header"))
+    return first_lines(read_raw_lines(spark, path))
+
+
+def _header_reader() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A self-contained function, so that executors need not have this package."""
+
+    def first_line(uri: str) -> bytes | None:
+        if uri.endswith((".deflate", ".lz4", ".snappy")):
+            raise OSError(f"{uri} is compressed in Hadoop's own framing")
+        files, name = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+        with files.open_input_stream(name) as stream:
+            blocks = [stream.read(1 << 16).removeprefix(b"\xef\xbb\xbf")]
+            while blocks[-1] and not re.search(b"[\r\n]", blocks[-1]):
+                blocks.append(stream.read(1 << 16))
+        return re.match(b"[^\r\n]*", b"".join(blocks))[0] if blocks[0] else None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = pa.array(map(first_line, batch["uri"].to_pylist()), pa.binary())
+            yield batch.append_column("line", lines)
+
+    return read
 
 
 def read_raw_records(spark: SparkSession, path: str) -> DataFrame:
@@ -44,15 +106,14 @@ def read_raw_records(spark: SparkSession, path: str) -> DataFrame:
     Where a record starts cannot be told from the middle of such a file, so each file is read by
     one task. Empty cells at the end of a record count as lacking.
     """
-    headers = first_lines(read_raw_lines(spark, path))
-    widest = headers.select(F.max(F.size(raw_cells(F.col("header"))))).first()[0]
+    widest = read_headers(spark, path).select(F.max(F.size(raw_cells(F.col("header"))))).first()[0]
     if widest is None:
         return small_table(spark, [], RAW_LINES)
     # One cell more than any header has, so that an overlong record still shows.
     schema = ", ".join(f"cell_{index} string" for index in range(widest + 1))
     reader = report_reader(spark).options(header=False, mode="PERMISSIVE", **STRICT)
     with default_settings(spark, PLAIN_FILES):
-        records = reader.csv(_as_pattern(spark, path), schema)
+        records = reader.csv(_patterns(spark, path), schema)
     quote = F.lit('"')
     cells = [F.concat(quote, F.replace(c, quote, F.lit('""')), quote) for c in records.columns]
     line = F.rtrim(F.array_join(F.array(*cells), ",", ""), F.lit(","))
@@ -60,26 +121,37 @@ def read_raw_records(spark: SparkSession, path: str) -> DataFrame:
     return _with_origin(records, F.coalesce(F.nullif(line, F.lit("")), F.lit('""')))
 
 
-def _as_pattern(spark: SparkSession, path: str) -> str:
-    if any(mark in path for mark in "*?[{"):
-        return path
-    if not storage.exists(spark, path):
-        raise FileNotFoundError(path)
-    name = path.rstrip("/")
-    return f"{name}/*.csv" if storage.is_folder(spark, path) and not name.endswith(".csv") else path
+def _patterns(spark: SparkSession, path: Paths) -> list[str]:
+    """What to give Spark's readers; nothing if no file matches."""
+    if not isinstance(path, str):
+        return [storage.literal_pattern(each) for each in path]
+    if not any(mark in path for mark in "*?[{"):
+        if not storage.exists(spark, path):
+            raise FileNotFoundError(path)
+        if storage.is_folder(spark, path) and not path.rstrip("/").endswith(".csv"):
+            path = f"{path.rstrip('/')}/*.csv"
+    refuse_hidden(spark, path)
+    also_escaped = re.sub("/(?=[_.][^/]*$)", "/{,~}", path)
+    return [also_escaped] if storage.matches_anything(spark, also_escaped) else []
+
 
+def refuse_hidden(spark: SparkSession, pattern: str) -> None:
+    """Fail if the pattern matches a file that Spark would silently pass over."""
+    if hidden := storage.first_match(spark, pattern, "[_.]*"):
+        raise ValueError(f"Spark cannot read {hidden}; put a ~ before its name")
 
-def watch_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the lines of the ``*.csv`` files that are moved into a folder."""
+
+def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream with the delivery's ``path`` for each ``*.csv`` file that is moved into a folder."""
     # By default a stream passes over files whose time stamp is a week older than the newest.
-    reader = spark.readStream.options(maxFileAge="36500d", **STRICT)
-    return _with_origin(reader.text(f"{folder.rstrip('/')}/*.csv"))
+    reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+    files = reader.load(f"{folder.rstrip('/')}/*.csv", "binaryFile", LISTING, **STRICT)
+    return files.select(delivery_path("path").alias("path"))
 
 
 def _with_origin(rows: DataFrame, line: Column | str = "value") -> DataFrame:
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return rows.select(
-        path.alias("file_name"),
+        _file_name(),
         F.col("_metadata.file_block_start").alias("_split"),
         F.validate_utf8(line).alias("line_text"),
     )
@@ -96,24 +168,30 @@ def first_lines(raw_lines: DataFrame) -> DataFrame:
 
 
 def number_lines(raw_lines: DataFrame) -> DataFrame:
-    """Give each line its ``line_no`` in its file, from 1, without bringing a file into one task.
+    """Give each line its ``line_no`` in its delivery, from 1, without bringing that into one task.
 
-    Ids are consecutive within a split, so a line's number is its id plus one offset per split.
+    Ids are consecutive within a split, so a line's number is its id plus one offset per split. A
+    delivery in parts is numbered as the one file that it stands for, without the repeated headers.
     """
     ordered = checkpointed(raw_lines.withColumn("_order", F.monotonically_increasing_id()))
-    lines_so_far = F.sum("_lines").over(Window.partitionBy("file_name").orderBy("_split"))
+    in_order = Window.partitionBy(delivery_path()).orderBy("file_name", "_split")
+    repeats_header = (F.col("_split") == 0) & (F.row_number().over(in_order) > 1)
     offsets = (
         ordered.groupBy("file_name", "_split")
         .agg(F.count("*").alias("_lines"), F.max("_order").alias("_last"))
-        .select("file_name", "_split", (lines_so_far - F.col("_last")).alias("_offset"))
+        .withColumn("_lines", F.col("_lines") - repeats_header.cast("int"))
+        .withColumn("_through", F.sum("_lines").over(in_order))
+        .withColumn("_delivery", delivery_path())
     )
-    return lookup_join(ordered, offsets, ["file_name", "_split"]).selectExpr(
-        "file_name", "_order + _offset AS line_no", "line_text"
+    return (
+        lookup_join(ordered, offsets, ["file_name", "_split"])
+        .where("_order > _last - _lines")
+        .selectExpr("_delivery AS file_name", "_order - _last + _through AS line_no", "line_text")
     )
 
 
 def restore_files(lines: DataFrame, folder: str, bytes_per_file: int = BYTES_PER_FILE) -> list[str]:
-    """Write archived lines out as the files they came from, and return the files' names.
+    """Write archived lines out as the files they came from, and return their stored names.
 
     A file larger than ``bytes_per_file`` becomes a folder of part files, written in parallel.
     """
@@ -129,11 +207,11 @@ def restore_files(lines: DataFrame, folder: str, bytes_per_file: int = BYTES_PER
         .text(staging, compression="none")
     )
     staged = {
-        unquote(name.removeprefix("file_name=")): f"{staging}/{name}"
+        stored_name(unquote(name.removeprefix("file_name="))): f"{staging}/{name}"
         for name in storage.list_names(spark, staging)
         if name.startswith("file_name=")
     }
-    if unsafe := [name for name in staged if "/" in name or name in (".", "..")]:
+    if unsafe := [name for name in staged if "/" in name]:
         raise ValueError(f"not plain file names: {unsafe}")
     moves = [partial(_put_in_place, spark, staged[name], f"{folder}/{name}") for name in staged]
     in_parallel(spark, moves, workers=16)

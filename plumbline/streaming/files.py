@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.operators.csv_files import CsvFiles
 from plumbline.operators.csv_profile import profile_files
 from plumbline.operators.profile import PROFILE_SCHEMA
-from plumbline.runtime import small_table
-from plumbline.sources.drop_folder import watch_raw_lines
+from plumbline.runtime import collect_small, small_table
+from plumbline.sources.drop_folder import refuse_hidden, watch_deliveries
 from plumbline.sources.load_log import LoadLog
 from plumbline.streaming.batches import start_loading
 
+FILES_PER_BATCH = 10_000
+
 
 class FileProfiler:
     """Appends the profile of each new CSV file to a table, once.
 
-    Files must be moved into the watched folder whole. Spark's file source then puts each into
-    exactly one batch, and a batch that runs again after a stop is not appended twice.
+    Deliveries must be moved into the watched folder whole. A backlog is worked off in batches of
+    files; a delivery in parts is profiled whole by the first batch that sees one of them. A batch
+    that runs again after a stop is not appended twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -26,10 +31,13 @@ class FileProfiler:
         self.folder = folder
         self._log = LoadLog(spark, folder)
 
-    def start(self, watched_folder: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, watched_folder: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    ) -> StreamingQuery:
         """Profile the files that are new, and stop or keep watching at an interval."""
-        lines = watch_raw_lines(self.spark, watched_folder)
-        return start_loading(lines, self.folder, self._add, every)
+        refuse_hidden(self.spark, f"{watched_folder}/*.csv")
+        arrivals = watch_deliveries(self.spark, watched_folder, files_per_batch)
+        return start_loading(arrivals, self.folder, partial(self._add, watched_folder), every)
 
     def profiles(self) -> DataFrame:
         """One row per profiled file and column."""
@@ -37,6 +45,12 @@ class FileProfiler:
             return small_table(self.spark, [], PROFILE_SCHEMA)
         return self._log.read("profiles")
 
-    def _add(self, load: str, raw_lines: DataFrame) -> None:
-        if load not in self._log:
-            self._log.append(load, profiles=profile_files(CsvFiles.of_raw_lines(raw_lines)))
+    def _add(self, watched_folder: str, load: str, arrivals: DataFrame) -> None:
+        refuse_hidden(self.spark, f"{watched_folder}/*.csv")
+        if load in self._log:
+            return
+        new = arrivals.subtract(self._log.read("seen")) if len(self._log) else arrivals.distinct()
+        if paths := collect_small(new, "files in one batch"):
+            profiles = profile_files(CsvFiles.read(self.spark, [path for (path,) in paths]))
+            seen = small_table(self.spark, paths, "path string").coalesce(1)
+            self._log.append(load, profiles=profiles, seen=seen)

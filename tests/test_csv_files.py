@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from plumbline import ConfigError, cli
 from plumbline.functions.csv_cells import cell_kind, raw_cells, unquoted
+from plumbline.insurance import files as file_reports
 from plumbline.operators import csv_profile
 from plumbline.operators.csv_files import CsvFiles, malformed_lines
 from plumbline.plans.profile_run import profile_source
 from plumbline.plans.typed_load import TypedFeed
 from plumbline.runtime import settings
-from plumbline.sources.drop_folder import number_lines, read_raw_lines, restore_files
-from tests.support import assert_rows, stopping_before_record
+from plumbline.sources.drop_folder import number_lines, read_headers, read_raw_lines, restore_files
+from tests.support import assert_rows, physical_plan, stopping_before_record
 
 FILES = {
     "a_1.csv": [
@@ -188,3 +189,52 @@ def test_files_are_examined_and_loaded_from_the_command_line(tmp_path, capsys):
     for _ in range(2):
         cli.main(["load", str(tmp_path), "--schema", "n int", "--into", str(tmp_path / "typed")])
         assert capsys.readouterr().out == "1 records, 1 lines in quarantine\n"
+
+
+def test_names_that_spark_hides_are_profiled_by_every_file_report(spark, archive, tmp_path):
+    names = ["_x_20240601", ".x_20240602", "~_x_20240603", "~x_20240604", "[x]_20240605"]
+    lines = archive({f"{name}.csv": ["n", "4"] for name in names})
+    lines.write.parquet(str(tmp_path / "landing_lines.parquet"))
+    for report in ("profile_csv_folder", "profile_csv_glob_append", "stream_profile_files"):
+        profile = getattr(file_reports, report)(spark, str(tmp_path))
+        assert_rows(profile.select("source_name", "max"), [(name, 4.0) for name in names])
+
+
+@pytest.mark.parametrize("name", ["_x", ".x"])
+def test_a_hidden_delivery_is_an_error_until_it_is_renamed(spark, tmp_path, name):
+    (tmp_path / f"{name}.csv").write_text("n\n1\n")
+    with pytest.raises(ValueError, match="put a ~"):
+        profile_source(spark, "csv", str(tmp_path))
+    (tmp_path / f"{name}.csv").rename(tmp_path / f"~{name}.csv")
+    assert profile_source(spark, "csv", f"{tmp_path}/{name}*.csv").first().source_name == name
+
+
+def test_a_profile_scans_the_files_once_and_shuffles_no_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"n,m\r1,\xff\n")
+    (tmp_path / "empty.csv").touch()
+    assert_rows(read_headers(spark, str(tmp_path)).select("header"), [("n,m",)])
+    plan = physical_plan(profile_source(spark, "csv", str(tmp_path)))
+    assert plan.count("FileScan") == 1 and "Expand" not in plan
+    up_to_the_first_count = plan[: plan.index("FileScan")].rsplit("HashAggregate", 1)[1]
+    assert "Exchange" not in up_to_the_first_count
+
+
+def test_an_unclosed_quote_is_an_error_and_other_quotes_are_not(spark, tmp_path):
+    (tmp_path / "fine.csv").write_text('a,b\n5" disk,"x,""y"""\n"",""""\n')
+    assert_rows(profile_source(spark, "csv", str(tmp_path)).select("unique_count"), [(1,), (2,)])
+    (tmp_path / "notes.csv").write_text('id,note\n1,"two ""long""\nlines"\n2,one\n')
+    with pytest.raises(Exception, match="notes.csv has a quoted cell"):
+        profile_source(spark, "csv", str(tmp_path)).collect()
+
+
+def test_long_texts_are_told_apart_and_long_numbers_stay_numbers(archive):
+    remark, number = "é" * 100, "1." + "0" * 100
+    lines = ["remark,number", f"{remark}a,{number}", f"{remark}b,1", f"{remark}a,2"]
+    profile = csv_profile.profile_files(CsvFiles.of_lines(archive({"f.csv": lines})))
+    assert_rows(profile.select("unique_count", "data_type"), [(2, "string"), (2, "double")])
+
+
+def test_a_delivery_in_parts_has_the_line_numbers_of_the_whole(spark, archive, tmp_path):
+    restore_files(archive({"_a.csv": FILES["a_1.csv"]}), str(tmp_path), bytes_per_file=40)
+    expected = [(f"file:{tmp_path}/_a.csv", *line) for line in enumerate(FILES["a_1.csv"], 1)]
+    assert_rows(number_lines(read_raw_lines(spark, str(tmp_path))), expected)

@@ -126,3 +126,22 @@ def test_each_file_is_profiled_once_however_old_it_is(spark, tmp_path):
         drain(profiler.start(str(watched)))
     profiles = profiler.profiles().select("source_name", "column", "unique_count")
     assert_rows(profiles, [("a", "x", 1), ("b", "x", 0), ("b", "y", 0)])
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_that_lose_nothing(spark, table, tmp_path):
+    rows = [(number, hour(0)) for number in range(1, 10)]
+    router = QuarantineRouter(spark, str(tmp_path), RULES)
+    backlog = table("x int, at timestamp_ntz", *rows).repartitionByRange(3, "x")
+    replay([backlog], "at", router.start, waves=1, bytes_per_batch=1)
+    assert len(list((tmp_path / "clean").iterdir())) == 3
+    assert_rows(router.clean().select("x", "at"), rows)
+
+
+def test_a_delivery_whose_parts_fall_into_several_batches_is_profiled_once(spark, tmp_path):
+    delivery = tmp_path / "watched" / "big.csv"
+    delivery.mkdir(parents=True)
+    for part in range(3):
+        (delivery / f"part-{part}").write_text(f"x\n{part}\n")
+    profiler = FileProfiler(spark, str(tmp_path / "state"))
+    drain(profiler.start(str(delivery.parent), files_per_batch=2))
+    assert_rows(profiler.profiles().select("source_name", "unique_count"), [("big", 3)])
