@@ -1,8 +1,8 @@
 """Small linear models that predict a review's outcome or a missing amount.
 
-Inputs are *traits*: named codes or bands. The most frequent trait values become indicator
-features, so a model has a fixed size whatever the data holds, and null or unseen values need no
-special care. Spark ML fits it with weighted least squares, in one pass or a handful.
+Inputs are *traits*: named codes or bands. Every trait value, however rare, is hashed to an
+indicator feature, so a model has a bounded size whatever the data holds, and null or unseen values
+need no special care. Spark ML fits it until it converges.
 """
 
 from __future__ import annotations
@@ -10,19 +10,21 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import named
-from plumbline.runtime import cached, checkpointed_with, small_table
+from plumbline.runtime import checkpointed_with, small_table, tasks_for
 
-MAX_FEATURES = 256
-MIN_ROWS_PER_FEATURE = 5
+HASH_SLOTS = 1 << 20
+MAX_ITERATIONS = 2000
 # The ridge penalty of the classifier, in rows: rarer traits are pulled towards having no effect.
-PRIOR_ROWS = 2.0
+PRIOR_ROWS = 1.0
 SCORE_DIGITS = 6
 
 
@@ -49,20 +51,20 @@ def train_classifier(examples: DataFrame, path: str) -> None:
     # One blank example of each class keeps the fit defined when a class, or all data, is absent.
     known = examples.selectExpr("tokens", "double(label) AS label")
     prior = small_table(known.sparkSession, [([], 0.0), ([], 1.0)], known.schema.toDDL())
-    labelled = known.union(prior)
-    with cached(labelled):
-        indicators = _indicators(labelled, "features")
-        regression = GeneralizedLinearRegression(
-            family="binomial", regParam=PRIOR_ROWS / labelled.count(), maxIter=8, tol=1e-2
-        )
-        model = PipelineModel([indicators, regression.fit(indicators.transform(labelled))])
-    model.save(path)
+    labelled, seen = checkpointed_with(_with_slots(known.union(prior)), rows=F.count("*"))
+    indicators = _indicators(labelled, "features")
+    # In a fixed order the same examples give the same sums, and so the same model.
+    tasks = tasks_for(known.sparkSession, seen["rows"])
+    ordered = labelled.drop("tokens").repartition(tasks).sortWithinPartitions("_slots", "label")
+    regression = LogisticRegression(regParam=PRIOR_ROWS / seen["rows"], standardization=False)
+    PipelineModel([indicators, _converged(regression, indicators.transform(ordered))]).save(path)
 
 
 def classify(rows: DataFrame, path: str) -> DataFrame:
     """Add the ``score``, from 0 to 1, that a stored classifier gives to each row's ``tokens``."""
-    predicted = PipelineModel.load(path).transform(rows)
-    return predicted.select(*rows.columns, F.round("prediction", SCORE_DIGITS).alias("score"))
+    predicted = PipelineModel.load(path).transform(_with_slots(rows))
+    score = F.round(vector_to_array("probability")[1], SCORE_DIGITS)
+    return predicted.select(*rows.columns, score.alias("score"))
 
 
 def estimate_amounts(
@@ -86,7 +88,8 @@ def estimate_amounts(
     learning, seen = checkpointed_with(
         rows.where(learn_from)
         .withColumns({**inputs, "_label": logarithm(amount)})
-        .select(*inputs, "_label")
+        .transform(_with_slots)
+        .select("_slots", "_scale", "_label")
         .where("_label IS NOT NULL"),
         centre=F.avg("_scale"),
         low=F.min("_label"),
@@ -98,25 +101,31 @@ def estimate_amounts(
     centred = F.coalesce(F.col("_scale") - (seen["centre"] or 0.0), F.lit(0.0))
     assembler = VectorAssembler(inputCols=["_indicators", "_scale"], outputCol="_features")
     featuriser = PipelineModel([_indicators(learning, "_indicators"), assembler])
-    regression = GeneralizedLinearRegression(
+    regression = LinearRegression(
         featuresCol="_features", labelCol="_label", predictionCol="_predicted", regParam=1e-4
     )
-    model = regression.fit(featuriser.transform(learning.withColumn("_scale", centred)))
-    features = featuriser.transform(rows.withColumns(inputs).withColumn("_scale", centred))
+    model = _converged(regression, featuriser.transform(learning.withColumn("_scale", centred)))
+    described = _with_slots(rows.withColumns(inputs))
+    features = featuriser.transform(described.withColumn("_scale", centred))
     bounded = F.least(F.greatest("_predicted", F.lit(seen["low"])), F.lit(seen["high"]))
     estimate = F.exp(bounded).alias("estimate")
     return model.transform(features).select(*map(named, rows.columns), estimate)
 
 
+def _with_slots(rows: DataFrame) -> DataFrame:
+    slots = f"transform(tokens, token -> string(pmod(xxhash64(token), {HASH_SLOTS})))"
+    return rows.withColumn("_slots", F.expr(slots))
+
+
 def _indicators(examples: DataFrame, output: str) -> CountVectorizerModel:
-    """Indicators of the most frequent tokens. Ties are broken by text, so reruns agree."""
-    frequent = (
-        examples.select(F.explode("tokens").alias("token"))
-        .groupBy("token")
-        .count()
-        .where(F.col("count") >= MIN_ROWS_PER_FEATURE)
-        .orderBy(F.desc("count"), "token")
-        .limit(MAX_FEATURES)
-    )
-    vocabulary = [row.token for row in frequent.collect()] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", output, binary=True)
+    """Indicators of all hash slots that occur. The others could only get the weight zero."""
+    used = examples.select(F.explode("_slots").alias("slot")).distinct()
+    vocabulary = sorted(row.slot for row in used.collect()) or [""]
+    return CountVectorizerModel.from_vocabulary(vocabulary, "_slots", output, binary=True)
+
+
+def _converged(regression: Estimator, examples: DataFrame) -> Model:
+    model = regression.setMaxIter(MAX_ITERATIONS).fit(examples)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the model did not converge in {MAX_ITERATIONS} iterations")
+    return model

@@ -70,6 +70,21 @@ def test_a_classifier_copes_with_one_class_or_no_examples(table, tmp_path, label
     assert 0 < score < 1 and (score > 0.5) == any(labels)
 
 
+def test_a_rare_telling_trait_is_learned_among_hundreds_of_common_ones(spark, tmp_path):
+    kind = "IF(id < 4, 'rare', string(id % 400))"
+    rows = spark.range(8004).selectExpr(f"{kind} AS kind", "id < 4 OR id DIV 400 % 5 = 0 AS label")
+    examples = rows.selectExpr("*", "array(kind) AS tokens")
+    models.train_classifier(examples, str(tmp_path / "model"))
+    scored = models.classify(examples, str(tmp_path / "model"))
+    scores = dict(scored.select("kind", "score").collect())
+    assert scores.pop("rare") > 2 * max(scores.values())
+
+    amounts = rows.selectExpr("kind", "IF(kind = 'rare', 900D, 100D) AS amount", "1D AS scale")
+    traits = {"kind": F.col("kind")}
+    estimated = models.estimate_amounts(amounts, "amount", F.lit(True), "scale", traits)
+    assert estimated.where("kind = 'rare'").first().estimate == pytest.approx(900, rel=0.02)
+
+
 def test_premium_estimates_beat_the_median_and_never_see_test_premiums(spark, data_root, tmp_path):
     folder = data_root / "sf0.01"
     found = learning.impute_missing_premium(spark, str(folder)).collect()
