@@ -10,20 +10,19 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plumbline.config import Rule
 from plumbline.functions.columns import find_field, named, quoted, share, total
 from plumbline.functions.csv_cells import ISO_DATE, ISO_TIME, REAL_NUMBER, WHOLE_NUMBER, present
-from plumbline.functions.text import shape
+from plumbline.functions.keys import DIGEST_BYTES, short_text_sql
 from plumbline.operators.cells import evaluated_once, tagged
 from plumbline.operators.validation import sound_rules
 from plumbline.runtime import collect_small, in_parallel, small_table
 
-# What whole values of each meaning look like, the most specific first. Beyond its first character,
-# a value that is neither short nor a plain word is only seen as its shape, such as +999 9999.
+# What whole values of each meaning look like, the most specific first.
 PATTERNS = {
     "flag": r"(?i)true|false|yes|no|y|n",
     "email": r"[^@\s]++@[^@\s.]++\.[^@\s]++",
@@ -40,9 +39,6 @@ PATTERNS = {
     "currency_code": r"[A-Z]{3}",
     "record_code": r"[A-Z]{1,4}-?[0-9]{3,}",
 }
-SHORT_BYTES = 5
-WORD_BYTES = 16
-PROSE_BYTES = 32
 MAX_CATEGORIES = 20
 TOO_VAGUE = ("text", "empty")
 COLUMN = ["source_name", "column"]
@@ -85,34 +81,34 @@ def find_donors(tables: Mapping[str, DataFrame], rules: Iterable[tuple[str, Rule
 def column_meanings(cells: DataFrame, min_share: float = 0.8) -> DataFrame:
     """Each column's ``meaning``, and as ``confidence`` the share of its values that look like it.
 
-    Cells are counted per shape, so the patterns are tried on thousands of shapes rather than on
-    every value. A column that fits none is a ``category`` if two of its rows often hold the same
-    word, else ``text``, or ``empty``.
+    Cells are counted per whole value, and the patterns are tried once on each. A long value is
+    tried before the shuffle instead, and travels as its digest. A column that fits no pattern is a
+    ``category`` if two of its rows often hold the same value, else ``text``, or ``empty``.
     """
     key = [name for name in cells.columns if name != "value"]
-    text, size, shaped = F.col("text"), F.octet_length("text"), F.col("shaped")
-    is_prose = (size > PROSE_BYTES) & text.contains(" ")
-    outline = (
-        F.when((size <= SHORT_BYTES) | ((size <= WORD_BYTES) & ~shaped.contains("9")), text)
-        .when(is_prose, "several words")
-        .otherwise(F.overlay(shaped, F.left(text, F.lit(1)), 1))
-    )
-    texts = evaluated_once(cells, F.struct(present(F.trim("value")).alias("text")), *key)
-    outlines = (
-        texts.withColumn("shaped", F.when(~is_prose, shape(text)))
-        .withColumn("outline", outline)
-        .groupBy(*key, "outline")
-        .agg(F.expr("count(text) AS rows"), F.expr("count_if(text = outline) AS verbatim"))
+
+    def patterns_fitting(text: Column) -> Column:
+        fits = [text.rlike(rf"\A(?:{pattern})\z") for pattern in PATTERNS.values()]
+        return sum(fit.cast("int") * (1 << bit) for bit, fit in enumerate(fits))
+
+    text = F.col("text")
+    early = F.when(F.octet_length(text) >= DIGEST_BYTES, patterns_fitting(text))
+    counts = (
+        evaluated_once(cells, F.struct(present(F.trim("value")).alias("text")), *key)
+        .groupBy(*key, F.expr(short_text_sql("text")).alias("text"), early.alias("fits"))
+        .agg(F.count(text).alias("rows"))
     )
+    fits = F.struct(F.coalesce("fits", patterns_fitting(text)).alias("fits"))
+    values = evaluated_once(counts, fits, *key, "rows")
     matches = []
-    for meaning, pattern in PATTERNS.items():
-        matching = F.when(F.col("outline").rlike(rf"\A(?:{pattern})\z"), F.col("rows"))
+    for bit, meaning in enumerate(PATTERNS):
+        matching = F.expr(f"IF(getbit(fits, {bit}) = 1, rows, 0)")
         confidence = share(F.sum(matching), F.sum("rows")).alias("confidence")
         found = F.struct(F.lit(meaning).alias("meaning"), confidence)
         matches.append(F.when(confidence >= min_share, found))
-    judged = outlines.groupBy(key).agg(
+    judged = values.groupBy(key).agg(
         total("rows").alias("present"),
-        F.expr("try_divide(sum(verbatim * (verbatim - 1.0D)), pow(sum(rows), 2)) AS alike"),
+        F.expr("try_divide(sum(rows * (rows - 1.0D)), pow(sum(rows), 2)) AS alike"),
         F.coalesce(*matches).alias("best"),
     )
     return judged.selectExpr(

@@ -193,6 +193,22 @@ def test_meanings_come_from_values_and_rules_are_lent_only_where_they_hold(table
     )
 
 
+def test_the_length_of_values_does_not_change_their_meaning(table):
+    meaning_of = {
+        ("theft", "flood"): "category",
+        ("tier_1", "tier_2"): "category",
+        ("accidental_damage_home", "escape_of_water_home"): "category",
+        ("a long standard reason " * 9 + "one", "a long standard reason " * 9 + "two"): "category",
+        ("1.000", "0.250"): "share",
+        ("1.0000", "0.2500"): "share",
+        ("1." + "0" * 200, "0." + "25" * 100): "share",
+    }
+    rows = [(values[0], value) for values in meaning_of for value in values * 5]
+    found = meanings.column_meanings(table("column string, value string", *rows))
+    expected = [(values[0], meaning) for values, meaning in meaning_of.items()]
+    assert_rows(found.select("column", "meaning"), expected)
+
+
 def test_feed_columns_are_recognised_and_get_fitting_rules(spark, data_root):
     found = discovery.column_meaning_detection(spark, str(data_root / "sf0.01")).collect()
     meaning = {(row.source_name, row.column): row.meaning for row in found}
