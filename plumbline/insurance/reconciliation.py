@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 
 from plumbline.insurance import sql
 from plumbline.insurance.tables import Tables
-from plumbline.operators.cells import tagged, union_all
+from plumbline.operators.cells import tagged
 from plumbline.operators.reconciliation import column_differences, redeliveries, sequence_gaps
 
-# Columns that are handed out in sequence, and the text that stands before their number.
-SERIALS = {
-    ("claims", "claim_id"): "",
-    ("claims", "claim_ref"): "CL-",
-    ("contacts", "contact_id"): "",
-    ("policies", "policy_id"): "",
-}
+# The ids that are handed out in sequence. A printed reference is none of them: a row can arrive
+# with a blank or stand-in reference, and is not missing for that.
+SERIALS = {"claims": "claim_id", "contacts": "contact_id", "policies": "policy_id"}
 
 
 def extraction_differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,26 +77,19 @@ REDELIVERED_CLAIMS_SQL = f"""
 
 def key_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of serial numbers that no row has: missing rows, which no column check can see."""
-    tables = Tables(spark, data_dir).several(*{table for table, _ in SERIALS})
-    numbers = union_all(
-        tables[table].selectExpr(
-            f"'{table}' AS source_name",
-            f"'{column}' AS column",
-            f"try_cast(regexp_extract({column}, '^{prefix}([0-9]+)$') AS BIGINT) AS value",
-        )
-        for (table, column), prefix in SERIALS.items()
-    )
-    return sequence_gaps(numbers, ["source_name", "column"])
+    tables = Tables(spark, data_dir).several(*SERIALS)
+    numbers = {
+        table: tables[table].selectExpr(f"'{column}' AS column", f"{column} AS value")
+        for table, column in SERIALS.items()
+    }
+    return sequence_gaps(tagged(numbers), ["source_name", "column"])
 
 
 SERIAL_GAPS_SQL = sql.union_all(
     f"""
     SELECT '{table}' AS source_name, '{column}' AS "column", n + 1 AS first_missing,
            lead(n) OVER (ORDER BY n) - 1 AS last_missing, last_missing - n AS missing_count
-    FROM (
-        SELECT DISTINCT try_cast(substr({column}::VARCHAR, {len(prefix) + 1}) AS BIGINT) AS n
-        FROM {table} WHERE {column}::VARCHAR SIMILAR TO '{prefix}[0-9]+'
-    ) QUALIFY missing_count > 0
+    FROM (SELECT DISTINCT {column} AS n FROM {table}) QUALIFY missing_count > 0
     """
-    for (table, column), prefix in SERIALS.items()
+    for table, column in SERIALS.items()
 )

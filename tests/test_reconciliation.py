@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from plumbline.insurance.reconciliation import key_sequence_gaps
 from plumbline.operators.reconciliation import column_differences, redeliveries, sequence_gaps
 from tests.support import assert_rows
 
@@ -33,3 +34,20 @@ def test_gaps_lie_between_the_least_and_the_greatest_value(table):
     expected = [("a", -1, 0, 2), ("a", 3, 3, 1), ("a", 5, largest - 1, largest - 5)]
     expected += [("sparse", start, start + 1, 2) for start in range(1, 87, 3)]
     assert_rows(sequence_gaps(cells, ["g"]), expected)
+
+
+def test_only_claims_that_never_arrived_are_gaps(spark, data_root, tmp_path):
+    folder = data_root / "sf0.01"
+    claims = spark.read.parquet(str(folder / "claims.parquet"))
+    for odd_reference in ("claim_ref = 'CL-0'", "claim_ref LIKE '% %'"):
+        assert not claims.where(odd_reference).isEmpty()
+    assert key_sequence_gaps(spark, str(folder)).where("source_name = 'claims'").isEmpty()
+
+    first = claims.selectExpr("min(claim_id)").first()[0]
+    kept = claims.where(f"claim_id - {first} NOT IN (5, 6, 7, 100)")
+    kept.write.parquet(str(tmp_path / "claims.parquet"))
+    for name in ("contacts.parquet", "policies.parquet"):
+        (tmp_path / name).symlink_to(folder / name)
+    gaps = key_sequence_gaps(spark, str(tmp_path)).where("source_name = 'claims'")
+    expected = [("claim_id", first + 5, first + 7, 3), ("claim_id", first + 100, first + 100, 1)]
+    assert_rows(gaps.drop("source_name"), expected)
