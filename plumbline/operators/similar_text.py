@@ -4,6 +4,7 @@ Cut a text into equal segments: two edits leave all but two of them intact, each
 places at most (Li et al., "Pass-Join", 2011). So each text gets one signature per choice of two
 segments to leave out, texts are joined on equal signatures, and only those are compared. No pair
 is missed. More segments make more signatures that fewer texts share, so large groups get more.
+A signature that many texts share all the same is cut into tiles, which go to different tasks.
 """
 
 from __future__ import annotations
@@ -15,9 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import constant
+from plumbline.operators.cells import tagged
+from plumbline.operators.joins import lookup_join, measured
 
 MAX_EDITS = 2
 FEW_SEGMENTS, SOME_SEGMENTS, MANY_SEGMENTS = 3, 5, 8
+TILE_TEXTS = 256
 
 
 def segments_for(texts: Column) -> Column:
@@ -33,16 +37,51 @@ def similar_texts(texts: DataFrame, others: DataFrame | None, within: Sequence[s
     group. Without ``others``, texts are paired among themselves, each pair in at least one order,
     and each text with itself.
     """
+    distance = F.levenshtein("text", "other", MAX_EDITS).alias("distance")
+    compared = candidate_pairs(texts, others, within).select(*within, "text", "other", distance)
+    return compared.where("distance >= 0").distinct()
+
+
+def candidate_pairs(texts: DataFrame, others: DataFrame | None, within: Sequence[str]) -> DataFrame:
+    """Each ``text`` and ``other`` that share a signature, in the task that compares them."""
     growths = range(0 if others is None else -MAX_EDITS, MAX_EDITS + 1)
     probes = _signatures(texts, within, growths, shifts=(-1, 0, 1))
     index = _signatures(texts if others is None else others, within, growths=(0,), shifts=(0,))
-    distance = F.levenshtein("text", "other", MAX_EDITS).alias("distance")
+    key = [*within, "signature"]
+    heavy, size = measured(_heavy_signatures(probes, index))
+    if size:
+        tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        key += ["probe_tile", "index_tile"]
+
+        def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+            """A fixed number of tasks, or Spark would merge tiles for being few bytes."""
+            return (
+                lookup_join(side, heavy, ["signature"], "left", lookup_bytes=size)
+                .fillna(1, ["probe_tiles", "index_tiles"])
+                .withColumn(f"{own}_tile", F.pmod(F.xxhash64("text"), f"{own}_tiles"))
+                .withColumn(f"{other}_tile", F.expr(f"explode(sequence(0L, {other}_tiles - 1))"))
+                .select(*key, "text")
+                .repartition(tasks, *key)
+            )
+
+        probes, index = tiled(probes, "probe", "index"), tiled(index, "index", "probe")
     # Spark takes the signatures for no larger than the texts, and might broadcast them.
+    pairs = probes.join(index.withColumnRenamed("text", "other").hint("merge"), key)
+    return pairs.select(*within, "text", "other")
+
+
+def _heavy_signatures(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """The signatures that need more than one tile. Groups of few texts can have none."""
+    tiles = [
+        F.expr(f"ceil(count_if(side = '{side}') / {TILE_TEXTS}) AS {side}_tiles")
+        for side in ("probe", "index")
+    ]
     return (
-        probes.join(index.withColumnRenamed("text", "other").hint("merge"), [*within, "signature"])
-        .select(*within, "text", "other", distance)
-        .where("distance >= 0")
-        .distinct()
+        tagged({"probe": probes, "index": index}, "side")
+        .where(f"segments > {FEW_SEGMENTS}")
+        .groupBy("signature")
+        .agg(*tiles)
+        .where("probe_tiles * index_tiles > 1")
     )
 
 
@@ -75,10 +114,11 @@ def _signatures(
         f"substr(text, {edge('a + 1')} + shift + 1, {edge('b')} - {edge('a + 1')})",
         f"substr(text, {edge('b + 1')} + growth + 1)",
     )
+    hashed = ", ".join([*within, "size", "a", "b", *kept])
     return (
         texts.withColumn("length", F.length("text").cast("bigint"))
         .select("*", F.inline(own))
         .withColumn("size", F.expr("length - growth"))
         .where("size >= 0")
-        .selectExpr(*within, "text", f"xxhash64(size, a, b, {', '.join(kept)}) AS signature")
+        .selectExpr(*within, "text", "segments", f"xxhash64({hashed}) AS signature")
     )

@@ -4,6 +4,7 @@ import math
 import random
 from itertools import combinations, product
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +150,22 @@ def test_near_duplicates_take_the_closest_rows_of_two_ids(table):
     people = table("id int, name string, area int", *rows, (1, None, 1))
     pairs = duplicates.near_duplicate_pairs(people, "id", F.col("name"), [F.col("area")])
     assert_rows(pairs, [(*pair, edits) for pair, edits in closest.items()])
+
+
+def test_thousands_of_similar_names_are_all_paired_and_shared_among_tasks(spark):
+    names = spark.range(3000).selectExpr(
+        "0 AS g", "format_string('%04d-and-always-the-same-long-ending', id * 3) AS text"
+    )
+    texts = names.withColumn("segments", F.lit(similar_text.SOME_SEGMENTS))
+    work = similar_text.candidate_pairs(texts, None, ["g"]).groupBy(F.spark_partition_id()).count()
+    comparisons = [count for _, count in work.collect()]
+    assert max(comparisons) < 0.25 * sum(comparisons)
+
+    numbers = "(SELECT printf('%04d', range * 3) AS n FROM range(3000))"
+    brute_force = duckdb.sql(
+        "SELECT levenshtein(a.n, b.n) AS edits, count(*), sum(a.n::BIGINT * b.n::BIGINT)"
+        f" FROM {numbers} a, {numbers} b WHERE edits <= 2 GROUP BY 1"
+    )
+    found = similar_text.similar_texts(texts, None, ["g"]).groupBy("distance")
+    checksum = F.expr("sum(bigint(left(text, 4)) * bigint(left(other, 4)))")
+    assert_rows(found.agg(F.count("*"), checksum), brute_force.fetchall())
