@@ -8,7 +8,7 @@ from plumbline.functions.columns import month_of
 from plumbline.insurance import sql
 from plumbline.insurance.tables import Tables
 from plumbline.operators import distributions, profile, text_profile
-from plumbline.operators.cells import number_cells, tagged
+from plumbline.operators.cells import number_cells, tagged, with_every_column
 from plumbline.operators.correlations import correlations
 from plumbline.plans.profile_run import read_profile_parts, run_profile
 from plumbline.sources.catalog import scratch_database
@@ -132,8 +132,11 @@ MISSING_PATTERNS_SQL = f"""
 def profile_numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and exact quartiles of every measure of the claims and the quote forms."""
     tables = Tables(spark, data_dir).several(*MEASURES)
-    cells = tagged({name: number_cells(rows, MEASURES[name]) for name, rows in tables.items()})
-    return distributions.numeric_stats(cells, ["source_name", "column"])
+    cells = {
+        name: with_every_column(number_cells(rows, MEASURES[name]), MEASURES[name])
+        for name, rows in tables.items()
+    }
+    return distributions.numeric_stats(tagged(cells), ["source_name", "column"])
 
 
 MEASURE_STATS_SQL = f"""

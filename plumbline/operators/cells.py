@@ -85,6 +85,12 @@ def number_cells(
     return _named_cells(rows, values, as_type, keep)
 
 
+def with_every_column(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a null cell per column. Figures that ignore nulls then list an empty table's columns."""
+    blanks = every_position(cells.sparkSession, len(columns)).select(name_at_position(columns))
+    return cells.unionByName(blanks, allowMissingColumns=True)
+
+
 def _named_cells(
     rows: DataFrame, values: Mapping[str, str], value_type: str, keep: Sequence
 ) -> DataFrame:

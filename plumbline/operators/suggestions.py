@@ -13,9 +13,10 @@ from pyspark.sql import types as T
 
 from plumbline.config import Rule, RuleSet
 from plumbline.functions.columns import columns_of_type, quoted, type_of
+from plumbline.functions.keys import DIGEST_BYTES, short_text_sql
 from plumbline.functions.text import FLOATING, string_literal
+from plumbline.operators.cells import text_cells
 from plumbline.operators.distributions import column_quantiles
-from plumbline.operators.profile import text_counts
 from plumbline.operators.rule_stats import per_rule
 from plumbline.runtime import in_parallel, small_table
 
@@ -91,12 +92,20 @@ def _ranges(rows: DataFrame, measures: Sequence[str]) -> list[Suggestion]:
 
 
 def _allowed_texts(rows: DataFrame, present: dict[str, int]) -> list[Suggestion]:
-    """Fetches the common texts, of which a column can have a hundred at most."""
+    """Fetches the common texts, of which a column can have a hundred at most.
+
+    Long texts are counted by their digest, and only read again if one of them is common.
+    """
     filled = F.map_from_arrays(F.lit(list(present)), F.lit(list(present.values())))
-    counts = text_counts(rows, columns_of_type(rows, T.StringType))
+    cells = text_cells(rows, columns_of_type(rows, T.StringType)).where("value IS NOT NULL")
+    key = F.expr(short_text_sql("value"))
     is_common = F.col("count") * 100 >= filled[F.col("column")] * COMMON_PERCENT
+    counts = cells.groupBy("column", key).count().where(is_common).collect()
+    if any(len(text) == DIGEST_BYTES for _, text, _ in counts):
+        candidates = cells.where(key.isin([text for _, text, _ in counts]))
+        counts = candidates.groupBy("column", "value").count().where(is_common).collect()
     common = defaultdict(dict)
-    for name, text, count in sorted(counts.where(is_common).collect()):
+    for name, text, count in sorted(counts):
         common[name][text] = count
     return [
         Suggestion(

@@ -1,17 +1,17 @@
-"""Profiles of text columns. Values are counted first, so each different text is examined once."""
+"""Profiles of text columns: their character patterns, and what needs cleaning up."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plumbline.functions.columns import columns_of_type, share, total
 from plumbline.functions.keys import short_text_sql
 from plumbline.functions.text import folded, shape
-from plumbline.operators.cells import text_cells
+from plumbline.operators.cells import text_cells, with_every_column
 from plumbline.operators.profile import text_counts
 
 # What people type when they have no value to give.
@@ -47,22 +47,26 @@ def text_hygiene(rows: DataFrame, placeholders: Sequence[str] = PLACEHOLDERS) ->
         "non_ascii": F.octet_length(value) != length,
     }
 
-    def rows_where(condition: Column) -> Column:
-        return total(F.when(condition, F.col("count")))
-
-    per_folded = (
-        text_cells(rows, columns_of_type(rows, T.StringType))
-        .groupBy("column", "value")
-        .count()
+    # The flags follow from the value, so they can join the key, and long texts travel as digests.
+    columns = columns_of_type(rows, T.StringType)
+    per_value = (
+        with_every_column(text_cells(rows, columns), columns)
         .withColumn("folded", folded(value))
-        .groupBy("column", F.expr(short_text_sql("folded")).alias("folded_key"))
-        .agg(
-            *[rows_where(condition).alias(name) for name, condition in conditions.items()],
-            F.count(value).alias("distinct_count"),
-            F.min(length).alias("min_length"),
-            F.max(length).alias("max_length"),
-            F.sum(length * F.col("count")).alias("characters"),
+        .groupBy(
+            "column",
+            F.expr(short_text_sql("value")).alias("value_key"),
+            F.expr(short_text_sql("folded")).alias("folded_key"),
+            length.alias("length"),
+            *[condition.alias(name) for name, condition in conditions.items()],
         )
+        .count()
+    )
+    per_folded = per_value.groupBy("column", "folded_key").agg(
+        *[total(F.when(F.col(name), F.col("count"))).alias(name) for name in conditions],
+        F.count("value_key").alias("distinct_count"),
+        F.min("length").alias("min_length"),
+        F.max("length").alias("max_length"),
+        F.expr("sum(length * count) AS characters"),
     )
     return per_folded.groupBy("column").agg(
         *[F.sum(name).alias(name) for name in (*conditions, "distinct_count")],
