@@ -102,17 +102,20 @@ def _lexicon_counts(
 ) -> tuple[list, np.ndarray]:
     """The lexicon as ``(token, toxic count, clean count)``, and the tokens under each label.
 
-    A document counts for a token once, and only if it is the first to have it between the same
-    neighbours. So copies, near copies, boilerplate and repetition add no evidence.
+    A document counts for a token once, and only if it is the first to have it after the same two
+    tokens and also before the same two. So copies, near copies, boilerplate and repetition add
+    next to no evidence.
     """
     uses = (
         labelled.select("toxic", F.xxhash64("text").alias("doc"), tokens("text").alias("tokens"))
         .selectExpr("*", "posexplode_outer(tokens) AS (at, token)")
         .where("token IS NOT NULL")
-        .withColumn("use", F.expr("xxhash64(slice(tokens, greatest(at - 1, 1), 5))"))
-        .select("toxic", "doc", "token", "use")
+        .withColumn("before", F.expr("hash(get(tokens, at - 2), get(tokens, at - 1))"))
+        .withColumn("after", F.expr("hash(get(tokens, at + 1), get(tokens, at + 2))"))
+        .drop("tokens", "at")
     )
-    by_label = dict(uses.groupBy("toxic").agg(F.approx_count_distinct("use")).collect())
+    different_uses = F.approx_count_distinct(F.xxhash64("before", "token", "after"))
+    by_label = dict(uses.groupBy("toxic").agg(different_uses).collect())
     totals = np.array([by_label.get(True, 0), by_label.get(False, 0)], float)
     if not totals.all():
         return [], totals
@@ -132,8 +135,10 @@ def _lexicon_counts(
     leaning = plain.where((bad >= _MIN_DOCUMENTS) & leans_toxic)
     first_uses = (
         lookup_join(uses, leaning.select("token"), ["token"], "left_semi")
-        .groupBy("token", "use", "toxic")
-        .agg(F.min("doc").alias("doc"))
+        .groupBy("token", "toxic", "before")
+        .agg(F.min(F.struct("doc", "after")).alias("first"))
+        .groupBy("token", "toxic", "first.after")
+        .agg(F.min("first.doc").alias("doc"))
     )
 
     def divergence(count: Column, expected_share: float) -> Column:
