@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from plumbline.config import Rule
 from plumbline.functions.columns import named, quoted, type_of
-from plumbline.functions.rules import broken_rule_ids, rule_details, undecided_count
+from plumbline.functions.rules import breaks_any, broken_rule_ids, rule_details, undecided_count
 from plumbline.functions.text import text_sql
 from plumbline.operators.cells import unnest
 from plumbline.operators.ranking import most_frequent, top_per_group
@@ -25,7 +25,8 @@ REPORT_SCHEMA = (
 def breaches(rows: DataFrame, rules: Sequence[Rule], *keep: Column | str) -> DataFrame:
     """One row per row and rule it breaks: the kept columns, ``dq_rule_id`` and ``dq_value``.
 
-    The value is that of the rule's column in text form. It is only printed where the rule fails.
+    The value is that of the rule's column in text form. It is only printed where the rule fails,
+    and rows that break nothing are dropped before they are multiplied by the rules.
     """
 
     def breach(rule: Rule) -> Column:
@@ -39,7 +40,7 @@ def breaches(rows: DataFrame, rules: Sequence[Rule], *keep: Column | str) -> Dat
     entries = [F.when(rule.broken, breach(rule)) for rule in rules]
     nothing = F.lit(None).cast("struct<dq_rule_id:bigint,dq_value:string,_real:double>")
     return (
-        unnest(rows, F.array(*entries or [nothing]), *keep)
+        unnest(rows.where(breaks_any(rules)), F.array(*entries or [nothing]), *keep)
         .where("dq_rule_id IS NOT NULL")
         .withColumn("dq_value", F.expr(f"coalesce(dq_value, {text_sql('_real', T.DoubleType())})"))
         .drop("_real")

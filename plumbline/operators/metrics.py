@@ -64,12 +64,14 @@ def verdicts(
     rules: RuleSet,
     assertions: Mapping[str, Assertion] | None = None,
     level: str = "Error",
+    check_name: str | None = None,
 ) -> DataFrame:
     """Whether each metric meets its expectation, and whether all of one kind do.
 
     A metric must be 1 unless ``assertions`` says otherwise, for instance
     ``{"Completeness": lambda value: value >= 0.95}``. A metric without a value fails. The
     constraints on one kind of metric form a check, whose status is ``level`` if any of them fails.
+    A ``check_name`` is repeated in a leading column, to tell several checks in one table apart.
     """
     assertions = assertions or {}
     if unknown := assertions.keys() - METRICS.keys():
@@ -80,7 +82,9 @@ def verdicts(
         met = F.when(F.col("metric") == metric, assertion(value)).otherwise(met)
     met = F.coalesce(met, F.lit(False))
     all_met = F.bool_and(met).over(Window.partitionBy("metric"))
+    label = [] if check_name is None else [F.lit(check_name).alias("check_name")]
     return declared_metrics(summary, rules).select(
+        *label,
         "*",
         F.lit(level).alias("level"),
         F.when(met, "Success").otherwise("Failure").alias("status"),

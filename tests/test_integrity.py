@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plumbline.operators import duplicates, keys, links, similar_text
 from plumbline.operators.graph import connected_components, follow_pointers
 from plumbline.plans.exports import check_links
+from plumbline.runtime import checkpointed
 from tests.support import assert_rows, edit_distance
 
 
@@ -156,7 +157,7 @@ def test_thousands_of_similar_names_are_all_paired_and_shared_among_tasks(spark)
     names = spark.range(3000).selectExpr(
         "0 AS g", "format_string('%04d-and-always-the-same-long-ending', id * 3) AS text"
     )
-    texts = names.withColumn("segments", F.lit(similar_text.SOME_SEGMENTS))
+    texts = checkpointed(names.withColumn("segments", F.lit(similar_text.SOME_SEGMENTS)))
     work = similar_text.candidate_pairs(texts, None, ["g"]).groupBy(F.spark_partition_id()).count()
     comparisons = [count for _, count in work.collect()]
     assert max(comparisons) < 0.25 * sum(comparisons)

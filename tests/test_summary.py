@@ -129,6 +129,7 @@ def test_one_failing_constraint_fails_its_check_unless_it_is_relaxed(table):
     assert_rows(relaxed, [("x", "Success", "Success"), ("y", "Success", "Success")])
     with pytest.raises(ValueError, match="Freshness"):
         completeness(assertions={"Freshness": lambda value: value > 0})
+    assert {row[0] for row in verdicts(summary, rules, check_name="Daily").collect()} == {"Daily"}
 
 
 def test_a_fall_of_exactly_the_tolerance_is_not_worse(spark):
