@@ -82,11 +82,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
-    """Learn from the labelled documents outside the held-out fifth. Of differing labels 1 counts."""
-    labels = table(spark, folder, "labels").where(~_held_out(5, 0))
+    """Learn from the labelled documents outside the held-out fifth. Of mixed labels 1 counts."""
+    docs, labels = (table(spark, folder, name) for name in ("documents", "labels"))
+    learning = docs.select("doc_id", "text").where(~_held_out(5, 0))
     verdicts = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    docs = table(spark, folder, "documents").select("doc_id", "text")
-    return fit_toxicity(lookup_join(docs, verdicts, ["doc_id"]))
+    return fit_toxicity(lookup_join(learning, verdicts, ["doc_id"]))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
