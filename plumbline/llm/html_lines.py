@@ -11,7 +11,8 @@ PAGE, MAIN, FURNITURE, HIDDEN = range(4)
 
 # Elements by how they are laid out and what they are for.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | set("blockquote caption dd dt figcaption li p pre td th".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _UNSEEN = set("button canvas datalist object select svg template video audio".split())
 _LISTS = set("dl menu ol table ul".split())
@@ -30,7 +31,7 @@ _FURNITURE_WORDS = set(
     "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _CONTENT_WORDS = set("article content entry main post story".split())
-_STATE_WORDS = set("category has no tag with without".split())
+_STATE_WORDS = set("category closed has no open tag with without".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -146,7 +147,7 @@ class _Reader:
 
     def _place(self, tag: str, attributes: str, outer: _Open) -> tuple[int, int]:
         """The zone and the article of a new element."""
-        hints = _hints(attributes) if attributes and tag not in ("body", "html") else set()
+        hints = _hints(tag, attributes) if attributes and tag not in ("body", "html") else set()
         if outer.zone == HIDDEN or tag in _UNSEEN or "[hidden]" in hints:
             return HIDDEN, outer.article
         if self.depth["pre"] or self.depth["code"]:
@@ -170,12 +171,15 @@ class _Reader:
         return MAIN if cause is None or cause.tag == "form" else FURNITURE
 
 
-def _hints(attributes: str) -> set[str]:
-    """The words of an element's class, id and role; ``[hidden]`` and its item property."""
+def _hints(tag: str, attributes: str) -> set[str]:
+    """The words of an element's class, id and role; ``[hidden]`` and its item property.
+
+    The id of a heading only repeats its text, as in ``related-work``, and says nothing.
+    """
     hints = set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
-        if name in ("class", "id", "role"):
+        if name in ("class", "role") or name == "id" and tag not in _HEADINGS:
             for label in value.split():
                 words = {word.lower() for word in _NAME_PART.findall(label)}
                 if not words & _STATE_WORDS:

@@ -56,7 +56,8 @@ def test_odd_rows(odd_docs):
 
 
 def test_plain_phrases_equal_sql(spark, table, sample, tmp_path):
-    texts = ["cc by cc by", "cc_by cc cc-BY", "éCC BY, cc\u00a0by", "all rİghts reserved", "cc", None]
+    texts = ["cc by cc by", "cc_by cc cc-BY", "éCC BY, cc\u00a0by", "all rİghts reserved"]
+    texts += ["cc", None]
     table(DOCS, *enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
     for folder in (sample, str(tmp_path)):
         found = document_licenses(spark, folder).drop("labels", "score")

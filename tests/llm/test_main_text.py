@@ -55,6 +55,7 @@ def test_the_alignment_is_a_longest_common_subsequence(one, other):
         ("<article><p>x</p><div id=comments><p>c</div><article>reply</article></article>", "x"),
         ("<article>teaser</article><form><article><h1>T</h1>x</article></form>", "T\nx"),
         ("<div class='has-sidebar'><ul><li><a>Home<li><a>Shop</ul><p>x <a>y</a> z</div>", "x y z"),
+        ("<article class='comments-open'><h2 id=related-work>R</h2>x</article>", "R\nx"),
         ("<pre><span class=comment># a</span>\nrun()</pre><p>cut <a href='", "# a run()\ncut"),
     ],
 )
