@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plumbline.config import Rule
-from plumbline.functions.columns import named, quoted, type_of
-from plumbline.functions.rules import breaks_any, broken_rule_ids, rule_details, undecided_count
+from plumbline.functions.columns import any_of, named, quoted, type_of
+from plumbline.functions.rules import broken_rule_ids, rule_details, undecided_count
 from plumbline.functions.text import text_sql
 from plumbline.operators.cells import unnest
 from plumbline.operators.ranking import most_frequent, top_per_group
@@ -37,10 +37,11 @@ def breaches(rows: DataFrame, rules: Sequence[Rule], *keep: Column | str) -> Dat
             text, real = "string(NULL)", value
         return F.expr(f"struct({rule.rule_id}L AS dq_rule_id, {text} AS dq_value, {real} AS _real)")
 
-    entries = [F.when(rule.broken, breach(rule)) for rule in rules]
+    broken = [rule.broken for rule in rules]
+    entries = [F.when(flag, breach(rule)) for flag, rule in zip(broken, rules)]
     nothing = F.lit(None).cast("struct<dq_rule_id:bigint,dq_value:string,_real:double>")
     return (
-        unnest(rows.where(breaks_any(rules)), F.array(*entries or [nothing]), *keep)
+        unnest(rows.where(any_of(broken)), F.array(*entries or [nothing]), *keep)
         .where("dq_rule_id IS NOT NULL")
         .withColumn("dq_value", F.expr(f"coalesce(dq_value, {text_sql('_real', T.DoubleType())})"))
         .drop("_real")
