@@ -7,21 +7,29 @@ et al., 2011), so examples with long prompts come to lie beside examples with lo
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from plumbline.functions.columns import named
-from plumbline.llm.tokenization import ID_TYPE, id_literal
+from plumbline.llm.batches import slices_by_bytes
+from plumbline.llm.rows import text_of
+from plumbline.llm.tokenization import (
+    ID_TYPE,
+    TEXT_BYTES_AT_ONCE,
+    id_literal,
+    loss_flags,
+    shared_encoder,
+)
 
 PIECES = (
     "start long, length long, loss_tokens long, example_tokens long, sequence_id long, "
@@ -83,25 +91,64 @@ def pack_examples(
     all tokens do. Only examples beyond the limits are cut, unless ``max_gap`` is given: then a
     sequence with more free tokens than that is topped up with the head of a waiting example.
 
-    Each task packs its own rows, ``POOL_PIECES`` at a time, so nothing is shuffled and only a task's
+    Each task packs its own rows, ``POOL_PIECES`` at a time, so nothing is shuffled and only its
     last sequence is left short for lack of examples. Sequence ids are unique but not consecutive.
     Ties go to the earlier row. Rows with null or repeated ids are packed like any other, rows whose
     token ids are null or empty have no piece, and other columns are ignored.
     """
     mask = named(loss_mask_column) if loss_mask_column else F.lit(None).cast("binary")
     rows = examples.select(named(id_column), named(ids_column), mask).toDF("example", "ids", "mask")
+    return _packed(rows, iter, limits, max_gap)
+
+
+def pack_documents(
+    docs: DataFrame,
+    vocabulary_file: str,
+    end_id: int,
+    limits: Limits = Limits(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    max_gap: int | None = None,
+) -> DataFrame:
+    """``pack_examples`` for plain texts, each being all its token ids and then ``end_id``.
+
+    A null or empty text is just ``end_id``. Texts are encoded as the packer needs them, so a task
+    holds only a few megabytes of ids.
+    """
+    encoder = shared_encoder(docs.sparkSession, vocabulary_file)
+    end = np.array([end_id], ID_TYPE).tobytes()
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices_by_bytes(batch["text"], TEXT_BYTES_AT_ONCE):
+                ids = pc.binary_join_element_wise(encoder.value.encode(texts), end, b"")
+                names, batch = batch["example"][: len(texts)], batch[len(texts) :]
+                yield pa.record_batch({"example": names, "ids": ids, "mask": pa.nulls(len(ids))})
+                pa.default_memory_pool().release_unused()
+
+    rows = docs.select(named(id_column), text_of(text_column)).toDF("example", "text")
+    return _packed(rows, encoded, limits, max_gap)
+
+
+def _packed(
+    rows: DataFrame, as_examples: Callable, limits: Limits, max_gap: int | None
+) -> DataFrame:
+    """``as_examples`` turns a task's batches into ones of ``example``, ``ids`` and ``mask``."""
     example = T.StructField("example", rows.schema["example"].dataType)
     schema = T.StructType([example, *T.StructType.fromDDL(PIECES)])
     arrow_schema = to_arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_id = TaskContext.get().partitionId() << 32
-        sequences = enumerate(_sequences(_pieces(batches, limits), limits, max_gap), first_id)
-        while some := list(islice(sequences, _SEQUENCES_PER_BATCH)):
-            placed = [row for number, pieces in some for row in _placed(number, pieces)]
-            yield pa.record_batch(list(zip(*placed)), schema=arrow_schema)
+        for part, own in groupby(filter(len, batches), lambda batch: batch["part"][0].as_py()):
+            waiting = _pieces(as_examples(own), limits)
+            sequences = enumerate(_sequences(waiting, limits, max_gap), part << 32)
+            while some := list(islice(sequences, _SEQUENCES_PER_BATCH)):
+                placed = [row for number, pieces in some for row in _placed(number, pieces)]
+                yield pa.record_batch(list(zip(*placed)), schema=arrow_schema)
 
-    return rows.mapInArrow(pack, schema)
+    # Unlike the task's number, this tells partitions apart even if a later coalesce merges them.
+    return rows.withColumn("part", F.spark_partition_id()).mapInArrow(pack, schema)
 
 
 def assemble_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame:
@@ -109,13 +156,13 @@ def assemble_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame
 
     A sequence is padded to ``length``, without loss, unless its own length is a power of two.
     """
-    mask = F.coalesce("loss_mask", F.unhex(F.repeat(F.lit("01"), F.col("length").cast("int"))))
+    mask = F.coalesce("loss_mask", loss_flags(True, F.col("length")))
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids", mask.alias("mask"))))
     used = F.sum("length")
     padding = F.when(F.bit_count(used) == 1, 0).otherwise(length - used).cast("int")
     sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts"), padding.alias("padding"))
 
-    def padded(field: str, filler):
+    def padded(field: str, filler: Column) -> Column:
         joined = F.aggregate(f"parts.{field}", F.lit(b""), lambda done, part: F.concat(done, part))
         return F.concat(joined, F.unhex(F.repeat(F.hex(filler), F.col("padding"))))
 
@@ -130,7 +177,7 @@ def assemble_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame
 def _pieces(batches: Iterable[pa.RecordBatch], limits: Limits) -> Iterator[_Piece]:
     """The examples, cut where one would not fit an empty sequence."""
     for batch in batches:
-        for row in zip(*batch.columns):
+        for row in zip(batch["example"], batch["ids"], batch["mask"]):
             example, ids, mask = (value.as_py() for value in row)
             ids = np.frombuffer(ids or b"", ID_TYPE)
             if mask is not None and len(mask := np.frombuffer(mask, np.uint8)) != len(ids):
@@ -184,5 +231,6 @@ def _placed(sequence_id: int, pieces: list[_Piece]) -> Iterator[tuple]:
         length, _, loss = piece.demand()
         ids = piece.ids[piece.start : piece.end].tobytes()
         mask = None if piece.mask is None else piece.mask[piece.start : piece.end].tobytes()
-        yield piece.example, piece.start, length, loss, len(piece.ids), sequence_id, offset, ids, mask
+        in_example = piece.example, piece.start, length, loss, len(piece.ids)
+        yield *in_example, sequence_id, offset, ids, mask
         offset += length

@@ -15,11 +15,10 @@ from plumbline.llm.languages import fit_languages, identify_languages
 from plumbline.llm.licenses import find_licenses, word_count
 from plumbline.llm.main_text import extract_main_text
 from plumbline.llm.neighbours import nearest_neighbours
-from plumbline.llm.packing import Limits, pack_examples
+from plumbline.llm.packing import Limits, pack_documents
 from plumbline.llm.rows import text_of
 from plumbline.llm.secret_scan import find_secrets
 from plumbline.llm.simhash import near_duplicate_groups
-from plumbline.llm.tokenization import document_examples
 from plumbline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from plumbline.operators.joins import lookup_join
 
@@ -45,12 +44,13 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document the counts and a digest of its plain secrets, and the spans of all its secrets."""
+    """Per document the counts and a digest of its plain secrets, and the spans of all secrets."""
 
     def listed(secrets: Column) -> Column:
         def span(secret: Column) -> Column:
             prefix = F.when(F.size(secret["encodings"]) > 0, "encoded_").otherwise("")
-            return F.concat_ws(":", F.concat(prefix, secret["kind"]), secret["start"], secret["end"])
+            kind = F.concat(prefix, secret["kind"])
+            return F.concat_ws(":", kind, secret["start"], secret["end"])
 
         return F.array_join(F.transform(secrets, span), ",")
 
@@ -120,9 +120,8 @@ def piece_digests(docs: DataFrame, tokenizer_folder: str | None = None) -> DataF
     The vocabulary's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     vocabulary = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    examples = document_examples(docs, vocabulary, END_OF_DOCUMENT)
     limits = Limits(tokens=4096, segments=256, loss_tokens=4096)
-    return pack_examples(examples, limits, max_gap=4).selectExpr(
+    return pack_documents(docs, vocabulary, END_OF_DOCUMENT, limits, max_gap=4).selectExpr(
         "example AS doc_id",
         "start",
         "length",
@@ -174,7 +173,8 @@ WITH texts AS (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents
 ), places AS (
-    SELECT row, unnest(list_filter(list_transform(words, lambda word, i: {'place': i - 1, 'label': CASE
+    SELECT row, unnest(list_filter(list_transform(words, lambda word, i: {
+    'place': i - 1, 'label': CASE
         WHEN word = 'cc' AND words[i + 1] = 'by' THEN 'cc-by'
         WHEN word = 'general' AND words[i + 1] = 'public' AND words[i + 2] = 'license' THEN 'gpl'
         WHEN word = 'all' AND words[i + 1] = 'rights' AND words[i + 2] = 'reserved' THEN 'reserved'

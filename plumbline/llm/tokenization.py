@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,8 +17,8 @@ from plumbline.llm.batches import shared_model, slices_by_bytes
 from plumbline.llm.rows import text_of
 
 ID_TYPE = np.dtype("<u4")
-_TEXT_BYTES_AT_ONCE = 8 << 20
-_REMEMBERED_WORDS = 750_000
+TEXT_BYTES_AT_ONCE = 3 << 20
+_REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 256
 _PROBE = "It's  two Words,\nthree words.\tÉté 12 x?!"
 
@@ -38,14 +39,15 @@ class TextEncoder:
         vocabulary_ids = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary_ids.values()) + 1, bool)
         if suffix:
-            self.ends_word[[at for token, at in vocabulary_ids.items() if token.endswith(suffix)]] = 1
+            word_ends = [at for token, at in vocabulary_ids.items() if token.endswith(suffix)]
+            self.ends_word[word_ends] = True
         probe = pa.array([_PROBE])
         self.by_word = bool(suffix) and self._word_by_word(probe).equals(self._each(probe))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each non-null text."""
         encode = self._word_by_word if self.by_word else self._each
-        slices = slices_by_bytes(texts.cast(pa.string()), _TEXT_BYTES_AT_ONCE)
+        slices = slices_by_bytes(texts.cast(pa.string()), TEXT_BYTES_AT_ONCE)
         return pa.concat_arrays([encode(some) for some in slices])
 
     def _ids(self, text: str) -> list[int]:
@@ -93,10 +95,16 @@ def _joined_parts(texts: pa.Array, encode) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, ids), pa.scalar(b""))
 
 
-def token_ids(spark: SparkSession, text: Column, vocabulary_file: str) -> Column:
-    """The ids of a non-null text. The file is read where the application starts."""
-    # A Python worker keeps a broadcast value between tasks, and with it the remembered words.
-    encoder = shared_model(spark, TextEncoder(Path(vocabulary_file).read_text("utf-8")))
+def shared_encoder(spark: SparkSession, vocabulary_file: str) -> Broadcast:
+    """The encoder of a file that is read where the application starts.
+
+    A Python worker keeps a broadcast value between tasks, and with it the remembered words.
+    """
+    return shared_model(spark, TextEncoder(Path(vocabulary_file).read_text("utf-8")))
+
+
+def token_ids(encoder: Broadcast, text: Column) -> Column:
+    """The ids of a non-null text."""
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
@@ -105,14 +113,6 @@ def token_ids(spark: SparkSession, text: Column, vocabulary_file: str) -> Column
     return encode(text)
 
 
-def document_examples(
-    docs: DataFrame, vocabulary_file: str, end_id: int, text_column: str = "text"
-) -> DataFrame:
-    """Add ``ids``: those of the whole text, null being empty, and then ``end_id``."""
-    ids = token_ids(docs.sparkSession, text_of(text_column), vocabulary_file)
-    return docs.withColumn("ids", F.concat(ids, id_literal(end_id)))
-
-
 def instruction_examples(
     pairs: DataFrame,
     vocabulary_file: str,
@@ -120,14 +120,17 @@ def instruction_examples(
     prompt_column: str = "prompt",
     response_column: str = "response",
 ) -> DataFrame:
-    """Add ``ids`` of prompt, response and ``end_id``, and a ``loss_mask`` that spares the prompt."""
-    prompt, response = (
-        token_ids(pairs.sparkSession, text_of(name), vocabulary_file)
-        for name in (prompt_column, response_column)
-    )
+    """Add the ``ids`` of prompt, response and ``end_id``, and a ``loss_mask`` for the last two."""
+    encoder = shared_encoder(pairs.sparkSession, vocabulary_file)
+    prompt, response = (token_ids(encoder, text_of(n)) for n in (prompt_column, response_column))
     answer = F.concat(response, id_literal(end_id))
-    masks = [F.repeat(F.lit(flag), token_count(ids)) for flag, ids in [("00", prompt), ("01", answer)]]
-    return pairs.withColumns({"ids": F.concat(prompt, answer), "loss_mask": F.unhex(F.concat(*masks))})
+    mask = F.concat(loss_flags(False, token_count(prompt)), loss_flags(True, token_count(answer)))
+    return pairs.withColumns({"ids": F.concat(prompt, answer), "loss_mask": mask})
+
+
+def loss_flags(bearing: bool, tokens: Column) -> Column:
+    """The loss mask of that many tokens that all bear loss, or all do not."""
+    return F.unhex(F.repeat(F.lit("01" if bearing else "00"), tokens.cast("int")))
 
 
 def id_literal(token_id: int) -> Column:
