@@ -43,15 +43,15 @@ def extract_main_text(
     result_type = to_arrow_type(T.StructType.fromDDL(RESULT))
 
     @F.arrow_udf(RESULT)
-    def difference(htmls: pa.Array, partners: pa.Array) -> pa.Array:
+    def difference(htmls: pa.Array, nearest: pa.Array, second: pa.Array) -> pa.Array:
         results = (
-            main_text(html.as_py(), [array("I", hashes) for hashes in others.as_py() or []])
-            for html, others in zip(htmls, partners)
+            main_text(html.as_py(), [array("I", one.as_py()) for one in partners if one.is_valid])
+            for html, *partners in zip(htmls, nearest, second)
         )
         return pa.array(((text.encode(), *counts) for text, *counts in results), result_type)
 
     address, html = _address(text_of(url_column)), text_of(html_column)
-    result = difference("html", "partners")
+    result = difference("html", "nearest", "second")
     columns = {field.name: result[field.name] for field in result_type}
     partners = _nearest_pages(pages.select(address.alias("address"), html.alias("html")))
     return with_findings(pages, F.xxhash64(address), partners, columns, html=html)
@@ -66,7 +66,7 @@ def _address(url: Column) -> Column:
 
 
 def _nearest_pages(pages: DataFrame) -> DataFrame:
-    """Per address ``key``, the line hashes of its two ``partners``.
+    """Per address ``key``, the line hashes of its ``nearest`` and ``second`` partner.
 
     Of the two paths before it and the two after it, those in its own folder come first, and then
     the closer ones.
@@ -77,8 +77,9 @@ def _nearest_pages(pages: DataFrame) -> DataFrame:
         hashes = (line_hashes(text_lines(html.as_py())).tobytes() for html in htmls)
         return pa.array(hashes, pa.binary())
 
-    hashed = pages.where("address.host != ''").select("address.*", hashed_lines("html").alias("lines"))
-    paths = hashed.groupBy("host", "path").agg(F.max("lines").alias("lines"), F.lit(1).alias("page"))
+    hosted = pages.select("address.*", "html").where("host != ''")
+    hashed = hosted.select("host", "path", hashed_lines("html").alias("lines"))
+    paths = hashed.groupBy("host", "path").agg(F.expr("max(lines) AS lines"), F.expr("1 AS page"))
     ranked = running_totals(paths, ["host"], ["path"], ["page"])
     offers = ranked.selectExpr(
         "xxhash64(host) AS site",
@@ -86,7 +87,7 @@ def _nearest_pages(pages: DataFrame) -> DataFrame:
         "hash(regexp_extract(path, '^(.*)/', 1)) AS folder",
         "lines",
         "page_through AS place",
-        "explode(array_distinct(array((page_through + 2) DIV 64, (page_through - 2) DIV 64))) AS block",
+        "explode(sequence((page_through - 2) DIV 64, (page_through + 2) DIV 64)) AS block",
     )
     # A block has 64 consecutive paths, and two more on either side that only serve as partners.
     blocks = offers.groupBy("site", "block").agg(
@@ -94,12 +95,12 @@ def _nearest_pages(pages: DataFrame) -> DataFrame:
     )
     near = "filter(slice(pages, greatest(at - 1, 1), 5), p -> abs(p.place - page.place) IN (1, 2))"
     order = "struct(p.folder != page.folder, abs(p.place - page.place), p.place, p.lines AS lines)"
-    partners = f"slice(sort_array(transform({near}, p -> {order})).lines, 1, 2)"
+    partners = f"sort_array(transform({near}, p -> {order})).lines"
     paired = f"transform(pages, (page, at) -> struct(page.place, page.key, {partners}))"
     return (
         blocks.selectExpr("block", f"inline({paired}) AS (place, key, partners)")
         .where("place DIV 64 = block")
-        .select("key", "partners")
+        .selectExpr("key", "get(partners, 0) AS nearest", "get(partners, 1) AS second")
     )
 
 
@@ -108,7 +109,7 @@ def line_hashes(lines: Sequence[Line]) -> array:
 
 
 def main_text(html: str, partners: Sequence[array]) -> tuple[str, int, int]:
-    """One page's text, the lines deleted as shared, and the further lines dropped for their markup."""
+    """One page's text, and how many lines were deleted as shared and then for their markup."""
     lines = text_lines(html)
     hashes = line_hashes(lines)
     alignments = [set(common_subsequence(hashes, other)) for other in partners if other != hashes]
