@@ -20,6 +20,9 @@ ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_AT_ONCE = 3 << 20
 _REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 256
+# Only after a small letter: others, such as İ, can be normalised to end in a combining mark, which
+# the tokenizer keeps together with the punctuation.
+_LOOSE_PUNCTUATION = r"(\p{Ll})([.,:;!?])$"
 _PROBE = "It's  two Words,\nthree words.\tÉté 12 x?!"
 
 
@@ -59,7 +62,7 @@ class TextEncoder:
 
     def _word_by_word(self, texts: pa.Array) -> pa.Array:
         def apart_from_punctuation(words: pa.Array) -> pa.Array:
-            spaced = pc.replace_substring_regex(words, r"(\pL)([.,:;!?])$", r"\1 \2")
+            spaced = pc.replace_substring_regex(words, _LOOSE_PUNCTUATION, r"\1 \2")
             return _joined_parts(spaced, self._remembered)
 
         return _joined_parts(texts, apart_from_punctuation)

@@ -1,13 +1,15 @@
 """Token ids against the tokenizer itself, and packed sequences back to their examples."""
 
 import random
+import sys
 import zlib
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,6 +60,15 @@ def test_ids_equal_those_of_whole_texts(encoder, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == [as_bytes(each.ids) for each in whole]
 
 
+def test_every_letter_before_punctuation_is_encoded_as_in_a_whole_text(vocabularies, tokenizer):
+    encoder = TextEncoder(Path(vocabularies, VOCABULARY).read_text())
+    characters = pa.array(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    letters = characters.filter(pc.match_substring_regex(characters, r"\pL")).to_pylist()
+    texts = [". ".join(some) + "." for some in batched(letters, 64)]
+    whole = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert encoder.encode(pa.array(texts)).to_pylist() == [as_bytes(each.ids) for each in whole]
+
+
 def test_prompt_heavy_examples_are_paired_with_answer_heavy_ones(table):
     rows = [example(n, 45, 5) for n in range(4)] + [example(n, 5, 45) for n in range(4, 8)]
     examples = table(EXAMPLES, *rows).coalesce(1)
