@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from plumbline.llm.batches import shared_model, slices_by_bytes
 from plumbline.llm.rows import text_of
@@ -19,7 +20,8 @@ from plumbline.llm.rows import text_of
 ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_AT_ONCE = 3 << 20
 _REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
+_SEPARATOR = "\x01"
 # Only after a small letter: others, such as İ, can be normalised to end in a combining mark, which
 # the tokenizer keeps together with the punctuation.
 _LOOSE_PUNCTUATION = r"(\p{Ll})([.,:;!?])$"
@@ -29,8 +31,8 @@ _PROBE = "It's  two Words,\nthree words.\tÉté 12 x?!"
 class TextEncoder:
     """Gives the ids that a ``tokenizers`` vocabulary gives, without adding special tokens.
 
-    A vocabulary that marks word ends and drops white space encodes each word by itself. Then
-    every different word is encoded once and remembered, which is several times faster.
+    A vocabulary that marks word ends and drops case and white space encodes each word by itself.
+    Then every different word is encoded once and remembered, which is several times faster.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -53,11 +55,8 @@ class TextEncoder:
         slices = slices_by_bytes(texts.cast(pa.string()), TEXT_BYTES_AT_ONCE)
         return pa.concat_arrays([encode(some) for some in slices])
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
     def _each(self, texts: pa.Array) -> pa.Array:
-        ids = (np.array(self._ids(text.as_py()), ID_TYPE).tobytes() for text in texts)
+        ids = (np.array(_ids(self.tokenizer, text.as_py()), ID_TYPE).tobytes() for text in texts)
         return pa.array(ids, pa.binary())
 
     def _word_by_word(self, texts: pa.Array) -> pa.Array:
@@ -68,6 +67,7 @@ class TextEncoder:
         return _joined_parts(texts, apart_from_punctuation)
 
     def _remembered(self, words: pa.Array) -> pa.Array:
+        words = pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words)
         known = len(self.words)
         merged = pc.dictionary_encode(pa.concat_arrays([self.words, words]))
         ids = pa.concat_arrays([self.word_ids, self._new_words(merged.dictionary[known:])])
@@ -75,19 +75,40 @@ class TextEncoder:
         return ids.take(merged.indices[known:])
 
     def _new_words(self, words: pa.Array) -> pa.Array:
-        """Words of letters are encoded many to a call, and cut apart after each word-end token."""
-        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-        plain = words.filter(is_plain).to_pylist()
-        starts = range(0, len(plain), _WORDS_PER_CALL)
-        lines = (" ".join(plain[at : at + _WORDS_PER_CALL]) for at in starts)
-        ids = np.fromiter(chain.from_iterable(map(self._ids, lines)), ID_TYPE)
-        edges = np.flatnonzero(np.concatenate([[True], self.ends_word[ids]])) * ID_TYPE.itemsize
-        if len(edges) != len(plain) + 1:
+        plain = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+        both = [self._other_words(words.filter(~plain)), self._plain_words(words.filter(plain))]
+        return pa.concat_arrays(both).take(np.argsort(np.argsort(plain, stable=True)))
+
+    def _plain_words(self, words: pa.Array) -> pa.Array:
+        """These need no normalising, which takes most of the time, and each has one word end."""
+        bare = Tokenizer(self.tokenizer.model)
+        bare.pre_tokenizer = WhitespaceSplit()
+        ids = _ids_of_words(bare, words, " ")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        return _cut(ids, ends) if len(ends) == len(words) else self._each(words)
+
+    def _other_words(self, words: pa.Array) -> pa.Array:
+        """These are kept apart by a separator, or encoded singly if one of them holds it."""
+        ids = _ids_of_words(self.tokenizer, words, f" {_SEPARATOR} ")
+        separators = np.flatnonzero(np.isin(ids, _ids(self.tokenizer, _SEPARATOR)))
+        if len(separators) != len(words):
             return self._each(words)
-        buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(ids)]
-        cut = pa.Array.from_buffers(pa.binary(), len(plain), buffers)
-        both = pa.concat_arrays([self._each(words.filter(~is_plain)), cut])
-        return both.take(np.argsort(np.argsort(is_plain, stable=True)))
+        return _cut(np.delete(ids, separators), separators - np.arange(len(words)))
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _ids_of_words(tokenizer: Tokenizer, words: pa.Array, after_each: str) -> np.ndarray:
+    groups = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+    lines = (after_each.join(group) + after_each for group in groups)
+    return np.fromiter(chain.from_iterable(_ids(tokenizer, line) for line in lines), ID_TYPE)
+
+
+def _cut(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    edges = (np.concatenate([[0], ends]) * ID_TYPE.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, *map(pa.py_buffer, (edges, ids))])
 
 
 def _joined_parts(texts: pa.Array, encode) -> pa.Array:

@@ -21,7 +21,7 @@ from plumbline.llm.tokenization import TextEncoder, instruction_examples
 from tests.support import physical_plan, query
 
 EXAMPLES = "doc_id long, ids binary, loss_mask binary"
-AWKWARD = [*" \n\t\x1c\u00a0.,!'\u0301ΣİßK1中😀", "'s", "Word", "word", "<|endoftext|>"]
+AWKWARD = [*" \n\t\x01\x1c\u00a0.,!'\u0301ΣİßK1中😀", "'s", "Word", "word", "<|endoftext|>"]
 
 
 def as_bytes(ids):
