@@ -44,6 +44,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
@@ -85,6 +86,11 @@ def text_lines(html: str) -> list[Line]:
     return reader.lines
 
 
+def _decoded(text: str) -> str:
+    """Python refuses numbers of thousands of digits; eight are beyond every code point already."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 class _Reader:
     """The stack of open elements, and the line that is being read."""
 
@@ -97,7 +103,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if self.stack[-1].zone != HIDDEN:
-            self.pieces.append(unescape(text))
+            self.pieces.append(_decoded(text))
             if self.depth["a"]:
                 self.linked += len(self.pieces[-1].strip())
 

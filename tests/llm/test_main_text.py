@@ -113,3 +113,8 @@ def test_the_sample_pages_give_their_articles(spark, sample):
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((page_id, url, text, len(text)))
     assert_rows(page_texts(spark, sample).drop("shared_lines", "marked_lines"), expected)
+
+
+def test_character_references_of_any_length_are_decoded():
+    page = f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#000000066;</p>"
+    assert main_text(page, [])[0] == "A \ufffd B"
