@@ -2,7 +2,8 @@
 
 Spark sorts all vectors and queries along each curve. A query's candidates are the rows within a
 window of its position; the windows of all curves are merged and ranked by the exact inner product.
-How wide a window must be depends on the data, so the width is measured against brute force.
+How many curves pay off and how wide a window must be depend on the data, so both are measured
+against brute force.
 """
 
 from __future__ import annotations
@@ -23,7 +24,12 @@ from plumbline.llm.hilbert import Curves, on_sphere
 from plumbline.operators.ranking import running_totals, top_per_group
 from plumbline.runtime import checkpointed, checkpointed_with, small_table
 
-RESULT = "query_id long, rank int, vec_id long, score double, window long, probe_recall double"
+RESULT = (
+    "query_id long, rank int, vec_id long, score double, "
+    "curves int, window long, probe_recall double"
+)
+MIN_CURVES = 3
+SPARE_CANDIDATES = 0.25
 _PAIRS = "query_id long, vec_id long, score double"
 _RANGE_COMPONENTS = 1 << 20
 _SCORES_AT_ONCE = 1 << 20
@@ -34,6 +40,14 @@ class _Points(NamedTuple):
     vectors: np.ndarray
 
 
+class Search(NamedTuple):
+    """How many curves to search, how many rows to either side, and what the probes then find."""
+
+    curves: int
+    window: int
+    recall: float
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -52,7 +66,9 @@ def nearest_neighbours(
     Every row is indexed. The grids are centred on a sample of ``fit_rows`` rows. Up to ``probes``
     queries are answered by brute force, and ``window`` is the fewest rows to either side that find
     the share ``recall`` of their true neighbours; ``probe_recall`` is the share found. Clustered
-    vectors need narrow windows, and vectors without structure a large part of the table.
+    vectors need narrow windows, and vectors without structure a large part of the table. Each
+    curve costs a shuffled copy of the vectors, so of the ``curves`` only as many are searched as
+    clearly lower a query's candidates at that recall.
 
     Rows with a null id, or with a vector that is null, empty, zero or not finite, take no part.
     Of the rows of one id the greatest vector counts. Shorter vectors count as padded with zeros.
@@ -77,18 +93,42 @@ def nearest_neighbours(
     sample = _points(_sample(points.where("indexed = 1"), fit_rows).toArrow(), dimensions)
     grids = Curves.around(on_sphere(sample.vectors, radius), curves, seed)
     placed = checkpointed(_with_positions(points, grids, dimensions, radius))
-    window, found = _measure_window(placed, dimensions, k, recall, probes)
-    candidates = _window_candidates(placed, figures["rows"], dimensions, k, window)
+    gaps = _gaps_to_true_neighbours(placed, dimensions, k, probes).reshape(-1, curves)
+    search = cheapest_search(gaps, k, recall)
+    searched = placed.withColumn("positions", F.slice("positions", 1, search.curves))
+    candidates = _window_candidates(searched, figures["rows"], dimensions, k, search.window)
     return _nearest(candidates.distinct(), k).select(
         "query_id",
         "rank",
         "vec_id",
         "score",
-        F.lit(window).cast("long").alias("window"),
-        F.lit(found).alias("probe_recall"),
+        F.lit(search.curves).alias("curves"),
+        F.lit(search.window).cast("long").alias("window"),
+        F.lit(search.recall).alias("probe_recall"),
     )
 
 
+def cheapest_search(gaps: np.ndarray, k: int, recall: float) -> Search:
+    """The fewest leading curves, with their window, that reach the recall with few candidates.
+
+    ``gaps`` has a row per true neighbour of a probe, with the window that finds it on each curve.
+    Scoring a row is far cheaper than shuffling it, so fewer curves may take the share
+    ``SPARE_CANDIDATES`` more candidates than the best number of curves.
+    """
+    fewest = min(MIN_CURVES, gaps.shape[1])
+    if not len(gaps):
+        return Search(fewest, k + 1, 1.0)
+
+    def along(curves: int) -> Search:
+        needs = np.sort(gaps[:, :curves].min(axis=1))
+        window = max(k + 1, int(needs[max(0, ceil(recall * len(needs)) - 1)]))
+        return Search(curves, window, float(np.mean(needs <= window)))
+
+    searches = [along(curves) for curves in range(fewest, gaps.shape[1] + 1)]
+    allowed = (1 + SPARE_CANDIDATES) * min(search.curves * search.window for search in searches)
+    return next(search for search in searches if search.curves * search.window <= allowed)
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     points = rows.select(named(id_column).cast("long"), named(vector_column)).toDF("id", "vector")
     finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
@@ -122,10 +162,8 @@ def _with_positions(points: DataFrame, grids: Curves, dimensions: int, radius: f
     return points.join(positions, ["id", "indexed"])
 
 
-def _measure_window(
-    placed: DataFrame, dimensions: int, k: int, recall: float, probes: int
-) -> tuple[int, float]:
-    """The narrowest window that reaches the recall on the probe queries, and their recall."""
+def _gaps_to_true_neighbours(placed: DataFrame, dimensions: int, k: int, probes: int) -> np.ndarray:
+    """How many rows away from its probe query each true neighbour lies, on each curve."""
     probe_rows = _sample(placed.where("indexed = 0"), probes).toArrow()
     asked = _points(probe_rows, dimensions)
 
@@ -138,14 +176,11 @@ def _measure_window(
     # At most k rows for each probe.
     located = rows.join(F.broadcast(truth), F.col("id") == F.col("vec_id"))
     starts = dict(zip(asked.ids, probe_rows["positions"].to_pylist()))
-    needs = sorted(
-        min(max(at - start, start - at + 1) for at, start in zip(positions, starts[query]))
+    gaps = [
+        [max(at - start, start - at + 1) for at, start in zip(positions, starts[query])]
         for query, positions in located.select("query_id", "positions").collect()
-    )
-    if not needs:
-        return k + 1, 1.0
-    window = max(k + 1, needs[max(0, ceil(recall * len(needs)) - 1)])
-    return window, sum(need <= window for need in needs) / len(needs)
+    ]
+    return np.array(gaps, np.int64)
 
 
 def _window_candidates(

@@ -35,6 +35,17 @@ def test_the_curve_visits_every_cell_in_single_steps(axes, bits):
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_more_curves_are_searched_only_where_they_save_candidates():
+    no_better = np.array([[50, 60, 70, 80, 45], [90, 10, 90, 90, 90]])
+    assert neighbours.cheapest_search(no_better, k=4, recall=1) == (3, 50, 1.0)
+    assert neighbours.cheapest_search(no_better, k=4, recall=0.5) == (3, 10, 0.5)
+    barely_better = np.array([[50, 60, 70, 35, 90]])
+    assert neighbours.cheapest_search(barely_better, k=4, recall=1) == (3, 50, 1.0)
+    fourth_is_close = np.array([[50, 60, 70, 2, 1], [90, 3, 90, 90, 90]])
+    assert neighbours.cheapest_search(fourth_is_close, k=4, recall=1) == (4, 5, 1.0)
+    assert neighbours.cheapest_search(fourth_is_close[:, :2], k=4, recall=1) == (2, 50, 1.0)
+
+
 def test_recall_on_the_sample_embeddings(spark, data_root):
     folder = data_root / "sf0.1"
     stored = pq.read_table(folder / "embeddings.parquet").sort_by("vec_id")
