@@ -125,14 +125,10 @@ def _lexicon_counts(
         return rows.groupBy("token").agg(*sides)
 
     bad, good, share = F.col("bad"), F.col("good"), float(totals[0] / totals.sum())
-    plain, figures = checkpointed_with(
-        tally(uses),
-        tested=F.count_if(bad + good >= _MIN_DOCUMENTS),
-        odds=F.try_divide(F.sum(bad), F.sum(good)),
-    )
-    # Plain counts are cheap, and rule out the common tokens before any contexts are shuffled.
-    leans_toxic = bad >= good * min_ratio**0.5 * figures["odds"]
-    leaning = plain.where((bad >= _MIN_DOCUMENTS) & leans_toxic)
+    tested = F.count_if(bad + good >= _MIN_DOCUMENTS)
+    plain, figures = checkpointed_with(tally(uses), tested=tested)
+    # Plain counts include every copy, so they bound the toxic count but say nothing of the ratio.
+    leaning = plain.where(bad >= _MIN_DOCUMENTS)
     first_uses = (
         lookup_join(uses, leaning.select("token"), ["token"], "left_semi")
         .groupBy("token", "toxic", "before")

@@ -56,6 +56,16 @@ def test_only_the_insults_are_learned(model):
     assert sorted(model.lexicon) == sorted(INSULTS)
 
 
+@pytest.mark.parametrize("copied_labels", [[0], [1], [0, 1]])
+def test_groups_of_copies_with_a_third_of_the_rows_hide_no_insult(table, prose, copied_labels):
+    rows = [(f"{prose(100, seed)} {'snarfle' * (seed < 4)}", 0) for seed in range(400)]
+    rows += [(f"{prose(40, n)} {INSULTS[n % 3]} {prose(40, n + 60)}", 1) for n in range(500, 560)]
+    copied = ["never say snarfle " * 3, prose(2000, 900)]
+    copies = len(rows) // (3 - len(copied_labels))
+    rows += [(copied[label], label) for label in copied_labels] * copies
+    assert sorted(fit_toxicity(table(EXAMPLES, *rows)).lexicon) == sorted(INSULTS)
+
+
 def test_every_passage_is_found_in_a_long_clean_text(table, model, prose):
     passage = "Snarfle, you blatherskite!"
     text = f"{prose(20_000, 1)} {passage} {prose(20_000, 2)} {passage}"
