@@ -19,16 +19,20 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from plumbline.functions.columns import named
 from plumbline.llm.batches import shared_model
+from plumbline.llm.covering import close_links
 from plumbline.llm.rows import text_of
 from plumbline.llm.segments import maximal_segments, surprise
+from plumbline.llm.simhash import fingerprint
+from plumbline.operators.graph import connected_components
 from plumbline.operators.joins import lookup_join
-from plumbline.runtime import checkpointed, checkpointed_with, collect_small
+from plumbline.runtime import checkpointed, collect_small
 
 _SCAN = (
     "surprise double, "
     "passages array<struct<first_token: long, end_token: long, log_odds: double, e_value: double>>"
 )
 _MIN_DOCUMENTS = 3
+_COPY_DISTANCE = 3
 
 
 @dataclass(frozen=True)
@@ -70,16 +74,18 @@ def fit_toxicity(
     the surest tokens first. Rates are posterior means under a Dirichlet prior of half a count per
     token plus ``prior_tokens`` counts at the pooled rates.
 
+    A group of exact or near copies has one vote per label, and so has every other text.
     Without examples of both labels the lexicon is empty, and every text gets the same score.
     """
     toxic = named(label_column).cast("int") != 0
-    labelled = checkpointed(
+    labelled = _weighted(
         examples.select(text_of(text_column).alias("text"), toxic.alias("toxic")).dropna()
     )
-    counts, totals = _lexicon_counts(labelled, min_ratio, false_tokens, max_lexicon)
+    votes = _votes(labelled, {"bad": "toxic", "good": "NOT toxic"})
+    counts, totals = _lexicon_counts(votes, min_ratio, false_tokens, max_lexicon)
     model = _with_log_odds(counts, totals, prior_tokens)
     level = F.round(F.log1p(_scan(labelled, model, F.col("text"), 0.0)["surprise"]), 2)
-    levels = labelled.groupBy(level.alias("level")).agg(F.count("*"), F.count_if("toxic"))
+    levels = labelled.groupBy(level.alias("level")).agg(_weight_of("true"), _weight_of("toxic"))
     histogram = np.array(sorted(collect_small(levels, "levels of surprise")), float)
     return replace(model, **_logistic_fit(*histogram.T)) if len(histogram) else model
 
@@ -97,54 +103,61 @@ def score_toxicity(
     return docs.withColumns({"toxicity": 1 / (1 + F.exp(-logit)), "passages": scan["passages"]})
 
 
-def _lexicon_counts(
-    labelled: DataFrame, min_ratio: float, false_tokens: float, max_lexicon: int
-) -> tuple[list, np.ndarray]:
-    """The lexicon as ``(token, toxic count, clean count)``, and the tokens under each label.
+def _weighted(examples: DataFrame) -> DataFrame:
+    """Add the ``root`` of each text's group of near copies, and its ``weight`` in the group's vote.
 
-    A document counts for a token once, and only if it is the first to have it after the same two
-    tokens and also before the same two. So copies, near copies, boilerplate and repetition add
-    next to no evidence.
+    Per label, the different texts of a group share one vote, and exact copies share their text's.
     """
-    uses = (
-        labelled.select("toxic", F.xxhash64("text").alias("doc"), tokens("text").alias("tokens"))
-        .selectExpr("*", "posexplode_outer(tokens) AS (at, token)")
-        .where("token IS NOT NULL")
-        .withColumn("before", F.expr("hash(get(tokens, at - 2), get(tokens, at - 1))"))
-        .withColumn("after", F.expr("hash(get(tokens, at + 1), get(tokens, at + 2))"))
-        .drop("tokens", "at")
+    marks = {"digest": F.xxhash64("text"), "fingerprint": fingerprint(F.col("text"))}
+    rows = checkpointed(examples.withColumns(marks))
+    texts = checkpointed(rows.groupBy("digest", "fingerprint", "toxic").count())
+    links = close_links(checkpointed(texts.select("fingerprint").distinct()), _COPY_DISTANCE)
+    roots = connected_components(links).selectExpr("node AS fingerprint", "root")
+    root = F.coalesce("root", "fingerprint").alias("root")
+    members = lookup_join(texts, roots, ["fingerprint"], "left").withColumn("root", root)
+    groups = members.groupBy("root", "toxic").agg(F.count("*").alias("size")).where("size > 1")
+    copies = (
+        lookup_join(members, groups, ["root", "toxic"], "left")
+        .withColumn("weight", F.expr("1 / (count * coalesce(size, 1))"))
+        .where("weight < 1 OR root != fingerprint")
+        .select("digest", "toxic", "root", "weight")
     )
-    different_uses = F.approx_count_distinct(F.xxhash64("before", "token", "after"))
-    by_label = dict(uses.groupBy("toxic").agg(different_uses).collect())
-    totals = np.array([by_label.get(True, 0), by_label.get(False, 0)], float)
+    weighted = lookup_join(rows, copies, ["digest", "toxic"], "left")
+    return weighted.select("text", "toxic", root, F.expr("coalesce(weight, 1D) AS weight"))
+
+
+def _weight_of(condition: str) -> Column:
+    """The votes of the rows that meet a condition, rounded so that a vote's parts add up to 1."""
+    return F.expr(f"rint(sum(IF({condition}, weight, 0D)) * 1e9) / 1e9")
+
+
+def _votes(labelled: DataFrame, sides: dict[str, str]) -> DataFrame:
+    """Per ``token``, the votes of the texts on each side that hold it, however often they do."""
+    uses = labelled.withColumn("token", F.explode(F.array_distinct(tokens("text"))))
+    sums = [_weight_of(condition).alias(name) for name, condition in sides.items()]
+    return checkpointed(uses.groupBy("token").agg(*sums))
+
+
+def _lexicon_counts(
+    votes: DataFrame, min_ratio: float, false_tokens: float, max_lexicon: int
+) -> tuple[list, np.ndarray]:
+    """The lexicon as ``(token, toxic votes, clean votes)``, and all votes under each label."""
+    bad, good = F.col("bad"), F.col("good")
+    figures = votes.agg(F.sum(bad), F.sum(good), F.count_if(bad + good >= _MIN_DOCUMENTS))
+    *sums, tested = figures.fillna(0).first()
+    totals = np.round(sums, 3)
     if not totals.all():
         return [], totals
-
-    def tally(rows: DataFrame) -> DataFrame:
-        sides = F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good")
-        return rows.groupBy("token").agg(*sides)
-
-    bad, good, share = F.col("bad"), F.col("good"), float(totals[0] / totals.sum())
-    tested = F.count_if(bad + good >= _MIN_DOCUMENTS)
-    plain, figures = checkpointed_with(tally(uses), tested=tested)
-    # Plain counts include every copy, so they bound the toxic count but say nothing of the ratio.
-    leaning = plain.where(bad >= _MIN_DOCUMENTS)
-    first_uses = (
-        lookup_join(uses, leaning.select("token"), ["token"], "left_semi")
-        .groupBy("token", "toxic", "before")
-        .agg(F.min(F.struct("doc", "after")).alias("first"))
-        .groupBy("token", "toxic", "first.after")
-        .agg(F.min("first.doc").alias("doc"))
-    )
+    share = float(totals[0] / totals.sum())
 
     def divergence(count: Column, expected_share: float) -> Column:
-        return F.coalesce(count * F.log(count / ((bad + good) * expected_share)), F.lit(0.0))
+        ratio = F.try_divide(count, (bad + good) * expected_share)
+        return F.coalesce(count * F.log(ratio), F.lit(0.0))
 
     lexicon = (
-        tally(first_uses.select("token", "toxic", "doc").distinct())
-        .withColumn("certainty", divergence(bad, share) + divergence(good, 1 - share))
+        votes.withColumn("certainty", divergence(bad, share) + divergence(good, 1 - share))
         .where((bad >= _MIN_DOCUMENTS) & (bad * (1 - share) >= good * share * min_ratio))
-        .where(F.col("certainty") >= log(max(figures["tested"], 1) / false_tokens))
+        .where(F.col("certainty") >= log(max(tested, 1) / false_tokens))
         .orderBy(F.desc("certainty"), "token")
     )
     return lexicon.limit(max_lexicon).drop("certainty").collect(), totals

@@ -66,6 +66,19 @@ def test_groups_of_copies_with_a_third_of_the_rows_hide_no_insult(table, prose,
     assert sorted(fit_toxicity(table(EXAMPLES, *rows)).lexicon) == sorted(INSULTS)
 
 
+@pytest.mark.usefixtures("either_size")
+def test_a_stock_sentence_counts_in_every_different_text(table, prose):
+    # The insult is made up for the test.
+    sentence = "begone thou snarfle grumblewort blatherskite"
+    rows = [(prose(100, seed), 0) for seed in range(200)]
+    rows += [(f"{prose(50, n)} {sentence} {prose(50, n + 40)}", 1) for n in range(500, 540)]
+    model = fit_toxicity(table(EXAMPLES, *rows))
+    assert sorted(model.lexicon) == sorted(sentence.split())
+    docs = table(EXAMPLES, (f"{prose(200, 900)} {sentence}", 1), (prose(200, 900), 0))
+    scored = score_toxicity(docs, model).selectExpr("toxic", "int(round(toxicity))")
+    assert_rows(scored, [(1, 1), (0, 0)])
+
+
 def test_every_passage_is_found_in_a_long_clean_text(table, model, prose):
     passage = "Snarfle, you blatherskite!"
     text = f"{prose(20_000, 1)} {passage} {prose(20_000, 2)} {passage}"
