@@ -6,8 +6,12 @@ law of local scores, which discounts what a text of that length would reach by c
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import chain
 from math import exp, expm1, log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +27,10 @@ from plumbline.llm.covering import close_links
 from plumbline.llm.rows import text_of
 from plumbline.llm.segments import maximal_segments, surprise
 from plumbline.llm.simhash import fingerprint
+from plumbline.llm.word_pools import pool_boosts, pooled_votes, word_boosts
 from plumbline.operators.graph import connected_components
 from plumbline.operators.joins import lookup_join
-from plumbline.runtime import checkpointed, collect_small
+from plumbline.runtime import checkpointed, collect_small, in_parallel
 
 _SCAN = (
     "surprise double, "
@@ -33,11 +38,16 @@ _SCAN = (
 )
 _MIN_DOCUMENTS = 3
 _COPY_DISTANCE = 3
+_FOLDS = 4
+_LABELS = {"bad": "toxic", "good": "NOT toxic"}
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``log_odds`` of the ``lexicon``'s tokens; every other token scores ``background``.
+    """The ``log_odds`` of the ``lexicon``'s tokens, and the ``boosts`` of the word pools.
+
+    Every other token scores ``background`` plus the best boost of its pools, if that is positive.
+    The tokens that lean clean all score ``background``.
 
     The scores are log-likelihood ratios, so a clean text of ``n`` tokens is expected to have
     ``k * n * exp(-s)`` segments that score ``s`` or more (Karlin and Altschul, 1990). ``slope``
@@ -46,12 +56,19 @@ class ToxicityModel:
 
     lexicon: list[str]
     log_odds: np.ndarray
+    boosts: np.ndarray
     background: float
     k: float
     slope: float = 0.0
     intercept: float = -5.0
 
 
+class _Evidence(NamedTuple):
+    lexicon: list
+    totals: np.ndarray
+    boosts: np.ndarray
+
+
 def tokens(text: Column) -> Column:
     """The runs of letters and digits, in lower case. Passages are positions in this array."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
@@ -70,9 +87,11 @@ def fit_toxicity(
     """Learn from all examples with a label, 1 or true for toxic; null texts count as empty.
 
     A token enters the lexicon if toxic texts use it ``min_ratio`` times as often, and so surely
-    that at most ``false_tokens`` are expected to enter by chance. ``max_lexicon`` bounds the model,
-    the surest tokens first. Rates are posterior means under a Dirichlet prior of half a count per
-    token plus ``prior_tokens`` counts at the pooled rates.
+    that at most ``false_tokens`` are expected to enter by chance. ``max_lexicon`` bounds it, the
+    surest tokens first. Rates are posterior means under a Dirichlet prior of half a count per
+    token plus ``prior_tokens`` counts at the pooled rates. All other tokens, however rare, get
+    shrunken log-odds from their word pools. Scores are calibrated on every example, each scored by
+    a model that has seen neither it nor its copies.
 
     A group of exact or near copies has one vote per label, and so has every other text.
     Without examples of both labels the lexicon is empty, and every text gets the same score.
@@ -80,13 +99,17 @@ def fit_toxicity(
     toxic = named(label_column).cast("int") != 0
     labelled = _weighted(
         examples.select(text_of(text_column).alias("text"), toxic.alias("toxic")).dropna()
-    )
-    votes = _votes(labelled, {"bad": "toxic", "good": "NOT toxic"})
-    counts, totals = _lexicon_counts(votes, min_ratio, false_tokens, max_lexicon)
-    model = _with_log_odds(counts, totals, prior_tokens)
-    level = F.round(F.log1p(_scan(labelled, model, F.col("text"), 0.0)["surprise"]), 2)
-    levels = labelled.groupBy(level.alias("level")).agg(_weight_of("true"), _weight_of("toxic"))
-    histogram = np.array(sorted(collect_small(levels, "levels of surprise")), float)
+    ).withColumn("fold", F.pmod(F.xxhash64("root"), F.lit(_FOLDS)))
+    sides = {
+        f"{name}{fold}": f"fold = {fold} AND {label}"
+        for fold in range(_FOLDS)
+        for name, label in _LABELS.items()
+    }
+    votes = _votes(labelled, sides)
+    evidence = _evidence(votes, min_ratio, false_tokens, max_lexicon)
+    by_chance = _clean_boosts(votes, evidence[1:])
+    model, *blind = (_with_log_odds(each, by_chance, prior_tokens) for each in evidence)
+    histogram = _surprise_levels(labelled, blind)
     return replace(model, **_logistic_fit(*histogram.T)) if len(histogram) else model
 
 
@@ -138,6 +161,27 @@ def _votes(labelled: DataFrame, sides: dict[str, str]) -> DataFrame:
     return checkpointed(uses.groupBy("token").agg(*sums))
 
 
+def _evidence(
+    votes: DataFrame, min_ratio: float, false_tokens: float, max_lexicon: int
+) -> list[_Evidence]:
+    """What the votes of all folds say, and then what they say without each fold in turn."""
+    sums = [
+        [" + ".join(f"{name}{n}" for n in range(_FOLDS) if n != left_out) for name in _LABELS]
+        for left_out in (None, *range(_FOLDS))
+    ]
+    columns = [f"{total} AS votes{at}" for at, total in enumerate(chain(*sums))]
+    pools = pooled_votes(votes.selectExpr("token", *columns))
+
+    def weigh(pair: list[str], pooled: np.ndarray) -> _Evidence:
+        own = votes.selectExpr("token", *pair).toDF("token", *_LABELS)
+        lexicon, totals = _lexicon_counts(own, min_ratio, false_tokens, max_lexicon)
+        if not totals.all():
+            return _Evidence(lexicon, totals, np.zeros(len(pooled), np.float32))
+        return _Evidence(lexicon, totals, pool_boosts(pooled, totals, min_ratio))
+
+    return in_parallel(votes.sparkSession, [partial(weigh, *each) for each in zip(sums, pools)])
+
+
 def _lexicon_counts(
     votes: DataFrame, min_ratio: float, false_tokens: float, max_lexicon: int
 ) -> tuple[list, np.ndarray]:
@@ -163,19 +207,54 @@ def _lexicon_counts(
     return lexicon.limit(max_lexicon).drop("certainty").collect(), totals
 
 
-def _with_log_odds(lexicon: list, totals: np.ndarray, prior_tokens: float) -> ToxicityModel:
-    if not lexicon:
-        return ToxicityModel([], np.zeros(0), -1.0, 1.0)
-    counts = np.array([row[1:] for row in lexicon], float)
+def _clean_boosts(votes: DataFrame, blind: list[_Evidence]) -> np.ndarray:
+    """Rows of ``(boost, clean votes)`` for the tokens outside the lexicon, each fold unseen."""
+    plain = [([row.token for row in each.lexicon], each.boosts) for each in blind]
+    shared = shared_model(votes.sparkSession, plain)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for fold, (lexicon, boosts) in enumerate(shared.value):
+                listed = pc.is_in(batch["token"], pa.array(lexicon, batch["token"].type))
+                own = batch.filter(pc.and_not(pc.greater(batch[f"good{fold}"], 0), listed))
+                levels, at = np.unique_inverse(word_boosts(own["token"], boosts).round(3))
+                sums = np.bincount(at, own[f"good{fold}"].to_numpy()).astype(float)
+                yield pa.record_batch([levels, sums], names=["boost", "votes"])
+
+    levels = votes.mapInArrow(tally, "boost double, votes double").groupBy("boost").sum("votes")
+    return np.array([(0.0, 0.5), *sorted(collect_small(levels, "levels of boosts"))])
+
+
+def _with_log_odds(
+    evidence: _Evidence, by_chance: np.ndarray, prior_tokens: float
+) -> ToxicityModel:
+    lexicon, totals, boosts = evidence
+    if not totals.all():
+        return ToxicityModel([], np.zeros(0), boosts, -1.0, 1.0)
+    counts = np.array([row[1:] for row in lexicon], float).reshape(-1, 2)
     counts = np.vstack([counts, np.maximum(totals - counts.sum(axis=0), 0)])
     posterior = counts + 0.5 + prior_tokens * counts.sum(axis=1, keepdims=True) / counts.sum()
     toxic, clean = (posterior / posterior.sum(axis=0)).T
     scores = np.log(toxic / clean)
-    step = max(-float(scores[-1]), 1e-12)
+    # The background pays for the boosts that clean texts get by chance, so they never drift up.
+    levels, shares = by_chance[:, 0], by_chance[:, 1] / by_chance[:, 1].sum()
+    step = max(log(shares @ np.exp(levels)) - float(scores[-1]), 1e-12)
+    steps, chances = np.r_[scores[:-1], levels - step], np.r_[clean[:-1], clean[-1] * shares]
     # The closed form of K for a walk whose only step down is the background score.
-    k = float((clean @ scores) ** 2 / (toxic @ scores)) * -expm1(-step) / step
-    useful = np.flatnonzero(scores[:-1] > 0)
-    return ToxicityModel([lexicon[at][0] for at in useful], scores[useful], -step, k)
+    rise = max(chances @ (steps * np.exp(steps)), 1e-12)
+    k = float((chances @ steps) ** 2 / rise) * -expm1(-step) / step
+    return ToxicityModel([row.token for row in lexicon], scores[:-1], boosts, -step, k)
+
+
+def _surprise_levels(labelled: DataFrame, blind: list[ToxicityModel]) -> np.ndarray:
+    """Rows of ``(level, votes, toxic votes)``, each fold scored by the model that lacks it."""
+    scored = []
+    for fold, model in enumerate(blind):
+        level = F.round(F.log1p(_scan(labelled, model, F.col("text"), 0.0)["surprise"]), 2)
+        scored.append(labelled.where(F.col("fold") == fold).withColumn("level", level))
+    by_level = reduce(DataFrame.union, scored).groupBy("level")
+    levels = by_level.agg(_weight_of("true"), _weight_of("toxic"))
+    return np.array(sorted(collect_small(levels, "levels of surprise")), float)
 
 
 def _logistic_fit(levels: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> dict[str, float]:
@@ -199,20 +278,33 @@ def _scan(docs: DataFrame, model: ToxicityModel, text: Column, max_e_value: floa
 
     @F.arrow_udf(_SCAN)
     def scan(texts: pa.Array) -> pa.Array:
-        model, words = shared.value, texts.flatten()
+        model, encoded = shared.value, pc.dictionary_encode(texts.flatten())
+        words, places = encoded.dictionary, encoded.indices.to_numpy()
+        log_odds = model.background + word_boosts(words, model.boosts)
         entries = pc.index_in(words, pa.array(model.lexicon, words.type))
-        hits = pc.indices_nonzero(entries.is_valid()).to_numpy().astype(np.int64)
-        scores = model.log_odds[entries.drop_null().to_numpy()]
+        listed = entries.is_valid().to_numpy(zero_copy_only=False)
+        log_odds[listed] = model.log_odds[entries.drop_null().to_numpy()]
+        hits = np.flatnonzero((log_odds > 0)[places])
         edges = np.concatenate([[0], np.cumsum(texts.value_lengths().to_numpy())])
         cuts = np.searchsorted(hits, edges)
+
+        def segments_of(row: int, own: np.ndarray) -> list[tuple[int, int, float]]:
+            positions, scores = own - edges[row], log_odds[places[own]]
+            return maximal_segments(positions.tolist(), scores.tolist(), model.background)
+
         results = [(0.0, [])] * len(texts)
         for row in np.flatnonzero(np.diff(cuts)):
-            own = slice(cuts[row], cuts[row + 1])
-            positions = (hits[own] - edges[row]).tolist()
-            segments = maximal_segments(positions, scores[own].tolist(), model.background)
-            by_chance = log(model.k * (edges[row + 1] - edges[row]))
+            own = hits[cuts[row] : cuts[row + 1]]
+            segments = segments_of(row, own)
+            # The law is for long texts. In short ones a segment is worth its log-odds at most.
+            by_chance = log(max(model.k * (edges[row + 1] - edges[row]), 1))
             rated = [(*segment, exp(by_chance - segment[2])) for segment in segments]
             passages = [passage for passage in rated if passage[3] <= max_e_value]
+            # Repeating a doubtful word makes it no surer, so it adds to the surprise only once.
+            counted = listed[places[own]]
+            counted[np.unique(places[own], return_index=True)[1]] = True
+            if not counted.all():
+                segments = segments_of(row, own[counted])
             results[row] = surprise([score - by_chance for *_, score in segments]), passages
         return pa.array(results, result_type)
 

@@ -79,6 +79,26 @@ def test_a_stock_sentence_counts_in_every_different_text(table, prose):
     assert_rows(scored, [(1, 1), (0, 0)])
 
 
+@pytest.mark.parametrize("stem", ["", "snarf"])
+def test_rare_insults_add_up(table, prose, stem):
+    """The insults are made up for the test, and none is in more than two examples."""
+    chance = random.Random(0)
+    rare = [stem + "".join(chance.choices("cfhjqwxyzäöü", k=6)) for _ in range(128)]
+    rows = [(prose(100, seed), 0) for seed in range(400)]
+    rows += [(" ".join([prose(90, 500 + n), *rare[n % 20 : 120 : 20]]), 1) for n in range(40)]
+    model = fit_toxicity(table(EXAMPLES, *rows))
+    # With a common stem, even forms that no example holds are recognised.
+    passage = " ".join(rare[120:] if stem else rare[:8])
+    docs = table(EXAMPLES, (f"{prose(100, 900)} {passage}", 1), (prose(20_000, 900), 0))
+    scored = score_toxicity(docs, model).selectExpr("toxic", "int(round(toxicity))")
+    assert_rows(scored, [(1, 1), (0, 0)])
+
+
+def test_labels_without_a_pattern_give_no_confident_scores(table, prose):
+    examples = table(EXAMPLES, *[(prose(20, seed), int(seed % 8 == 0)) for seed in range(400)])
+    assert score_toxicity(examples, fit_toxicity(examples)).where("toxicity >= 0.5").isEmpty()
+
+
 def test_every_passage_is_found_in_a_long_clean_text(table, model, prose):
     passage = "Snarfle, you blatherskite!"
     text = f"{prose(20_000, 1)} {passage} {prose(20_000, 2)} {passage}"
