@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from plumbline.functions.columns import named
 from plumbline.llm.rows import document_key, text_of, with_findings
 from plumbline.llm.windows import hashed_windows, matching_windows, window_of
+from plumbline.operators.joins import lookup_join
+from plumbline.runtime import checkpointed, checkpointed_with
 
 NUMBER, NAME, UNIT, PRONOUN = "<number>", "<name>", "<unit>", "<pronoun>"
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++){0,8}|[%°\p{Sc}]"
@@ -61,6 +63,7 @@ def find_contamination(
     item's tokens or the share ``min_coverage`` of them. Case, punctuation and spacing do not
     matter. Consistency is the number of different slot values, on the side that has fewer, per
     different pair of values. A leak is ``reworded`` if some slot has another value than the item's.
+    Windows that are mostly placeholders count wherever a window of words has placed the item.
 
     An item shorter than the window must match whole. Null items and those under
     ``min_item_tokens`` tokens prove nothing and are ignored; items with equal tokens are reported
@@ -69,11 +72,16 @@ def find_contamination(
     """
     item_rows = benchmark.select(named(item_id_column).alias("item_id"), _tokens(item_text_column))
     items = item_rows.where(F.size("cased") >= max(1, min_item_tokens)).groupBy("cased")
-    index = _item_windows(_with_templates(items.agg(F.min("item_id").alias("item_id"))), window)
+    windows = _item_windows(_with_templates(items.agg(F.min("item_id").alias("item_id"))), window)
+    windows, figures = checkpointed_with(windows, vague=F.count_if("vague"))
 
     key = document_key(id_column, text_column)
-    texts = _with_templates(docs.select(key.alias("key"), _tokens(text_column)))
+    keyed = docs.select(key.alias("key"), text_of(text_column).alias("text"))
+    texts = _with_templates(keyed.select("key", _tokens("text")))
+    index = windows.where("NOT vague")
     matches = matching_windows(texts, index, ["key", window_of("words").alias("found")])
+    if figures["vague"]:
+        matches = _extended(checkpointed(matches), windows.where("vague"), keyed)
     overlaps = _overlaps(matches, min_consistency)
     leaks = (
         overlaps.where((F.col("tokens") >= min_tokens) | (F.col("coverage") >= min_coverage))
@@ -112,23 +120,40 @@ def _with_templates(rows: DataFrame) -> DataFrame:
     )
 
 
+def _is_vague(window: Column) -> Column:
+    slots = F.filter(window, lambda token: token.startswith("<"))
+    return 2 * F.size(slots) > F.col("width") + 2
+
+
 def _item_windows(items: DataFrame, window: int) -> DataFrame:
-    """The windows of the items, but for those that are mostly placeholders and say too little."""
+    """The windows of the items. The ``vague`` ones are mostly placeholders and say little."""
     windows = hashed_windows(items.withColumn("width", F.least(F.size("words"), F.lit(window))))
-    slots = F.filter(window_of("tokens"), lambda token: token.startswith("<"))
     item = F.struct("item_id", F.xxhash64("cased").alias("digest"), F.size("words").alias("length"))
-    return (
-        windows.where(2 * F.size(slots) <= F.col("width") + 2)
-        .select(
-            "hash",
-            "width",
-            item.alias("item"),
-            F.col("start").alias("item_start"),
-            window_of("words").alias("expected"),
-            window_of("template").alias("kinds"),
-        )
-        .distinct()
-    )
+    return windows.select(
+        "hash",
+        "width",
+        item.alias("item"),
+        F.col("start").alias("item_start"),
+        window_of("words").alias("expected"),
+        window_of("template").alias("kinds"),
+        _is_vague(window_of("tokens")).alias("vague"),
+    ).distinct()
+
+
+def _extended(matches: DataFrame, vague: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the vague windows that match at the same offset as one of their item's ``matches``.
+
+    Each is only sought at that place, so a table of numbers is never paired with every item.
+    A run of bare values places nothing, even where it is copied word for word.
+    """
+    telling = matches.where(~_is_vague(F.col("kinds")))
+    seeds = telling.selectExpr("key", "item", "start - item_start AS shift").distinct()
+    placed = lookup_join(seeds, vague, ["item"]).withColumn("start", F.expr("shift + item_start"))
+    wanted = checkpointed(placed.drop("shift"))
+    seeded = lookup_join(docs, wanted.select("key", "width").distinct(), ["key"])
+    windows = hashed_windows(_with_templates(seeded.select("key", "width", _tokens("text"))))
+    found = windows.select("key", "start", "hash", window_of("words").alias("found"))
+    return matches.unionByName(lookup_join(found, wanted, ["key", "start", "hash"]))
 
 
 def _overlaps(matches: DataFrame, min_consistency: float) -> DataFrame:

@@ -40,6 +40,23 @@ def test_an_item_with_words_put_in_is_still_found(table):
     assert found.first().leaks[0].coverage == 1
 
 
+@pytest.mark.usefixtures("either_size")
+def test_an_item_of_mostly_numbers_is_found_with_other_values(table, prose):
+    question = "Find the mean of {}, {}, {}, {}, {}, {}, {}, {}, {} and {}".format
+    other, numbers = question(*range(50, 60)), " ".join(map(str, range(50, 70)))
+    texts = [
+        f"{prose(30)} {other} {prose(30, 1)}",
+        question(*range(50, 55), *[50] * 5),
+        f"{numbers} and 70",
+        f"Find the mean of 1, 2, 3, 4, 5 {prose(10)} {numbers} and 70",
+    ]
+    items = table(ITEMS, (None, question(*range(12, 40, 3))))
+    rows = find_contamination(table(DOCS, *enumerate(texts), (None, other)), items).collect()
+    leaks = {row.doc_id: [tuple(leak) for leak in row.leaks] for row in rows}
+    whole = [(None, 15, 1.0, True)]
+    assert leaks == {0: whole, 1: [], 2: [], 3: [], None: whole}
+
+
 def test_short_null_and_repeated_items(table):
     short, numbers = "name the capital of this land", "1 2 3 4 5 6 7 8 9 10 11 12 13 14"
     unusable = [(6, "of this"), (7, None), (8, "")]
