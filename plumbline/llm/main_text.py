@@ -1,6 +1,6 @@
 """The main text of web pages: what a page does not share with its neighbours on the same site.
 
-Pages whose paths sort next to each other mostly use the same template. Their lines are aligned by
+Pages whose URLs sort next to each other mostly use the same template. Their lines are aligned by
 longest common subsequence, and the aligned lines are deleted. Differencing alone errs both ways: a
 rotating advert is never shared, and two articles may quote the same line. So the markup has the
 last word wherever it declares an article or what surrounds one.
@@ -22,9 +22,13 @@ from xxhash import xxh32_intdigest
 from plumbline.llm.alignment import common_subsequence
 from plumbline.llm.html_lines import FURNITURE, MAIN, Line, text_lines
 from plumbline.llm.rows import text_of, with_findings
+from plumbline.operators.joins import lookup_join
 from plumbline.operators.ranking import running_totals
+from plumbline.runtime import checkpointed
 
 RESULT = "text string, shared_lines int, marked_lines int"
+# Query parameters that tell who came from where, and not which page was asked for.
+_TRACKING = r"(?i)&(?:utm_\w+|fbclid|gclid|msclkid|phpsessid|j?session_?id)=[^&]*"
 
 
 def extract_main_text(
@@ -32,9 +36,10 @@ def extract_main_text(
 ) -> DataFrame:
     """Add ``text``, one line per block, and how many lines differencing and markup took away.
 
-    Pages are paired as lists of line hashes, and the paths of a host are ranked in even slices, so
-    one host may hold any share of the pages. Pages that differ only in scheme, query or fragment
-    are not compared with each other, and neither are pages with the same lines.
+    Pages are paired as lists of line hashes. The different lists of a host are ranked by path and
+    query in even slices, so one host may hold any share of the pages, and copies take no partner's
+    place. Pages whose URLs differ only in scheme, tracking parameters or fragment are not compared
+    with each other.
 
     A page without a partner, such as one with a null or hostless URL, is judged by its markup
     alone. Null or empty HTML gives an empty text. Every row stays, repeated ones too, with its
@@ -58,18 +63,20 @@ def extract_main_text(
 
 
 def _address(url: Column) -> Column:
-    """A URL's ``host`` and ``path``, without what does not change the page's place in its site."""
-    parts = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)"
+    """A URL's ``host``, ``path`` and ``query``, without what does not change the page's place."""
+    parts = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)\??([^#]*)"
     host = F.regexp_replace(F.lower(F.regexp_extract(url, parts, 1)), r"^www\.", "")
     path = F.btrim(F.regexp_extract(url, parts, 2), F.lit("/"))
-    return F.struct(host.alias("host"), path.alias("path"))
+    parameters = F.concat(F.lit("&"), F.regexp_extract(url, parts, 3))
+    query = F.btrim(F.regexp_replace(parameters, _TRACKING, ""), F.lit("&"))
+    return F.struct(host.alias("host"), path.alias("path"), query.alias("query"))
 
 
 def _nearest_pages(pages: DataFrame) -> DataFrame:
     """Per address ``key``, the line hashes of its ``nearest`` and ``second`` partner.
 
-    Of the two paths before it and the two after it, those in its own folder come first, and then
-    the closer ones.
+    Copies stand at the first of their addresses and share its partners. Of the two different pages
+    before it and the two after it, those in its own folder come first, and then the closer ones.
     """
 
     @F.arrow_udf("binary")
@@ -78,30 +85,41 @@ def _nearest_pages(pages: DataFrame) -> DataFrame:
         return pa.array(hashes, pa.binary())
 
     hosted = pages.select("address.*", "html").where("host != ''")
-    hashed = hosted.select("host", "path", hashed_lines("html").alias("lines"))
-    paths = hashed.groupBy("host", "path").agg(F.expr("max(lines) AS lines"), F.expr("1 AS page"))
-    ranked = running_totals(paths, ["host"], ["path"], ["page"])
+    hashed = hosted.select("host", "path", "query", hashed_lines("html").alias("lines"))
+    addresses = checkpointed(
+        hashed.groupBy("host", "path", "query")
+        .agg(F.expr("max(lines) AS lines"))
+        .withColumn("content", F.xxhash64("host", "lines"))
+    )
+    different = (
+        addresses.groupBy("host", "content", "lines")
+        .agg(F.expr("min(struct(path, query)) AS first"))
+        .selectExpr("host", "content", "lines", "first.*", "1 AS page")
+    )
+    ranked = running_totals(different, ["host"], ["path", "query"], ["page"])
     offers = ranked.selectExpr(
         "xxhash64(host) AS site",
-        "xxhash64(struct(host, path)) AS key",
+        "content",
         "hash(regexp_extract(path, '^(.*)/', 1)) AS folder",
         "lines",
         "page_through AS place",
         "explode(sequence((page_through - 2) DIV 64, (page_through + 2) DIV 64)) AS block",
     )
-    # A block has 64 consecutive paths, and two more on either side that only serve as partners.
+    # A block has 64 consecutive pages, and two more on either side that only serve as partners.
     blocks = offers.groupBy("site", "block").agg(
-        F.expr("sort_array(collect_list(struct(place, key, folder, lines))) AS pages")
+        F.expr("sort_array(collect_list(struct(place, content, folder, lines))) AS pages")
     )
     near = "filter(slice(pages, greatest(at - 1, 1), 5), p -> abs(p.place - page.place) IN (1, 2))"
     order = "struct(p.folder != page.folder, abs(p.place - page.place), p.place, p.lines AS lines)"
     partners = f"sort_array(transform({near}, p -> {order})).lines"
-    paired = f"transform(pages, (page, at) -> struct(page.place, page.key, {partners}))"
-    return (
-        blocks.selectExpr("block", f"inline({paired}) AS (place, key, partners)")
+    paired = f"transform(pages, (page, at) -> struct(page.place, page.content, {partners}))"
+    by_content = (
+        blocks.selectExpr("block", f"inline({paired}) AS (place, content, partners)")
         .where("place DIV 64 = block")
-        .selectExpr("key", "get(partners, 0) AS nearest", "get(partners, 1) AS second")
+        .selectExpr("content", "get(partners, 0) AS nearest", "get(partners, 1) AS second")
     )
+    keys = addresses.selectExpr("xxhash64(struct(host, path, query)) AS key", "content")
+    return lookup_join(keys, by_content, ["content"]).drop("content")
 
 
 def line_hashes(lines: Sequence[Line]) -> array:

@@ -95,6 +95,20 @@ def test_each_page_is_compared_within_its_own_host_and_folder(table):
     assert_rows(found.select("url", "text", "shared_lines"), expected)
 
 
+@pytest.mark.usefixtures("either_size")
+def test_runs_of_copies_and_pages_of_one_path_find_different_partners(table):
+    stories = {f"http://a.example/{number}": "the same story" for number in range(70)}
+    stories["http://a.example/other"] = "another story"
+    stories |= {f"http://b.example/view.php?id={number}": f"story {number}" for number in range(5)}
+    pages = table(PAGES, *[(url, unmarked_page([story])) for url, story in stories.items()])
+    assert_rows(extract_main_text(pages).select("url", "text"), stories.items())
+
+
+def test_visits_of_one_page_do_not_delete_its_article(table):
+    rows = [(f"http://a/1?utm_source={n}", unmarked_page(["story", f"ad {n}"])) for n in range(3)]
+    assert all("story" in row.text for row in extract_main_text(table(PAGES, *rows)).collect())
+
+
 def test_odd_rows(table):
     long = [f"line {number}" for number in range(40_000)]
     rows = [(None, "<p>alone"), ("no host", "<p>alone"), ("http://a/1", None), ("http://a/2", "")]
