@@ -51,9 +51,14 @@ class ContextTree:
     unseen_bits: float
 
     @classmethod
-    def from_counts(cls, orders: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> ContextTree:
+    def from_counts(
+        cls, orders: np.ndarray, nodes: np.ndarray, counts: np.ndarray, context_totals: np.ndarray
+    ) -> ContextTree:
         """Build it from nodes that include every node's shorter suffixes.
 
+        A context's total is its count plus its number of different bytes, both before pruning. So
+        a node has the same chance as in the whole tree, and pruned counts go to the escape.
+
         After an escape, the bytes of the context are excluded from the next shorter one. That
         raises all its other chances by the same factor, which is folded into the escape's bits.
         """
@@ -63,8 +68,8 @@ class ContextTree:
             own = own[np.argsort(nodes[own])]
             keys, seen = nodes[own], counts[own]
             contexts, starts, kinds = np.unique(keys >> 8, return_index=True, return_counts=True)
-            totals = np.add.reduceat(seen, starts) + kinds
-            escapes = kinds / totals
+            totals = context_totals[own][starts]
+            escapes = (totals - np.add.reduceat(seen, starts)) / totals
             if shorter is not None:
                 suffixes = np.searchsorted(levels[-1].nodes, keys & _mask(order))
                 excluded = np.add.reduceat(shorter[suffixes], starts)
@@ -126,6 +131,7 @@ def fit_languages(
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
     language, text = named(language_column).cast("string"), text_of(text_column).cast("binary")
     texts = examples.select(language.alias("language"), text.alias("text")).dropna()
+    context = Window.partitionBy("language", "depth", F.shiftright("node", 8))
     nodes = checkpointed(
         texts.mapInArrow(partial(_count_grams, order=order), "language string, gram long, n long")
         .groupBy("language", "gram")
@@ -133,8 +139,9 @@ def fit_languages(
         .selectExpr("*", f"explode(sequence(0, {order})) AS depth")
         .groupBy("language", "depth", F.expr("gram & (shiftleft(256L, 8 * depth) - 1) AS node"))
         .agg(F.sum("n").alias("n"))
+        .withColumn("total", F.sum(F.col("n") + 1).over(context))
     )
-    kept = _pruned(nodes, max_nodes).select("language", "depth", "node", "n").toArrow()
+    kept = _pruned(nodes, max_nodes).select("language", "depth", "node", "n", "total").toArrow()
     trees = {}
     for name in sorted(kept["language"].unique().to_pylist()):
         own = kept.filter(pc.field("language") == name)

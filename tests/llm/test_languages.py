@@ -68,6 +68,14 @@ def test_a_pruned_tree_keeps_its_bound_and_is_still_a_distribution(table, prose)
         assert np.exp2(-tree.bits(grams)).sum() == pytest.approx(1)
 
 
+def test_pruning_leaves_the_code_lengths_of_the_kept_nodes_as_they_are(table, prose):
+    examples = table(EXAMPLES, ("xx", prose(5000)))
+    whole, pruned = (fit_languages(examples, max_nodes=n).trees["xx"] for n in (100_000, 2000))
+    assert sum(len(level.nodes) for level in whole.levels) > 2000
+    for full, kept in zip(whole.levels, pruned.levels):
+        assert kept.node_bits == pytest.approx(full.node_bits[np.isin(full.nodes, kept.nodes)])
+
+
 def test_odd_rows(table, examples, odd_docs):
     model, docs = fit_languages(examples), odd_docs("durch die Wälder")
     found = identify_languages(docs, model).collect()
