@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 from itertools import chain
 from math import exp, expm1, log
 from typing import NamedTuple
@@ -172,14 +172,12 @@ def _evidence(
     columns = [f"{total} AS votes{at}" for at, total in enumerate(chain(*sums))]
     pools = pooled_votes(votes.selectExpr("token", *columns))
 
-    def weigh(pair: list[str], pooled: np.ndarray) -> _Evidence:
+    def count(pair: list[str]) -> tuple[list, np.ndarray]:
         own = votes.selectExpr("token", *pair).toDF("token", *_LABELS)
-        lexicon, totals = _lexicon_counts(own, min_ratio, false_tokens, max_lexicon)
-        if not totals.all():
-            return _Evidence(lexicon, totals, np.zeros(len(pooled), np.float32))
-        return _Evidence(lexicon, totals, pool_boosts(pooled, totals, min_ratio))
+        return _lexicon_counts(own, min_ratio, false_tokens, max_lexicon)
 
-    return in_parallel(votes.sparkSession, [partial(weigh, *each) for each in zip(sums, pools)])
+    lexicons, totals = zip(*in_parallel(votes.sparkSession, [partial(count, p) for p in sums]))
+    return list(map(_Evidence, lexicons, totals, pool_boosts(pools, totals, min_ratio)))
 
 
 def _lexicon_counts(
@@ -248,11 +246,18 @@ def _with_log_odds(
 
 def _surprise_levels(labelled: DataFrame, blind: list[ToxicityModel]) -> np.ndarray:
     """Rows of ``(level, votes, toxic votes)``, each fold scored by the model that lacks it."""
-    scored = []
-    for fold, model in enumerate(blind):
-        level = F.round(F.log1p(_scan(labelled, model, F.col("text"), 0.0)["surprise"]), 2)
-        scored.append(labelled.where(F.col("fold") == fold).withColumn("level", level))
-    by_level = reduce(DataFrame.union, scored).groupBy("level")
+    shared = shared_model(labelled.sparkSession, blind)
+
+    @F.arrow_udf("double")
+    def blind_surprise(texts: pa.Array, folds: pa.Array) -> pa.Array:
+        surprises = np.zeros(len(texts))
+        for fold, model in enumerate(shared.value):
+            own = folds.to_numpy() == fold
+            surprises[own] = [found for found, _ in _findings(texts.filter(own), model, 0.0)]
+        return pa.array(surprises)
+
+    level = F.round(F.log1p(blind_surprise(tokens("text"), "fold")), 2)
+    by_level = labelled.withColumn("level", level).groupBy("level")
     levels = by_level.agg(_weight_of("true"), _weight_of("toxic"))
     return np.array(sorted(collect_small(levels, "levels of surprise")), float)
 
@@ -278,34 +283,39 @@ def _scan(docs: DataFrame, model: ToxicityModel, text: Column, max_e_value: floa
 
     @F.arrow_udf(_SCAN)
     def scan(texts: pa.Array) -> pa.Array:
-        model, encoded = shared.value, pc.dictionary_encode(texts.flatten())
-        words, places = encoded.dictionary, encoded.indices.to_numpy()
-        log_odds = model.background + word_boosts(words, model.boosts)
-        entries = pc.index_in(words, pa.array(model.lexicon, words.type))
-        listed = entries.is_valid().to_numpy(zero_copy_only=False)
-        log_odds[listed] = model.log_odds[entries.drop_null().to_numpy()]
-        hits = np.flatnonzero((log_odds > 0)[places])
-        edges = np.concatenate([[0], np.cumsum(texts.value_lengths().to_numpy())])
-        cuts = np.searchsorted(hits, edges)
-
-        def segments_of(row: int, own: np.ndarray) -> list[tuple[int, int, float]]:
-            positions, scores = own - edges[row], log_odds[places[own]]
-            return maximal_segments(positions.tolist(), scores.tolist(), model.background)
-
-        results = [(0.0, [])] * len(texts)
-        for row in np.flatnonzero(np.diff(cuts)):
-            own = hits[cuts[row] : cuts[row + 1]]
-            segments = segments_of(row, own)
-            # The law is for long texts. In short ones a segment is worth its log-odds at most.
-            by_chance = log(max(model.k * (edges[row + 1] - edges[row]), 1))
-            rated = [(*segment, exp(by_chance - segment[2])) for segment in segments]
-            passages = [passage for passage in rated if passage[3] <= max_e_value]
-            # Repeating a doubtful word makes it no surer, so it adds to the surprise only once.
-            counted = listed[places[own]]
-            counted[np.unique(places[own], return_index=True)[1]] = True
-            if not counted.all():
-                segments = segments_of(row, own[counted])
-            results[row] = surprise([score - by_chance for *_, score in segments]), passages
-        return pa.array(results, result_type)
+        return pa.array(_findings(texts, shared.value, max_e_value), result_type)
 
     return scan(tokens(text))
+
+
+def _findings(texts: pa.Array, model: ToxicityModel, max_e_value: float) -> list[tuple]:
+    """The surprise and the passages of each list of tokens."""
+    encoded = pc.dictionary_encode(texts.flatten())
+    words, places = encoded.dictionary, encoded.indices.to_numpy()
+    log_odds = model.background + word_boosts(words, model.boosts)
+    entries = pc.index_in(words, pa.array(model.lexicon, words.type))
+    listed = entries.is_valid().to_numpy(zero_copy_only=False)
+    log_odds[listed] = model.log_odds[entries.drop_null().to_numpy()]
+    hits = np.flatnonzero((log_odds > 0)[places])
+    edges = np.concatenate([[0], np.cumsum(texts.value_lengths().to_numpy())])
+    cuts = np.searchsorted(hits, edges)
+
+    def segments_of(row: int, own: np.ndarray) -> list[tuple[int, int, float]]:
+        positions, scores = own - edges[row], log_odds[places[own]]
+        return maximal_segments(positions.tolist(), scores.tolist(), model.background)
+
+    results = [(0.0, [])] * len(texts)
+    for row in np.flatnonzero(np.diff(cuts)):
+        own = hits[cuts[row] : cuts[row + 1]]
+        segments = segments_of(row, own)
+        # The law is for long texts. In short ones a segment is worth its log-odds at most.
+        by_chance = log(max(model.k * (edges[row + 1] - edges[row]), 1))
+        rated = [(*segment, exp(by_chance - segment[2])) for segment in segments]
+        passages = [passage for passage in rated if passage[3] <= max_e_value]
+        # Repeating a doubtful word makes it no surer, so it adds to the surprise only once.
+        counted = listed[places[own]]
+        counted[np.unique(places[own], return_index=True)[1]] = True
+        if not counted.all():
+            segments = segments_of(row, own[counted])
+        results[row] = surprise([score - by_chance for *_, score in segments]), passages
+    return results

@@ -7,22 +7,28 @@ stem thus vouch for each other, and for forms that no example holds. An n-gram g
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from plumbline.runtime import cached
+
 POOL_BITS = 20
 GRAM_LENGTHS = (4, 5, 6)
 STEM_VOTES = 3
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_AT_ONCE = 1 << 14
+_MAX_EVIDENCE = 50.0
+_BIN_WIDTH = 0.01
+_STEPS = 50
 
 
-def pooled_votes(votes: DataFrame) -> np.ndarray:
-    """For each pair of toxic and clean votes that follows ``token``, their sums per pool."""
+def pooled_votes(votes: DataFrame) -> DataFrame:
+    """For each pair of toxic and clean votes that follows ``token``, their sums per ``pool``."""
     names = votes.columns[1:]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,33 +43,82 @@ def pooled_votes(votes: DataFrame) -> np.ndarray:
             yield pa.record_batch([used, *(total[used] for total in sums)], names=["pool", *names])
 
     partial = votes.mapInArrow(add_up, ", ".join(["pool long", *(f"{n} double" for n in names)]))
-    pools, *columns = partial.groupBy("pool").sum(*names).toArrow().columns
-    sums = np.zeros((len(names) // 2, 1 << POOL_BITS, 2))
-    for at, column in enumerate(columns):
-        sums[at // 2, pools.to_numpy(), at % 2] = column.to_numpy()
-    return sums
+    return partial.groupBy("pool").sum(*names).toDF("pool", *names)
 
 
-def pool_boosts(votes: np.ndarray, totals: np.ndarray, min_ratio: float) -> np.ndarray:
-    """Each pool's shrunken log-odds, from its toxic and clean ``votes``.
+def pool_boosts(
+    pools: DataFrame, totals: Sequence[np.ndarray], min_ratio: float
+) -> list[np.ndarray]:
+    """Each pool's shrunken log-odds, for each pair of toxic and clean votes and its ``totals``.
 
     The posterior log-odds are weighted by the chance that the pool is toxic rather than neutral.
-    Votes raise that chance if their odds are over about ``min_ratio`` times the usual ones. The
-    share of toxic pools is estimated from all of them, by expectation maximisation.
+    Votes raise that chance if their odds are over about ``min_ratio`` times the usual ones.
+
+    The votes stay on the executors, and only the boosts that can raise a word's score are fetched.
+    A pool that leans clean has the boost 0, and so has every pool of a pair that lacks a label.
     """
-    used = np.flatnonzero(votes.any(axis=1))
-    neutral, toxic = totals / totals.sum(), totals * [min_ratio**2, 1]
-    evidence = np.exp(np.clip(votes[used] @ np.log(toxic / toxic.sum() / neutral), -50, 50))
-    share = 0.01
-    for _ in range(50):
-        chance = share * evidence / (share * evidence + 1 - share)
-        share = (chance.sum() + 0.5) / (len(used) + 1)
-    rates = votes[used] / neutral + 1
-    boosts = np.zeros(len(votes), np.float32)
-    boosts[used] = chance * np.log(rates[:, 0] / rates[:, 1])
+    boosts = [np.zeros(1 << POOL_BITS, np.float32) for _ in totals]
+    pairs = [at for at, total in enumerate(totals) if total.all()]
+    if not pairs:
+        return boosts
+    bad, good = pools.columns[1::2], pools.columns[2::2]
+    leanings = [_leaning(F.col(bad[at]), F.col(good[at]), totals[at], min_ratio) for at in pairs]
+    with cached(pools):
+        shares = _toxic_shares(pools, [evidence for evidence, _ in leanings])
+        shrunken = {
+            f"boost{at}": F.greatest(_chance(share, F.exp(evidence)) * log_odds, F.lit(0.0))
+            for at, share, (evidence, log_odds) in zip(pairs, shares, leanings)
+        }
+        columns = [boost.cast("float").alias(name) for name, boost in shrunken.items()]
+        rated = pools.select(F.col("pool").cast("int"), *columns)
+        raised = rated.where(f"{' + '.join(shrunken)} > 0").toArrow()
+    for at, name in zip(pairs, shrunken):
+        boosts[at][raised["pool"].to_numpy()] = raised[name].to_numpy()
     return boosts
 
 
+def _leaning(
+    bad: Column, good: Column, totals: np.ndarray, min_ratio: float
+) -> tuple[Column, Column]:
+    """The log-likelihood ratio that a pool is toxic, and its log-odds. Null and 0 without votes."""
+    neutral, toxic = totals / totals.sum(), totals * [min_ratio**2, 1]
+    per_bad, per_good = np.log(toxic / toxic.sum() / neutral).tolist()
+    limit = F.lit(_MAX_EVIDENCE)
+    evidence = F.least(F.greatest(bad * per_bad + good * per_good, -limit), limit)
+    log_odds = F.log((bad / float(neutral[0]) + 1) / (good / float(neutral[1]) + 1))
+    return F.when(bad + good > 0, evidence), log_odds
+
+
+def _chance(share: float, ratio: Column | np.ndarray) -> Column | np.ndarray:
+    """The chance that a pool is toxic, given the ``share`` that are and its likelihood ratio."""
+    return share * ratio / (share * ratio + 1 - share)
+
+
+def _toxic_shares(pools: DataFrame, evidence: list[Column]) -> list[float]:
+    """The share of toxic pools by each kind of ``evidence``, through expectation maximisation.
+
+    Every pool with votes enters a histogram of bounded size. A bin counts as two points with its
+    own mean and variance, so the error is of the third order in its width.
+    """
+    levels = pools.select(F.posexplode(F.array(*evidence)).alias("kind", "level")).dropna()
+    histogram = (
+        levels.groupBy("kind", F.rint(F.col("level") / _BIN_WIDTH).alias("bin"))
+        .agg(F.count("*"), F.avg("level"), F.stddev_pop("level"))
+        .drop("bin")
+    )
+    kinds, counts, means, spreads = (column.to_numpy() for column in histogram.toArrow().columns)
+    shares = []
+    for kind in range(len(evidence)):
+        own, share = kinds == kind, 0.01
+        ratios = np.exp([means[own] - spreads[own], means[own] + spreads[own]])
+        # The boosts themselves take the last step.
+        for _ in range(_STEPS - 1):
+            toxic = counts[own] @ _chance(share, ratios).mean(axis=0)
+            share = float((toxic + 0.5) / (counts[own].sum() + 1))
+        shares.append(share)
+    return shares
+
+
 def word_boosts(words: pa.Array, boosts: np.ndarray) -> np.ndarray:
     """For each word, the highest of its pools' ``boosts``, or 0 if none of them leans toxic."""
     best = np.zeros(len(words), boosts.dtype)

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,7 +10,8 @@ from hypothesis import strategies as st
 from plumbline.llm.reports import document_toxicity
 from plumbline.llm.segments import maximal_segments, surprise
 from plumbline.llm.toxicity import fit_toxicity, score_toxicity
-from tests.support import assert_rows, query
+from plumbline.llm.word_pools import pool_boosts
+from tests.support import assert_rows, peak_bytes, query
 
 # Made-up words that stand for insults in these tests.
 INSULTS = ["grumblewort", "snarfle", "blatherskite"]
@@ -94,6 +96,31 @@ def test_rare_insults_add_up(table, prose, stem):
     assert_rows(scored, [(1, 1), (0, 0)])
 
 
+def test_fitting_leaves_the_votes_of_a_large_vocabulary_on_the_executors(spark):
+    words = "transform(sequence(1, 100), n -> hex(xxhash64(id, n)))"
+    examples = spark.range(400).selectExpr(f"concat_ws(' ', {words}) AS text", "id < 40 AS toxic")
+    assert peak_bytes(lambda: fit_toxicity(examples)) < 64 << 20
+
+
+def test_boosts_equal_those_estimated_from_every_single_pool(table):
+    chance = np.random.default_rng(0)
+    votes = chance.gamma(2, [0.5, 4], (20_000, 2))
+    votes[:1000, 0] *= 20
+    totals = np.array([1.0, 8.0])
+    neutral, toxic = totals / 9, np.array([9, 8]) / 17
+    ratios, share = np.exp(np.clip(votes @ np.log(toxic / neutral), -50, 50)), 0.01
+    for _ in range(50):
+        chances = share * ratios / (share * ratios + 1 - share)
+        share = (chances.sum() + 0.5) / (len(votes) + 1)
+    expected = np.maximum(chances * (np.log(votes / neutral + 1) @ [1, -1]), 0)
+
+    rows = [(pool, 0.0, 1.0, *own) for pool, own in enumerate(votes.tolist() + [[0.0, 0.0]] * 500)]
+    pools = table("pool long, bad0 double, good0 double, bad1 double, good1 double", *rows)
+    one_label, both = pool_boosts(pools, [np.array([0.0, 8.0]), totals], 3.0)
+    np.testing.assert_allclose(both[: len(votes)], expected, rtol=2e-7)
+    assert not both[len(votes) :].any() and not one_label.any()
+
+
 def test_labels_without_a_pattern_give_no_confident_scores(table, prose):
     examples = table(EXAMPLES, *[(prose(20, seed), int(seed % 8 == 0)) for seed in range(400)])
     assert score_toxicity(examples, fit_toxicity(examples)).where("toxicity >= 0.5").isEmpty()

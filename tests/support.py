@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+import tracemalloc
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -74,6 +75,16 @@ def query(sql: str, folder: str | Path) -> list[tuple]:
         return connection.execute(sql).fetchall()
 
 
+def peak_bytes(action: Callable[[], object]) -> int:
+    """The most memory that an action's Python objects and NumPy arrays take in this process."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @contextmanager
 def stopping_before_record(in_folder: str = "") -> Iterator[None]:
     """Expect the block to die after writing a load's rows, just before the load is recorded."""
