@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from plumbline.runtime import checkpointed
-from tests.support import assert_rows
+from tests.support import assert_rows, peak_bytes
 
 DOCUMENTS = "doc_id long, text string, n_chars long, toxicity string, contaminated string"
 
@@ -54,6 +54,11 @@ def test_each_stage_acts_on_its_own_cases_only(spark, folder, texts):
     assert_rows(docs, [(*row, "own", "own") for row in expected])
 
 
+def test_the_toxicity_stage_needs_little_memory_outside_the_executors(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert peak_bytes(lambda: corpus_pipeline.drop_toxic(spark, docs, folder).count()) < 64 << 20
+
+
 def test_a_run_packs_exactly_the_documents_that_survive(spark, folder):
     packed = corpus_pipeline.run(spark, folder).select("doc_id").distinct()
     assert_rows(packed, zip([1, 6, 7, *range(115, 200)]))
