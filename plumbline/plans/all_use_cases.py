quality_run_all_use_cases: share scans between use cases of one table

Symptom: Every use case scanned its table twice for itself, so the claims were read six times and the same values were counted twice.
Evidence: On 0.10 GB, 7.2 of the 9.0 million rows read were claims, and two stages of 23 and 20 task seconds each shuffled the same 6,471,017 value counts.
Fix: Pool the rules of use cases with the same statement for the summary, and of those with the same base table for the invalid values; if a pooled scan fails, its use cases run apart, so only the faulty one fails.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1266 -> 1113 s, shuffle 2.78 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.45 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 5524 -> 4147 s, shuffle 12.52 -> 9.14 GB, spill 6.45 -> 3.49 GB, read 19.91 -> 14.62 GB, longest task 42 -> 47 s, peak JVM execution memory of a task 1346 -> 1145 MB; with hot keys, at 1 GB of input CPU 1416 -> 973 s, shuffle 2.68 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.42 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -1,4 +1,4 @@
-"""Running every use case under a root folder, each apart from the others.
+"""Running every use case under a root folder, so that one which fails stops no other.
 
 Each use case's outcome is recorded in ``<root>/_runs/<stamp>``. Running again under the same
 stamp skips those that are done, and repeats those that failed or were cut short.
@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import defaultdict
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ from plumbline.plans.quality_run import (
     open_use_case,
     write_outputs,
 )
+from plumbline.plans.shared_scans import shared_results
 from plumbline.runtime import default_settings, in_parallel
 from plumbline.sources import storage
 from plumbline.sources.catalog import Catalog
@@ -45,30 +48,66 @@ def run_all_use_cases(
     catalog: Catalog | None = None,
     at_once: int = 4,
 ) -> DataFrame:
-    """Run all use cases under one stamp, ``at_once`` at a time, and return their status records."""
+    """Run all use cases under one stamp, ``at_once`` at a time, and return their status records.
+
+    The use cases of one table share their scans, and are then written one after the other.
+    """
     stamp, catalog = stamp or new_stamp(), catalog or Catalog(spark)
     executions = [Execution(spark, root, name, stamp) for name in list_use_cases(spark, root)]
     records = f"{root}/_runs/{stamp}"
-    runs = [partial(_run_unless_done, execution, catalog, records) for execution in executions]
     with default_settings(spark, RUN_SETTINGS):
+        opens = [partial(_open_unless_done, each, catalog, records) for each in executions]
+        by_table = defaultdict(dict)
+        for execution, checked in zip(executions, in_parallel(spark, opens, at_once)):
+            if checked is not None:
+                by_table[checked.source.database, checked.source.table][execution] = checked
+        runs = [partial(_run_together, group, catalog, records) for group in by_table.values()]
         in_parallel(spark, runs, at_once)
     return spark.read.schema(STATUS_SCHEMA).json(records)
 
 
-def _run_unless_done(execution: Execution, catalog: Catalog, records: str) -> None:
-    record = f"{records}/status-{execution.use_case}.json"
-    if _recorded_status(execution.spark, record) == DONE:
-        return
+def _open_unless_done(execution: Execution, catalog: Catalog, records: str) -> CheckedSource | None:
+    """The source of a use case that is still to be run. A faulty config is recorded as failed."""
+    if _recorded_status(execution.spark, _record_path(execution, records)) == DONE:
+        return None
     try:
-        checked = open_use_case(catalog, execution.root, execution.use_case)
-        with execution.draft() as draft:
-            write_outputs(draft, checked)
-            outcome = {"status": DONE, **_output_sizes(draft, checked)}
+        return open_use_case(catalog, execution.root, execution.use_case)
     except Exception as error:
-        log.warning("use case %s failed: %s", execution.use_case, error)
-        outcome = {"status": FAILED, "error": str(error)}
+        _record_failure(execution, records, error)
+        return None
+
+
+def _run_together(group: Mapping[Execution, CheckedSource], catalog: Catalog, records: str) -> None:
+    use_cases = {execution.use_case: checked for execution, checked in group.items()}
+    with shared_results(catalog, use_cases) as (summaries, values):
+        for execution, checked in group.items():
+            try:
+                with execution.draft() as draft:
+                    write_outputs(
+                        draft,
+                        checked,
+                        known_summary=summaries.get(execution.use_case),
+                        known_values=values.get(execution.use_case),
+                    )
+                    sizes = _output_sizes(draft, checked)
+            except Exception as error:
+                _record_failure(execution, records, error)
+            else:
+                _record(execution, records, status=DONE, **sizes)
+
+
+def _record_path(execution: Execution, records: str) -> str:
+    return f"{records}/status-{execution.use_case}.json"
+
+
+def _record(execution: Execution, records: str, **outcome: object) -> None:
     text = json.dumps({"use_case": execution.use_case, **outcome})
-    storage.write_text(execution.spark, record, text)
+    storage.write_text(execution.spark, _record_path(execution, records), text)
+
+
+def _record_failure(execution: Execution, records: str, error: Exception) -> None:
+    log.warning("use case %s failed: %s", execution.use_case, error)
+    _record(execution, records, status=FAILED, error=str(error))
 
 
 def _recorded_status(spark: SparkSession, record: str) -> str | None:

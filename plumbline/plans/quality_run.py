@@ -156,27 +156,41 @@ def open_use_case(catalog: Catalog, root: str, use_case: str) -> CheckedSource:
 
 
 def write_outputs(
-    execution: Execution, checked: CheckedSource, top: int = invalid.TOP_VALUES
+    execution: Execution,
+    checked: CheckedSource,
+    top: int = invalid.TOP_VALUES,
+    *,
+    known_summary: DataFrame | None = None,
+    known_values: DataFrame | None = None,
 ) -> None:
-    """Scan the extraction once and the base rows once, and write all three outputs."""
+    """Scan the extraction once and the base rows once, and write all three outputs.
+
+    A summary or invalid values that are already known take the place of their scan.
+    """
     spark, rules, table = execution.spark, checked.listable_rules, checked.source.table
-    with (
-        default_settings(spark, RUN_SETTINGS),
-        cached(invalid.invalid_values(checked.base_rows, rules)) as values,
-    ):
 
-        def write_summary() -> None:
+    def write_summary() -> None:
+        rows = known_summary
+        if rows is None:
             rows = summary.summarize(checked.extraction, checked.rules)
-            execution.write_summary(rows, checked.source)
-
-        def write_lists() -> None:
+        execution.write_summary(rows, checked.source)
+
+    def write_both(values: DataFrame) -> None:
+        writes = [
+            lambda: execution.write_invalid_records(values, rules, table),
+            lambda: execution.write_invalid_records_top(values, rules, table, top),
+        ]
+        in_parallel(spark, writes)
+
+    def write_lists() -> None:
+        if known_values is not None:
+            write_both(known_values)
+            return
+        with cached(invalid.invalid_values(checked.base_rows, rules)) as values:
             compute(values)
-            writes = [
-                lambda: execution.write_invalid_records(values, rules, table),
-                lambda: execution.write_invalid_records_top(values, rules, table, top),
-            ]
-            in_parallel(spark, writes)
+            write_both(values)
 
+    with default_settings(spark, RUN_SETTINGS):
         in_parallel(spark, [write_summary, write_lists])
 
 
