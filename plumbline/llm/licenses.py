op10: stop cutting every text into words to find licenses

Symptom: The license search took 498 CPU seconds a GB, though few documents carry a notice.
Evidence: On 0.51 GB two stages took 149 and 101 s of JVM CPU; both extracted every word of every text with a slow pattern of character ranges, one to vote and one only to count.
Fix: Extract words only from texts that hold a gram which some template needs, count words by their gaps, and list the separators so that Java looks them up in a table; voting, merging and verifying are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 757 -> 293 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6474 -> 1184 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 76 -> 21 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 370 -> 219 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,6 +4,9 @@ Every word k-gram of a document is joined to the places where a template has it.
 for a diagonal: its place in the document less its place in the template. An intact notice puts all
 its votes on one diagonal, and inserted or missing words move the rest to a neighbouring one. So
 neighbouring diagonals are merged, and the span that they cover is verified against the template.
+
+Cutting texts into words is the costly part, so texts whose votes could not make a notice are
+filtered out before it.
 """
 
 from __future__ import annotations
@@ -19,12 +22,20 @@ from plumbline.llm.rows import document_key, text_of, with_findings
 from plumbline.llm.windows import hashed_windows, matching_windows, window_of
 from plumbline.runtime import small_table
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java looks listed characters up in one table, but tests ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
+_GAP = f"[{_SEPARATORS}]+"
+
+# A pattern tries its phrases in turn, so with very many it is cheaper to let every text vote.
+MAX_FILTER_PHRASES = 100
 
 
 def word_count(text: Column) -> Column:
     """How many runs of ASCII letters, digits and characters beyond ASCII a text has."""
-    return F.regexp_count(text, F.lit(_WORD)).cast("long")
+    # A padded text has one gap more than words. regexp_count would build a list of them all.
+    gaps = F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), f"[^{_SEPARATORS}]*{_GAP}", " ")
+    return (F.octet_length(gaps) - 1).cast("long")
 
 
 def find_licenses(
@@ -48,8 +59,9 @@ def find_licenses(
     repeats, with its other columns, except that one named ``licenses`` is replaced.
     """
     key = document_key(id_column, text_column)
-    texts = docs.select(key.alias("key"), _words(text_of(text_column)).alias("tokens"))
     index = _template_grams(docs.sparkSession, templates, gram_words, max_drift)
+    candidates = docs.where(_may_have_notice(text_of(text_column), index))
+    texts = candidates.select(key.alias("key"), _words(text_of(text_column)).alias("tokens"))
     votes = matching_windows(texts, index, ["key", window_of("tokens").alias("found")])
     spans = _merged_diagonals(votes.where("found = gram"))
     length = F.greatest("template.length", F.col("end_word") - F.col("first_word"))
@@ -68,6 +80,18 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
+def _may_have_notice(text: Column, index: DataFrame) -> Column:
+    """A notice has its template's first required gram or, if none is required, some other one."""
+    needed = index.where("place = coalesce(array_min(template.required_grams), place)")
+    grams = [row.gram for row in needed.select("gram").take(MAX_FILTER_PHRASES + 1)]
+    if not 0 < len(grams) <= MAX_FILTER_PHRASES:
+        return F.lit(True)
+    # Words hold no ASCII punctuation, so they need no escaping.
+    initials = "".join(sorted({gram[0][0] for gram in grams}))
+    phrases = "|".join(sorted({_GAP.join(gram) for gram in grams}))
+    return F.concat(F.lit(" "), F.lower(text)).rlike(f"[{_SEPARATORS}](?=[{initials}])({phrases})")
+
+
 def _template_grams(
     spark: SparkSession, templates: Sequence[Template], gram_words: int, max_drift: int
 ) -> DataFrame:

@@ -1,11 +1,14 @@
 """License notices at known places, and the plain phrases against SQL."""
 
+import re
+
 import pytest
 
+from plumbline.llm import licenses
 from plumbline.llm.license_templates import TEMPLATES, Template
-from plumbline.llm.licenses import find_licenses
+from plumbline.llm.licenses import find_licenses, word_count
 from plumbline.llm.reports import LICENSE_PHRASES_SQL, document_licenses
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, physical_plan
 
 DOCS = "doc_id long, text string"
 WORDS = [f"w{number}" for number in range(40)]
@@ -55,6 +58,46 @@ def test_odd_rows(odd_docs):
     assert find_licenses(docs.limit(0)).isEmpty()
 
 
+def test_words_are_counted_without_listing_them(spark, table):
+    texts = ["", " ", "--", "a", " a  b\n", "é x 😀,İ", "." * 100_000, "a" * 100_000]
+    texts += [f"a{chr(code)}b" for code in range(256)]
+    docs = table(DOCS, *enumerate(texts), (None, None))
+    counts = [len(re.findall(r"[0-9A-Za-z\x80-\U0010FFFF]+", text)) for text in texts]
+    assert_rows(docs.select("doc_id", word_count(docs.text)), [*enumerate(counts), (None, None)])
+    numbers = spark.range(1).selectExpr("string(id) AS text")
+    assert "regexp_extract_all" not in physical_plan(numbers.select(word_count(numbers.text)))
+
+
+def test_only_texts_that_may_have_a_notice_are_cut_into_words(table, monkeypatch):
+    voters, matching_windows = [], licenses.matching_windows
+
+    def note_and_match(rows, *arguments):
+        voters.extend(row.key.id for row in rows.collect())
+        return matching_windows(rows, *arguments)
+
+    monkeypatch.setattr(licenses, "matching_windows", note_and_match)
+    notices(table, [None, "", "a success by all rights", "CC -\nBY", "a copy of the license"])
+    assert voters == [3]
+
+
+@pytest.mark.parametrize("most_phrases", [0, licenses.MAX_FILTER_PHRASES])
+def test_the_filter_loses_no_notice(table, monkeypatch, most_phrases):
+    monkeypatch.setattr(licenses, "MAX_FILTER_PHRASES", most_phrases)
+    templates = [
+        Template("loose", " ".join(WORDS[:12])),
+        Template("accents", "{İZİN ΟΔΟΣ}"),
+        Template("sign", "😀", exact=True),
+    ]
+    texts = [" ".join(WORDS[3:12]), "x\x00İzİn\t(οδος)", "a_😀", "a😀", None]
+    assert notices(table, texts, templates) == [
+        [(0, 9, "loose", False, 0.75)],
+        [(1, 3, "accents", False, 1.0)],
+        [(1, 2, "sign", True, 1.0)],
+        [],
+        [],
+    ]
+
+
 def test_plain_phrases_equal_sql(spark, table, sample, tmp_path):
     texts = ["cc by cc by", "cc_by cc cc-BY", "éCC BY, cc\u00a0by", "all rİghts reserved"]
     texts += ["cc", None]
