quality_run_all_use_cases: count written lists without a header pass

Symptom: Each use case opened both of its written lists twice in order to count them.
Evidence: 16 of the 151 stages on 0.10 GB only read a header whose columns follow from the rules at hand.
Fix: Take the further columns of a list from the rules that it was written for; the counts still come from reading the written files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1266 -> 1113 s, shuffle 2.78 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.45 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 5524 -> 4147 s, shuffle 12.52 -> 9.14 GB, spill 6.45 -> 3.49 GB, read 19.91 -> 14.62 GB, longest task 42 -> 47 s, peak JVM execution memory of a task 1346 -> 1145 MB; with hot keys, at 1 GB of input CPU 1416 -> 973 s, shuffle 2.68 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.42 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -61,7 +61,6 @@ def top_invalid_values(values: DataFrame, limit: int = TOP_VALUES) -> DataFrame:
 def invalid_report(values: DataFrame, rules: Sequence[Rule], table: str) -> DataFrame:
     """Invalid values as they are published, each with the column and description of its rule."""
     details = rule_details(rules)
-    extras = dict.fromkeys(name for rule in rules for name, _ in rule.extras)
     own = {
         "table": F.lit(table).cast("string"),
         "value": named("value"),
@@ -70,11 +69,17 @@ def invalid_report(values: DataFrame, rules: Sequence[Rule], table: str) -> Data
         "validityRuleDescription": details["description"],
         "rule_id": named("rule_id"),
     }
-    taken = set(map(str.lower, own))
-    further = {f"config_{e}" if e.lower() in taken else e: details["extras"][e] for e in extras}
+    further = {name: details["extras"][extra] for name, extra in extra_columns(rules).items()}
     return values.select(*[column.alias(name) for name, column in (own | further).items()])
 
 
+def extra_columns(rules: Sequence[Rule]) -> dict[str, str]:
+    """The columns of a published list after its own, each with its name in the rule table."""
+    extras = dict.fromkeys(name for rule in rules for name, _ in rule.extras)
+    taken = {field.split()[0].lower() for field in REPORT_SCHEMA.split(",")}
+    return {f"config_{name}" if name.lower() in taken else name: name for name in extras}
+
+
 def failing_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every row once per rule it breaks, with ``dq_rule_id``, ``dq_value`` and ``dq_column``."""
     column = rule_details(rules, "dq_rule_id")["column"]

@@ -124,8 +124,8 @@ def _output_sizes(execution: Execution, checked: CheckedSource) -> dict[str, int
     """Count what was really written, by reading it back."""
     outputs = {
         "summary": execution.summary().select(F.col("total_count").alias("count")),
-        "invalid": execution.invalid_records().select("count"),
-        "top": execution.invalid_records_top().select("count"),
+        "invalid": execution.invalid_records(checked.listable_rules).select("count"),
+        "top": execution.invalid_records_top(checked.listable_rules).select("count"),
     }
     count = {name: F.when(F.col("output") == name, F.col("count")) for name in outputs}
     sizes = tagged(outputs, "output").agg(

@@ -113,18 +113,25 @@ class Execution:
         """The written summary, read back with its schema."""
         return read_report(self.spark, f"{self.folder}/summary", summary.REPORT_SCHEMA)
 
-    def invalid_records(self) -> DataFrame:
+    def invalid_records(self, rules: Sequence[Rule] | None = None) -> DataFrame:
         """The written list of all invalid values."""
-        return self._read_list(f"{self.folder}/invalid_records")
+        return self._read_list(f"{self.folder}/invalid_records", rules)
 
-    def invalid_records_top(self) -> DataFrame:
+    def invalid_records_top(self, rules: Sequence[Rule] | None = None) -> DataFrame:
         """The written list of each rule's most frequent invalid values."""
-        return self._read_list(f"{self.folder}/invalid_records_top")
+        return self._read_list(f"{self.folder}/invalid_records_top", rules)
 
-    def _read_list(self, folder: str) -> DataFrame:
-        """After its own columns, a list has any further ones of the rule table, as text."""
-        header = report_reader(self.spark).csv(folder).columns
-        extras = [f"{quoted(name)} string" for name in header[header.index("rule_id") + 1 :]]
+    def _read_list(self, folder: str, rules: Sequence[Rule] | None) -> DataFrame:
+        """After its own columns, a list has any further ones of the rule table, as text.
+
+        Without the rules that it was written for, it takes a job to read them from its header.
+        """
+        if rules is None:
+            header = report_reader(self.spark).csv(folder).columns
+            names = header[header.index("rule_id") + 1 :]
+        else:
+            names = invalid.extra_columns(rules)
+        extras = [f"{quoted(name)} string" for name in names]
         return read_report(self.spark, folder, ", ".join([invalid.REPORT_SCHEMA, *extras]))
 
 

@@ -67,6 +67,15 @@ def test_folders_may_have_spaces_commas_and_accents_in_their_names(spark, tmp_pa
     assert_rows(statuses, [("MY SHOP", "done", 4, 1, 1, 2, 1, None)])
 
 
+def test_written_lists_are_counted_without_a_pass_for_their_header(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("plumbline.plans.quality_run.report_reader")
+    rules = "1;price;0;price > 0;;sales;9\n2;note;0;note IS NOT NULL;;;\n"
+    configure(tmp_path, "SHOP", rules, header=RULES_HEADER.strip() + ";owner;Count\n")
+    configure(tmp_path, "CLEAN", "1;id;0;id > 0;\n")
+    expected = [("SHOP", "done", 4, 2, 2, 3, 2, None), ("CLEAN", "done", 4, 1, 0, 0, 0, None)]
+    assert_rows(run_all_use_cases(spark, str(tmp_path)), expected)
+
+
 def test_a_rerun_replaces_its_own_stamp_only(spark, tmp_path):
     for stamp, limit in ((STAMP, -5), (LATER_STAMP, 9), (LATER_STAMP, 0)):
         configure(tmp_path, "SHOP", f"1;price;0;price > {limit};\n")
